@@ -53,13 +53,13 @@ def abc_classes(products: DataFrame, items: DataFrame) -> DataFrame:
         .select("product_id", "revenue")
     )
     ranking = Ranking(earning, F.desc("revenue"), "product_id", weight="revenue")
-    before = ranking.running_total - F.col("revenue")
+    before = F.col("so_far") - F.col("revenue")
     classes = [F.when(before * 100 < ranking.total * end, name) for name, end in ABC_LIMITS.items()]
-    return ranking.select(
+    return ranking.with_running_total("so_far").select(
         "product_id",
         "revenue",
-        ranking.position.alias("position"),
-        percent(ranking.running_total, F.lit(ranking.total)).alias("cumulative_pct"),
+        "position",
+        percent("so_far", F.lit(ranking.total)).alias("cumulative_pct"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import array_of
 from tallyhouse.functions.money import ratio
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import stage
 
 _RANGE = "_range"
@@ -23,17 +24,18 @@ _INDEX_MASK = 2**33 - 1
 
 
 def _sort_into_ranges(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    ranges = table.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = table.repartitionByRange(shuffle_partitions(table.sparkSession), *order)
     index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
-    return stage(ranges.withColumns({_RANGE: F.spark_partition_id(), _INDEX: index}), "sorted")
+    places = {_RANGE: F.spark_partition_id(), _INDEX: index}
+    return stage(ranges.sortWithinPartitions(*order).withColumns(places), "sorted")
 
 
 class Ranking:
     """A table in one overall order, whose last sort key should be unique.
 
-    ``select`` takes the table's own columns, ``position`` and, if a numeric column without nulls
-    is named as ``weight``, its ``running_total``. ``size`` and ``total`` are plain numbers. Only
-    one summary row per partition is ever collected.
+    ``select`` takes the table's own columns and ``position``. ``size`` is the number of rows, and
+    ``total`` the sum of ``weight``, a numeric column without nulls. Only one summary row per
+    partition is ever collected.
     """
 
     def __init__(self, table: DataFrame, *order: Column | str, weight: str | None = None):
@@ -51,19 +53,21 @@ class Ranking:
         """The row's place, from 1."""
         return F.get(array_of(self._rows_before, "bigint"), _RANGE) + F.col(_INDEX) + 1
 
-    @property
-    def running_total(self) -> Column:
-        """The weight of all rows up to and including this one."""
+    def select(self, *columns: Column | str) -> DataFrame:
+        return self._rows.select(*columns).drop(_RANGE, _INDEX)
+
+    def with_running_total(self, name: str) -> DataFrame:
+        """The rows with their ``position``, and the weight up to and including each as ``name``."""
         so_far = (
             Window.partitionBy(_RANGE)
             .orderBy(_INDEX)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         before = F.get(array_of(self._total_before, self._total_type), _RANGE)
-        return before + F.sum(self._weight).over(so_far)
-
-    def select(self, *columns: Column | str) -> DataFrame:
-        return self._rows.select(*columns).drop(_RANGE, _INDEX)
+        added = {"position": self.position, name: before + F.sum(self._weight).over(so_far)}
+        # One task per range; hashing their few numbers would give some tasks several.
+        by_range = self._rows.repartitionById(shuffle_partitions(self._rows.sparkSession), _RANGE)
+        return by_range.withColumns(added).drop(_RANGE, _INDEX)
 
 
 def rank_within(

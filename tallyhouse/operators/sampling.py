@@ -34,14 +34,15 @@ class Urn:
         Floyd's algorithm makes every subset equally likely with one draw per pick. ``count``
         must not exceed ``at_most`` or the size of the urn.
         """
-        rows = rows.withColumn("_taken", F.array().cast("array<bigint>"))
+        taken = []
         for pick in range(at_most):
             newest = F.lit(self.size + pick) - F.col(count)
             tried = draw.below(f"slot/{pick}", newest + 1)
-            slot = F.when(F.array_contains("_taken", tried), newest).otherwise(tried)
-            rows = rows.withColumn("_taken", F.concat("_taken", F.array(slot)))
-        picks = F.posexplode(F.slice("_taken", 1, F.col(count).cast("int"))).alias("pick", _SLOT)
-        return self._fetch(rows.select("*", picks).drop("_taken"))
+            slot = F.when(tried.isin(*map(F.col, taken)), newest).otherwise(tried)
+            taken.append(f"{_SLOT}_{pick}")
+            rows = rows.withColumn(taken[-1], slot)
+        picks = rows.select("*", F.posexplode(F.array(*taken)).alias("pick", _SLOT))
+        return self._fetch(picks.where(F.col("pick") < F.col(count)).drop(*taken))
 
     def _fetch(self, rows: DataFrame) -> DataFrame:
         if not self._gapless:

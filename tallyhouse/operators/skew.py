@@ -6,10 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 # A key is hot from one thousandth of the sample on, so there are at most this many.
 MAX_HOT_KEYS = 1000
+# Salts are hashed onto partitions, so it takes several for each to load them evenly.
+SALTS_PER_PARTITION = 16
+MAX_SALTS = 2**16
 
 _SALT = "_salt"
 
@@ -44,23 +49,27 @@ def hot_keys(table: DataFrame, *columns: str) -> HotKeys:
     sample = table.select(F.xxhash64(*columns).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy("hash").count()
     sampled = counts.agg(F.sum("count")).scalar()
-    hot = counts.where(F.col("count") >= F.greatest(sampled / MAX_HOT_KEYS, F.lit(MIN_SAMPLED_ROWS)))
+    threshold = F.greatest(sampled / MAX_HOT_KEYS, F.lit(MIN_SAMPLED_ROWS))
+    hot = counts.where(F.col("count") >= threshold)
     return HotKeys(columns, tuple(sorted(row.hash for row in hot.collect())))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that is unique on ``hot.columns``, spreading the hot keys.
 
-    Each input partition sends its hot rows to a reducer of its own, and the few matching rows
-    of ``table`` go to all of them. The partition's number is the salt because it also separates
-    identical rows and is the same when a task runs again. ``how`` is inner or a left join.
+    A hot row gets one of many salts, and the few matching rows of ``table`` get all of them. The
+    salt is hashed from the row's first other column, usually its id, and from its partition, which
+    separates identical rows. Unlike a random salt, it is the same when a lost task runs again.
+    ``how`` is inner or any left join.
     """
     keys = list(hot.columns)
     if not hot:
         return rows.join(table, keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     is_hot = hot.match()
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    others = [name for name in rows.columns if name not in keys]
+    scattered = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), F.lit(salts))
+    own_salt = F.when(is_hot, scattered).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn(_SALT, own_salt)

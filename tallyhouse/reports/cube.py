@@ -1,24 +1,60 @@
-"""The headline figures for every filter choice, computed ahead of time."""
+"""The headline figures for every filter choice, from subtotals that can be merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bitsets import count_ids, id_block, ids_seen
 from tallyhouse.functions.dates import month_of
-from tallyhouse.reports.panels import headline_figures
+from tallyhouse.functions.literals import array_of
+from tallyhouse.functions.money import ratio, total, total_amount
+from tallyhouse.labels import COMPLETED
 
-DIMENSIONS = ("order_month", "status", "payment_method")
+# The dimensions, each with what it adds to ``level`` when it is totalled over.
+DIMENSIONS = {"order_month": 4, "status": 2, "payment_method": 1}
+
+
+def subtotals(facts: DataFrame, *dimensions: str) -> DataFrame:
+    """The parts of the headline figures, per block of buyer ids. ``facts`` may be a stream."""
+    return facts.groupBy(id_block("customer_id").alias("block"), *dimensions).agg(
+        ids_seen("customer_id").alias("buyers"),
+        F.count("*").alias("orders"),
+        total_amount("total_amount").alias("revenue"),
+        F.count_if(F.col("status") == COMPLETED).alias("completed"),
+    )
+
+
+def figures_from_subtotals() -> list[Column]:
+    """The five headline figures, as aggregates over subtotals of different blocks."""
+    return [
+        count_ids("buyers").alias("total_customers"),
+        total("orders").alias("total_orders"),
+        total_amount("revenue").alias("total_revenue"),
+        F.zeroifnull(ratio(F.sum("revenue"), F.sum("orders"))).alias("avg_order_value"),
+        total("completed").alias("completed_orders"),
+    ]
 
 
 def dashboard_cube(facts: DataFrame) -> DataFrame:
     """The figures by month, status and payment method, with every subtotal.
 
-    ``level`` has a bit for each dimension that is totalled over (4, 2 and 1), which tells a
-    subtotal from the group whose value is null. Distinct buyers can't be added up, so each
-    subtotal counts its own; that shuffle is keyed by buyer, not by the few large groups.
+    ``level`` tells a subtotal from the group whose value is null. Spark's ``cube`` would shuffle
+    each order eight times to count distinct buyers. Here a block of buyers is brought to one task
+    first, so the eight levels are worked out in place and only their totals are shuffled.
     """
-    cube = (
-        facts.withColumn("order_month", month_of("order_date"))
-        .cube(*DIMENSIONS)
-        .agg(*headline_figures(), F.grouping_id().cast("int").alias("level"))
+    level = F.col("level")
+    kept = [
+        F.when(level.bitwiseAND(bit) == 0, F.col(name)).alias(name)
+        for name, bit in DIMENSIONS.items()
+    ]
+    return (
+        subtotals(facts.withColumn("order_month", month_of("order_date")), *DIMENSIONS)
+        .repartition("block")
+        .withColumn("level", F.explode(array_of(range(2 ** len(DIMENSIONS)), "int")))
+        .groupBy("block", "level", *kept)
+        .agg(
+            F.bit_or("buyers").alias("buyers"),
+            *(F.sum(name).alias(name) for name in ("orders", "revenue", "completed")),
+        )
+        .groupBy("level", *DIMENSIONS)
+        .agg(*figures_from_subtotals())
     )
-    return cube.select("level", *cube.columns[:-1])

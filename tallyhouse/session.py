@@ -21,6 +21,11 @@ def start_session(name: str = "tallyhouse") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent actions side by side, so that one's last tasks don't idle the cluster.
 

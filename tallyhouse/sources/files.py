@@ -35,6 +35,10 @@ class Folder:
         entries = self._fs.listStatus(self._resolve(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in and below a folder."""
+        return self._fs.getContentSummary(self._resolve(name)).getLength()
+
     def touch(self, name: str) -> None:
         """Write an empty marker file, and any folders above it."""
         self._fs.create(self._resolve(name)).close()

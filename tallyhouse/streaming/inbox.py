@@ -11,6 +11,8 @@ from tallyhouse.sources.stores import Store
 
 BATCH_BYTES = 4 * 1024**3
 DELIVERIES = 3
+# Rows are dealt a few at a time, since neighbours in a real feed mostly arrive together.
+ROWS_PER_TURN = 16
 
 
 def read_inbox(
@@ -34,22 +36,28 @@ def replay(
 ) -> DataFrame:
     """Feed stored tables to a streaming job, to backfill it or check it against a batch result.
 
-    The rows are dealt, unchanged, into deliveries that land one after another in the unused
-    ``folder``. ``job`` is called with one stream per table after each of them, so it stops and
-    resumes from its checkpoint in between. Returns the job's last result.
+    The rows are dealt, unchanged, into deliveries in the unused ``folder``, and a batch is
+    about one delivery at most. ``job`` is called with one stream per table. It runs once the first
+    delivery has landed, stops, and resumes from its checkpoint for the rest. Returns its result.
     """
     spark, root = source.spark, Folder(source.spark, folder)
-    turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
+    turn = F.pmod(F.floor(F.monotonically_increasing_id() / ROWS_PER_TURN), F.lit(deliveries))
+    streams = []
     for table in tables:
         dealt = source.read(table).withColumn("delivery", turn)
         dealt.write.partitionBy("delivery").parquet(f"{root.path}/waiting/{table}")
+        parts = root.names(f"waiting/{table}")
+        largest = max((root.size(f"waiting/{table}/{part}") for part in parts), default=0)
         root.make(f"inbox/{table}")
-    streams = [read_inbox(spark, f"{root.path}/inbox/{table}", table) for table in tables]
+        inbox = f"{root.path}/inbox/{table}"
+        streams.append(read_inbox(spark, inbox, table, min(largest * 5 // 4 + 1, BATCH_BYTES)))
 
-    for delivery in range(deliveries):
-        for table in tables:
-            part = f"{table}/delivery={delivery}"
+    def land(numbers: range) -> None:
+        for part in (f"{table}/delivery={number}" for table in tables for number in numbers):
             if root.has(f"waiting/{part}"):
                 root.move(f"waiting/{part}", f"inbox/{part}")
-        result = job(*streams)
-    return result
+
+    land(range(1))
+    job(*streams)
+    land(range(1, deliveries))
+    return job(*streams)

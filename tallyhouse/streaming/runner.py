@@ -12,12 +12,8 @@ from tallyhouse.sources.schemas import LONG
 
 Sink = Callable[[DataFrame, int], None]
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_stream(stream: DataFrame, sink: Sink, home: str, interval: str | None = None) -> None:
@@ -27,7 +23,13 @@ def run_stream(stream: DataFrame, sink: Sink, home: str, interval: str | None =
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
-    with _state_settings(stream.sparkSession):
+    state_settings = {
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
+        # A changelog makes commits quick but restarts slow, which suits a job that keeps running.
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": bool(interval),
+    }
+    with _by_default(stream.sparkSession, state_settings):
         query = writer.option("checkpointLocation", f"{home}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -74,11 +76,11 @@ class BatchLog:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _by_default(spark: SparkSession, settings: dict) -> Iterator[None]:
     """Fill in the settings that the session leaves open. A query copies them when it starts."""
-    missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -6,8 +6,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ratio, total, total_amount
-from tallyhouse.labels import COMPLETED
+from tallyhouse.functions.money import total, total_amount
 from tallyhouse.measures.customers import customer_metrics
 from tallyhouse.measures.orders import (
     distinct_lines,
@@ -16,7 +15,8 @@ from tallyhouse.measures.orders import (
     order_totals,
 )
 from tallyhouse.measures.products import catalogue_profit, product_sales
-from tallyhouse.session import cached
+from tallyhouse.reports.cube import figures_from_subtotals, subtotals
+from tallyhouse.session import cached, shuffle_partitions
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.stores import ParquetStore
 from tallyhouse.streaming.runner import keep_table, run_stream, upsert_into
@@ -73,46 +73,29 @@ def keep_kpis(
 ) -> DataFrame:
     """The five headline figures, published after each batch of a stream of orders.
 
-    A stream can't count distinct values exactly. It keeps a subtotal for each block of 64 buyer
-    ids instead, with a bit for each buyer seen, and the figures add those subtotals up.
+    A stream can't count distinct values exactly. It keeps mergeable subtotals for each block of
+    buyer ids instead, and the figures add those up.
     """
     spark = orders.sparkSession
-    store = ParquetStore(spark, home)
     with _priced(orders, items) as priced:
-        subtotals = (
-            priced.fillna(0, ["customer_id"])
-            .groupBy(F.shiftright("customer_id", 6).alias("block"))
-            .agg(
-                F.bit_or(F.expr("shiftleft(1L, int(customer_id & 63))")).alias("buyers"),
-                F.count("*").alias("orders"),
-                total_amount("total_amount").alias("revenue"),
-                F.count_if(F.col("status") == COMPLETED).alias("completed"),
-            )
-        )
-        table = KeyedTable(spark, f"{home}/subtotals", subtotals.schema, ["block"])
+        running = subtotals(priced.fillna(0, ["customer_id"]))
+        table = KeyedTable(spark, f"{home}/subtotals", running.schema, ["block"])
         upsert = upsert_into(table)
 
+        def figures() -> DataFrame:
+            return table.read().agg(*figures_from_subtotals())
+
         def publish(batch: DataFrame, batch_id: int) -> None:
             upsert(batch, batch_id)
-            store.write(KPIS, _headline_figures(table.read()))
-
-        run_stream(subtotals, publish, home, interval)
-    return _headline_figures(table.read())
-
+            ParquetStore(spark, home).write(KPIS, figures())
 
-def _headline_figures(subtotals: DataFrame) -> DataFrame:
-    return subtotals.agg(
-        total(F.bit_count("buyers")).alias("total_customers"),
-        total("orders").alias("total_orders"),
-        total_amount("revenue").alias("total_revenue"),
-        F.zeroifnull(ratio(F.sum("revenue"), F.sum("orders"))).alias("avg_order_value"),
-        total("completed").alias("completed_orders"),
-    )
+        run_stream(running, publish, home, interval)
+    return figures()
 
 
 def _fixed_side(table: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
     """A table cached in the layout of its join, so that each batch shuffles only its own rows."""
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(table.sparkSession)
     return cached(table.repartition(partitions, key).sortWithinPartitions(key))
 
 

@@ -106,15 +106,14 @@ def generate_order_items(orders: DataFrame, products: DataFrame, seed: int) -> D
     shelf = Urn(products.selectExpr("product_id", "price AS unit_price").dropna(), "product_id")
     size = F.least(per_order.integer("lines", *LINES_RANGE), F.lit(shelf.size))
     sized = orders.select("order_id").distinct().withColumn("lines", size)
-    by_id = Ranking(sized, "order_id", weight="lines")
-    baskets = by_id.select("*", (by_id.running_total - F.col("lines")).alias("lines_before"))
+    baskets = Ranking(sized, "order_id", weight="lines").with_running_total("last_line_id")
     terms = {
         "quantity": per_line.integer("quantity", *QUANTITY_RANGE).cast("int"),
         "discount_percent": per_line.uniform("discount", 0, float(MAX_DISCOUNT)).cast(FRACTION),
     }
     return (
         shelf.draw_distinct(baskets, per_order, "lines", at_most=LINES_RANGE[1])
-        .withColumn("order_item_id", F.col("lines_before") + F.col("pick") + 1)
+        .withColumn("order_item_id", F.col("last_line_id") - F.col("pick"))
         .withColumns(terms)
         .withColumn("total_amount", line_total("quantity", "unit_price", "discount_percent"))
         .to(SCHEMAS[ORDER_ITEMS])
