@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.sources import schemas
@@ -23,6 +23,35 @@ SOURCE_TABLES = (
 )
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
+# With these settings no table is small enough to broadcast or to keep in one partition.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+# Cross joins, per-row Python, and windows without a partition.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython"
+    r"|Window \[.*\n(.*Sort .*\n)?.*Exchange SinglePartition"
+)
+
+
+def session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session of its own, so that settings and views stay out of other tests."""
+    own = spark.newSession()
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    return own
+
+
+def plan_of(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(table: DataFrame) -> None:
+    found = UNSCALABLE.search(plan_of(table))
+    assert not found, found.group()
+
 
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
