@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_since
 from tallyhouse.functions.money import percent, total_amount
-from tallyhouse.measures.customers import recency, with_metrics
+from tallyhouse.functions.rfm import quantile_bucket
+from tallyhouse.measures.customers import customer_metrics, recency, with_metrics
 from tallyhouse.measures.orders import distinct_lines_with_orders, distinct_orders, sold_lines
 from tallyhouse.measures.segments import segment_of_rank
-from tallyhouse.operators.ranking import rank_within, ranked_median
+from tallyhouse.operators.ranking import Ranking, rank_within, ranked_median
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import stage
 
@@ -111,6 +112,24 @@ def spend_by_state_and_tier(customers: DataFrame, orders: DataFrame) -> DataFram
     )
 
 
+def spend_deciles(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Buyers in ten even groups from the highest spend down, with each group's share of it."""
+    buyers = customer_metrics(orders).join(customers, "customer_id", "left_semi")
+    ranking = Ranking(buyers, F.desc("total_spent"), "customer_id", weight="total_spent")
+    decile = quantile_bucket(F.col("position"), F.lit(ranking.size).cast("long"), buckets=10)
+    return (
+        ranking.with_running_total("so_far")
+        .groupBy(decile.alias("decile"))
+        .agg(
+            F.count("*").alias("buyers"),
+            F.min("total_spent").alias("min_spent"),
+            total_amount("total_spent").alias("total_spent"),
+            percent(F.sum("total_spent"), F.lit(ranking.total)).alias("pct"),
+            percent(F.max_by("so_far", "position"), F.lit(ranking.total)).alias("cumulative_pct"),
+        )
+    )
+
+
 def winback_audience(
     customers: DataFrame,
     orders: DataFrame,

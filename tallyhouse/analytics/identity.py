@@ -1,11 +1,17 @@
 """Which accounts belong to the same buyer."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import total_amount
 from tallyhouse.functions.text import comparable_email, comparable_phone
+from tallyhouse.measures.customers import recency, with_metrics
+from tallyhouse.measures.segments import rfm_scores
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.scratch import stage
 
 
 def identity_groups(customers: DataFrame) -> DataFrame:
@@ -29,3 +35,25 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         "coalesce(component, customer_id) AS group_id",
         "coalesce(size, 1) AS group_size",
     )
+
+
+def buyer_scores(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """RFM measures, code and segment per group of linked accounts, from orders with totals.
+
+    Someone who opens a new account for each order is then one loyal buyer, not many lapsed ones.
+    """
+    buyers = stage(
+        with_metrics(identity_groups(customers), orders)
+        .groupBy("group_id")
+        .agg(
+            F.count("*").alias("accounts"),
+            recency(F.max("last_order"), as_of).alias("days_since_last_order"),
+            F.sum("total_orders").alias("total_orders"),
+            total_amount("total_spent").alias("total_spent"),
+        ),
+        "buyers",
+    )
+    scores = rfm_scores(buyers.withColumnRenamed("group_id", "customer_id"))
+    return buyers.join(
+        scores.selectExpr("customer_id AS group_id", "rfm_score", "rfm_segment"), "group_id"
+    )

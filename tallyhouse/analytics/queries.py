@@ -12,12 +12,12 @@ from tallyhouse.analytics import (
     discounts,
     fulfilment,
     identity,
+    pricing,
     retention,
     revenue,
     sketches,
 )
 from tallyhouse.defaults import AS_OF, QUARTER_ENDS
-from tallyhouse.measures import prices
 from tallyhouse.measures.queries import orders_enriched
 from tallyhouse.measures.segments import customer_segments
 from tallyhouse.sources.shop import open_shop
@@ -102,6 +102,18 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_groups(open_shop(spark, data_dir).customers)
 
 
+def buyer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """RFM measures, code and segment of each buyer, with their linked accounts taken together."""
+    customers = open_shop(spark, data_dir).customers
+    return identity.buyer_scores(customers, orders_enriched(spark, data_dir), as_of)
+
+
+def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of all spend comes from the top tenth of buyers, from the next, and so on."""
+    customers = open_shop(spark, data_dir).customers
+    return audiences.spend_deciles(customers, orders_enriched(spark, data_dir))
+
+
 def category_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units, profit and margin by sub-category, by category and in total."""
     shop = open_shop(spark, data_dir)
@@ -135,11 +147,33 @@ def stock_cover(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
 def profit_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product profit at the cost in force on each order's date."""
     shop = open_shop(spark, data_dir)
-    return prices.profit_at_historic_cost(
+    return pricing.profit_at_historic_cost(
         shop.items, shop.orders, shop.products, shop.price_changes
     )
 
 
+def mispriced_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that were sold at another unit price than the list price of their day."""
+    shop = open_shop(spark, data_dir)
+    return pricing.mispriced_lines(shop.items, shop.orders, shop.price_changes)
+
+
+def price_change_impact(
+    spark: SparkSession, data_dir: str, days: int = pricing.IMPACT_DAYS
+) -> DataFrame:
+    """Each change of a list price, with the units sold in the four weeks before and after."""
+    shop = open_shop(spark, data_dir)
+    return pricing.price_change_impact(shop.items, shop.orders, shop.price_changes, days)
+
+
+def category_revenue_bridge(
+    spark: SparkSession, data_dir: str, year: int = AS_OF.year
+) -> DataFrame:
+    """Each category's yearly change in revenue, by volume, price, new and dropped products."""
+    shop = open_shop(spark, data_dir)
+    return pricing.revenue_bridge(shop.items, shop.orders, shop.products, year)
+
+
 def discount_band_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue given up, profit and loss-making lines per category and depth of discount."""
     shop = open_shop(spark, data_dir)

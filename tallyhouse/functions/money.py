@@ -48,7 +48,7 @@ def profit(revenue: str, units: str, unit_cost: Column | str) -> Column:
 def profit_margin(profit: str, revenue: str) -> Column:
     """Profit in percent of revenue. Without revenue it is 0, or infinite with profit's sign."""
     return (
-        F.when(F.col(revenue) != 0, percent(profit, revenue))
-        .when(F.col(profit) == 0, 0.0)
+        F.when(F.col(profit) == 0, 0.0)
+        .when(F.col(revenue) != 0, percent(profit, revenue))
         .otherwise(F.signum(profit) * float("inf"))
     )

@@ -40,7 +40,7 @@ def with_metrics(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.fillna(0, ["total_orders", "total_spent"])
 
 
-def recency(last_order: str, as_of: date, never: int = NEVER_ORDERED_DAYS) -> Column:
+def recency(last_order: Column | str, as_of: date, never: int = NEVER_ORDERED_DAYS) -> Column:
     """Days from the last order to ``as_of``, or ``never`` if there was none."""
     return F.coalesce(days_since(last_order, as_of), F.lit(never))
 

@@ -42,6 +42,15 @@ def with_totals(orders: DataFrame, items: DataFrame, unique: bool = False) -> Da
     return joined.fillna(0, ["total_amount", "quantity", "item_count"])
 
 
+def lines_near(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines whose order id lies within the span of those in ``orders``.
+
+    Ids rise with time, so for the orders of a period this lets the scan skip most line files.
+    """
+    first, last = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    return items.where(F.col("order_id").between(first, last))
+
+
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """Each order once. Filter first: a filter on other columns can't move below this step."""
     return orders.dropDuplicates(["order_id"])

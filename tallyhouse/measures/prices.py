@@ -1,15 +1,12 @@
 """Prices and costs over time.
 
 The log is first reduced to one entry per product and day, so the windows here hold at most a
-calendar's worth of rows, however often a product was repriced or sold.
+calendar's worth of rows, however often a product was repriced.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import amount, total, total_amount
-from tallyhouse.measures.orders import distinct_lines_with_orders
-
 
 def daily_prices(price_changes: DataFrame) -> DataFrame:
     """The entry that counts for each product and effective date: the one entered last."""
@@ -38,50 +35,3 @@ def price_history(price_changes: DataFrame) -> DataFrame:
             F.lead("effective_date").over(by_date).alias("valid_to"),
         )
     )
-
-
-def profit_at_historic_cost(
-    items: DataFrame, orders: DataFrame, products: DataFrame, price_changes: DataFrame
-) -> DataFrame:
-    """Each sold product's profit at the cost in force on the day of each order.
-
-    Lines without such a cost fall back on the catalogue's and are counted in ``fallback_lines``.
-    If that is missing too, profit is null. Sales and cost entries are sorted into one timeline
-    per product, which avoids a range join of every line with every period.
-    """
-    sales = (
-        distinct_lines_with_orders(items, orders)
-        .groupBy("product_id", F.col("order_date").alias("day"))
-        .agg(
-            F.count("*").alias("lines"),
-            total("quantity").alias("units"),
-            total_amount("total_amount").alias("revenue"),
-        )
-    )
-    # The struct keeps an entry with a null cost from being skipped in favour of an older one.
-    entries = daily_prices(price_changes).selectExpr(
-        "product_id", "effective_date AS day", "struct(cost) AS entry"
-    )
-    timeline = (
-        Window.partitionBy("product_id")
-        .orderBy(F.asc_nulls_first("day"), F.isnull("entry"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    uncosted = F.isnull("cost_then")
-    per_product = (
-        sales.unionByName(entries, allowMissingColumns=True)
-        .withColumn("cost_then", F.last("entry", ignorenulls=True).over(timeline)["cost"])
-        .where("entry IS NULL")
-        .groupBy("product_id")
-        .agg(
-            total_amount("revenue").alias("revenue"),
-            total("units").alias("units_sold"),
-            total(F.when(uncosted, F.col("lines"))).alias("fallback_lines"),
-            total(F.when(uncosted, F.col("units"))).alias("fallback_units"),
-            total_amount(F.col("units") * F.col("cost_then")).alias("known_cost"),
-        )
-    )
-    profit = F.expr("revenue - known_cost - if(fallback_lines = 0, 0, fallback_units * cost)")
-    return per_product.join(products.select("product_id", "cost"), "product_id").select(
-        "product_id", "revenue", "units_sold", "fallback_lines", amount(profit).alias("profit")
-    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import array_of
@@ -28,3 +28,25 @@ def carry_forward(daily: DataFrame, day: str, lags: Iterable[int]) -> DataFrame:
     """
     lagged = daily.withColumn("lag", F.explode(array_of(lags, "int")))
     return lagged.withColumn(day, F.date_add(day, "lag"))
+
+
+def as_of_join(days: DataFrame, entries: DataFrame, key: str, day: str) -> DataFrame:
+    """Each row of ``days`` with the columns of its key's latest entry on or before that day.
+
+    Both tables have one row per ``key`` and ``day``, which bounds a key's rows by the calendar.
+    They are sorted into one timeline, which avoids joining every day with every entry. The added
+    columns are null before the first entry and for a null day.
+    """
+    # The struct keeps an entry's nulls from being skipped in favour of older values.
+    entry = F.struct(*(name for name in entries.columns if name not in (key, day))).alias("_entry")
+    timeline = (
+        Window.partitionBy(key)
+        .orderBy(F.asc_nulls_first(day), F.isnull("_entry"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        days.unionByName(entries.select(key, day, entry), allowMissingColumns=True)
+        .withColumn("_latest", F.last("_entry", ignorenulls=True).over(timeline))
+        .where("_entry IS NULL")
+        .select(*days.columns, "_latest.*")
+    )

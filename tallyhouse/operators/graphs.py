@@ -4,7 +4,7 @@ Every step is a join and an aggregation. A hub's edges are salted in the join an
 before the aggregation's shuffle, so no node's neighbourhood has to fit in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
@@ -27,15 +27,17 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named after its lowest node, and that one's ``size``.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the first of
-    its neighbourhood in a random order. The graph shrinks by a constant factor each time, so a
-    chain of n nodes takes about log n steps rather than n.
+    Local contraction (Łącki, Mirrokni and Włodarczyk, 2018): in a random order of the nodes, each
+    merges into the first that is within two edges of it. A star collapses at once and a chain
+    shrinks to a third each time, so n nodes take about log n steps rather than n.
     """
     edges = stage(edges.select("a", "b"), "edges")
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(stage(_choose_leaders(edges, step=len(merges)), "leaders"))
-        edges = stage(_contract(edges, merges[-1]), "edges")
+        links = both_ways(edges)
+        hubs = hot_keys(links, "neighbour")
+        merges.append(stage(_choose_leaders(links, hubs, step=len(merges)), "leaders"))
+        edges = stage(_contract(edges, merges[-1], hubs), "edges")
 
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -45,16 +47,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _name_groups(stage(roots, "roots"), "leader", "component")
 
 
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    choices = both_ways(edges).select("node", F.explode(F.array("node", "neighbour")).alias("to"))
-    priority = Draws(step, "contraction", "to").bits("priority")
-    return choices.groupBy("node").agg(F.min_by("to", priority).alias("leader"))
+def _choose_leaders(links: DataFrame, hubs: HotKeys, step: int) -> DataFrame:
+    first = F.min_by("leader", Draws(step, "contraction", "leader").bits("order")).alias("leader")
+    within_one_edge = (
+        links.select("neighbour", F.explode(F.array("node", "neighbour")).alias("leader"))
+        .groupBy("neighbour")
+        .agg(first)
+    )
+    return salted_join(links, within_one_edge, hubs).groupBy("node").agg(first)
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     led = edges
     for end in ("a", "b"):
-        led = lookup(led, leaders.toDF(end, f"leader_{end}"), end, keys_from=edges)
+        led = salted_join(led, leaders.toDF(end, f"leader_{end}"), hubs.under(end))
     ends = ("leader_a", "leader_b")
     return (
         led.where("leader_a != leader_b")
@@ -74,7 +80,7 @@ def _weighted_links(edges: DataFrame) -> tuple[DataFrame, HotKeys]:
     return links, hot_keys(links, "neighbour")
 
 
-def _degrees() -> list:
+def _degrees() -> list[Column]:
     return [F.count("*").alias("neighbours"), F.sum("weight").alias("strength")]
 
 
@@ -136,7 +142,7 @@ def _best_moves(nodes: DataFrame, links: DataFrame, hubs: HotKeys, total: float)
     loss = others / total * F.col("strength") - F.col("weight")
     best = F.min(F.struct(loss.alias("loss"), F.col("option").alias("label"), "volume"))
     return (
-        salted_join(options, nodes, HotKeys(("node",), hubs.hashes))
+        salted_join(options, nodes, hubs.under("node"))
         .groupBy(nodes.columns)
         .agg(best.alias("best"))
     )

@@ -127,7 +127,7 @@ class Baskets:
         questions = pairs.withColumn("basket", F.explode(F.array_union(of_a, of_b))).select(
             "a", "b", "basket", partner.alias("item")
         )
-        return lookup(stage(questions, "pair-lookups"), self._large, ["basket", "item"], "left_semi")
+        return lookup(stage(questions, "questions"), self._large, ["basket", "item"], "left_semi")
 
     def _pair_occurrences(self, pairs: DataFrame) -> DataFrame:
         """Each frequent pair in each of its baskets, as ``basket``, ``stem`` and ``tip``."""

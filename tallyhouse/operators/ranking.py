@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import array_of
 from tallyhouse.functions.money import ratio
+from tallyhouse.operators.skew import is_small, lookup
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import stage
 
@@ -90,8 +91,12 @@ def rank_within(
             F.sum("_rows").over(whole_group).alias("group_size"),
         )
     )
+    if not is_small(runs):
+        # The estimate ignores the aggregation. Their true size usually allows a broadcast.
+        runs = stage(runs, "runs")
+    placed = lookup(rows.select(_INDEX, *table.columns, run), runs, "_run")
     position = (F.col(_INDEX) + F.col("_shift")).alias("position")
-    return rows.select("*", run).join(runs, "_run").select(*table.columns, position, "group_size")
+    return placed.select(*table.columns, position, "group_size")
 
 
 def top_within(

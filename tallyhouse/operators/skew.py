@@ -32,7 +32,12 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def under(self, *columns: str) -> "HotKeys":
+        """The same values, in columns of other names."""
+        return HotKeys(columns, self.hashes)
+
     def match(self) -> Column:
+        """Whether a row's key is hot."""
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
 
@@ -65,6 +70,8 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inn
     keys = list(hot.columns)
     if not hot:
         return rows.join(table, keys, how)
+    if rows.select(keys).dtypes != table.select(keys).dtypes:
+        raise TypeError(f"{keys} must have the same types on both sides, to hash alike")
     salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
     is_hot = hot.match()
     others = [name for name in rows.columns if name not in keys]

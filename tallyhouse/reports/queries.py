@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import AS_OF, REPORT_END, REPORT_START, REPORT_STATUSES
 from tallyhouse.measures.customers import with_lifetime
-from tallyhouse.measures.orders import with_totals
+from tallyhouse.measures.orders import lines_near, with_totals
 from tallyhouse.measures.segments import customer_segments, with_segments
 from tallyhouse.measures.star import dim_products, fact_orders
 from tallyhouse.reports import cube, panels
 from tallyhouse.reports.filters import OrderFilter
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.shop import open_shop
 
 
@@ -25,7 +26,7 @@ def filtered_orders(
     """The order facts of a date range and status choice."""
     shop = open_shop(spark, data_dir)
     chosen = OrderFilter(start, end, statuses).apply(shop.orders)
-    return fact_orders(with_totals(chosen, shop.items))
+    return fact_orders(with_totals(chosen, lines_near(shop.items, chosen)))
 
 
 def filtered_kpis(
@@ -84,8 +85,9 @@ def recent_orders(
     """The latest of the chosen order facts."""
     shop = open_shop(spark, data_dir)
     # The orders are picked first, so that only their own lines are added up.
-    latest = panels.recent_orders(OrderFilter(start, end, statuses).apply(shop.orders), limit)
-    lines = shop.items.join(latest, "order_id", "left_semi")
+    chosen = OrderFilter(start, end, statuses).apply(shop.orders).drop("shipping_address")
+    latest = stage(panels.recent_orders(chosen, limit), "recent-orders")
+    lines = lines_near(shop.items, latest).join(latest, "order_id", "left_semi")
     return panels.recent_orders(fact_orders(with_totals(latest, lines)), limit)
 
 

@@ -6,16 +6,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import is_local
 from tallyhouse.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in one process."""
-    return spark.sparkContext.master.split("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode may do without."""
     folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()

@@ -11,9 +11,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
-from tallyhouse.session import together
+from tallyhouse.session import is_local, together
 from tallyhouse.sources.schemas import SCHEMAS, conform
-from tallyhouse.sources.scratch import is_local, scratch_path
+from tallyhouse.sources.scratch import scratch_path
 
 
 class Store(ABC):

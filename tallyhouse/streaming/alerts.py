@@ -10,6 +10,7 @@ from tallyhouse.functions.literals import moment
 from tallyhouse.labels import PROCESSING
 from tallyhouse.measures.updates import VERSION, version
 from tallyhouse.operators.skew import lookup
+from tallyhouse.session import cached
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.schemas import LONG, MOMENT, schema_of
 from tallyhouse.streaming.runner import BatchLog, run_stream
@@ -25,7 +26,7 @@ def keep_stalled_orders(
 
     Time is the stream's own: its latest change. A late update can move either end of a stay, so
     any past change may matter again. Changes are therefore logged in a table, not in per-order
-    state that one busy order could overflow. Each batch reviews the orders that it names and
+    state that one busy order could overflow. Each batch rechecks the orders that it names and
     those whose time has just run out, and raises or withdraws their alerts.
     """
     spark, allowed = updates.sparkSession, timedelta(hours=hours)
@@ -35,7 +36,7 @@ def keep_stalled_orders(
     log = BatchLog(spark, f"{home}/status_log", changes.schema)
     alerts = KeyedTable(spark, f"{home}/stalled_orders", ALERT_SCHEMA, ["order_id"])
 
-    def review(batch: DataFrame, batch_id: int) -> None:
+    def revise(batch: DataFrame, batch_id: int) -> None:
         if alerts.has_version(batch_id):
             return
         log.append(batch, batch_id)
@@ -44,22 +45,22 @@ def keep_stalled_orders(
         if now is None:
             return
         ran_out = changed_at.between(moment((before or now) - allowed), moment(now - allowed))
-        due = history.where(is_new | (F.col("in_processing") & ran_out))
-        stays = processing_stays(history, due.select("order_id").distinct())
+        due = history.where(is_new | (F.col("in_processing") & ran_out)).select("order_id")
         waited = seconds_between(F.col("processing_since"), F.coalesce("resolved_at", moment(now)))
-        alerts.upsert(stays, batch_id, delete_when=waited <= allowed.total_seconds())
+        with cached(due.distinct()) as orders:
+            # Once counted their size is known, and if it is small the log is only scanned.
+            orders.count()
+            stays = processing_stays(lookup(history, orders, "order_id", "left_semi"))
+            alerts.upsert(stays, batch_id, delete_when=waited <= allowed.total_seconds())
 
-    run_stream(changes, review, home, interval)
+    run_stream(changes, revise, home, interval)
     return alerts.read()
 
 
-def processing_stays(changes: DataFrame, orders: DataFrame) -> DataFrame:
-    """When each of ``orders`` first entered processing, if it did, and first left it after."""
+def processing_stays(changes: DataFrame) -> DataFrame:
+    """When each order first entered processing, if it did, and when it first left it after."""
     entries = (
-        changes.where("in_processing")
-        .groupBy("order_id")
-        .agg(F.min(version()).alias("entered"))
-        .join(orders, "order_id", "left_semi")
+        changes.where("in_processing").groupBy("order_id").agg(F.min(version()).alias("entered"))
     )
     # Every entry meets at least its own change, so an inner join keeps unresolved orders.
     left_at = F.when(~F.col("in_processing") & (version() > F.col("entered")), F.col("changed_at"))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.schemas import LONG
@@ -24,6 +25,7 @@ def run_stream(stream: DataFrame, sink: Sink, home: str, interval: str | None =
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
     state_settings = {
+        SHUFFLE_PARTITIONS: shuffle_partitions(stream.sparkSession),
         f"{_STATE_STORE}.providerClass": _ROCKSDB,
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
         # A changelog makes commits quick but restarts slow, which suits a job that keeps running.

@@ -1,6 +1,6 @@
 import pytest
-from pyspark.sql import SparkSession
 
+from tallyhouse.session import start_session
 from tallyhouse.sources.scratch import SHARED_FOLDER
 from tests.shops import awkward_shop, pocket_shop
 from tests.support import AS_IF_HUGE, arrow_table, session, write_shop
@@ -9,18 +9,16 @@ from tests.support import AS_IF_HUGE, arrow_table, session, write_shop
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    started = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.log.level", "ERROR")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
-        .config("spark.sql.warehouse.dir", str(home / "warehouse"))
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
+    started = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+            "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.ui.showConsoleProgress": "false",
+            "spark.log.level": "ERROR",
+        }
     )
     if started.conf.get(SHARED_FOLDER, None) is None:
         started.sparkContext.setCheckpointDir(str(home / "shared"))

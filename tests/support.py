@@ -69,7 +69,8 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
         return value
 
     assert all(set(row) <= set(schema.names) for row in rows)
-    return pa.table({f.name: [convert(r.get(f.name), f.type) for r in rows] for f in schema}, schema)
+    columns = {f.name: [convert(row.get(f.name), f.type) for row in rows] for f in schema}
+    return pa.table(columns, schema)
 
 
 def records(columns: str, *rows: tuple) -> list[dict]:

@@ -49,6 +49,11 @@ def test_lookup_equals_a_plain_join_and_spreads_hot_keys(shuffling, how):
     assert busiest_share(salted) < 0.25 < busiest_share(plain)
 
 
+def test_salting_refuses_keys_that_would_hash_differently(shuffling):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(lopsided(shuffling), shuffling.range(9).selectExpr("int(id) AS key"), "key")
+
+
 def test_lookup_broadcasts_only_within_the_limit(spark, shuffling):
     def plan(session, size):
         return plan_of(lookup(lopsided(session), session.range(size).toDF("key"), "key", "left"))
