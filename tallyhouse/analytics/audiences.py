@@ -12,7 +12,7 @@ from tallyhouse.functions.money import percent, total_amount
 from tallyhouse.functions.rfm import quantile_bucket
 from tallyhouse.measures.customers import customer_metrics, recency, with_metrics
 from tallyhouse.measures.orders import distinct_lines_with_orders, distinct_orders, sold_lines
-from tallyhouse.measures.segments import segment_of_rank
+from tallyhouse.measures.segments import segment_of
 from tallyhouse.operators.ranking import Ranking, rank_within, ranked_median
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import stage
@@ -48,20 +48,26 @@ def segment_migration(customers: DataFrame, orders: DataFrame, dates: Sequence[d
             )
         )
     )
-    segments = {name: segment_of_rank(F.col(name), F.col("group_size")) for name in snapshots}
+    quartiles = {name: quantile_bucket(F.col(name), F.col("group_size")) for name in snapshots}
     moves = [
         F.struct(
             F.lit(snapshots[after]).alias("as_of"),
-            F.col(before).alias("from_segment"),
-            F.col(after).alias("to_segment"),
+            F.col(before).alias("before"),
+            F.col(after).alias("after"),
         )
         for before, after in pairwise(snapshots)
     ]
     return (
-        ranks.withColumns(segments)
+        ranks.withColumns(quartiles)
         .select(F.inline(F.array(*moves)))
-        .groupBy("as_of", "from_segment", "to_segment")
-        .agg(F.count("*").alias("customer_count"))
+        .groupBy("as_of", "before", "after")
+        .count()
+        .select(
+            "as_of",
+            segment_of("before").alias("from_segment"),
+            segment_of("after").alias("to_segment"),
+            F.col("count").alias("customer_count"),
+        )
     )
 
 
@@ -116,7 +122,7 @@ def spend_deciles(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Buyers in ten even groups from the highest spend down, with each group's share of it."""
     buyers = customer_metrics(orders).join(customers, "customer_id", "left_semi")
     ranking = Ranking(buyers, F.desc("total_spent"), "customer_id", weight="total_spent")
-    decile = quantile_bucket(F.col("position"), F.lit(ranking.size).cast("long"), buckets=10)
+    decile = quantile_bucket(F.col("position"), ranking.size, buckets=10)
     return (
         ranking.with_running_total("so_far")
         .groupBy(decile.alias("decile"))

@@ -13,6 +13,7 @@ DAILY_BUYERS = "daily_buyer_sketches"
 SKETCH_BITS = 14
 PERCENTILES = (25, 50, 75, 90, 99)
 HEAVY_SHARE = 0.005
+MERGE_GROUPS = 1000
 
 
 def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
@@ -61,15 +62,25 @@ def heavy_products(items: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """All products on ``share`` of the lines or more, and none below four fifths of that.
 
     One pass with a frequent-items sketch, whose counts are off by at most 3.5 / counters of all
-    lines. The counters are chosen to make that less than a tenth of ``share``.
+    lines. The counters are chosen to make that less than a tenth of ``share``. The sketches of
+    the scan's many tasks are merged in two steps, so that no task receives them all.
     """
     reported_share = 0.9 * share
     places, counters = ceil(1 / reported_share), ceil(40 / share)
-    sketch = F.call_function("approx_top_k", F.col("product_id"), F.lit(places), F.lit(counters))
     return (
-        items.where("product_id IS NOT NULL")
-        .agg(sketch.alias("top"), F.count("*").alias("total_lines"))
-        .select(F.inline("top").alias("product_id", "line_count"), "total_lines")
+        items.select("product_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merger"))
+        .dropna()
+        .groupBy("merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"),
+            F.count("*").alias("lines"),
+        )
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("lines").alias("total_lines"),
+        )
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {places}))", "total_lines")
+        .toDF("product_id", "line_count", "total_lines")
         .where(F.col("line_count") >= F.col("total_lines") * reported_share)
     )
 

@@ -1,10 +1,14 @@
 """Exact arithmetic on amounts. Decimals keep sums independent of how the work is split."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.schemas import AMOUNT
 
+CENT = Decimal("0.01")
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -21,8 +25,8 @@ def total(value: Column | str) -> Column:
 
 
 def total_amount(value: Column | str) -> Column:
-    """``total`` for money."""
-    return amount(total(value))
+    """``total`` for money. It adds whole cents, which is faster than a wide decimal sum."""
+    return amount(total((_column(value) * 100).cast("long")) * CENT)
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:

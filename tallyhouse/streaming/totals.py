@@ -18,29 +18,42 @@ from tallyhouse.measures.products import catalogue_profit, product_sales
 from tallyhouse.reports.cube import figures_from_subtotals, subtotals
 from tallyhouse.session import cached, shuffle_partitions
 from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.schemas import AMOUNT, DATE, LONG, schema_of
 from tallyhouse.sources.stores import ParquetStore
 from tallyhouse.streaming.runner import keep_table, run_stream, upsert_into
 
 KPIS = "kpis"
+DAILY_SCHEMA = schema_of(order_date=DATE, line_count=LONG, units_sold=LONG, revenue=AMOUNT)
 
 
 def keep_daily_revenue(
     items: DataFrame, orders: DataFrame, home: str, interval: str | None = None
 ) -> DataFrame:
-    """Lines, units and revenue per order date, from a stream of lines; late ones revise a day."""
-    dates = distinct_orders(orders.select("order_id", "order_date").dropna())
-    with _fixed_side(dates, "order_id") as dates:
-        daily = (
-            distinct_lines(items)
-            .join(dates, "order_id")
-            .groupBy("order_date")
-            .agg(
-                F.count("*").alias("line_count"),
-                total("quantity").alias("units_sold"),
-                total_amount("total_amount").alias("revenue"),
+    """Lines, units and revenue per order date, from a stream of lines; late ones revise a day.
+
+    A batch is summed by order before it meets the dates, so a huge order is a single row there.
+    The sums are then added to the stored days, of which there is only a calendar's worth.
+    """
+    days = KeyedTable(items.sparkSession, f"{home}/daily_revenue", DAILY_SCHEMA, ["order_date"])
+    upsert = upsert_into(days)
+    sums = [total(name).alias(name) for name in DAILY_SCHEMA.names[1:]]
+    new_lines = distinct_lines(items).selectExpr(
+        "order_id", "1 AS line_count", "quantity AS units_sold", "total_amount AS revenue"
+    )
+    dated = distinct_orders(orders.select("order_id", "order_date").dropna())
+    with _fixed_side(dated, "order_id") as dates:
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            added = batch.groupBy("order_id").agg(*sums).join(dates, "order_id")
+            revised = (
+                added.unionByName(days.read(), allowMissingColumns=True)
+                .groupBy("order_date")
+                .agg(*sums, F.count("order_id").alias("additions"))
             )
-        )
-        return keep_table(daily, ["order_date"], home, "daily_revenue", interval)
+            upsert(revised.where("additions > 0"), batch_id)
+
+        run_stream(new_lines, add, home, interval)
+    return days.read()
 
 
 def keep_product_profit(

@@ -1,13 +1,12 @@
 """The four raw tables. Every value is drawn from the seed and the row's id, on the executors."""
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
-from tallyhouse.functions.money import line_total
+from tallyhouse.functions.money import CENT, line_total
 from tallyhouse.labels import CATEGORIES, PAYMENT_METHODS, STATUSES, SUB_CATEGORIES, TIERS
 from tallyhouse.measures.orders import MAX_DISCOUNT, with_delivery_dates
 from tallyhouse.operators.ranking import Ranking
@@ -65,7 +64,7 @@ def generate_customers(spark: SparkSession, count: int, seed: int, as_of: date)
 def generate_products(spark: SparkSession, count: int, seed: int, as_of: date) -> DataFrame:
     """``count`` products with ids from 1."""
     draw = Draws(seed, "products", "product_id")
-    price = draw.integer("price", *(100 * end for end in PRICE_RANGE)) * Decimal("0.01")
+    price = draw.integer("price", *(100 * end for end in PRICE_RANGE)) * CENT
     columns = {
         "product_name": invented.product_name(draw),
         "category": draw.choice("category", CATEGORIES),
