@@ -75,6 +75,8 @@ def heavy_products(items: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"),
             F.count("*").alias("lines"),
         )
+        # Spark fails to combine zero sketches. With a key there is then no group to combine.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
             F.sum("lines").alias("total_lines"),

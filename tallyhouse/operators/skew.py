@@ -105,14 +105,6 @@ def lookup(
     return salted_join(rows, table, hot, how)
 
 
-def flag_known(
-    rows: DataFrame, table: DataFrame, on: str, flag: str, keys_from: DataFrame | None = None
-) -> DataFrame:
-    """Add ``flag``: whether the row's key is in ``table``, which has one row per key."""
-    known = table.select(on, F.lit(True).alias(flag))
-    return lookup(rows, known, on, "left", keys_from).fillna(False, [flag])
-
-
 def collapse_copies(table: DataFrame, *key: str) -> DataFrame:
     """One row per key, with its number of ``copies``; rows that share a key must be identical.
 

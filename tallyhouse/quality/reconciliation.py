@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total_amount
 from tallyhouse.measures.orders import order_totals
-from tallyhouse.operators.skew import flag_known
+from tallyhouse.operators.skew import lookup
 
 
 def reconcile_revenue(
@@ -15,10 +15,11 @@ def reconcile_revenue(
 
     fact = line - orphan + repeat = customer + no_customer, and line = product + no_product.
     """
+    accounts = customers.selectExpr("customer_id", "true AS listed")
     order_rows = (
-        flag_known(orders, customers, "customer_id", "has_account")
+        lookup(orders, accounts, "customer_id", "left")
         .groupBy("order_id")
-        .agg(F.count("*").alias("copies"), F.bool_or("has_account").alias("has_account"))
+        .agg(F.count("*").alias("copies"), (F.count("listed") > 0).alias("has_account"))
     )
     value, copies, has_account = F.col("total_amount"), F.col("copies"), F.col("has_account")
     by_order = {

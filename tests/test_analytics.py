@@ -14,7 +14,8 @@ from tallyhouse.sources.schemas import (
     PRICE_CHANGES,
     PRODUCTS,
 )
-from tests.support import records, rows_of
+from tallyhouse.sources.shop import open_shop
+from tests.support import records, rows_of, write_shop
 
 LINES = "order_item_id order_id product_id quantity total_amount"
 
@@ -104,3 +105,8 @@ def test_heavy_products_stand_out_among_more_products_than_counters(spark):
     items = spark.range(1_000_000).selectExpr(f"{product} AS product_id")
     ((found, lines, total),) = sketches.heavy_products(items).collect()
     assert (found, total) == (-1, 1_000_000) and abs(lines - 5000) <= 500
+
+
+def test_no_product_is_heavy_if_no_line_has_one(spark, tmp_path):
+    shop = write_shop(tmp_path, shop_order_items=[dict(order_item_id=1, order_id=1)])
+    assert sketches.heavy_products(open_shop(spark, shop).items).collect() == []

@@ -1,7 +1,7 @@
 """Restarts, failures and late news. Final results are checked with the other queries."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import date, datetime
 from itertools import count
 from time import monotonic, sleep
 
@@ -81,6 +81,21 @@ def test_ingest_lands_each_order_once_across_a_failure(spark, tmp_path):
     assert rows_of(open_shop(spark, tmp_path).orders, "order_id") == [(1,), (3,)]
 
 
+def test_late_lines_revise_their_day_once_across_a_failure(spark, pocket, tmp_path):
+    items, orders = Inbox(spark, tmp_path, ORDER_ITEMS), open_shop(spark, pocket).orders
+
+    def run():
+        days = totals.keep_daily_revenue(items.stream, orders, tmp_path)
+        return rows_of(days, "order_date", "line_count", "revenue")
+
+    items.deliver((1, 101, 7, 5), (2, 102, 7, 1))
+    run()
+    items.deliver((1, 101, 7, 5), (3, 103, 7, 2), (4, 999, 7, 9))
+    fail_after_the_sink(totals, run)
+    items.deliver((3, 103, 7, 2), (5, 102, None, None))
+    assert run() == [(date(2024, 1, 1), 2, 1), (date(2024, 1, 30), 2, 7)]
+
+
 def test_kpis_are_published_after_each_batch(spark, pocket, tmp_path):
     orders, items = Inbox(spark, tmp_path, ORDERS), open_shop(spark, pocket).items
 
