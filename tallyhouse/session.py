@@ -58,3 +58,19 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table
     finally:
         table.unpersist()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,11 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.sources.stores import Store
 
 BATCH_BYTES = 4 * 1024**3
+BYTES_PER_STATE_STORE = 8 * 1024**2
 DELIVERIES = 3
 # Rows are dealt a few at a time, since neighbours in a real feed mostly arrive together.
 ROWS_PER_TURN = 16
@@ -41,23 +43,30 @@ def replay(
     delivery has landed, stops, and resumes from its checkpoint for the rest. Returns its result.
     """
     spark, root = source.spark, Folder(source.spark, folder)
-    turn = F.pmod(F.floor(F.monotonically_increasing_id() / ROWS_PER_TURN), F.lit(deliveries))
-    streams = []
-    for table in tables:
-        dealt = source.read(table).withColumn("delivery", turn)
-        dealt.write.partitionBy("delivery").parquet(f"{root.path}/waiting/{table}")
-        parts = root.names(f"waiting/{table}")
-        largest = max((root.size(f"waiting/{table}/{part}") for part in parts), default=0)
-        root.make(f"inbox/{table}")
-        inbox = f"{root.path}/inbox/{table}"
-        streams.append(read_inbox(spark, inbox, table, min(largest * 5 // 4 + 1, BATCH_BYTES)))
+    streams = [_deal(source, table, root, deliveries) for table in tables]
 
     def land(numbers: range) -> None:
         for part in (f"{table}/delivery={number}" for table in tables for number in numbers):
             if root.has(f"waiting/{part}"):
                 root.move(f"waiting/{part}", f"inbox/{part}")
 
-    land(range(1))
-    job(*streams)
-    land(range(1, deliveries))
-    return job(*streams)
+    # Spark never merges small state stores, so a small replay asks for fewer of them.
+    useful = max(spark.sparkContext.defaultParallelism, root.size() // BYTES_PER_STATE_STORE)
+    with configured(spark, {SHUFFLE_PARTITIONS: min(useful, shuffle_partitions(spark))}):
+        land(range(1))
+        job(*streams)
+        land(range(1, deliveries))
+        return job(*streams)
+
+
+def _deal(source: Store, table: str, root: Folder, deliveries: int) -> DataFrame:
+    """Write a table as waiting deliveries, and return the stream of its still empty inbox."""
+    turn = F.pmod(F.floor(F.monotonically_increasing_id() / ROWS_PER_TURN), F.lit(deliveries))
+    waiting, inbox = f"waiting/{table}", f"inbox/{table}"
+    dealt = source.read(table).withColumn("delivery", turn)
+    dealt.write.partitionBy("delivery").parquet(f"{root.path}/{waiting}")
+    largest = max((root.size(f"{waiting}/{part}") for part in root.names(waiting)), default=0)
+    root.make(inbox)
+    # Room for one delivery, but not for two.
+    batch_bytes = min(largest * 5 // 4 + 1, BATCH_BYTES)
+    return read_inbox(source.spark, f"{root.path}/{inbox}", table, batch_bytes)

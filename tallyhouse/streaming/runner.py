@@ -1,12 +1,11 @@
 """Running a stream into a stored table, exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from tallyhouse.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.schemas import LONG
@@ -24,14 +23,8 @@ def run_stream(stream: DataFrame, sink: Sink, home: str, interval: str | None =
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(sink).trigger(**trigger)
-    state_settings = {
-        SHUFFLE_PARTITIONS: shuffle_partitions(stream.sparkSession),
-        f"{_STATE_STORE}.providerClass": _ROCKSDB,
-        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
-        # A changelog makes commits quick but restarts slow, which suits a job that keeps running.
-        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": bool(interval),
-    }
-    with _by_default(stream.sparkSession, state_settings):
+    # A query copies the session's settings when it starts.
+    with configured(stream.sparkSession, _state_settings(stream.sparkSession, bool(interval))):
         query = writer.option("checkpointLocation", f"{home}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -77,14 +70,13 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
-@contextmanager
-def _by_default(spark: SparkSession, settings: dict) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them when it starts."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession, keeps_running: bool) -> dict:
+    """How to keep state, as far as the session leaves that open."""
+    preferred = {
+        SHUFFLE_PARTITIONS: shuffle_partitions(spark),
+        f"{_STATE_STORE}.providerClass": _ROCKSDB,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
+        # A changelog makes commits quick but restarts slow.
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
+    }
+    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
