@@ -45,7 +45,7 @@ def with_totals(orders: DataFrame, items: DataFrame, unique: bool = False) -> Da
 def lines_near(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The lines whose order id lies within the span of those in ``orders``.
 
-    Ids rise with time, so for the orders of a period this lets the scan skip most line files.
+    Ids rise with time, so for the orders of a period the scan already drops most other lines.
     """
     first, last = orders.agg(F.min("order_id"), F.max("order_id")).first()
     return items.where(F.col("order_id").between(first, last))

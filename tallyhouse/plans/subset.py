@@ -27,6 +27,7 @@ def write_subset(shop: Shop, destination: Store, one_in: int, seed: int) -> dict
         related = lookup(table, kept.select(key).distinct(), key, "left_semi")
         return destination.publish(name, related.select(table.columns))
 
+    destination.require_apart_from(shop.store)
     customers = destination.publish(CUSTOMERS, draw_customers(shop.customers, one_in, seed))
     orders = follow(ORDERS, shop.orders, customers, "customer_id")
     items = follow(ORDER_ITEMS, shop.items, orders, "order_id")

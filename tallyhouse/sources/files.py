@@ -14,6 +14,10 @@ class Folder:
     def _resolve(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full name, however its path was spelled."""
+        return self._fs.makeQualified(self._resolve()).toString()
+
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._resolve(name))
 

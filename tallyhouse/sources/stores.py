@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
 
 from tallyhouse.session import is_local, together
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.schemas import SCHEMAS, conform
 from tallyhouse.sources.scratch import scratch_path
 
@@ -22,6 +23,10 @@ class Store(ABC):
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
+    @abstractmethod
+    def location(self) -> str:
+        """Where the tables are."""
+
     @abstractmethod
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table under ``schema``, by default the one declared for its name."""
@@ -35,6 +40,11 @@ class Store(ABC):
         self.write(name, table)
         return self.read(name, table.schema)
 
+    def require_apart_from(self, source: "Store") -> None:
+        """Refuse to copy tables onto themselves, which would delete them before they are read."""
+        if type(self) is type(source) and self.location() == source.location():
+            raise ValueError("the destination must not be the source")
+
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
@@ -44,15 +54,26 @@ class Store(ABC):
         return dict(zip(tables, together(self.spark, *writes)))
 
 
-class ParquetStore(Store):
-    """Tables as ``NAME.parquet`` under one folder."""
+class FolderStore(Store):
+    """Tables as ``NAME.EXTENSION`` under one folder."""
+
+    EXTENSION: str
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
 
+    def location(self) -> str:
+        return Folder(self.spark, self.folder).uri()
+
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self.folder}/{name}.{self.EXTENSION}"
+
+
+class ParquetStore(FolderStore):
+    """Tables as ``NAME.parquet`` files or folders."""
+
+    EXTENSION = "parquet"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         # The stored schema is checked, since imposing one would read a missing column as null.
@@ -66,7 +87,7 @@ class ParquetStore(Store):
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
 
-class CsvStore(Store):
+class CsvStore(FolderStore):
     """Tables as ``NAME.csv`` folders: UTF-8, a header, doubled quotes, empty cells for nulls.
 
     Every value survives a round trip, except that an empty string comes back null. A file whose
@@ -74,6 +95,7 @@ class CsvStore(Store):
     small; 0 lifts that limit.
     """
 
+    EXTENSION = "csv"
     DIALECT = dict(
         header=True,
         escape='"',
@@ -83,13 +105,9 @@ class CsvStore(Store):
     )
 
     def __init__(self, spark: SparkSession, folder: str, rows_per_file: int = 1_000_000):
-        super().__init__(spark)
-        self.folder = str(folder).rstrip("/")
+        super().__init__(spark, folder)
         self.rows_per_file = rows_per_file
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.csv"
-
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         return self.spark.read.csv(
             self.path(name),
@@ -123,6 +141,9 @@ class JdbcStore(Store):
         self.connections = connections
         self.properties = {"batchsize": "10000", "fetchsize": "10000", **(properties or {})}
 
+    def location(self) -> str:
+        return self.url
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Extract a table; in parallel ranges if its first column is a whole-number id."""
         schema = schema or SCHEMAS[name]

@@ -11,7 +11,7 @@ from tallyhouse.quality import archive, lines
 from tallyhouse.sources import schemas
 from tallyhouse.sources.shop import open_shop
 from tallyhouse.sources.stores import ParquetStore
-from tests.shops import CSV_RECORDS, POCKET_AS_OF
+from tests.shops import CSV_RECORDS, POCKET_AS_OF, pocket_shop
 from tests.support import data_dir, records, rewrite_shop, rows_of
 
 UPDATE_COLUMNS = "update_id changed_at is_deleted order_id customer_id order_date status"
@@ -50,6 +50,16 @@ def test_a_faulty_delivery_replaces_no_raw_table(spark, pocket, tmp_path):
     assert store.read(schemas.CUSTOMERS).count() == 6
 
 
+def test_tables_are_not_copied_onto_themselves(spark, tmp_path):
+    shop = open_shop(spark, pocket_shop(tmp_path))
+    respelled = ParquetStore(spark, f"file://{tmp_path}/./")
+    with pytest.raises(ValueError, match="must not be the source"):
+        raw.load_raw_tables(shop.store, respelled)
+    with pytest.raises(ValueError, match="must not be the source"):
+        subset.write_subset(shop, respelled, one_in=2, seed=1)
+    assert shop.customers.count() == 6
+
+
 def test_the_backup_check_notices_changed_rows_and_missing_copies(spark):
     original = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b "), (3, "")], "id int, v string")
     restored = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "id int, v string")
