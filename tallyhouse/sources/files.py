@@ -15,8 +15,8 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def uri(self) -> str:
-        """The folder's full name, however its path was spelled."""
-        return self._fs.makeQualified(self._resolve()).toString()
+        """The folder's absolute, normalised name with its scheme. Links are not followed."""
+        return self._fs.makeQualified(self._resolve()).toString().rstrip("/")
 
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._resolve(name))
