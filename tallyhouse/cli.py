@@ -15,16 +15,33 @@ from pyspark.sql import DataFrame
 from tallyhouse.defaults import SEED
 from tallyhouse.plans import raw, report, warehouse
 from tallyhouse.plans.audit import row_counts
+from tallyhouse.plans.incremental import CustomerTotals
 from tallyhouse.plans.nightly import NightlyRefresh
 from tallyhouse.registry import named_queries
 from tallyhouse.reports.filters import OrderFilter
 from tallyhouse.session import start_session
-from tallyhouse.sources.schemas import FACT_ORDERS
+from tallyhouse.sources.schemas import FACT_ORDERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS
+from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.stores import CsvStore, JdbcStore, ParquetStore, Store
+from tallyhouse.streaming import alerts, changes, facts, ingest, totals
+from tallyhouse.streaming.inbox import read_inbox
 from tallyhouse.synthetic.dataset import Sizes, generate_dataset
 
 Arguments = argparse.Namespace
 
+# Each streaming job, with the tables that it reads as streams and those that stay fixed.
+STREAM_JOBS = {
+    "ingest_orders": (ingest.ingest_orders, [ORDERS], []),
+    "fact_orders": (facts.keep_fact_orders, [ORDERS, ORDER_ITEMS], []),
+    "daily_revenue": (totals.keep_daily_revenue, [ORDER_ITEMS], [ORDERS]),
+    "product_profit": (totals.keep_product_profit, [ORDER_ITEMS], [PRODUCTS]),
+    "customer_metrics": (totals.keep_customer_metrics, [ORDERS], [ORDER_ITEMS]),
+    "kpis": (totals.keep_kpis, [ORDERS], [ORDER_ITEMS]),
+    "order_state": (changes.keep_order_state, [ORDER_UPDATES], []),
+    "status_windows": (changes.keep_status_windows, [ORDER_UPDATES], []),
+    "stalled_orders": (alerts.keep_stalled_orders, [ORDER_UPDATES], []),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the start of its result."""
@@ -71,8 +88,8 @@ def _report(args: Arguments) -> DataFrame:
 
 def _export(args: Arguments) -> DataFrame:
     """export order facts as a date-stamped CSV"""
-    facts = _choice(args).apply(_store(args, "warehouse").read(FACT_ORDERS))
-    return report.export_orders(facts, args.folder, args.as_of, args.single_file)
+    chosen = _choice(args).apply(_store(args, "warehouse").read(FACT_ORDERS))
+    return report.export_orders(chosen, args.folder, args.as_of, args.single_file)
 
 
 def _sql(args: Arguments) -> DataFrame:
@@ -89,6 +106,23 @@ def _nightly(args: Arguments) -> None:
         refresh.run(args.as_of)
 
 
+def _merge(args: Arguments) -> DataFrame:
+    """apply a delivery of order changes to stored order facts and customer totals"""
+    shop, stored = Shop(_store(args, "raw")), CustomerTotals(start_session(), args.home)
+    if not stored.is_started():
+        stored.start(shop.customers, shop.orders, shop.items)
+    stored.merge(_store(args, "delivery").read(ORDER_UPDATES), shop.customers, shop.items)
+    return stored.read()
+
+
+def _stream(args: Arguments) -> DataFrame:
+    """keep a table current as files are added to the Parquet tables in a folder"""
+    source = ParquetStore(start_session(), args.folder)
+    job, streamed, fixed = STREAM_JOBS[args.job]
+    streams = [read_inbox(source.spark, source.path(name), name) for name in streamed]
+    return job(*streams, *map(source.read, fixed), args.home, args.interval)
+
+
 def _query(args: Arguments) -> DataFrame:
     """run a named query over a folder of source tables"""
     return named_queries()[args.name](start_session(), args.folder)
@@ -151,6 +185,12 @@ def _parser() -> argparse.ArgumentParser:
     nightly = add(_nightly, ["delivery"], [dated, filtered])
     nightly.add_argument("home", help="folder for the raw, warehouse and report tables")
     nightly.add_argument("--resume", action="store_true", help="finish the latest run")
+    add(_merge, ["raw", "delivery"]).add_argument("home", help="folder for the stored tables")
+    stream = add(_stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("folder")
+    stream.add_argument("home", help="folder for this job's checkpoint and tables")
+    stream.add_argument("--interval", help="keep running, with batches this far apart: '1 minute'")
     query = add(_query)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("folder")

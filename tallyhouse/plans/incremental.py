@@ -75,6 +75,9 @@ class CustomerTotals:
         self.facts = OrderFacts(spark, f"{home}/{FACT_ORDERS}")
         self.table = KeyedTable(spark, f"{home}/customer_metrics", METRICS_SCHEMA, ["customer_id"])
 
+    def is_started(self) -> bool:
+        return self.table.has_version(0)
+
     def start(self, customers: DataFrame, orders: DataFrame, items: DataFrame) -> None:
         """Store the totals of an extract."""
         self.facts.start(orders, items)

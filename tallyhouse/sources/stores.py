@@ -46,7 +46,9 @@ class Store(ABC):
             raise ValueError("the destination must not be the source")
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in names}
+        """Open tables side by side, under their declared schemas."""
+        reads = {name: partial(self.read, name) for name in names}
+        return dict(zip(reads, together(self.spark, *reads.values())))
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish tables side by side; fails if any of the writes fails."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import SEED
 from tallyhouse.functions.money import total
 from tallyhouse.plans.audit import row_counts
+from tallyhouse.session import together
 from tallyhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tallyhouse.sources.stores import Store
 from tallyhouse.synthetic.tables import (
@@ -49,18 +50,28 @@ def generate_dataset(
 ) -> dict[str, DataFrame]:
     """Replace the four raw tables, parents first, and return them as stored."""
     spark, as_of = destination.spark, as_of or date.today()
-    tables = destination.publish_all(
+    parents = destination.publish_all(
         {
             CUSTOMERS: generate_customers(spark, sizes.customers, seed, as_of),
             PRODUCTS: generate_products(spark, sizes.products, seed, as_of),
         }
     )
-    orders = generate_orders(tables[CUSTOMERS], sizes.orders, seed, as_of)
-    tables[ORDERS] = destination.publish(ORDERS, orders)
-    items = generate_order_items(tables[ORDERS], tables[PRODUCTS], seed)
-    tables[ORDER_ITEMS] = destination.publish(ORDER_ITEMS, items)
-    if backup is not None:
-        backup.publish_all(tables)
+    orders = generate_orders(parents[CUSTOMERS], sizes.orders, seed, as_of)
+    parents[ORDERS] = destination.publish(ORDERS, orders)
+
+    def back_up(tables: dict[str, DataFrame]) -> None:
+        if backup is not None:
+            backup.require_apart_from(destination)
+            backup.publish_all(tables)
+
+    def add_lines() -> DataFrame:
+        items = generate_order_items(parents[ORDERS], parents[PRODUCTS], seed)
+        stored = destination.publish(ORDER_ITEMS, items)
+        back_up({ORDER_ITEMS: stored})
+        return stored
+
+    lines, _ = together(spark, add_lines, lambda: back_up(parents))
+    tables = {**parents, ORDER_ITEMS: lines}
     log.info("rows generated: %s", dict(row_counts(tables).collect()))
     return tables
 

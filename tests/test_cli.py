@@ -1,5 +1,17 @@
-from tallyhouse.cli import main
-from tallyhouse.registry import named_queries
+import pytest
+
+from tallyhouse.cli import STREAM_JOBS, main
+from tallyhouse.registry import named_queries, plain_sql
+from tallyhouse.sources.stores import ParquetStore
+from tests.support import SOURCE_TABLES, assert_matches_sql, data_dir
+
+
+@pytest.fixture(scope="module")
+def shop(spark, tmp_path_factory):
+    """A shop whose tables are folders, as those that streams read are."""
+    store = ParquetStore(spark, tmp_path_factory.mktemp("shop"))
+    store.publish_all(ParquetStore(spark, data_dir("sf0.001")).read_all(SOURCE_TABLES))
+    return store.folder
 
 
 def test_from_generated_shop_to_report_and_export(spark, tmp_path):
@@ -23,6 +35,20 @@ def test_from_generated_shop_to_report_and_export(spark, tmp_path):
     assert len(list((tmp_path / "report").iterdir())) == 9
 
 
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_stream_catches_up_with_its_folders(spark, shop, tmp_path, job):
+    main(["stream", job, shop, f"{tmp_path}/home", "--output", f"{tmp_path}/result"])
+    sql = plain_sql(named_queries()[f"stream_{job}"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql, shop)
+
+
+def test_merge_starts_once_and_keeps_earlier_deliveries(spark, shop, empty, tmp_path):
+    main(["merge", shop, shop, f"{tmp_path}/home"])
+    main(["merge", shop, empty, f"{tmp_path}/home", "--output", f"{tmp_path}/result"])
+    sql = plain_sql(named_queries()["incremental_customer_metrics"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), sql, shop)
+
+
 def test_list_describes_every_query(capsys):
     main(["list"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
