@@ -1,11 +1,26 @@
 """Named queries over the text tables of a folder: ``documents``, ``benchmark`` and ``pages``."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import credentials, decontamination, digest_index, mixing
+from tallyhouse.llm import (
+    credentials,
+    decontamination,
+    digest_index,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    repeats,
+    token_counts,
+)
 from tallyhouse.llm.corpus import read_table
 
+DEFAULT_TOKENIZER = "piece_bpe_32k.model"
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its words lie in benchmark passages, and of which items."""
@@ -22,11 +37,47 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's number of tokens; by default under a model in the folder ``TOKENIZER_DIR``."""
+    model = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes()
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), model)
+    return counted.select("doc_id", "source", "n_tokens")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the first of those that a chain of near copies connects it to."""
+    return jaccard.JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the licences that it names or quotes, and the span of every match."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    names = F.sort_array(F.array_distinct("license_matches.license"))
+    return scanned.select(
+        "doc_id",
+        _count(F.col("license_matches")).alias("n_matches"),
+        F.array_join(names, ",").alias("licenses"),
+        F.array_max("license_matches.coverage").alias("best_coverage"),
+        "license_matches",
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a training mixture as large as the corpus, with its sources evened out."""
     return mixing.draw_mixture(read_table(spark, data_dir, "documents"))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of it repeats earlier text, and a digest of what is left."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        _count(F.col("spans")).alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Each document with the first of those that have its text, from an index of digests.
 
@@ -43,6 +94,18 @@ def exact_duplicates(spark: SparkSession, data_dir: str, index_path: str | None
     return resolved.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and every web page; a row has the id of one or the other.
+
+    The documents' labels only train the text model. Pages add markup and address as evidence.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    records = language.document_evidence(docs).unionByName(
+        language.page_evidence(pages), allowMissingColumns=True
+    )
+    return language.identify_languages(records, language.fit_text_model(docs))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the strong findings counted by kind and digested, and all findings listed."""
 
