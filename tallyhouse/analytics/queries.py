@@ -18,7 +18,7 @@ from tallyhouse.analytics import (
     sketches,
 )
 from tallyhouse.defaults import AS_OF, QUARTER_ENDS
-from tallyhouse.measures.queries import orders_enriched
+from tallyhouse.measures.orders import with_totals
 from tallyhouse.measures.segments import customer_segments
 from tallyhouse.sources.shop import open_shop
 from tallyhouse.sources.stores import output_store
@@ -26,17 +26,17 @@ from tallyhouse.sources.stores import output_store
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue on every calendar day, with moving averages and the year's total so far."""
-    return revenue.revenue_trend(orders_enriched(spark, data_dir))
+    return revenue.revenue_trend(_priced_orders(spark, data_dir))
 
 
 def revenue_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue, flagged when it is far from the usual level of its weekday."""
-    return revenue.anomaly_days(orders_enriched(spark, data_dir))
+    return revenue.anomaly_days(_priced_orders(spark, data_dir))
 
 
 def monthly_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue net of cancellations and refunds, with monthly and yearly growth."""
-    return revenue.monthly_net_revenue(orders_enriched(spark, data_dir))
+    return revenue.monthly_net_revenue(_priced_orders(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def segment_category_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 def revenue_by_state_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, share who buy, and total and median spend, by home state and tier."""
     customers = open_shop(spark, data_dir).customers
-    return audiences.spend_by_state_and_tier(customers, orders_enriched(spark, data_dir))
+    return audiences.spend_by_state_and_tier(customers, _priced_orders(spark, data_dir))
 
 
 def winback_audience(
@@ -105,13 +105,13 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """RFM measures, code and segment of each buyer, with their linked accounts taken together."""
     customers = open_shop(spark, data_dir).customers
-    return identity.buyer_scores(customers, orders_enriched(spark, data_dir), as_of)
+    return identity.buyer_scores(customers, _priced_orders(spark, data_dir), as_of)
 
 
 def customer_spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of all spend comes from the top tenth of buyers, from the next, and so on."""
     customers = open_shop(spark, data_dir).customers
-    return audiences.spend_deciles(customers, orders_enriched(spark, data_dir))
+    return audiences.spend_deciles(customers, _priced_orders(spark, data_dir))
 
 
 def category_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def approx_buyer_counts(
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and tail of order value per payment method."""
-    return sketches.order_value_quantiles(orders_enriched(spark, data_dir))
+    return sketches.order_value_quantiles(_priced_orders(spark, data_dir))
 
 
 def approx_heavy_products(
@@ -244,3 +244,8 @@ def approx_heavy_products(
 ) -> DataFrame:
     """The products that dominate the order lines, without a count for every product."""
     return sketches.heavy_products(open_shop(spark, data_dir).items, share)
+
+
+def _priced_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    shop = open_shop(spark, data_dir)
+    return with_totals(shop.orders, shop.items)

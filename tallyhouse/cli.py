@@ -20,9 +20,10 @@ from tallyhouse.plans.nightly import NightlyRefresh
 from tallyhouse.registry import named_queries
 from tallyhouse.reports.filters import OrderFilter
 from tallyhouse.session import start_session
-from tallyhouse.sources.schemas import FACT_ORDERS, ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS
+from tallyhouse.sources.database import JdbcStore
+from tallyhouse.sources.schemas import ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS
 from tallyhouse.sources.shop import Shop
-from tallyhouse.sources.stores import CsvStore, JdbcStore, ParquetStore, Store
+from tallyhouse.sources.stores import CsvStore, ParquetStore, Store
 from tallyhouse.streaming import alerts, changes, facts, ingest, totals
 from tallyhouse.streaming.inbox import read_inbox
 from tallyhouse.synthetic.dataset import Sizes, generate_dataset
@@ -88,7 +89,7 @@ def _report(args: Arguments) -> DataFrame:
 
 def _export(args: Arguments) -> DataFrame:
     """export order facts as a date-stamped CSV"""
-    chosen = _choice(args).apply(_store(args, "warehouse").read(FACT_ORDERS))
+    chosen = _choice(args).facts_in(_store(args, "warehouse"))
     return report.export_orders(chosen, args.folder, args.as_of, args.single_file)
 
 
@@ -111,7 +112,7 @@ def _merge(args: Arguments) -> DataFrame:
     shop, stored = Shop(_store(args, "raw")), CustomerTotals(start_session(), args.home)
     if not stored.is_started():
         stored.start(shop.customers, shop.orders, shop.items)
-    stored.merge(_store(args, "delivery").read(ORDER_UPDATES), shop.customers, shop.items)
+    stored.merge(_store(args, "delivery").read(ORDER_UPDATES))
     return stored.read()
 
 
@@ -138,7 +139,7 @@ def _store(args: Arguments, role: str) -> Store:
     spark, place = start_session(), getattr(args, role)
     if place.startswith("jdbc:"):
         properties = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-        return JdbcStore(spark, place, properties)
+        return JdbcStore(spark, place, properties, dict(args.table))
     if place.startswith("csv:"):
         return CsvStore(spark, place.removeprefix("csv:"))
     return ParquetStore(spark, place)
@@ -151,6 +152,14 @@ def _choice(args: Arguments) -> OrderFilter:
 def _parser() -> argparse.ArgumentParser:
     common, dated, filtered = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     common.add_argument("--jdbc-options", type=Path, help="JSON file with user, password and so on")
+    common.add_argument(
+        "--table",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "OWN_NAME"),
+        help="what a database calls a table, such as: shop_orders orders",
+    )
     common.add_argument("--output", help="write the whole result to this new Parquet folder")
     common.add_argument("--show", type=int, default=20, help="rows of the result to print")
     dated.add_argument("--as-of", type=date.fromisoformat, help="default: today")

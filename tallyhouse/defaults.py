@@ -4,12 +4,14 @@ They describe the year-end close of 2025. Dates are fixed rather than read from
 that a query gives the same answer whenever it runs.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from tallyhouse.labels import COMPLETED, SHIPPED
 
 AS_OF = date(2025, 12, 31)
 SEED = 42
+# The close is reported a week into the new year, from what has arrived by then.
+KNOWN_AT = datetime(2026, 1, 8)
 
 # The standard report covers the fulfilled orders of the year before.
 REPORT_START = date(2024, 1, 1)

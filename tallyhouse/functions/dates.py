@@ -25,3 +25,9 @@ def hour_of(moment: str) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from one zone-less timestamp to another."""
     return (end - start).cast("decimal(18,6)")
+
+
+def microseconds_of(moment: str) -> Column:
+    """A zone-less timestamp as microseconds since the start of 1970."""
+    seconds = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(moment))
+    return (seconds * 1_000_000).cast("long")

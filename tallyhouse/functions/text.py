@@ -1,4 +1,6 @@
-"""Stored and comparable forms of contact details."""
+"""Stored and comparable forms of labels and contact details."""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +19,14 @@ def one_line(address: Column | str) -> Column:
     return F.replace(address, F.lit("\n"), F.lit(", "))
 
 
+def comparable_label(label: str) -> Column:
+    """A label without outer spaces and with ASCII letters in lower case."""
+    return F.translate(F.trim(label), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def comparable_email(email: str) -> Column:
-    """An email without outer spaces and with ASCII letters in lower case; null without '@'."""
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    folded = F.translate(F.trim(email), capitals, capitals.lower())
-    return F.when(F.col(email).contains("@"), folded)
+    """An email as a comparable label; null without '@'."""
+    return F.when(F.col(email).contains("@"), comparable_label(email))
 
 
 def comparable_phone(phone: str) -> Column:

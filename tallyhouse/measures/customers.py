@@ -18,10 +18,7 @@ NEVER_ORDERED_DAYS = 999
 
 
 def customer_metrics(orders: DataFrame) -> DataFrame:
-    """Order count, spend and first and last order date per buyer, from orders with totals.
-
-    ``orders`` may be a stream.
-    """
+    """Order count, spend and first and last order date per buyer, from orders with totals."""
     return (
         orders.where("customer_id IS NOT NULL")
         .groupBy("customer_id")

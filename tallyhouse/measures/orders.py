@@ -32,14 +32,18 @@ def order_totals(items: DataFrame) -> DataFrame:
     )
 
 
-def with_totals(orders: DataFrame, items: DataFrame, unique: bool = False) -> DataFrame:
-    """Every order row with its ``order_totals``, which are 0 for an order without lines.
+def enrich(orders: DataFrame, items: DataFrame, unique: bool = False) -> DataFrame:
+    """Every order row with its ``order_totals``, which are null for an order without lines.
 
     ``unique`` promises that no order is repeated, which saves the search for hot ones.
     """
     hot_orders = HotKeys(("order_id",)) if unique else hot_keys(orders, "order_id")
-    joined = salted_join(orders, order_totals(items), hot_orders, "left")
-    return joined.fillna(0, ["total_amount", "quantity", "item_count"])
+    return salted_join(orders, order_totals(items), hot_orders, "left")
+
+
+def with_totals(orders: DataFrame, items: DataFrame, unique: bool = False) -> DataFrame:
+    """``enrich``, with totals of 0 for an order without lines."""
+    return enrich(orders, items, unique).fillna(0, ["total_amount", "quantity", "item_count"])
 
 
 def lines_near(items: DataFrame, orders: DataFrame) -> DataFrame:

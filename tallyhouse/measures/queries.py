@@ -1,11 +1,11 @@
 """The core measures as named queries over a folder of source tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.defaults import AS_OF
-from tallyhouse.measures import customers, orders, products, segments
+from tallyhouse.defaults import AS_OF, KNOWN_AT
+from tallyhouse.measures import arrivals, customers, orders, products, segments
 from tallyhouse.sources.shop import open_shop
 
 
@@ -15,9 +15,16 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order row with all its columns, and its amount, units and line count."""
+    """Every order row with its amount, units and line count, which are null without lines."""
     shop = open_shop(spark, data_dir)
-    return orders.with_totals(shop.orders, shop.items)
+    return orders.enrich(shop.orders, shop.items)
+
+
+def orders_as_known_at(
+    spark: SparkSession, data_dir: str, known_at: datetime = KNOWN_AT
+) -> DataFrame:
+    """The order facts as they were known at a past moment, to reproduce an old report."""
+    return arrivals.facts_as_known_at(open_shop(spark, data_dir), known_at)
 
 
 def price_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
--- Every order row with all its columns, and its amount, units and line count.
+-- Every order row with its amount, units and line count, which are null without lines.
 WITH amounts AS (
-    SELECT order_id, sum(total_amount) AS amount, sum(quantity) AS units, count(product_id) AS lines
+    SELECT order_id, coalesce(sum(total_amount), 0)::DECIMAL(18, 2) AS total_amount,
+           coalesce(sum(quantity), 0)::BIGINT AS quantity, count(product_id) AS item_count
     FROM shop_order_items
     GROUP BY order_id
 )
-SELECT o.*, coalesce(amount, 0)::DECIMAL(18, 2) AS total_amount,
-       coalesce(units, 0)::BIGINT AS quantity, coalesce(lines, 0) AS item_count
-FROM shop_orders o
-LEFT JOIN amounts USING (order_id)
+SELECT * FROM shop_orders LEFT JOIN amounts USING (order_id)

@@ -17,9 +17,9 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, SCHEMAS
 
 
-def fact_orders(orders: DataFrame) -> DataFrame:
-    """One fact per row of ``orders``, which must carry their totals."""
-    return orders.select(SCHEMAS[FACT_ORDERS].names).fillna(0, ["customer_id"])
+def fact_orders(orders: DataFrame, *more: str) -> DataFrame:
+    """One fact per row of ``orders``, which must carry their totals; ``more`` columns follow."""
+    return orders.select(*SCHEMAS[FACT_ORDERS].names, *more).fillna(0, ["customer_id"])
 
 
 def dim_customers(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:

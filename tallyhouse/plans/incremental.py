@@ -1,4 +1,8 @@
-"""Keeping order facts and customer totals current from the change feed, without a rebuild."""
+"""Keeping order facts, customer totals and product totals current without a rebuild.
+
+Everything that a later delivery needs is stored at the start, by ranges of ids. A delivery then
+reads the ranges that it touches, and never the extract again.
+"""
 
 from itertools import pairwise
 
@@ -7,53 +11,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.literals import moment
-from tallyhouse.measures.customers import METRICS_SCHEMA, with_metrics
-from tallyhouse.measures.orders import distinct_orders, with_totals
+from tallyhouse.functions.money import total, total_amount
+from tallyhouse.measures.customers import METRICS_SCHEMA
+from tallyhouse.measures.orders import distinct_orders, order_totals
+from tallyhouse.measures.products import product_sales, with_margin, with_profit
 from tallyhouse.measures.star import fact_orders
-from tallyhouse.measures.updates import latest_updates, version
+from tallyhouse.measures.updates import VERSION, latest_updates, version
 from tallyhouse.operators.skew import lookup
-from tallyhouse.sources.keyed import KeyedTable
-from tallyhouse.sources.schemas import FACT_ORDERS, FLAG, LONG, MOMENT, SCHEMAS, schema_of
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.keyed import KeyedTable, begin_step
+from tallyhouse.sources.schemas import (
+    AMOUNT,
+    DIM_PRODUCTS,
+    FACT_ORDERS,
+    FLAG,
+    INT,
+    LONG,
+    MOMENT,
+    SCHEMAS,
+    schema_of,
+)
+from tallyhouse.sources.scratch import briefly_staged
 
-_ORDER_FIELDS = ("is_deleted", "customer_id", "order_date", "status", "payment_method")
+_HEADER = ("customer_id", "order_date", "status", "payment_method")
+_TOTALS = ("total_amount", "item_count")
 _VERSIONED_FACTS = StructType(
     [*SCHEMAS[FACT_ORDERS], *schema_of(changed_at=MOMENT, update_id=LONG, is_deleted=FLAG)]
 )
+_CUSTOMER_DAYS = schema_of(customer_id=LONG, day=INT, orders=LONG, spent=AMOUNT)
+# The ``day`` of orders without a date, since a key can't be null.
+_UNDATED = -(2**31)
 
 
 class OrderFacts:
-    """A stored fact table that takes inserts, updates and deletes from the feed.
+    """A stored fact table that takes new orders, new lines, and changes from the feed.
 
-    Each row remembers the change that made it, and a deleted order stays as a hidden row. A late
-    or repeated update therefore never undoes a newer one.
+    Each row remembers the change that made it, so a late or repeated update never undoes a newer
+    one. Deleted orders, and the totals of orders that have not come yet, are hidden rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, _VERSIONED_FACTS, ["order_id"])
 
-    def start(self, orders: DataFrame, items: DataFrame) -> None:
+    def start(self, orders: DataFrame, items: DataFrame, step: int | None = None) -> None:
         """Publish one fact per order of an extract, which is older than any change."""
-        unversioned = dict(changed_at=F.lit(None), update_id=F.lit(None), is_deleted=F.lit(False))
-        facts = with_totals(distinct_orders(orders), items, unique=True)
-        self.table.replace(facts.withColumns(unversioned))
+        self.table.replace(_extracted(orders, items), step)
+
+    def add(self, orders: DataFrame, items: DataFrame, step: int | None = None) -> None:
+        """Take in more of an extract: orders, known or not, and lines not yet counted."""
+        header = F.max(F.struct(*VERSION, "is_deleted", *_HEADER)).alias("header")
+        sums = [total(name).alias(name) for name in _TOTALS]
+        combined = self.table.combined_with(_extracted(orders, items), header, *sums)
+        self.table.upsert(combined.select("*", "header.*"), step)
 
-    def merge(self, updates: DataFrame, items: DataFrame) -> None:
+    def merge(self, updates: DataFrame) -> None:
         """Apply a delivery of the feed. Only the orders that it changes are written."""
-        self.table.upsert(self.changes(updates, items))
-
-    def changes(self, updates: DataFrame, items: DataFrame) -> DataFrame:
-        """The rows that a delivery would write: those newer than the stored ones."""
-        latest = stage(latest_updates(updates, *_ORDER_FIELDS), "latest-updates")
-        named = latest.select("order_id")
-        stored = self.table.read().join(named, "order_id", "left_semi")
-        newer = (
-            latest.join(stored.select("order_id", version().alias("stored")), "order_id", "left")
-            .where(F.isnull("stored.update_id") | (version() > F.col("stored")))
-            .drop("stored")
+        self.table.upsert(self.changes(updates))
+
+    def changes(self, updates: DataFrame) -> DataFrame:
+        """The rows that a delivery would write, each with the stored one as ``before``."""
+        stored = self.table.read(near=updates).select("order_id", F.struct("*").alias("before"))
+        stored_version = F.struct(*(f"before.{name}" for name in VERSION))
+        return (
+            latest_updates(updates, "is_deleted", *_HEADER)
+            .join(stored, "order_id", "left")
+            .where(F.isnull("before.update_id") | (version() > stored_version))
+            .withColumns({name: F.zeroifnull(f"before.{name}") for name in _TOTALS})
         )
-        lines = lookup(items, named, "order_id", "left_semi")
-        return with_totals(newer, lines, unique=True).select(_VERSIONED_FACTS.names)
 
     def orders(self) -> DataFrame:
         """The orders that exist now, with their totals."""
@@ -67,12 +90,13 @@ class OrderFacts:
 class CustomerTotals:
     """Stored order count, spend and first and last order of every customer.
 
-    A first or last date can't be subtracted when its order goes, so the customers that a
-    delivery affects are recomputed from the order facts that are kept alongside.
+    A first or last date can't be subtracted when its order goes, so each buyer's orders are also
+    kept as sums per day. However many orders they have, the calendar bounds what is read of them.
     """
 
     def __init__(self, spark: SparkSession, home: str):
         self.facts = OrderFacts(spark, f"{home}/{FACT_ORDERS}")
+        self.days = KeyedTable(spark, f"{home}/buyer_days", _CUSTOMER_DAYS, ["customer_id", "day"])
         self.table = KeyedTable(spark, f"{home}/customer_metrics", METRICS_SCHEMA, ["customer_id"])
 
     def is_started(self) -> bool:
@@ -80,39 +104,101 @@ class CustomerTotals:
 
     def start(self, customers: DataFrame, orders: DataFrame, items: DataFrame) -> None:
         """Store the totals of an extract."""
-        self.facts.start(orders, items)
-        self.table.replace(with_metrics(customers.select("customer_id"), self.facts.orders()))
-
-    def merge(self, updates: DataFrame, customers: DataFrame, items: DataFrame) -> None:
-        """Apply a delivery to the buyers it names and to those whose orders it changes.
-
-        The facts are written last. Until then they still tell whom an order is taken from, so
-        a delivery that fails halfway is repaired by applying it again.
-        """
-        changes = stage(self.facts.changes(updates, items), "changed-orders")
-        changed = changes.select("order_id")
-        before = self.facts.orders()
-        former_buyers = before.join(changed, "order_id", "left_semi").select("customer_id")
-        buyers = former_buyers.union(updates.select("customer_id")).distinct()
-        accounts = customers.select("customer_id")
-        affected = stage(accounts.join(buyers, "customer_id", "left_semi"), "affected-customers")
-
-        after = before.join(changed, "order_id", "left_anti").unionByName(
-            changes.where("NOT is_deleted")
-        )
-        theirs = lookup(after, affected, "customer_id", "left_semi", keys_from=before)
-        self.table.upsert(with_metrics(affected, theirs))
-        self.facts.table.upsert(changes)
+        step = begin_step(self.facts.table, self.days, self.table)
+        self.facts.start(orders, items, step)
+        days = _by_day(self.facts.orders(), 1).groupBy(self.days.key).agg(*_day_sums())
+        self.days.replace(days, step)
+        self.table.replace(_metrics(customers, self.days.read()), step)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Apply a delivery: take each changed order from its former buyer and give it to the new."""
+        step = begin_step(self.facts.table, self.days, self.table)
+        with briefly_staged(self.facts.changes(updates), "changed-orders") as changes:
+            self.facts.table.upsert(changes, step)
+            moves = _by_day(changes, 1).union(_by_day(changes.select("before.*"), -1))
+            days = self.days.combined_with(moves, *_day_sums())
+            self.days.upsert(days, step, delete_when=F.col("orders") == 0)
+            buyers = moves.select("customer_id")
+            metrics = _metrics(self.table.matching(buyers), self.days.matching(buyers))
+            self.table.upsert(metrics, step)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-def deliveries_by_arrival(updates: DataFrame, count: int) -> list[DataFrame]:
-    """A stored feed as ``count`` deliveries that cover equal spans of ``received_at``."""
-    first, last = updates.agg(F.min("received_at"), F.max("received_at")).first()
+class SalesTotals:
+    """Stored order facts and product dimension that take order lines whenever they arrive.
+
+    Copies of a line within one delivery count each time, as they do in the warehouse. A line that
+    an earlier delivery has brought is ignored, so a replay changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, home: str):
+        dimension, line_ids = SCHEMAS[DIM_PRODUCTS], schema_of(order_item_id=LONG)
+        self.facts = OrderFacts(spark, f"{home}/{FACT_ORDERS}")
+        self.products = KeyedTable(spark, f"{home}/{DIM_PRODUCTS}", dimension, ["product_id"])
+        self.counted = KeyedTable(spark, f"{home}/counted_lines", line_ids, line_ids.names)
+
+    def start(self, orders: DataFrame, products: DataFrame, items: DataFrame) -> None:
+        """Publish both tables from the lines that have arrived so far."""
+        step = begin_step(self.facts.table, self.products, self.counted)
+        self.facts.start(orders, items, step)
+        self.products.replace(with_profit(products, items), step)
+        self.counted.replace(items.select("order_item_id").distinct(), step)
+
+    def merge(self, items: DataFrame) -> None:
+        """Add a delivery of lines to the orders and the products that they name."""
+        step = begin_step(self.facts.table, self.products, self.counted)
+        uncounted = lookup(items, self.counted.read(near=items), "order_item_id", "left_anti")
+        with briefly_staged(uncounted, "new-lines") as lines:
+            self.facts.add(self.facts.table.empty(), lines, step)
+            added = product_sales(lines).select("product_id", F.struct("*").alias("added"))
+            sums = {name: F.expr(f"{name} + added.{name}") for name in ("revenue", "units_sold")}
+            revised = self.products.read(near=lines).join(added, "product_id").withColumns(sums)
+            self.products.upsert(with_margin(revised), step)
+            self.counted.upsert(lines.select("order_item_id").distinct(), step)
+
+    def read(self) -> dict[str, DataFrame]:
+        """Both tables in their published form."""
+        return {FACT_ORDERS: self.facts.read(), DIM_PRODUCTS: self.products.read().fillna(0)}
+
+
+def deliveries_by_arrival(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Stored rows as ``count`` deliveries that cover equal spans of ``received_at``."""
+    first, last = rows.agg(F.min("received_at"), F.max("received_at")).first()
     if first is None:
-        return [updates]
+        return [rows]
     starts = [moment(first + (last - first) * step / count) for step in range(count)]
     reached = [F.col("received_at") >= start for start in starts] + [F.lit(False)]
-    return [updates.where(this & ~following) for this, following in pairwise(reached)]
+    return [rows.where(this & ~following) for this, following in pairwise(reached)]
+
+
+def _extracted(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """A row for each order that has a header or a line; ``is_deleted`` is null without a header."""
+    headers = distinct_orders(orders).select("order_id", *_HEADER, F.lit(False).alias("is_deleted"))
+    facts = headers.join(order_totals(items), "order_id", "full").fillna(0, _TOTALS)
+    return facts.withColumns(dict.fromkeys(VERSION, F.lit(None))).to(_VERSIONED_FACTS)
+
+
+def _by_day(facts: DataFrame, sign: int) -> DataFrame:
+    return facts.where("NOT is_deleted AND customer_id IS NOT NULL").select(
+        "customer_id",
+        F.coalesce(F.unix_date("order_date"), F.lit(_UNDATED)).alias("day"),
+        F.lit(sign).alias("orders"),
+        (F.col("total_amount") * sign).alias("spent"),
+    )
+
+
+def _day_sums() -> list:
+    return [total("orders").alias("orders"), total_amount("spent").alias("spent")]
+
+
+def _metrics(customers: DataFrame, days: DataFrame) -> DataFrame:
+    dated = F.date_from_unix_date(F.nullif("day", F.lit(_UNDATED)))
+    sums = days.groupBy("customer_id").agg(
+        total("orders").alias("total_orders"),
+        total_amount("spent").alias("total_spent"),
+        F.min(dated).alias("first_order"),
+        F.max(dated).alias("last_order"),
+    )
+    return customers.select("customer_id").join(sums, "customer_id", "left").fillna(0)

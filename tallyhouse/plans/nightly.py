@@ -29,7 +29,7 @@ class NightlyRefresh:
 
     Each run has a numbered folder in ``runs``, with a marker for its date and one for each step
     that has finished. A failing step raises and leaves no marker. Every step replaces its
-    tables whole, so running it again repairs whatever an interrupted run left behind.
+    tables whole, so it can simply be run again.
     """
 
     def __init__(self, delivery: Store, home: str, choice: OrderFilter = OrderFilter()):

@@ -12,21 +12,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import AS_OF, REPORT_END, REPORT_START, REPORT_STATUSES, SEED
 from tallyhouse.functions.money import total, total_amount
-from tallyhouse.measures import prices, star
+from tallyhouse.measures import arrivals, prices, star
 from tallyhouse.plans import audit, incremental, raw, report, subset, warehouse
+from tallyhouse.plans.erasure import PERSONAL, Erasure
 from tallyhouse.plans.nightly import NightlyRefresh
 from tallyhouse.reports.filters import OrderFilter
 from tallyhouse.reports.queries import filtered_orders
-from tallyhouse.sources.schemas import DIM_CUSTOMERS, FACT_ORDERS, ORDERS
-from tallyhouse.sources.shop import open_shop
-from tallyhouse.sources.stores import (
-    CsvStore,
-    JdbcStore,
-    ParquetStore,
-    embedded_database_url,
-    output_folder,
-    output_store,
+from tallyhouse.session import together
+from tallyhouse.sources.database import JdbcStore, embedded_database_url
+from tallyhouse.sources.schemas import (
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    FACT_ORDER_LINES,
+    FACT_ORDERS,
+    ORDER_UPDATES,
+    ORDERS,
+    RAW_TABLES,
 )
+from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.shop import open_shop
+from tallyhouse.sources.stores import CsvStore, ParquetStore, output_folder, output_store
+
+PLAIN_NAMES = {name: name.removeprefix("shop_") for name in RAW_TABLES}
 
 
 def load_raw_tables(
@@ -63,6 +70,46 @@ def database_roundtrip(
     return database.publish(table, ParquetStore(spark, data_dir).read(table))
 
 
+def database_warehouse_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    names: Mapping[str, str] = PLAIN_NAMES,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Rebuild the warehouse inside a database that has its own names for the raw tables.
+
+    Returns every published id with its label and totals, as read back from there.
+    """
+    database = JdbcStore(spark, url or embedded_database_url(spark), properties, names)
+    raw.load_raw_tables(ParquetStore(spark, data_dir), database)
+    return warehouse.totals_by_id(warehouse.build_warehouse(database, database, as_of).tables)
+
+
+def database_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    properties: Mapping[str, str] | None = None,
+    destination: str | None = None,
+    start: date | None = REPORT_START,
+    end: date | None = REPORT_END,
+    statuses: Sequence[str] | None = REPORT_STATUSES,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Publish the warehouse to a database, report and export from it, and return the digest."""
+    database = JdbcStore(spark, url or embedded_database_url(spark), properties)
+    warehouse.publish_warehouse(open_shop(spark, data_dir), database, as_of)
+    choice, folder = OrderFilter(start, end, statuses), output_folder(spark, destination)
+    written = report.deliver_dashboard(database, folder, choice, as_of)
+    exported = written["export"].agg(
+        F.lit("export"), F.lit("all"), F.count("*"), total_amount("total_amount")
+    )
+    digest = report.report_digest(written, choice.facts_in(database), written["top_products"])
+    return digest.union(exported)
+
+
 def build_warehouse(
     spark: SparkSession, data_dir: str, destination: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -101,8 +148,7 @@ def build_fact_order_lines(
     """Publish every line with its date, status, buyer, tier, category and profit."""
     shop = open_shop(spark, data_dir)
     lines = star.fact_order_lines(shop.items, shop.orders, shop.products, shop.customers)
-    by_date = lines.sortWithinPartitions("order_date")
-    return output_store(spark, destination).publish("fact_order_lines", by_date)
+    return output_store(spark, destination).publish(FACT_ORDER_LINES, lines)
 
 
 def price_history(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -135,9 +181,9 @@ def sales_report(
     """Publish the warehouse, write all dashboard data sets from it and return their digest."""
     shop, home = open_shop(spark, data_dir), output_folder(spark, destination)
     store, choice = ParquetStore(spark, f"{home}/warehouse"), OrderFilter(start, end, statuses)
-    facts = warehouse.publish_warehouse(shop, store, as_of)[FACT_ORDERS]
+    warehouse.publish_warehouse(shop, store, as_of)
     written = report.write_sales_report(store, ParquetStore(spark, f"{home}/report"), choice)
-    return report.report_digest(written, choice.apply(facts), shop.items)
+    return report.report_digest(written, choice.facts_in(store), shop.items)
 
 
 def export_filtered_orders(
@@ -181,7 +227,7 @@ def merge_fact_orders(
     shop = open_shop(spark, data_dir)
     facts = incremental.OrderFacts(spark, f"{output_folder(spark, destination)}/{FACT_ORDERS}")
     facts.start(shop.orders, shop.items)
-    facts.merge(shop.updates, shop.items)
+    facts.merge(shop.updates)
     return facts.read()
 
 
@@ -193,10 +239,64 @@ def incremental_customer_metrics(
     totals = incremental.CustomerTotals(spark, output_folder(spark, destination))
     totals.start(shop.customers, shop.orders, shop.items)
     for delivery in incremental.deliveries_by_arrival(shop.updates, deliveries):
-        totals.merge(delivery, shop.customers, shop.items)
+        totals.merge(delivery)
     return totals.read()
 
 
+def merge_late_order_lines(
+    spark: SparkSession, data_dir: str, destination: str | None = None, deliveries: int = 2
+) -> DataFrame:
+    """Publish orders and products without their late lines, merge those in, and show the change."""
+    shop = open_shop(spark, data_dir)
+    lines = stage(arrivals.with_lateness(shop), "timed-lines")
+    late = lines.where("is_late")
+    totals = incremental.SalesTotals(spark, output_folder(spark, destination))
+    totals.start(shop.orders, shop.products, lines.where("NOT is_late"))
+    first = warehouse.totals_by_id(totals.read())
+    before = stage(first.selectExpr("table_name", "id", "amount_sum AS amount_before"), "before")
+    for delivery in incremental.deliveries_by_arrival(late, deliveries):
+        totals.merge(delivery)
+
+    tables = totals.read()
+    after = {}
+    for name, table in tables.items():
+        key, (amount, count) = table.columns[0], warehouse.CONTROL_TOTALS[name]
+        after[name] = table.join(late.groupBy(key).count(), key, "left").select(
+            F.col(key).alias("id"),
+            F.zeroifnull("count").alias("late_lines"),
+            F.col(amount).alias("amount_sum"),
+            F.col(count).alias("count_sum"),
+            (F.col("profit") if "profit" in table.columns else F.lit(None)).alias("profit"),
+        )
+    return before.join(audit.by_table(after), ["table_name", "id"])
+
+
+def erase_customer_data(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str | None = None,
+    accounts: DataFrame | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Store and back up the tables with personal details, erase some accounts, and audit that.
+
+    ``accounts`` is a table of ``customer_id`` values, by default those of the closed accounts.
+    """
+    shop, store = open_shop(spark, data_dir), output_store(spark, destination)
+    store.require_apart_from(shop.store)
+    backup, backed_up = CsvStore(spark, f"{store.folder}/backup"), [CUSTOMERS, ORDERS]
+    together(
+        spark,
+        lambda: store.publish_all(shop.store.read_all([*backed_up, ORDER_UPDATES])),
+        lambda: backup.publish_all(shop.store.read_all(backed_up)),
+        lambda: warehouse.publish_dim_customers(shop, store, as_of),
+    )
+    named = shop.customers.where("NOT is_active") if accounts is None else accounts
+    erasure = Erasure(named, {store: list(PERSONAL), backup: backed_up})
+    erasure.apply()
+    return erasure.audit(store)
+
+
 def sample_customer_subset(
     spark: SparkSession,
     data_dir: str,

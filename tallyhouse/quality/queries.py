@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.quality import archive, lines
+from tallyhouse.quality import archive, cleaning, lines
 from tallyhouse.quality.double_orders import double_submissions
 from tallyhouse.quality.reconciliation import reconcile_revenue
 from tallyhouse.quality.rules import quality_report
@@ -17,6 +17,14 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(shop.customers, shop.products, shop.orders, shop.items)
 
 
+def clean_raw_tables(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Write the raw tables without repeated rows and label variants, and return the corrections."""
+    source, store = open_shop(spark, data_dir).store, output_store(spark, destination)
+    return cleaning.clean_raw_tables(source, store)[cleaning.CORRECTIONS]
+
+
 def validate_order_lines(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:

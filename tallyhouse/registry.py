@@ -2,7 +2,8 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -35,6 +36,5 @@ def named_queries() -> dict[str, Query]:
 
 def plain_sql(query: Query) -> str | None:
     """A query's result stated in plain DuckDB SQL, from the ``sql`` folder beside its code."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

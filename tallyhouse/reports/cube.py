@@ -14,7 +14,7 @@ DIMENSIONS = {"order_month": 4, "status": 2, "payment_method": 1}
 
 
 def subtotals(facts: DataFrame, *dimensions: str) -> DataFrame:
-    """The parts of the headline figures, per block of buyer ids. ``facts`` may be a stream."""
+    """The parts of the headline figures, per block of buyer ids."""
     return facts.groupBy(id_block("customer_id").alias("block"), *dimensions).agg(
         ids_seen("customer_id").alias("buyers"),
         F.count("*").alias("orders"),

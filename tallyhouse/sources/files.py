@@ -1,5 +1,8 @@
 """The few folder operations that jobs need, on any file system that Spark can reach."""
 
+from contextlib import closing
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +13,7 @@ class Folder:
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._resolve().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def _resolve(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -21,10 +25,21 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._resolve(name))
 
-    def make_temporary(self, name: str) -> str:
+    def reserve(self, label: str) -> str:
+        """A name that has never been used. Only what is written under one can be discarded."""
+        name = f"{label}-{uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove an entry whose name this object has reserved, or one directly below it."""
+        if self._own.isdisjoint([name, name.rpartition("/")[0]]):
+            raise PermissionError(f"{self.path}/{name} was not made by this run")
+        self._fs.delete(self._resolve(name), True)
+
+    def make_temporary(self, label: str) -> str:
         """Make a new subfolder that is removed when the application ends; return its path."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
+        name = self.reserve(label)
         self.make(name)
         self._fs.deleteOnExit(self._resolve(name))
         return f"{self.path}/{name}"
@@ -47,6 +62,18 @@ class Folder:
         """Write an empty marker file, and any folders above it."""
         self._fs.create(self._resolve(name)).close()
 
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open(self._resolve(name))) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new small file, which gets its name only once it is complete."""
+        draft = self.reserve(".draft")
+        with closing(self._fs.create(self._resolve(draft))) as file:
+            file.write(text.encode())
+        self.make(name.rpartition("/")[0])
+        self.move(draft, name)
+
     def move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._resolve(source), self._resolve(target)):
             raise OSError(f"cannot move {source} to {target} in {self.path}")

@@ -1,24 +1,52 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, at a cost that follows the change rather than the table."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.schemas import FLAG, LONG, schema_of
 
-_BASE = "base"
-_CHANGES = "changes"
+# Session settings, with their defaults.
+RANGE_ROWS = "spark.tallyhouse.keyedTable.rangeRows"
+KEEP_VERSIONS = "spark.tallyhouse.keyedTable.keepVersions"
+_DEFAULTS = {RANGE_ROWS: 2**22, KEEP_VERSIONS: 32}
+
+# Range numbers wrap around, so no spread of ids makes more folders than this.
+MAX_RANGES = 2**16
+
+_RANGE = "key_range"
 _COMMITS = "_commits"
 
+Layers = dict[str, list[str]]
+
+
+class _Snapshot(NamedTuple):
+    """A version of a table: the ids per range, and each range's folders from oldest to newest."""
+
+    version: int = -1
+    width: int = 0
+    ranges: Layers = {}
+
+    def entries(self) -> set[str]:
+        layers = {layer for of_range in self.ranges.values() for layer in of_range}
+        return layers | {layer.partition("/")[0] for layer in layers}
+
 
 class KeyedTable:
-    """A table with one row per non-null key, kept as a base and the change sets since.
+    """A table with one row per non-null key, stored by ranges of the key's first column.
+
+    An upsert writes only the changed rows, as a new layer of their ranges, and a range is folded
+    into one layer after ``compact_every`` changes. A write counts once its marker exists, so
+    readers never see half of one. One writer at a time. A key that does not start with a whole
+    number has a single range.
 
-    An upsert writes only the changed rows, whatever the size of the table, and a read lays them
-    over the base. A folder counts once its marker exists, so readers never see half a write.
-    After ``compact_every`` change sets they are folded into a new base. One writer at a time.
+    A writer removes what it wrote itself once that has been out of use for ``KEEP_VERSIONS``
+    writes. ``superseded`` lists what earlier writers left behind.
     """
 
     def __init__(
@@ -27,92 +55,175 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        compact_every: int = 64,
+        compact_every: int = 16,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema.toNullable()
         self.key = list(key)
         self.compact_every = compact_every
-
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't affect the returned table."""
-        live = [f"{self.folder.path}/{name}" for name in self._live()]
-        if not live:
-            nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema]
-            return self.spark.range(0).select(nothing)
-        base = self.spark.read.schema(self.schema).parquet(live[0])
-        if len(live) == 1:
-            return base
-        layout = StructType(list(self.schema)).add("_version", LongType())
-        changes = self.spark.read.schema(layout.add("_deleted", BooleanType())).parquet(*live[1:])
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        current = (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT _deleted")
-            .select(self.schema.names)
-        )
-        return base.join(changes.select(self.key), self.key, "left_anti").unionByName(current)
+        self._is_ranged = schema[self.key[0]].dataType == LONG
+        self._last_used: dict[str, int] = {}
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, which later writes don't change; or just the ranges ``near`` some ids."""
+        snapshot, _ = self._snapshots()
+        numbers = list(snapshot.ranges)
+        if near is not None and len(numbers) > 1:
+            numbers = [n for (n,) in near.select(self._range(snapshot.width)).distinct().collect()]
+        return self._overlay(snapshot.ranges, numbers)
+
+    def empty(self) -> DataFrame:
+        """No rows, under the table's schema."""
+        nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(0).select(nothing).limit(0)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the key columns that those have."""
+        shared = [name for name in self.key if name in rows.columns]
+        return self.read(rows).join(rows.select(shared).distinct(), shared, "left_semi")
+
+    def between(self, low: int, high: int) -> DataFrame:
+        """The stored rows whose first key column lies from ``low`` to ``high``."""
+        snapshot, _ = self._snapshots()
+        spanned = range(low // (snapshot.width or 1), high // (snapshot.width or 1) + 1)
+        rows = self._overlay(snapshot.ranges, (n % MAX_RANGES for n in spanned[:MAX_RANGES]))
+        return rows.where(F.col(self.key[0]).between(low, high))
+
+    def combined_with(self, additions: DataFrame, *aggregates: Column) -> DataFrame:
+        """For each key in ``additions``, the aggregates over those rows and the stored one."""
+        both = additions.unionByName(self.matching(additions), allowMissingColumns=True)
+        return both.groupBy(self.key).agg(*aggregates)
+
+    def next_version(self) -> int:
+        return self._snapshots()[0].version + 1
 
     def has_version(self, version: int) -> bool:
         """Whether this version, or a later one, has been written."""
-        return version < self._next_version()
+        return version < self.next_version()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows.to(self.schema), self._next_version(), _BASE)
+        current, _ = self._snapshots()
+        emptied = _Snapshot(self._following(current, version))
+        self._commit(self._with_layer(emptied, rows, F.lit(False)), current)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_when: Column | None = None
     ) -> None:
-        """Insert, replace or, where ``delete_when`` holds, delete rows; one per key.
-
-        A stream passes its batch id as ``version``, by which it can tell after a failure whether
-        the batch was stored.
-        """
-        if version is None:
-            version = self._next_version()
-        elif self.has_version(version):
-            raise ValueError(f"{self.folder.path} is already past version {version}")
+        """Insert, replace or, where ``delete_when`` holds, delete rows; one per key."""
+        current, _ = self._snapshots()
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        live = self._live()
-        if not live:
-            self._commit(rows.where(~deleted).to(self.schema), version, _BASE)
-            return
-        columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        stamp = F.lit(version).cast("long").alias("_version")
-        self._commit(rows.select(*columns, stamp, deleted.alias("_deleted")), version, _CHANGES)
-        if len(live) >= self.compact_every:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the change sets into a new base."""
-        live = self._live()
-        if len(live) > 1:
-            self._commit(self.read(), _version(live[-1]), _BASE)
+        changed = current._replace(version=self._following(current, version))
+        changed = self._with_layer(changed, rows, deleted)
+        short = {n: ls for n, ls in changed.ranges.items() if len(ls) <= self.compact_every}
+        if long := changed.ranges.keys() - short.keys():
+            folded = self._overlay(changed.ranges, long)
+            changed = self._with_layer(changed._replace(ranges=short), folded, F.lit(False))
+        self._commit(changed, current)
+
+    def undo(self, version: int) -> None:
+        """Take back ``version`` if it is the latest, so that a failed step can write it again."""
+        current, before = self._snapshots()
+        if current.version == version:
+            self._commit(before, before)
 
     def superseded(self) -> list[str]:
-        """Folders that new reads no longer use. Earlier readers may, so none is removed here."""
-        live = set(self._live())
-        committed = self.folder.names(_COMMITS)
-        return [f"{self.folder.path}/{name}" for name in committed if name not in live]
-
-    def _live(self) -> list[str]:
-        """The latest base, followed by the change sets after it."""
-        committed = self.folder.names(_COMMITS)
-        base = max((name for name in committed if name.endswith(_BASE)), default=None)
-        if base is None:
-            return []
-        return [base] + [name for name in committed if _version(name) > _version(base)]
-
-    def _next_version(self) -> int:
-        return max(map(_version, self.folder.names(_COMMITS)), default=-1) + 1
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(f"{self.folder.path}/{name}")
-        self.folder.touch(f"{_COMMITS}/{name}")
-
-
-def _version(name: str) -> int:
-    return int(name.split("-")[0])
+        """The folders that neither this version nor the one before uses, for a retention job."""
+        used = set().union(*(snapshot.entries() for snapshot in self._snapshots()))
+        writes = [name for name in self.folder.names() if name[0].isdigit()]
+        layers = [f"{name}/{part}" for name in used & {*writes} for part in self.folder.names(name)]
+        unused = {*writes, *(layer for layer in layers if f"/{_RANGE}=" in layer)} - used
+        return [f"{self.folder.path}/{name}" for name in sorted(unused)]
+
+    def _overlay(self, ranges: Layers, numbers: Iterable) -> DataFrame:
+        chosen = [ranges[number] for number in map(str, numbers) if number in ranges]
+        if not chosen:
+            return self.empty()
+
+        def load(layers: list[str]) -> DataFrame:
+            stored = StructType([*self.schema, *schema_of(_version=LONG, _deleted=FLAG)])
+            paths = [f"{self.folder.path}/{layer}" for layer in layers]
+            return self.spark.read.schema(stored).parquet(*paths)
+
+        rows = load([layers[0] for layers in chosen])
+        if later := [layer for layers in chosen for layer in layers[1:]]:
+            changes = load(later)
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = rows.join(changes.select(self.key), self.key, "left_anti").unionByName(newest)
+        return rows.where("NOT _deleted").select(self.schema.names)
+
+    def _with_layer(self, snapshot: _Snapshot, rows: DataFrame, deleted: Column) -> _Snapshot:
+        width = snapshot.width or self._fitting_width(rows)
+        layer = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self.schema),
+            F.lit(snapshot.version).cast(LONG).alias("_version"),
+            deleted.alias("_deleted"),
+            self._range(width).alias(_RANGE),
+        )
+        name = self.folder.reserve(f"{snapshot.version:012d}")
+        in_order = layer.hint("rebalance", _RANGE).sortWithinPartitions(_RANGE, *self.key)
+        in_order.write.parquet(f"{self.folder.path}/{name}", partitionBy=_RANGE)
+        ranges, self._last_used[name] = dict(snapshot.ranges), snapshot.version
+        for part in self.folder.names(name):
+            if number := part.partition(f"{_RANGE}=")[2]:
+                ranges[number] = [*ranges.get(number, []), f"{name}/{part}"]
+                self._last_used[f"{name}/{part}"] = snapshot.version
+        return _Snapshot(snapshot.version, width, ranges)
+
+    def _fitting_width(self, rows: DataFrame) -> int:
+        """The ids per range, from how densely those of the first rows lie; 0 while unknown."""
+        if not self._is_ranged:
+            return 0
+        count, ends = rows.agg(F.count("*"), F.percentile_approx(self.key[0], [0.1, 0.9])).first()
+        if not count:
+            return 0
+        spacing = max((ends[1] - ends[0]) // count, 1)
+        return min(spacing * self._setting(RANGE_ROWS), 2**62)
+
+    def _range(self, width: int) -> Column:
+        if not width:
+            return F.lit(0)
+        # ``div`` rounds towards zero, and ranges are numbered by rounding down.
+        key = self.key[0]
+        return F.expr(f"pmod({key} div {width} - int({key} % {width} < 0), {MAX_RANGES})")
+
+    def _following(self, current: _Snapshot, version: int | None) -> int:
+        if version is not None and version <= current.version:
+            raise ValueError(f"{self.folder.path} is already past version {version}")
+        return current.version + 1 if version is None else version
+
+    def _snapshots(self) -> list[_Snapshot]:
+        """The current version, and the one before it."""
+        markers = self.folder.names(_COMMITS)
+        if not markers:
+            return [_Snapshot(), _Snapshot()]
+        stored = json.loads(self.folder.read_text(f"{_COMMITS}/{markers[-1]}"))
+        return [_Snapshot(*snapshot) for snapshot in stored]
+
+    def _commit(self, current: _Snapshot, before: _Snapshot) -> None:
+        latest = max(self.folder.names(_COMMITS), default="0")
+        marker = self.folder.reserve(f"{_COMMITS}/{int(latest.split('-')[0]) + 1:012d}")
+        self.folder.write_text(marker, json.dumps([current, before]))
+
+        in_use = {marker} | (self._last_used.keys() & current.entries())
+        self._last_used |= dict.fromkeys(in_use, current.version)
+        oldest = min(current.version - self._setting(KEEP_VERSIONS), before.version)
+        for name in [name for name, used in self._last_used.items() if used < oldest]:
+            self.folder.discard(name)
+            del self._last_used[name]
+
+    def _setting(self, name: str) -> int:
+        return int(self.spark.conf.get(name, None) or _DEFAULTS[name])
+
+
+def begin_step(*tables: KeyedTable) -> int:
+    """The version under which to write all these tables next, in their order.
+
+    A step counts once its last table is written. What a failed one left in the others is undone.
+    """
+    version = tables[-1].next_version()
+    for table in tables[:-1]:
+        table.undo(version)
+    return version

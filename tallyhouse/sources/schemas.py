@@ -1,6 +1,7 @@
 """Names and declared schemas of the raw and the warehouse tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LONG = T.LongType()
@@ -23,12 +24,17 @@ RAW_TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 ORDER_UPDATES = "order_updates"
 PRICE_CHANGES = "price_changes"
 ORDER_CSV_RECORDS = "order_csv_records"
+ORDER_ARRIVALS = "order_arrivals"
+LINE_ARRIVALS = "line_arrivals"
 
 FACT_ORDERS = "fact_orders"
 DIM_CUSTOMERS = "dim_customers"
 DIM_PRODUCTS = "dim_products"
 WAREHOUSE_TABLES = (FACT_ORDERS, DIM_CUSTOMERS, DIM_PRODUCTS)
 
+FACT_ORDER_LINES = "fact_order_lines"
+FACT_TABLES = (FACT_ORDERS, FACT_ORDER_LINES)
+
 
 class SchemaError(ValueError):
     """A table cannot be brought under its declared schema."""
@@ -94,6 +100,8 @@ SCHEMAS = {
         change_id=LONG, product_id=LONG, effective_date=DATE, price=PRICE, cost=PRICE
     ),
     ORDER_CSV_RECORDS: schema_of(record_id=LONG, file_name=TEXT, record_text=TEXT),
+    ORDER_ARRIVALS: schema_of(order_id=LONG, received_at=MOMENT),
+    LINE_ARRIVALS: schema_of(order_item_id=LONG, received_at=MOMENT),
     FACT_ORDERS: schema_of(
         order_id=LONG,
         customer_id=LONG,
@@ -138,6 +146,8 @@ def conform(table: DataFrame, schema: T.StructType, name: str) -> DataFrame:
 
     A type may differ within its kind, such as float money or a timestamp for a date. A missing
     column, or one of another kind (a zip code stored as a number), raises ``SchemaError``.
+    A number that its declared type can't hold, such as a price of 1.2345, fails the job that
+    reads it rather than being rounded.
     """
     found = {field.name.lower(): field.dataType for field in table.schema}
     problems = []
@@ -151,7 +161,25 @@ def conform(table: DataFrame, schema: T.StructType, name: str) -> DataFrame:
             )
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return table if table.schema == schema else table.to(schema)
+    if table.schema == schema:
+        return table
+    converted = {
+        field.name: _exactly(field, found[field.name], name)
+        for field in schema
+        if isinstance(found[field.name], T.NumericType) and found[field.name] != field.dataType
+    }
+    return (table.withColumns(converted) if converted else table).to(schema)
+
+
+def _exactly(field: T.StructField, found: T.DataType, table_name: str) -> Column:
+    """A number in its declared type, or an error if converting it back gives another."""
+    given = F.col(field.name)
+    if isinstance(found, T.IntegralType) and field.dataType == LONG:
+        return given.cast(LONG)
+    value = given.try_cast(field.dataType)
+    complaint = f"{table_name}: {field.name} is {field.dataType.simpleString()} and can't hold "
+    failure = F.raise_error(F.concat(F.lit(complaint), given.cast("string")))
+    return F.when(value.try_cast(found).eqNullSafe(given), value).otherwise(failure)
 
 
 def _usable(found: T.DataType, declared: T.DataType) -> bool:

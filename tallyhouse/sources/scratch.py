@@ -1,8 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
-from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,8 @@ from tallyhouse.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_STAGED: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode may do without."""
@@ -24,7 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until Spark exits."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    folder = _own_folder(spark, shared_folder(spark))
+    return f"{folder.path}/{folder.reserve(label)}"
 
 
 def stage(table: DataFrame, label: str) -> DataFrame:
@@ -33,11 +38,31 @@ def stage(table: DataFrame, label: str) -> DataFrame:
     That cuts its lineage, fixes its content, and tells the planner its true size.
     """
     spark = table.sparkSession
-    path = scratch_path(spark, label)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    folder = _own_folder(spark, shared_folder(spark))
+    name = folder.reserve(label)
+    table.write.parquet(f"{folder.path}/{name}")
+    staged = spark.read.schema(table.schema).parquet(f"{folder.path}/{name}")
+    _STAGED[staged] = folder, name
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Give back the storage of tables that ``stage`` returned, once nothing will read them."""
+    for table in tables:
+        folder, name = _STAGED.pop(table)
+        folder.discard(name)
+
+
+@contextmanager
+def briefly_staged(table: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Stage a table for the length of a block."""
+    staged = stage(table, label)
+    try:
+        yield staged
+    finally:
+        release(staged)
 
 
 @cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).make_temporary(f"tallyhouse-{uuid4().hex}")
+def _own_folder(spark: SparkSession, parent: str) -> Folder:
+    return Folder(spark, Folder(spark, parent).make_temporary("tallyhouse"))

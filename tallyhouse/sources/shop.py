@@ -22,6 +22,8 @@ class Shop:
     updates = _table(schemas.ORDER_UPDATES)
     price_changes = _table(schemas.PRICE_CHANGES)
     csv_records = _table(schemas.ORDER_CSV_RECORDS)
+    order_arrivals = _table(schemas.ORDER_ARRIVALS)
+    line_arrivals = _table(schemas.LINE_ARRIVALS)
 
     def __init__(self, store: Store):
         self.store = store

@@ -1,27 +1,35 @@
-"""Named tables in Parquet folders, CSV folders or a relational database.
+"""Named tables in Parquet or CSV folders; ``database`` has the same for a relational database.
 
 Jobs take stores rather than paths, so each of them runs from and to any of the three.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from datetime import date
 from functools import partial
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.session import is_local, together
+from tallyhouse.session import together
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import SCHEMAS, conform
+from tallyhouse.sources.schemas import FACT_TABLES, SCHEMAS, conform
 from tallyhouse.sources.scratch import scratch_path
 
+MONTH = "order_month"
+
 
 class Store(ABC):
-    """A set of named tables, each of which is read and replaced as a whole."""
+    """A set of named tables, each of which is read and replaced as a whole.
+
+    A new version is written beside its table and takes its place only once it is complete, so a
+    failed write loses nothing. ``names`` maps the library's table names to the store's own.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, names: Mapping[str, str] | None = None):
         self.spark = spark
+        self.names = dict(names or {})
 
     @abstractmethod
     def location(self) -> str:
@@ -32,48 +40,114 @@ class Store(ABC):
         """A table under ``schema``, by default the one declared for its name."""
 
     @abstractmethod
-    def write(self, name: str, table: DataFrame) -> None:
-        """Replace a table. ``table`` must not be computed from the one it replaces."""
+    def forget_earlier(self, name: str) -> None:
+        """Leave no copy of what a table held before it was last replaced."""
 
-    def publish(self, name: str, table: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored."""
-        self.write(name, table)
-        return self.read(name, table.schema)
+    @abstractmethod
+    def _prepare(self, name: str, table: DataFrame) -> None:
+        """Write the next version of a table without touching the current one."""
 
-    def require_apart_from(self, source: "Store") -> None:
-        """Refuse to copy tables onto themselves, which would delete them before they are read."""
-        if type(self) is type(source) and self.location() == source.location():
-            raise ValueError("the destination must not be the source")
+    @abstractmethod
+    def _switch(self, name: str) -> None:
+        """Put the prepared version in the table's place."""
+
+    def stored_name(self, name: str) -> str:
+        return self.names.get(name, name)
+
+    def read_period(self, name: str, start: date | None, end: date | None) -> DataFrame:
+        """At least the rows of a fact table that are dated from ``start`` to ``end``."""
+        return self.read(name)
 
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Open tables side by side, under their declared schemas."""
         reads = {name: partial(self.read, name) for name in names}
         return dict(zip(reads, together(self.spark, *reads.values())))
 
+    def write(self, name: str, table: DataFrame) -> None:
+        """Replace a table. ``table`` may be computed from the one it replaces."""
+        self._prepare(name, table)
+        self._switch(name)
+
+    def publish(self, name: str, table: DataFrame) -> DataFrame:
+        """Replace a table and return it as stored."""
+        self.write(name, table)
+        return self._read_back(name, table.schema)
+
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Publish tables side by side; fails if any of the writes fails."""
-        writes = [partial(self.publish, name, table) for name, table in tables.items()]
-        return dict(zip(tables, together(self.spark, *writes)))
+        """Publish tables side by side. If any can't be written, none is replaced."""
+        together(self.spark, *(partial(self._prepare, *named) for named in tables.items()))
+        for name in tables:
+            self._switch(name)
+        return {name: self._read_back(name, table.schema) for name, table in tables.items()}
+
+    def require_apart_from(self, source: "Store") -> None:
+        """Refuse to replace a job's source by its own output."""
+        alike = type(self) is type(source) and self.names == source.names
+        if alike and self.location() == source.location():
+            raise ValueError("the destination must not be the source")
+
+    def _read_back(self, name: str, schema: StructType) -> DataFrame:
+        return self.read(name, schema)
 
 
 class FolderStore(Store):
-    """Tables as ``NAME.EXTENSION`` under one folder."""
+    """Tables as ``NAME.EXTENSION`` under one folder.
+
+    A table trades places with its spare, ``NAME.EXTENSION.spare``, which is where each new version
+    is written. Between two writes the spare therefore holds the version before.
+    """
 
     EXTENSION: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark)
-        self.folder = str(folder).rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None):
+        super().__init__(spark, names)
+        self._files = Folder(spark, folder)
+        self.folder = self._files.path
+
+    @abstractmethod
+    def _write_files(self, name: str, table: DataFrame, path: str) -> None:
+        """Make ``path`` hold exactly this table."""
 
     def location(self) -> str:
-        return Folder(self.spark, self.folder).uri()
+        return self._files.uri()
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.{self.EXTENSION}"
+        """Where a table is. After a writer died amid a switch, that is the outgoing version."""
+        current, _, outgoing = self._entries(name)
+        interrupted = not self._files.has(current) and self._files.has(outgoing)
+        return f"{self.folder}/{outgoing if interrupted else current}"
+
+    def forget_earlier(self, name: str) -> None:
+        self._prepare(name, self.read(name))
+
+    def _prepare(self, name: str, table: DataFrame) -> None:
+        _, spare, outgoing = self._entries(name)
+        if self._files.has(outgoing):
+            self._switch(name)
+        self._write_files(name, table, f"{self.folder}/{spare}")
+
+    def _switch(self, name: str) -> None:
+        """Three renames, of which a second attempt makes those that are left."""
+        files, (current, spare, outgoing) = self._files, self._entries(name)
+        if files.has(spare):
+            if files.has(current):
+                files.move(current, outgoing)
+            files.move(spare, current)
+        if files.has(outgoing):
+            files.move(outgoing, spare)
+            self.spark.catalog.refreshByPath(self.path(name))
+
+    def _entries(self, name: str) -> tuple[str, str, str]:
+        current = f"{self.stored_name(name)}.{self.EXTENSION}"
+        return current, f"{current}.spare", f"{current}.outgoing"
 
 
 class ParquetStore(FolderStore):
-    """Tables as ``NAME.parquet`` files or folders."""
+    """Tables as ``NAME.parquet`` files or folders.
+
+    Fact tables are partitioned by month and sorted by day, so a report opens only the files of its
+    period. The month names the folders, and is no column of the table that ``read`` returns.
+    """
 
     EXTENSION = "parquet"
 
@@ -81,12 +155,26 @@ class ParquetStore(FolderStore):
         # The stored schema is checked, since imposing one would read a missing column as null.
         return conform(self.spark.read.parquet(self.path(name)), schema or SCHEMAS[name], name)
 
-    def write(self, name: str, table: DataFrame) -> None:
-        table.write.mode("overwrite").parquet(self.path(name))
+    def read_period(self, name: str, start: date | None, end: date | None) -> DataFrame:
+        stored = self.spark.read.parquet(self.path(name))
+        if MONTH in stored.columns:
+            first, last = (_month(F.lit(str(day))) for day in (start or date.min, end or date.max))
+            stored = stored.where(F.col(MONTH).between(first, last))
+        return conform(stored, SCHEMAS[name], name)
 
-    def publish(self, name: str, table: DataFrame) -> DataFrame:
-        self.write(name, table)
-        return self.spark.read.schema(table.schema).parquet(self.path(name))
+    def _write_files(self, name: str, table: DataFrame, path: str) -> None:
+        if name not in FACT_TABLES:
+            table.write.parquet(path, "overwrite")
+            return
+        # Rebalancing gives a quiet month one file and splits a busy one between many tasks.
+        months = table.withColumn(MONTH, _month(F.col("order_date"))).hint("rebalance", MONTH)
+        months.sortWithinPartitions(MONTH, "order_date").write.parquet(path, "overwrite", MONTH)
+        if not any(entry.startswith(MONTH) for entry in Folder(self.spark, path).names()):
+            # Without rows there is no partition, and so no file that would tell the schema.
+            table.limit(0).write.parquet(path, "append")
+
+    def _read_back(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(schema.names)
 
 
 class CsvStore(FolderStore):
@@ -106,8 +194,14 @@ class CsvStore(FolderStore):
         ignoreTrailingWhiteSpace=False,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, rows_per_file: int = 1_000_000):
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        names: Mapping[str, str] | None = None,
+        rows_per_file: int = 1_000_000,
+    ):
+        super().__init__(spark, folder, names)
         self.rows_per_file = rows_per_file
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -120,79 +214,9 @@ class CsvStore(FolderStore):
             **self.DIALECT,
         )
 
-    def write(self, name: str, table: DataFrame) -> None:
+    def _write_files(self, name: str, table: DataFrame, path: str) -> None:
         writer = table.write.mode("overwrite").option("maxRecordsPerFile", self.rows_per_file)
-        writer.csv(self.path(name), emptyValue="", **self.DIALECT)
-
-
-class JdbcStore(Store):
-    """Tables of a relational database, moved over at most ``connections`` at a time each.
-
-    ``properties`` holds the caller's credentials and any other option of Spark's JDBC source.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        properties: Mapping[str, str] | None = None,
-        connections: int = 8,
-    ):
-        super().__init__(spark)
-        self.url = url
-        self.connections = connections
-        self.properties = {"batchsize": "10000", "fetchsize": "10000", **(properties or {})}
-
-    def location(self) -> str:
-        return self.url
-
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Extract a table; in parallel ranges if its first column is a whole-number id."""
-        schema = schema or SCHEMAS[name]
-        ranges = self._id_ranges(name, schema) if _starts_with_id(schema) else {}
-        table = self.spark.read.jdbc(self.url, name, properties=self.properties, **ranges)
-        return conform(table, schema.toNullable(), name)
-
-    def write(self, name: str, table: DataFrame) -> None:
-        """Drop, recreate and fill a table, then check that it holds as many rows as were sent.
-
-        Each partition is one transaction. A task that is lost just after its commit inserts
-        its rows again, which the check turns into an error instead of silent duplicates.
-        """
-        # A shuffle, because coalescing would also narrow the stages that compute the table.
-        spread = table.repartition(self.connections)
-        spread.write.jdbc(self.url, name, mode="overwrite", properties=self.properties)
-        (stored,) = self._ask(f"SELECT COUNT(*) AS n FROM {name}")
-        sent = table.count()
-        if stored != sent:
-            raise RuntimeError(f"{name} holds {stored} rows after {sent} were written")
-
-    def _id_ranges(self, name: str, schema: StructType) -> dict:
-        stored = self.spark.read.jdbc(self.url, name, properties=self.properties).columns
-        column = next((c for c in stored if c.lower() == schema[0].name), None)
-        if column is None:
-            return {}
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        quoted = dialects.get(self.url).quoteIdentifier(column)
-        low, high = self._ask(f"SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {name}")
-        if low is None:
-            return {}
-        return dict(column=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
-
-    def _ask(self, query: str) -> tuple:
-        """The one row that the database itself computes for ``query``."""
-        return self.spark.read.jdbc(self.url, f"({query}) q", properties=self.properties).first()
-
-
-def _starts_with_id(schema: StructType) -> bool:
-    return isinstance(schema[0].dataType, IntegralType)
-
-
-def embedded_database_url(spark: SparkSession) -> str:
-    """A new in-memory Derby database. It needs no server, and no other process can see it."""
-    if not is_local(spark):
-        raise RuntimeError("executors cannot share an embedded database; pass a JDBC URL")
-    return f"jdbc:derby:memory:tallyhouse_{uuid4().hex};create=true"
+        writer.csv(path, emptyValue="", **self.DIALECT)
 
 
 def output_folder(spark: SparkSession, destination: str | None) -> str:
@@ -202,3 +226,7 @@ def output_folder(spark: SparkSession, destination: str | None) -> str:
 
 def output_store(spark: SparkSession, destination: str | None) -> ParquetStore:
     return ParquetStore(spark, output_folder(spark, destination))
+
+
+def _month(day: Column) -> Column:
+    return F.year(day) * 100 + F.month(day)

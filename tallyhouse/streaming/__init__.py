@@ -5,5 +5,6 @@ with what has arrived and returns its table, or with an ``interval`` keeps runni
 again with the same home resumes it.
 
 Copies and corrections may arrive any time later and must still be recognised, so no job sets a
-watermark. State grows with the number of keys, and is kept in RocksDB rather than on the heap.
+watermark. What a job has to remember is stored by ranges of ids, and a batch reads only the ranges
+that it names. Its cost therefore follows its own size, not the length of the history.
 """

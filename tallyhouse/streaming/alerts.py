@@ -1,19 +1,15 @@
 """Alerts for orders that are stuck in processing."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import seconds_between
-from tallyhouse.functions.literals import moment
+from tallyhouse.functions.dates import microseconds_of
 from tallyhouse.labels import PROCESSING
 from tallyhouse.measures.updates import VERSION, version
 from tallyhouse.operators.skew import lookup
-from tallyhouse.session import cached
-from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.schemas import LONG, MOMENT, schema_of
-from tallyhouse.streaming.runner import BatchLog, run_stream
+from tallyhouse.sources.scratch import briefly_staged
+from tallyhouse.streaming.runner import Job
 
 STALLED_HOURS = 48
 ALERT_SCHEMA = schema_of(order_id=LONG, processing_since=MOMENT, resolved_at=MOMENT)
@@ -25,35 +21,38 @@ def keep_stalled_orders(
     """The orders that stayed in processing for more than ``hours``, or still do.
 
     Time is the stream's own: its latest change. A late update can move either end of a stay, so
-    any past change may matter again. Changes are therefore logged in a table, not in per-order
-    state that one busy order could overflow. Each batch rechecks the orders that it names and
-    those whose time has just run out, and raises or withdraws their alerts.
+    the changes that may matter again are stored by order, and the open stays by deadline. A batch
+    rechecks the orders that it names and those whose deadline it passes, and no others.
     """
-    spark, allowed = updates.sparkSession, timedelta(hours=hours)
+    job, allowed = Job(updates.sparkSession, home, interval), round(hours * 3600e6)
     # Null for a change that says nothing about the status; it only moves the clock.
     in_processing = ~F.col("is_deleted") & (F.col("status") == PROCESSING)
     changes = updates.select("order_id", *VERSION, in_processing.alias("in_processing"))
-    log = BatchLog(spark, f"{home}/status_log", changes.schema)
-    alerts = KeyedTable(spark, f"{home}/stalled_orders", ALERT_SCHEMA, ["order_id"])
+    history = job.table("status_changes", changes.schema, "order_id", "update_id")
+    deadlines = job.table("deadlines", schema_of(deadline=LONG, order_id=LONG))
+    clock = job.table("clock", schema_of(changed_at=MOMENT))
+    alerts = job.table("stalled_orders", ALERT_SCHEMA, "order_id")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        if alerts.has_version(batch_id):
-            return
-        log.append(batch, batch_id)
-        history, is_new, changed_at = log.read(), F.col("batch") == batch_id, F.col("changed_at")
-        before, now = history.agg(F.max(F.when(~is_new, changed_at)), F.max(changed_at)).first()
+        before = _latest(clock.read())
+        times = batch.select("changed_at").union(clock.read())
+        clock.replace(times.agg(F.max("changed_at").alias("changed_at")).dropna(), batch_id)
+        now = _latest(clock.read())
         if now is None:
             return
-        ran_out = changed_at.between(moment((before or now) - allowed), moment(now - allowed))
-        due = history.where(is_new | (F.col("in_processing") & ran_out)).select("order_id")
-        waited = seconds_between(F.col("processing_since"), F.coalesce("resolved_at", moment(now)))
-        with cached(due.distinct()) as orders:
-            # Once counted their size is known, and if it is small the log is only scanned.
-            orders.count()
-            stays = processing_stays(lookup(history, orders, "order_id", "left_semi"))
-            alerts.upsert(stays, batch_id, delete_when=waited <= allowed.total_seconds())
+        passed = deadlines.between(now if before is None else before, now).select("order_id")
+        earlier = history.matching(batch.select("order_id").union(passed))
+        with briefly_staged(batch.dropna().distinct(), "new-changes") as new:
+            stays = processing_stays(new.union(earlier))
+            stays = stays.withColumn("deadline", microseconds_of("processing_since") + allowed)
+            on_time = F.coalesce(microseconds_of("resolved_at"), F.lit(now)) <= F.col("deadline")
+            with briefly_staged(stays, "stays") as stays:
+                placed = lookup(new, stays, "order_id", "left")
+                history.upsert(placed.where(_may_matter_again()), batch_id)
+                deadlines.upsert(stays.where(on_time & F.isnull("resolved_at")), batch_id)
+                alerts.upsert(stays, batch_id, delete_when=on_time)
 
-    run_stream(changes, revise, home, interval)
+    job.run(changes, revise)
     return alerts.read()
 
 
@@ -69,3 +68,13 @@ def processing_stays(changes: DataFrame) -> DataFrame:
         .groupBy("order_id", F.col("entered.changed_at").alias("processing_since"))
         .agg(F.min(left_at).alias("resolved_at"))
     )
+
+
+def _may_matter_again() -> Column:
+    """Both ends of a stay only ever move back, so an entry or exit after them never counts."""
+    end = F.expr("if(in_processing, processing_since, resolved_at)")
+    return F.coalesce(F.col("changed_at") <= end, F.lit(True))
+
+
+def _latest(times: DataFrame) -> int | None:
+    return max((at for (at,) in times.select(microseconds_of("changed_at")).take(1)), default=None)

@@ -5,17 +5,30 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_of, seconds_between
 from tallyhouse.measures.updates import latest_updates
-from tallyhouse.streaming.runner import keep_table
+from tallyhouse.sources.schemas import LONG, MOMENT, TEXT, schema_of
+from tallyhouse.sources.scratch import briefly_staged
+from tallyhouse.streaming.runner import Job
 
 LATE_SECONDS = 300
+WINDOW_SCHEMA = schema_of(
+    window_start=MOMENT, status=TEXT, update_count=LONG, order_count=LONG, late_updates=LONG
+)
 
 _STATE = ("is_deleted", "customer_id", "order_date", "status", "payment_method", "delivery_date")
 
 
 def keep_order_state(updates: DataFrame, home: str, interval: str | None = None) -> DataFrame:
     """The latest change of each order. Deletes stay as rows, so older news can't undo them."""
+    job = Job(updates.sparkSession, home, interval)
     state = latest_updates(updates, *_STATE).select("order_id", "update_id", "changed_at", *_STATE)
-    return keep_table(state, ["order_id"], home, "order_state", interval)
+    table = job.table("order_state", state.schema, "order_id")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with briefly_staged(batch, "changed-orders") as changed:
+            table.upsert(changed, batch_id)
+
+    job.run(state, store)
+    return table.read()
 
 
 def keep_status_windows(
@@ -26,23 +39,29 @@ def keep_status_windows(
     Each update is sighted twice, as itself and as its order. One de-duplication leaves the first
     sighting of each, so plain counts then give both the updates and the distinct orders.
     """
-    window = ["window_start", "status"]
+    job, window = Job(updates.sparkSession, home, interval), ["window_start", "status"]
+    windows = job.table("status_windows", WINDOW_SCHEMA, *window)
     delay = seconds_between(F.col("changed_at"), F.col("received_at"))
-    is_order = F.col("kind") == "order"
-    counts = (
+    sightings = (
         updates.where("NOT is_deleted AND status IS NOT NULL")
+        .withColumn("is_late", delay > late_seconds)
         .select(
+            F.expr("stack(2, update_id, false, is_late, order_id, true, false)").alias(
+                "id", "is_order", "is_late"
+            ),
             hour_of("changed_at").alias("window_start"),
             "status",
-            (delay > late_seconds).alias("is_late"),
-            F.expr("stack(2, 'update', update_id, 'order', order_id) AS (kind, id)"),
-        )
-        .dropDuplicates([*window, "kind", "id"])
-        .groupBy(window)
-        .agg(
-            F.count_if(~is_order).alias("update_count"),
-            F.count_if(is_order).alias("order_count"),
-            F.count_if(~is_order & F.col("is_late")).alias("late_updates"),
         )
     )
-    return keep_table(counts, window, home, "status_windows", interval)
+
+    def add(first: DataFrame, batch_id: int) -> None:
+        counts = first.groupBy(window).agg(
+            F.count_if(~F.col("is_order")).alias("update_count"),
+            F.count_if("is_order").alias("order_count"),
+            F.count_if("is_late").alias("late_updates"),
+        )
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in window]
+        windows.upsert(windows.combined_with(counts, *sums), batch_id)
+
+    job.run_without_copies(sightings, ["id", "is_order", *window], add)
+    return windows.read()

@@ -3,12 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total_amount
-from tallyhouse.measures.star import fact_orders
+from tallyhouse.plans.incremental import OrderFacts
 from tallyhouse.sources.schemas import FACT_ORDERS
-from tallyhouse.streaming.runner import keep_table
-
-_HEADER = ("customer_id", "order_date", "status", "payment_method")
+from tallyhouse.streaming.runner import Job
 
 
 def keep_fact_orders(
@@ -16,20 +13,19 @@ def keep_fact_orders(
 ) -> DataFrame:
     """One fact per order, whether its lines come before it or long after.
 
-    The streams are merged and aggregated by order instead of joined. The state then holds ids
-    and one running total per order, where a join would keep every row of both sides.
+    The streams are merged instead of joined. Each batch is summed by order and added to the stored
+    rows of those orders, where a join would keep every row of both sides as state.
     """
-    headers = orders.select("order_id", *_HEADER, F.lit(True).alias("has_header"))
-    lines = items.select("order_id", "order_item_id", "product_id", "total_amount")
-    running = (
-        headers.unionByName(lines, allowMissingColumns=True)
-        .dropDuplicates(["order_id", "order_item_id"])
-        .groupBy("order_id")
-        .agg(
-            *(F.max(name).alias(name) for name in (*_HEADER, "has_header")),
-            total_amount("total_amount").alias("total_amount"),
-            F.count("product_id").alias("item_count"),
-        )
-    )
-    facts = fact_orders(running.where("has_header"))
-    return keep_table(facts, ["order_id"], home, FACT_ORDERS, interval)
+    job = Job(orders.sparkSession, home, interval)
+    facts = OrderFacts(orders.sparkSession, f"{home}/{FACT_ORDERS}")
+    headers = orders.select("order_id", "customer_id", "order_date", "status", "payment_method")
+    lines = items.select("order_id", "order_item_id", "product_id", "quantity", "total_amount")
+    is_header = F.isnull("order_item_id")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        facts.table.undo(batch_id)
+        facts.add(batch.where(is_header), batch.where(~is_header), batch_id)
+
+    both = headers.unionByName(lines, allowMissingColumns=True)
+    job.run_without_copies(both, ["order_item_id"], add)
+    return facts.read()

@@ -22,8 +22,7 @@ def read_inbox(
 ) -> DataFrame:
     """The Parquet files that land in or below ``folder``, under ``table``'s declared schema.
 
-    A backlog is worked off in batches of ``batch_bytes``. That also bounds how many rows any one
-    key can send to a task at a time.
+    A backlog is worked off in batches of ``batch_bytes``.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)

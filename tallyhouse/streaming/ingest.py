@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.measures.orders import distinct_orders
-from tallyhouse.session import cached
 from tallyhouse.sources.schemas import ORDERS
 from tallyhouse.sources.stores import ParquetStore
-from tallyhouse.streaming.runner import BatchLog, run_stream
+from tallyhouse.streaming.runner import BatchLog, Job
 
 QUARANTINED = "quarantined_orders"
 
@@ -25,11 +23,10 @@ def ingest_orders(orders: DataFrame, home: str, interval: str | None = None) ->
     quarantine = BatchLog(spark, store.path(QUARANTINED), orders.schema)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            accepted.append(batch.where(f"NOT ({_INCOMPLETE})"), batch_id)
-            quarantine.append(batch.where(_INCOMPLETE), batch_id)
+        accepted.append(batch.where(f"NOT ({_INCOMPLETE})"), batch_id)
+        quarantine.append(batch.where(_INCOMPLETE), batch_id)
 
-    run_stream(distinct_orders(orders), land, home, interval)
+    Job(spark, home, interval).run_without_copies(orders, ["order_id"], land)
     return (
         accepted.read()
         .withColumn("destination", F.lit("accepted"))

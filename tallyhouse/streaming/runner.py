@@ -1,14 +1,15 @@
-"""Running a stream into a stored table, exactly once."""
+"""Running a stream into stored tables, exactly once."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import SHUFFLE_PARTITIONS, configured, shuffle_partitions
+from tallyhouse.session import SHUFFLE_PARTITIONS, cached, configured, shuffle_partitions
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.schemas import LONG
+from tallyhouse.sources.scratch import briefly_staged
 
 Sink = Callable[[DataFrame, int], None]
 
@@ -32,26 +33,48 @@ def run_stream(stream: DataFrame, sink: Sink, home: str, interval: str | None =
         query.stop()
 
 
-def upsert_into(table: KeyedTable) -> Sink:
-    """A sink for streams that emit each key at most once per batch."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.has_version(batch_id):
-            # The rows are stored, but the stream's state only advances if they are computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, batch_id)
-
-    return upsert
+class Job:
+    """A stream's checkpoint and the keyed tables that it keeps, all under ``home``.
 
+    A sink writes each table under its batch's id. When a batch comes again after a failure, what
+    it had written is undone first, so the sink always starts from the state of the batch before.
+    """
 
-def keep_table(
-    stream: DataFrame, key: Sequence[str], home: str, name: str, interval: str | None = None
-) -> DataFrame:
-    """Upsert a stream's changed rows into the ``KeyedTable`` at ``home/name``; return its rows."""
-    table = KeyedTable(stream.sparkSession, f"{home}/{name}", stream.schema, key)
-    run_stream(stream, upsert_into(table), home, interval)
-    return table.read()
+    def __init__(self, spark: SparkSession, home: str, interval: str | None = None):
+        self._spark = spark
+        self._home = home
+        self._interval = interval
+        self._tables: list[KeyedTable] = []
+
+    def table(self, name: str, schema: StructType, *key: str) -> KeyedTable:
+        """Open or create a table of this job. Without a ``key``, all its columns are the key."""
+        table = KeyedTable(self._spark, f"{self._home}/{name}", schema, key or schema.names)
+        self._tables.append(table)
+        return table
+
+    def run(self, stream: DataFrame, sink: Sink) -> None:
+        def from_the_batch_before(batch: DataFrame, batch_id: int) -> None:
+            for table in self._tables:
+                table.undo(batch_id)
+            sink(batch, batch_id)
+
+        run_stream(stream, from_the_batch_before, self._home, self._interval)
+
+    def run_without_copies(self, stream: DataFrame, identity: Sequence[str], sink: Sink) -> None:
+        """Give ``sink`` only the first row of each ``identity``, which starts with an id.
+
+        A batch merges its own copies before the shuffle, however many there are, and is then held
+        against the stored identities in its ranges of ids. Rows with a null in theirs always pass.
+        """
+        seen = self.table("seen", stream.select(*identity).schema)
+
+        def first_sightings(batch: DataFrame, batch_id: int) -> None:
+            unseen = batch.distinct().join(seen.read(near=batch), list(identity), "left_anti")
+            with briefly_staged(unseen, "new-rows") as new_rows:
+                sink(new_rows, batch_id)
+                seen.upsert(new_rows.dropna(subset=identity), batch_id)
+
+        self.run(stream, first_sightings)
 
 
 class BatchLog:

@@ -1,29 +1,36 @@
-"""Running totals of one stream, joined with a table that stays fixed while the job runs."""
+"""Running totals of one stream, joined with a table that stays fixed while the job runs.
 
-from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+The fixed table is stored once by ranges of its id, so a batch reads only the ranges that it needs.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import total
-from tallyhouse.measures.customers import customer_metrics
-from tallyhouse.measures.orders import (
-    distinct_lines,
-    distinct_lines_by_order,
-    distinct_orders,
-    order_totals,
-)
+from tallyhouse.functions.money import ratio, total, total_amount
+from tallyhouse.measures.customers import METRICS_SCHEMA, customer_metrics
+from tallyhouse.measures.orders import distinct_lines_by_order, distinct_orders, order_totals
 from tallyhouse.measures.products import catalogue_profit, product_sales
-from tallyhouse.reports.cube import figures_from_subtotals, subtotals
-from tallyhouse.session import cached, shuffle_partitions
+from tallyhouse.reports.panels import kpis
 from tallyhouse.sources.keyed import KeyedTable
-from tallyhouse.sources.schemas import AMOUNT, DATE, LONG, schema_of
+from tallyhouse.sources.schemas import AMOUNT, DATE, DOUBLE, LONG, schema_of
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.stores import ParquetStore
-from tallyhouse.streaming.runner import keep_table, run_stream, upsert_into
+from tallyhouse.streaming.runner import Job
 
 KPIS = "kpis"
 DAILY_SCHEMA = schema_of(order_date=DATE, line_count=LONG, units_sold=LONG, revenue=AMOUNT)
+PROFIT_SCHEMA = schema_of(product_id=LONG, revenue=AMOUNT, units_sold=LONG, profit=AMOUNT)
+KPI_SCHEMA = schema_of(
+    total_customers=LONG,
+    total_orders=LONG,
+    total_revenue=AMOUNT,
+    avg_order_value=DOUBLE,
+    completed_orders=LONG,
+)
+
+_LINE = ("order_item_id", "quantity", "total_amount")
 
 
 def keep_daily_revenue(
@@ -32,27 +39,21 @@ def keep_daily_revenue(
     """Lines, units and revenue per order date, from a stream of lines; late ones revise a day.
 
     A batch is summed by order before it meets the dates, so a huge order is a single row there.
-    The sums are then added to the stored days, of which there is only a calendar's worth.
     """
-    days = KeyedTable(items.sparkSession, f"{home}/daily_revenue", DAILY_SCHEMA, ["order_date"])
-    upsert = upsert_into(days)
-    sums = [total(name).alias(name) for name in DAILY_SCHEMA.names[1:]]
-    new_lines = distinct_lines(items).selectExpr(
-        "order_id", "1 AS line_count", "quantity AS units_sold", "total_amount AS revenue"
-    )
-    dated = distinct_orders(orders.select("order_id", "order_date").dropna())
-    with _fixed_side(dated, "order_id") as dates:
-
-        def add(batch: DataFrame, batch_id: int) -> None:
-            added = batch.groupBy("order_id").agg(*sums).join(dates, "order_id")
-            revised = (
-                added.unionByName(days.read(), allowMissingColumns=True)
-                .groupBy("order_date")
-                .agg(*sums, F.count("order_id").alias("additions"))
-            )
-            upsert(revised.where("additions > 0"), batch_id)
-
-        run_stream(new_lines, add, home, interval)
+    job = Job(items.sparkSession, home, interval)
+    days = job.table("daily_revenue", DAILY_SCHEMA, "order_date")
+    dates = _fixed_side(distinct_orders(orders.select("order_id", "order_date").dropna()))
+
+    def add(lines: DataFrame, batch_id: int) -> None:
+        by_order = lines.groupBy("order_id").agg(
+            F.count("*").alias("line_count"),
+            total("quantity").alias("units_sold"),
+            total_amount("total_amount").alias("revenue"),
+        )
+        dated = by_order.join(dates.read(near=lines), "order_id")
+        days.upsert(days.combined_with(dated, *_sums(*DAILY_SCHEMA.names[1:])), batch_id)
+
+    job.run_without_copies(items.select("order_id", *_LINE), ["order_item_id"], add)
     return days.read()
 
 
@@ -63,22 +64,34 @@ def keep_product_profit(
 
     Costs join the running totals rather than the lines, so a best seller is a single row.
     """
-    with _fixed_side(products.select("product_id", "cost"), "product_id") as costs:
-        profits = (
-            product_sales(distinct_lines(items))
-            .join(costs, "product_id")
-            .select("product_id", "revenue", "units_sold", catalogue_profit().alias("profit"))
-        )
-        return keep_table(profits, ["product_id"], home, "product_profit", interval)
+    job = Job(items.sparkSession, home, interval)
+    profits = job.table("product_profit", PROFIT_SCHEMA, "product_id")
+    costs = _fixed_side(products.select("product_id", "cost"))
+
+    def add(lines: DataFrame, batch_id: int) -> None:
+        sales = profits.combined_with(product_sales(lines), *_sums("revenue", "units_sold"))
+        costed = sales.join(costs.read(near=lines), "product_id")
+        profits.upsert(costed.withColumn("profit", catalogue_profit()), batch_id)
+
+    job.run_without_copies(items.select("product_id", *_LINE), ["order_item_id"], add)
+    return profits.read()
 
 
 def keep_customer_metrics(
     orders: DataFrame, items: DataFrame, home: str, interval: str | None = None
 ) -> DataFrame:
     """Order count, spend and first and last order per buyer, from a stream of orders."""
-    with _priced(orders, items) as priced:
-        metrics = customer_metrics(priced)
-        return keep_table(metrics, ["customer_id"], home, "customer_metrics", interval)
+    job = Job(orders.sparkSession, home, interval)
+    metrics = job.table("customer_metrics", METRICS_SCHEMA, "customer_id")
+    priced = _pricing(items)
+    dates = [F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order")]
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        added, sums = customer_metrics(priced(batch)), _sums("total_orders", "total_spent")
+        metrics.upsert(metrics.combined_with(added, *sums, *dates), batch_id)
+
+    job.run_without_copies(orders.select("order_id", "customer_id", "order_date"), ["order_id"], add)
+    return metrics.read()
 
 
 def keep_kpis(
@@ -86,35 +99,46 @@ def keep_kpis(
 ) -> DataFrame:
     """The five headline figures, published after each batch of a stream of orders.
 
-    A stream can't count distinct values exactly. It keeps mergeable subtotals for each block of
-    buyer ids instead, and the figures add those up.
+    Distinct counts don't add up, so the buyers so far are stored, and a batch counts its new ones.
     """
-    spark = orders.sparkSession
-    with _priced(orders, items) as priced:
-        running = subtotals(priced.fillna(0, ["customer_id"]))
-        table = KeyedTable(spark, f"{home}/subtotals", running.schema, ["block"])
-        upsert = upsert_into(table)
-
-        def figures() -> DataFrame:
-            return table.read().agg(*figures_from_subtotals())
-
-        def publish(batch: DataFrame, batch_id: int) -> None:
-            upsert(batch, batch_id)
-            ParquetStore(spark, home).write(KPIS, figures())
-
-        run_stream(running, publish, home, interval)
-    return figures()
-
-
-def _fixed_side(table: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
-    """A table cached in the layout of its join, so that each batch shuffles only its own rows."""
-    partitions = shuffle_partitions(table.sparkSession)
-    return cached(table.repartition(partitions, key).sortWithinPartitions(key))
-
-
-@contextmanager
-def _priced(orders: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
-    """Each order of a stream once, with the amount of its distinct lines."""
-    amounts = order_totals(distinct_lines_by_order(items)).select("order_id", "total_amount")
-    with _fixed_side(amounts, "order_id") as amounts:
-        yield distinct_orders(orders).join(amounts, "order_id", "left")
+    job = Job(orders.sparkSession, home, interval)
+    buyers = job.table("buyers", schema_of(customer_id=LONG))
+    running = job.table("running_kpis", KPI_SCHEMA, "total_revenue")
+    priced = _pricing(items)
+
+    def figures(parts: DataFrame) -> DataFrame:
+        mean = F.zeroifnull(ratio("total_revenue", "total_orders"))
+        summed = parts.agg(*_sums(*KPI_SCHEMA.names))
+        return summed.withColumn("avg_order_value", mean).to(KPI_SCHEMA)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        known = buyers.read(near=batch)
+        newcomers = batch.select("customer_id").distinct().join(known, "customer_id", "left_anti")
+        gained = newcomers.agg(F.count("*")).scalar()
+        added = kpis(priced(batch)).withColumn("total_customers", gained)
+        running.replace(figures(added.unionByName(running.read())), batch_id)
+        buyers.upsert(newcomers, batch_id)
+        ParquetStore(orders.sparkSession, home).write(KPIS, running.read())
+
+    narrow = orders.select("order_id", "customer_id", "status").fillna(0, ["customer_id"])
+    job.run_without_copies(narrow, ["order_id"], add)
+    return figures(running.read())
+
+
+def _sums(*names: str) -> list[Column]:
+    return [total(name).alias(name) for name in names]
+
+
+def _fixed_side(table: DataFrame) -> KeyedTable:
+    """A table that is unique on its first column, stored by ranges of that."""
+    spark = table.sparkSession
+    stored = KeyedTable(spark, scratch_path(spark, "fixed-side"), table.schema, table.columns[:1])
+    stored.replace(table)
+    return stored
+
+
+def _pricing(items: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each of some distinct orders the amount of its distinct lines."""
+    totals = order_totals(distinct_lines_by_order(items))
+    amounts = _fixed_side(totals.select("order_id", "total_amount"))
+    return lambda orders: orders.join(amounts.read(near=orders), "order_id", "left")

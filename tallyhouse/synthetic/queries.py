@@ -51,4 +51,5 @@ def generate_dataset(
     shop, home = open_shop(spark, data_dir), output_folder(spark, destination)
     sizes = dataset.Sizes(shop.customers.count(), shop.products.count(), shop.orders.count())
     store, backup = ParquetStore(spark, home), CsvStore(spark, f"{home}/backup")
+    store.require_apart_from(shop.store)
     return dataset.integrity_summary(dataset.generate_dataset(store, backup, sizes, seed, as_of))

@@ -1,8 +1,9 @@
 import pytest
 
 from tallyhouse.session import start_session
+from tallyhouse.sources.keyed import RANGE_ROWS
 from tallyhouse.sources.scratch import SHARED_FOLDER
-from tests.shops import awkward_shop, pocket_shop
+from tests.shops import awkward_shop, long_shop, pocket_shop
 from tests.support import AS_IF_HUGE, arrow_table, session, write_shop
 
 
@@ -31,6 +32,12 @@ def shuffling(spark):
     return session(spark, AS_IF_HUGE)
 
 
+@pytest.fixture
+def ranged(spark):
+    """A session whose keyed tables have a hundred ids per range."""
+    return session(spark, {RANGE_ROWS: "100"})
+
+
 @pytest.fixture
 def table(spark):
     """Builds a DataFrame from a table's name and its rows."""
@@ -47,6 +54,11 @@ def awkward(tmp_path_factory):
     return awkward_shop(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def long(tmp_path_factory):
+    return long_shop(tmp_path_factory.mktemp("long"))
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_shop(tmp_path_factory.mktemp("empty"))

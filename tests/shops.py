@@ -193,6 +193,11 @@ def awkward_shop(folder: Path) -> str:
         when = dict(change_id=number, product_id=favouring(1, product_ids), effective_date=day())
         return holes(when | dict(price=rng.choice([10, 12]), cost=rng.choice([4, 5])), promised=3)
 
+    def arrivals(key: str, count: int) -> list[dict]:
+        times = [datetime(2026, 1, 8) + timedelta(seconds=step) for step in (-9, -1, 0, 0, 1)]
+        ids = rng.sample(range(count), count * 9 // 10)
+        return [holes({key: number, "received_at": rng.choice(times)}) for number in ids]
+
     def with_copies(rows: list[dict], hot: dict) -> list[dict]:
         rows = rows + rng.sample(rows, len(rows) // 20) + [hot] * 3000
         return rng.sample(rows, len(rows))
@@ -223,4 +228,24 @@ def awkward_shop(folder: Path) -> str:
             dict(record_id=number, file_name="orders.csv", record_text=text)
             for number, text in enumerate(texts)
         ],
+        order_arrivals=arrivals("order_id", 6400),
+        line_arrivals=arrivals("order_item_id", len(lines) + 50),
+    )
+
+
+def long_shop(folder: Path, size: int = 2000) -> str:
+    """One customer, product, order, line and update for each id below ``size``."""
+    ids, start = range(size), datetime(2026, 1, 1)
+    return write_shop(
+        folder,
+        shop_customers=[dict(customer_id=n) for n in ids],
+        shop_products=[dict(product_id=n, cost=1) for n in ids],
+        shop_orders=[dict(order_id=n, customer_id=n, order_date="2025-01-01") for n in ids],
+        shop_order_items=[
+            dict(order_item_id=n, order_id=n, product_id=n, quantity=1, total_amount=5) for n in ids
+        ],
+        order_updates=records(
+            "update_id order_id changed_at is_deleted status",
+            *((n, n, start + timedelta(hours=n), False, "Processing") for n in ids),
+        ),
     )

@@ -3,14 +3,18 @@
 import math
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.sources import schemas
@@ -20,6 +24,8 @@ SOURCE_TABLES = (
     schemas.ORDER_UPDATES,
     schemas.PRICE_CHANGES,
     schemas.ORDER_CSV_RECORDS,
+    schemas.ORDER_ARRIVALS,
+    schemas.LINE_ARRIVALS,
 )
 SPARK_TYPE_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -54,9 +60,26 @@ def assert_scalable(table: DataFrame) -> None:
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def opened_rows() -> Iterator[dict[Path, int]]:
+    """Collects the Parquet files that are opened within a block, with their numbers of rows."""
+    found, read = {}, DataFrameReader.parquet
+
+    def noting(reader, *paths, **options):
+        table = read(reader, *paths, **options)
+        files = (Path(urlparse(file).path) for file in table.inputFiles())
+        found.update({file: pq.read_metadata(file).num_rows for file in files})
+        return table
+
+    with mock.patch.object(DataFrameReader, "parquet", noting):
+        yield found
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows under a declared schema. Absent columns are null; dates and money may be text."""
     schema = to_arrow_schema(schemas.SCHEMAS[name])
@@ -87,13 +110,11 @@ def write_shop(folder: Path, **tables: list[dict]) -> str:
 
 
 def duck(folder: str):
-    """A DuckDB connection with a folder's source tables as views."""
+    """A DuckDB connection with a folder's tables as views."""
     connection = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = Path(folder) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 

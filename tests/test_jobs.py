@@ -3,16 +3,21 @@
 from datetime import date
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.measures import star
+from tallyhouse.measures.orders import with_totals
 from tallyhouse.plans import incremental, nightly, raw, subset
-from tallyhouse.quality import archive, lines
+from tallyhouse.plans.queries import erase_customer_data
+from tallyhouse.quality import archive, cleaning, lines
 from tallyhouse.sources import schemas
 from tallyhouse.sources.shop import open_shop
-from tallyhouse.sources.stores import ParquetStore
+from tallyhouse.sources.stores import CsvStore, ParquetStore
+from tallyhouse.synthetic.queries import generate_dataset
 from tests.shops import CSV_RECORDS, POCKET_AS_OF, pocket_shop
-from tests.support import data_dir, records, rewrite_shop, rows_of
+from tests.support import data_dir, opened_rows, records, rewrite_shop, rows_of, write_shop
 
 UPDATE_COLUMNS = "update_id changed_at is_deleted order_id customer_id order_date status"
 
@@ -50,6 +55,22 @@ def test_a_faulty_delivery_replaces_no_raw_table(spark, pocket, tmp_path):
     assert store.read(schemas.CUSTOMERS).count() == 6
 
 
+@pytest.mark.parametrize("kind, job", [(ParquetStore, raw.load_raw_tables), (CsvStore, raw.back_up)])
+def test_a_load_or_backup_that_fails_halfway_keeps_all_tables(spark, pocket, tmp_path, kind, job):
+    store = kind(spark, tmp_path / "stored")
+    job(ParquetStore(spark, pocket), store)
+    faulty = rewrite_shop(
+        pocket,
+        tmp_path / "faulty",
+        shop_customers="FROM shop_customers LIMIT 1",
+        shop_order_items="SELECT * REPLACE (quantity + 9000000000 AS quantity) FROM shop_order_items",
+    )
+    with pytest.raises(Exception, match="quantity is int and can't hold"):
+        job(ParquetStore(spark, faulty), store)
+    for name, table in ParquetStore(spark, pocket).read_all(schemas.RAW_TABLES).items():
+        assert rows_of(store.read(name)) == rows_of(table)
+
+
 def test_tables_are_not_copied_onto_themselves(spark, tmp_path):
     shop = open_shop(spark, pocket_shop(tmp_path))
     respelled = ParquetStore(spark, f"file://{tmp_path}/./")
@@ -57,6 +78,8 @@ def test_tables_are_not_copied_onto_themselves(spark, tmp_path):
         raw.load_raw_tables(shop.store, respelled)
     with pytest.raises(ValueError, match="must not be the source"):
         subset.write_subset(shop, respelled, one_in=2, seed=1)
+    with pytest.raises(ValueError, match="must not be the source"):
+        generate_dataset(spark, tmp_path, destination=tmp_path)
     assert shop.customers.count() == 6
 
 
@@ -96,7 +119,7 @@ def test_merged_facts_do_not_depend_on_arrival_or_repeats(spark, table, pocket,
     facts.start(shop.orders, shop.items)
     for number in (*order, order[0]):
         updates = table(schemas.ORDER_UPDATES, records(UPDATE_COLUMNS, *DELIVERIES[number]))
-        facts.merge(updates, shop.items)
+        facts.merge(updates)
     assert rows_of(facts.read(), "order_id", "customer_id", "status", "total_amount") == [
         (101, 5, None, 194),
         (103, 2, "Completed", 45),
@@ -112,10 +135,10 @@ def test_customer_totals_recover_from_a_half_applied_delivery(spark, table, pock
 
     def merge(number: int) -> None:
         updates = table(schemas.ORDER_UPDATES, records(UPDATE_COLUMNS, *DELIVERIES[number]))
-        totals.merge(updates, shop.customers, shop.items)
+        totals.merge(updates)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(totals.facts.table, "upsert", lambda rows: 1 / 0)
+        patch.setattr(totals.table, "upsert", lambda *_: 1 / 0)
         merge(1)
     for number in (2, 0, 1):
         merge(number)
@@ -129,6 +152,70 @@ def test_customer_totals_recover_from_a_half_applied_delivery(spark, table, pock
     ]
 
 
+def test_one_update_reads_a_small_part_of_what_is_stored_and_no_line(ranged, table, long, tmp_path):
+    shop, totals = open_shop(ranged, long), incremental.CustomerTotals(ranged, tmp_path)
+    totals.start(shop.customers, shop.orders, shop.items)
+    moved = records(UPDATE_COLUMNS, (1, "2026-01-01", False, 5, 1500, "2024-01-01", "Shipped"))
+    with opened_rows() as opened:
+        totals.merge(table(schemas.ORDER_UPDATES, moved))
+    assert sum(opened.values()) < 6000 / 10
+    assert rows_of(totals.read().where("total_orders != 1")) == [
+        (5, 0, 0, None, None),
+        (1500, 2, 10, date(2024, 1, 1), date(2025, 1, 1)),
+    ]
+
+
+def test_late_lines_count_once_across_a_failure_and_a_replay(spark, pocket, tmp_path):
+    shop, totals = open_shop(spark, pocket), incremental.SalesTotals(spark, tmp_path)
+    totals.start(shop.orders, shop.products, shop.items.where("order_item_id = 1"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(totals.counted, "upsert", lambda *_: 1 / 0)
+        totals.merge(shop.items.where("order_item_id = 5"))
+    totals.merge(shop.items.where("order_item_id < 4"))
+    totals.merge(shop.items)
+    rebuilt = [
+        star.fact_orders(with_totals(shop.orders, shop.items)),
+        star.dim_products(shop.products, shop.items),
+    ]
+    assert list(map(rows_of, totals.read().values())) == list(map(rows_of, rebuilt))
+
+
+def test_no_file_holds_an_erased_detail(spark, tmp_path):
+    # The names and addresses are made up for this test.
+    moved = (1, "2026-01-01", "2026-01-01", False, 11, 1, "Erased Way")
+    source = write_shop(
+        tmp_path / "source",
+        shop_customers=records("customer_id city is_active", (1, "Erased", False), (2, "Kept", None)),
+        shop_orders=records(
+            "order_id customer_id shipping_address", (11, 2, "Erased Road"), (12, 2, "Kept Road")
+        ),
+        order_updates=records(
+            "update_id changed_at received_at is_deleted order_id customer_id shipping_address", moved
+        ),
+    )
+    erase_customer_data(spark, source, tmp_path / "stored")
+    contents = [
+        file.read_text() if file.suffix == ".csv" else str(pq.read_table(file).to_pylist())
+        for file in (tmp_path / "stored").rglob("part-*")
+    ]
+    assert any("Kept Road" in text for text in contents)
+    assert not any("Erased" in text for text in contents)
+
+
+def test_cleaning_changes_only_what_it_logs_and_nothing_a_second_time(spark, awkward, tmp_path):
+    source, once = ParquetStore(spark, awkward), ParquetStore(spark, tmp_path / "once")
+    log = cleaning.clean_raw_tables(source, once)[cleaning.CORRECTIONS].where("column_name != '*'")
+    corrected = {tuple(row[:3]): row.new_value for row in log.collect()}
+    for name, table in source.read_all(schemas.RAW_TABLES).items():
+        expected = {
+            tuple(corrected.get((name, row[0], column), row[column]) for column in table.columns)
+            for row in table.distinct().collect()
+        }
+        assert sorted(map(str, rows_of(once.read(name)))) == sorted(map(str, expected))
+    twice = cleaning.clean_raw_tables(once, ParquetStore(spark, tmp_path / "twice"))
+    assert twice[cleaning.CORRECTIONS].isEmpty()
+
+
 def test_a_subset_is_repeatable_and_holds_the_products_of_its_lines(spark, tmp_path):
     shop = open_shop(spark, data_dir("sf0.001"))
     tables = subset.write_subset(shop, ParquetStore(spark, tmp_path), one_in=10, seed=1)

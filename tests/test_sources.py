@@ -7,10 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import schemas, scratch
-from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.database import JdbcStore, embedded_database_url
+from tallyhouse.sources.files import Folder
+from tallyhouse.sources.keyed import KEEP_VERSIONS, KeyedTable
 from tallyhouse.sources.schemas import SchemaError, conform, schema_of
-from tallyhouse.sources.stores import CsvStore, JdbcStore, ParquetStore, embedded_database_url
-from tests.support import assert_rows_equal, rows_of
+from tallyhouse.sources.stores import CsvStore, ParquetStore
+from tests.support import assert_rows_equal, plan_of, rows_of
 
 PAIRS = schema_of(id=schemas.LONG, value=schemas.TEXT)
 
@@ -42,10 +44,39 @@ def test_null_ids_and_empty_tables_survive(spark, store):
     assert rows_of(store.publish("pairs", pairs(spark))) == []
 
 
-def test_csv_keeps_special_numbers(spark, awkward, tmp_path):
+def test_special_numbers_survive(spark, store, awkward):
     products = ParquetStore(spark, awkward).read(schemas.PRODUCTS).replace("", None)
-    restored = CsvStore(spark, tmp_path).publish(schemas.PRODUCTS, products)
-    assert_rows_equal(rows_of(restored), rows_of(products))
+    assert_rows_equal(rows_of(store.publish(schemas.PRODUCTS, products)), rows_of(products))
+
+
+def test_a_failed_write_replaces_none_of_its_tables(spark, store):
+    store.publish_all({"one": pairs(spark, (1, "old")), "two": pairs(spark, (2, "old"))})
+    broken = pairs(spark, (2, "new")).withColumn("value", F.raise_error("broken").cast("string"))
+    with pytest.raises(Exception, match="broken"):
+        store.publish_all({"one": pairs(spark, (1, "new")), "two": broken})
+    assert [rows_of(store.read(n, PAIRS)) for n in ("one", "two")] == [[(1, "old")], [(2, "old")]]
+    derived = store.read("two", PAIRS).withColumn("value", F.upper("value"))
+    assert rows_of(store.publish("two", derived)) == [(2, "OLD")]
+
+
+@pytest.mark.parametrize("renames, survivor", [(1, "old"), (2, "new")])
+def test_a_writer_that_dies_amid_the_switch_leaves_a_whole_table(spark, tmp_path, renames, survivor):
+    store, move = ParquetStore(spark, tmp_path), Folder.move
+    store.write("pairs", pairs(spark, (1, "old")))
+    allowed = iter(range(renames))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *args: (next(allowed), move(*args)))
+        store.write("pairs", pairs(spark, (1, "new")))
+    assert rows_of(store.read("pairs", PAIRS)) == [(1, survivor)]
+    assert rows_of(store.publish("pairs", pairs(spark, (1, "next")))) == [(1, "next")]
+
+
+def test_a_database_filters_numbers_and_leaves_text_to_spark(spark):
+    database = JdbcStore(spark, embedded_database_url(spark), names={"pairs": "own_pairs"})
+    stored = database.publish("pairs", pairs(spark, (1, "a"), (2, "a"), (3, "a "), (4, "A")))
+    chosen = stored.where("id > 1 AND value IN ('a', 'b')")
+    assert rows_of(chosen) == [(2, "a")]
+    assert "own_pairs" in plan_of(chosen) and "GreaterThan(id,1)" in plan_of(chosen)
 
 
 def test_csv_has_a_header_doubled_quotes_and_empty_nulls(spark, tmp_path):
@@ -84,6 +115,23 @@ def test_conform_refuses_what_would_lose_information(spark, columns, problem):
         conform(spark.sql(f"SELECT {columns}"), PAIRS, "pairs")
 
 
+@pytest.mark.parametrize("price", ["1.2345D", "1.235BD", "double('NaN')", "1e10D"])
+def test_conform_fails_on_a_number_that_it_would_change(spark, price):
+    loose = spark.sql(f"SELECT {price} AS price")
+    with pytest.raises(Exception, match="price is decimal.12,2. and can't hold"):
+        conform(loose, schema_of(price=schemas.PRICE), "products").collect()
+
+
+def test_only_what_this_run_has_made_can_be_removed(spark, tmp_path):
+    staged = scratch.stage(spark.range(3), "numbers")
+    folder = Path(staged.inputFiles()[0].removeprefix("file:")).parent
+    scratch.release(staged)
+    assert not folder.exists()
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).discard("theirs")
+
+
 def test_staged_tables_lie_in_the_shared_folder(spark):
     files = scratch.stage(spark.range(3), "numbers").inputFiles()
     folder = scratch.shared_folder(spark).removeprefix("file:")
@@ -120,6 +168,31 @@ def test_keyed_table_takes_inserts_updates_and_deletes(spark, tmp_path, compact_
     assert all(Path(folder).exists() for folder in keyed.superseded())
 
 
+def test_keyed_table_reads_and_compacts_range_by_range(ranged, tmp_path):
+    keyed = KeyedTable(ranged, tmp_path, PAIRS, ["id"], compact_every=2)
+    rows = {key: "old" for key in [-(2**63), *range(-200, 800), 2**63 - 1]}
+    keyed.replace(pairs(ranged, *rows.items()))
+    files = set(keyed.read().inputFiles())
+    for value in ("newer", "newest"):
+        keyed.upsert(pairs(ranged, (-1, value)))
+    assert len(files) == 12 and len(files ^ set(keyed.read().inputFiles())) == 2
+    assert rows_of(keyed.read()) == sorted((rows | {-1: "newest"}).items())
+    assert keyed.read(near=pairs(ranged, (-1, ""), (2**63 - 1, ""))).count() == 101
+    assert rows_of(keyed.between(-1, 0)) == [(-1, "newest"), (0, "old")]
+
+
+def test_a_writer_removes_its_own_old_versions_and_lists_those_of_others(ranged, tmp_path):
+    ranged.conf.set(KEEP_VERSIONS, 1)
+    KeyedTable(ranged, tmp_path, PAIRS, ["id"]).replace(pairs(ranged, (1, "first")))
+    keyed = KeyedTable(ranged, tmp_path, PAIRS, ["id"], compact_every=1)
+    for value in "abcd":
+        keyed.upsert(pairs(ranged, (1, value)))
+    assert {int(path.name[:12]) for path in tmp_path.glob("0*")} == {0, 3, 4}
+    assert Path(keyed.superseded()[0]).name.startswith("0" * 12)
+    keyed.undo(4)
+    assert rows_of(keyed.read()) == [(1, "c")]
+
+
 def test_keyed_table_hides_a_failed_write_and_refuses_an_old_version(spark, tmp_path):
     keyed = KeyedTable(spark, tmp_path, PAIRS, ["id"])
     keyed.upsert(pairs(spark, (1, "a")), version=0)

@@ -1,5 +1,6 @@
 """Restarts, failures and late news. Final results are checked with the other queries."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from itertools import count
@@ -8,13 +9,15 @@ from time import monotonic, sleep
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tallyhouse.cli import STREAM_JOBS
 from tallyhouse.sources.schemas import ORDER_ITEMS, ORDER_UPDATES, ORDERS
 from tallyhouse.sources.shop import open_shop
 from tallyhouse.sources.stores import ParquetStore
-from tallyhouse.streaming import alerts, changes, facts, ingest, runner, totals
+from tallyhouse.streaming import alerts, changes, facts, ingest, queries, runner, totals
 from tallyhouse.streaming.inbox import read_inbox
-from tests.support import arrow_table, records, rows_of, session
+from tests.support import arrow_table, opened_rows, records, rows_of, session
 
 COLUMNS = {
     ORDERS: "order_id customer_id order_date status",
@@ -36,7 +39,7 @@ class Inbox:
         pq.write_table(arrow_table(self.table, records(COLUMNS[self.table], *rows)), file)
 
 
-def fail_after_the_sink(module, job):
+def fail_after_the_sink(job):
     """Run a job so that it dies between storing a batch and recording that in its checkpoint."""
     run_stream = runner.run_stream
 
@@ -48,7 +51,7 @@ def fail_after_the_sink(module, job):
         run_stream(stream, dying_sink, *args)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(module, "run_stream", run_and_die)
+        patch.setattr(runner, "run_stream", run_and_die)
         with pytest.raises(StreamingQueryException, match="power cut"):
             job()
 
@@ -64,7 +67,7 @@ def test_lines_count_before_and_after_their_order_and_across_a_failure(spark, tm
     assert run() == []
     orders.deliver((10, None, None, None), (11, 3, "2025-01-01", "Shipped"))
     items.deliver((1, 10, 7, 5), (3, 10, None, 2))
-    fail_after_the_sink(runner, run)
+    fail_after_the_sink(run)
     orders.deliver((11, 3, "2025-01-01", "Shipped"))
     items.deliver((3, 10, None, 2), (4, 11, 7, 8))
     assert run() == [(10, 0, 7, 1), (11, 3, 8, 1)]
@@ -74,7 +77,7 @@ def test_ingest_lands_each_order_once_across_a_failure(spark, tmp_path):
     orders = Inbox(spark, tmp_path, ORDERS)
     whole, partial = (1, 5, "2025-01-01", "Shipped"), (2, None, "2025-01-01", "Shipped")
     orders.deliver(whole, whole, partial)
-    fail_after_the_sink(ingest, lambda: ingest.ingest_orders(orders.stream, tmp_path))
+    fail_after_the_sink(lambda: ingest.ingest_orders(orders.stream, tmp_path))
     orders.deliver(whole, partial, (3, 5, "2025-01-02", "Shipped"))
     landed = rows_of(ingest.ingest_orders(orders.stream, tmp_path), "order_id", "destination")
     assert landed == [(1, "accepted"), (2, "quarantine"), (3, "accepted")]
@@ -91,7 +94,7 @@ def test_late_lines_revise_their_day_once_across_a_failure(spark, pocket, tmp_pa
     items.deliver((1, 101, 7, 5), (2, 102, 7, 1))
     run()
     items.deliver((1, 101, 7, 5), (3, 103, 7, 2), (4, 999, 7, 9))
-    fail_after_the_sink(totals, run)
+    fail_after_the_sink(run)
     items.deliver((3, 103, 7, 2), (5, 102, None, None))
     assert run() == [(date(2024, 1, 1), 2, 1), (date(2024, 1, 30), 2, 7)]
 
@@ -106,7 +109,59 @@ def test_kpis_are_published_after_each_batch(spark, pocket, tmp_path):
 
     first = (101, None, None, "Completed")
     assert published_after(first) == [(1, 1, 194, 194.0, 1)]
-    assert published_after(first, (102, 0, None, None)) == [(1, 2, 294, 147.0, 1)]
+
+    store, write = ParquetStore(spark, tmp_path), ParquetStore.write
+    broken = spark.range(1).select(F.raise_error("disk full").cast("long"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(ParquetStore, "write", lambda store, name, _: write(store, name, broken))
+        published_after(first, (102, 0, None, None))
+    assert store.read(totals.KPIS, totals.KPI_SCHEMA).collect() == [(1, 1, 194, 194.0, 1)]
+    assert published_after(first) == [(1, 2, 294, 147.0, 1)]
+
+
+@pytest.mark.parametrize("name", sorted(set(STREAM_JOBS) - {"order_state"}))
+def test_a_small_batch_reads_a_small_part_of_the_history(ranged, long, tmp_path, monkeypatch, name):
+    job, streamed, fixed = STREAM_JOBS[name]
+    inboxes, read_by_batch = [Inbox(ranged, tmp_path, table) for table in streamed], []
+    small = {
+        ORDERS: (2000, 1999, "2025-01-01", "Shipped"),
+        ORDER_ITEMS: (2000, 1999, 1999, 5),
+        ORDER_UPDATES: (2000, 1999, "2026-03-25 09:00", False, "Shipped"),
+    }
+
+    def run_watched(stream, sink, *args, run_stream=runner.run_stream):
+        def watched(batch, batch_id):
+            with opened_rows() as opened:
+                sink(batch, batch_id)
+            # The windows themselves are bounded by the calendar, not by the number of orders.
+            read_by_batch.append([n for f, n in opened.items() if "status_windows" not in f.parts])
+
+        run_stream(stream, watched, *args)
+
+    def run():
+        tables = map(ParquetStore(ranged, long).read, fixed)
+        job(*(inbox.stream for inbox in inboxes), *tables, tmp_path / "home")
+
+    monkeypatch.setattr(runner, "run_stream", run_watched)
+    for inbox in inboxes:
+        shutil.copy(f"{long}/{inbox.table}.parquet", inbox.folder)
+    run()
+    for inbox in inboxes:
+        inbox.deliver(small[inbox.table])
+    run()
+    assert len(read_by_batch) == 2 and sum(read_by_batch[1]) < 2000 / 5
+
+
+def test_a_replay_runs_several_batches_and_restarts_once(spark, long, monkeypatch):
+    runs = []
+
+    def run_noted(stream, sink, *args, run_stream=runner.run_stream):
+        runs.append([])
+        run_stream(stream, lambda batch, n: (runs[-1].append(n), sink(batch, n)), *args)
+
+    monkeypatch.setattr(runner, "run_stream", run_noted)
+    assert queries.stream_ingest_orders(spark, long).count() == 2000
+    assert runs == [[0], [1, 2]]
 
 
 def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_news(spark, tmp_path):
@@ -118,7 +173,7 @@ def test_alerts_are_raised_by_the_clock_and_withdrawn_by_late_news(spark, tmp_pa
     updates.deliver((1, 10, "2026-01-05", False, "Processing"), (2, 11, "2026-01-07", False, None))
     assert run() == []
     updates.deliver((3, 11, "2026-01-07 00:00:01", True, None))
-    fail_after_the_sink(alerts, run)
+    fail_after_the_sink(run)
     assert run() == [(10, datetime(2026, 1, 5), None)]
     updates.deliver((4, 10, "2026-01-06", False, "Shipped"), (5, 10, "2026-01-04", True, None))
     assert run() == []

@@ -5,13 +5,16 @@ from datetime import date
 import pytest
 
 from tallyhouse.measures import queries as measures
-from tallyhouse.plans.report import export_orders, sales_report, write_sales_report
+from tallyhouse.plans.queries import PLAIN_NAMES
+from tallyhouse.plans.raw import load_raw_tables
+from tallyhouse.plans.report import deliver_dashboard, export_orders, sales_report, write_sales_report
 from tallyhouse.plans.warehouse import build_warehouse, run_sql
 from tallyhouse.registry import named_queries, plain_sql
 from tallyhouse.reports import panels
 from tallyhouse.reports.filters import OrderFilter
+from tallyhouse.sources.database import JdbcStore, embedded_database_url
 from tallyhouse.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, RAW_TABLES, SCHEMAS
-from tallyhouse.sources.stores import JdbcStore, ParquetStore, embedded_database_url
+from tallyhouse.sources.stores import ParquetStore
 from tests.shops import POCKET_AS_OF
 from tests.support import (
     assert_matches_sql,
@@ -121,6 +124,24 @@ def test_a_panel_reads_only_its_rows_and_columns(warehouse):
     assert "ReadSchema: struct<order_date:date,total_amount:decimal(18,2)>" in plan
 
 
+def test_a_report_opens_only_the_months_of_its_period(spark, awkward, tmp_path):
+    store = ParquetStore(spark, tmp_path)
+    facts = build_warehouse(ParquetStore(spark, awkward), store).tables[FACT_ORDERS]
+    one_day = OrderFilter(date(2024, 6, 1), date(2024, 6, 1))
+    expected = panels.kpis(one_day.apply(facts)).collect()
+    assert facts.where("order_date IS NULL").count() > 0
+    figures = sales_report(store, one_day)["filtered_kpis"]
+    others = set(tmp_path.glob("fact_orders.parquet/*/part-*")) - set(tmp_path.glob("*/*=202406/*"))
+    for file in others:
+        file.write_text("unreadable")
+    assert len(others) > 40 and figures.collect() == expected
+
+
+def test_an_order_without_lines_is_enriched_with_nulls(spark, pocket):
+    totals = rows_of(measures.orders_enriched(spark, pocket), "total_amount", "item_count")
+    assert totals == [(None, None), (0, 1), (45, 1), (100, 1), (194, 2)]
+
+
 def test_an_export_is_stamped_and_replaces_its_namesake(built, tmp_path):
     facts = built.tables[FACT_ORDERS].repartition(3)
     export_orders(facts, tmp_path, POCKET_AS_OF)
@@ -145,13 +166,14 @@ def test_written_panels_equal_the_single_queries(spark, tmp_path):
         assert_matches_sql(panel, plain_sql(named_queries()[name]), source)
 
 
-def test_the_warehouse_can_be_built_inside_a_database(spark, pocket, built):
-    database = JdbcStore(spark, embedded_database_url(spark))
-    raw = ParquetStore(spark, pocket).read_all(RAW_TABLES)
-    for name, table in raw.items():
-        # Derby cannot hold the infinite margin of the product that was given away.
-        database.write(name, table.where("product_id != 4") if "cost" in table.columns else table)
+def test_a_database_with_its_own_names_serves_build_and_report(spark, pocket, built, tmp_path):
+    database = JdbcStore(spark, embedded_database_url(spark), names=PLAIN_NAMES)
+    load_raw_tables(ParquetStore(spark, pocket), database)
+    assert spark.read.jdbc(database.url, "order_items").count() == 5
     inside = build_warehouse(database, database, POCKET_AS_OF)
     assert inside.kpis == built.kpis
-    assert rows_of(inside.tables[DIM_CUSTOMERS]) == rows_of(built.tables[DIM_CUSTOMERS])
-    assert rows_of(inside.tables[DIM_PRODUCTS]) == rows_of(built.tables[DIM_PRODUCTS])[:3]
+    assert all(rows_of(inside.tables[name]) == rows_of(built.tables[name]) for name in built.tables)
+
+    report = deliver_dashboard(database, tmp_path, OrderFilter(statuses=["Completed"]))
+    assert report["filtered_kpis"].collect() == [(2, 2, 194, 97, 2)]
+    assert rows_of(report["export"], "order_id") == [(101,), (104,)]
