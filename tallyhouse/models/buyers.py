@@ -1,22 +1,19 @@
 """Who will order again, and how much they will spend.
 
 The models learn by looking back. Each buyer's history is summed up at several earlier dates and
-paired with what they did next, in periods that all end by the cutoff.
+paired with what they did next, in every complete period before the cutoff.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.literals import array_of
 from tallyhouse.functions.money import ratio, total, total_amount
 from tallyhouse.measures.orders import distinct_orders, distinct_orders_with_totals
 from tallyhouse.models.regression import fit
 from tallyhouse.sources.scratch import stage
 
-# Four quarters back, so that every season is among the examples.
-TRAINING_PERIODS = 4
 # A buyer's mean order value is drawn towards everyone's by this many average orders.
 PRIOR_ORDERS = 5
 
@@ -27,7 +24,7 @@ FEATURES = tuple(f"log_{name}" for name in _HISTORY)
 def repeat_purchase(customers: DataFrame, orders: DataFrame, cutoff: date, end: date) -> DataFrame:
     """Each buyer's ``probability`` of an order from the cutoff to ``end``, and whether one came."""
     unpriced = distinct_orders(orders).withColumn("total_amount", F.lit(0))
-    past, present = _snapshots(customers, unpriced, cutoff, end)
+    past, present = snapshots(customers, unpriced, cutoff, end)
     bought_again = F.col("next_orders") > 0
     chance = fit(past, FEATURES, bought_again, "binomial")
     return present.select(
@@ -42,7 +39,7 @@ def spend_forecast(
 
     The prediction is their expected number of orders times their usual order value.
     """
-    past, present = _snapshots(customers, distinct_orders_with_totals(orders, items), cutoff, end)
+    past, present = snapshots(customers, distinct_orders_with_totals(orders, items), cutoff, end)
     expected_orders = fit(past, FEATURES, F.col("next_orders"), "poisson")
     average = present.agg(ratio(F.sum("spent"), F.sum("orders"))).scalar()
     usual_value = ratio(F.col("spent") + average * PRIOR_ORDERS, F.col("orders") + PRIOR_ORDERS)
@@ -53,24 +50,27 @@ def spend_forecast(
     )
 
 
-def _snapshots(
+def snapshots(
     customers: DataFrame, orders: DataFrame, cutoff: date, end: date
 ) -> tuple[DataFrame, DataFrame]:
     """Each buyer's history and next period: as of the earlier dates, and as of the cutoff."""
     period = (end - cutoff).days
     if period < 1:
         raise ValueError("the period to predict must end after the cutoff")
-    dates = [cutoff - timedelta(period * back) for back in range(TRAINING_PERIODS + 1)]
+    # An order counts for every date from the one whose next period holds it up to the cutoff.
+    periods_back = F.floor(F.datediff(F.lit(end), "order_date") / period).cast("int")
     age = F.datediff("seen_on", "order_date")
 
     def aged(column: str, least: int, most: int) -> Column:
         return F.when(age.between(least, most), F.col(column))
 
-    snapshots = (
-        orders.groupBy("customer_id", "order_date")
+    seen = (
+        orders.where(F.col("order_date") <= end)
+        .groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("n"), F.sum("total_amount").alias("amount"))
         .repartition("customer_id")
-        .withColumn("seen_on", F.explode(array_of(dates, "date")))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), periods_back)))
+        .withColumn("seen_on", F.date_sub(F.lit(cutoff), F.col("back") * period))
         .groupBy("customer_id", "seen_on")
         .agg(
             F.min(F.when(age >= 0, age)).alias("idle_days"),
@@ -86,5 +86,5 @@ def _snapshots(
         .join(customers, "customer_id", "left_semi")
         .withColumns({feature: F.log1p(name) for feature, name in zip(FEATURES, _HISTORY)})
     )
-    staged, is_past = stage(snapshots, "buyer-snapshots"), F.col("seen_on") < cutoff
+    staged, is_past = stage(seen, "buyer-snapshots"), F.col("seen_on") < cutoff
     return staged.where(is_past), staged.where(~is_past)

@@ -1,5 +1,6 @@
 """Customer groups learned from recency, frequency and spend together."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -13,8 +14,10 @@ from tallyhouse.measures.customers import customer_metrics
 from tallyhouse.measures.orders import distinct_orders_with_totals
 from tallyhouse.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 MEASURES = ("recency_days", "total_orders", "total_spent")
-MAX_ITERATIONS = 50
+MAX_ITERATIONS = 500
 # Iteration stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
 POINTS_PER_TASK = 1_000_000
@@ -45,7 +48,10 @@ def customer_clusters(
     points = buyers.withColumn("features", point)
     laid_out = points.repartition(count // POINTS_PER_TASK + 4, "customer_id")
     k_means = KMeans(k=groups, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    assigned = k_means.fit(laid_out.sortWithinPartitions("customer_id")).transform(points)
+    model = k_means.fit(laid_out.sortWithinPartitions("customer_id"))
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("the clusters had not settled after %d rounds", MAX_ITERATIONS)
+    assigned = model.transform(points)
 
     means = assigned.groupBy("prediction").agg(F.avg("total_spent").alias("spend")).collect()
     by_spend = [row.prediction for row in sorted(means, key=lambda r: (r.spend, r.prediction))]

@@ -42,12 +42,17 @@ def order_loss_risk(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = QUARTER_CUTOFF, limit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = QUARTER_CUTOFF,
+    limit: int = 10,
+    min_support: int = recommendations.MIN_SUPPORT,
+    min_lift: float = recommendations.MIN_LIFT,
 ) -> DataFrame:
     """The best new products for every buyer, learned from everyone's purchases."""
     shop = open_shop(spark, data_dir)
     return recommendations.recommend(
-        shop.customers, shop.orders, shop.items, shop.products, cutoff, limit
+        shop.customers, shop.orders, shop.items, shop.products, cutoff, limit, min_support, min_lift
     )
 
 

@@ -16,17 +16,16 @@ from tallyhouse.operators.graphs import both_ways
 from tallyhouse.operators.itemsets import Baskets
 from tallyhouse.operators.ranking import Ranking, top_within
 from tallyhouse.operators.sequences import count_out
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, tiled_join
 from tallyhouse.sources.scratch import stage
 
-# An association is real, not chance, if it rests on this many orders, makes up this share of
-# all that is bought with the product, and is this many times as common as in general.
 MIN_SUPPORT = 3
-MIN_CONFIDENCE = 0.02
 MIN_LIFT = 2
 # How much a buyer's own taste weighs against popularity, once it rests on more than a few items.
 TASTE_WEIGHT = 0.6
 PRIOR_PURCHASES = 2
+# Pulls are whole parts of this, so that they add up to the same score in any order.
+_WHOLE_PULL = 10**9
 
 
 def recommend(
@@ -36,22 +35,29 @@ def recommend(
     products: DataFrame,
     cutoff: date,
     limit: int,
+    min_support: int = MIN_SUPPORT,
+    min_lift: float = MIN_LIFT,
 ) -> DataFrame:
-    """The ``limit`` best products that each buyer had not bought by the cutoff, but others had."""
+    """The ``limit`` best products that each buyer had not bought by the cutoff, but others had.
+
+    A product pulls towards every partner that shares ``min_support`` orders with it and is more
+    than ``min_lift`` times as common in its company as in general.
+    """
     purchases = stage(_purchases(customers, orders, items, products, cutoff), "purchases")
     baskets = Baskets(purchases, "order_id", "product_id")
     charts = _charts(baskets)
     owned = stage(purchases.select("customer_id", "product_id").distinct(), "owned")
     buyers = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
 
-    with_sizes = lookup(owned, buyers, "customer_id")
-    pulled = lookup(with_sizes, _associations(baskets, charts), "product_id", keys_from=owned)
+    associations = _associations(baskets, charts, min_support, min_lift)
+    owners = lookup(owned.toDF("customer_id", "node"), buyers, "customer_id")
+    pulled = tiled_join(stage(owners, "owners"), associations, ["node"])
     offers = (
-        pulled.select("customer_id", "owns", F.inline("partners"))
+        pulled.drop("node")
         .unionByName(_popular(buyers, charts, limit), allowMissingColumns=True)
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
     )
-    taste = F.zeroifnull(ratio(F.sum("pull"), F.max("owns") + PRIOR_PURCHASES))
+    taste = F.zeroifnull(ratio(F.sum("pull") / _WHOLE_PULL, F.max("owns") + PRIOR_PURCHASES))
     scored = (
         offers.groupBy("customer_id", "product_id")
         .agg(
@@ -83,9 +89,11 @@ def _charts(baskets: Baskets) -> DataFrame:
     )
 
 
-def _associations(baskets: Baskets, charts: DataFrame) -> DataFrame:
-    """Each product's ``partners``. Their pulls add up to 1 at most, so the list is short."""
-    links = stage(both_ways(baskets.pair_counts(MIN_SUPPORT)), "associations")
+def _associations(
+    baskets: Baskets, charts: DataFrame, min_support: int, min_lift: float
+) -> DataFrame:
+    """Each product, as ``node``, with each partner and its ``pull``: its share of the company."""
+    links = stage(both_ways(baskets.pair_counts(min_support)), "links")
     totals = links.groupBy("node").agg(F.sum("baskets").alias("all_baskets"))
     rated = lookup(
         lookup(links, totals, "node"),
@@ -93,14 +101,11 @@ def _associations(baskets: Baskets, charts: DataFrame) -> DataFrame:
         "neighbour",
         keys_from=links,
     )
-    # A decimal, so that pulls add up to the same score in any order.
-    pull = ratio("baskets", "all_baskets").cast("decimal(8,7)")
-    partner = F.struct(F.col("neighbour").alias("product_id"), "popularity", pull.alias("pull"))
-    return (
-        rated.where((pull >= MIN_CONFIDENCE) & (pull > F.col("popularity") * MIN_LIFT))
-        .groupBy(F.col("node").alias("product_id"))
-        .agg(F.collect_list(partner).alias("partners"))
-    )
+    share = ratio("baskets", "all_baskets")
+    real = rated.where(share > F.col("popularity") * min_lift)
+    pull = F.round(share * _WHOLE_PULL).cast("long").alias("pull")
+    partner = F.col("neighbour").alias("product_id")
+    return stage(real.select("node", partner, "popularity", pull), "associations")
 
 
 def _popular(buyers: DataFrame, charts: DataFrame, limit: int) -> DataFrame:

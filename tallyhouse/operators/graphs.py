@@ -4,15 +4,19 @@ Every step is a join and an aggregation. A hub's edges are salted in the join an
 before the aggregation's shuffle, so no node's neighbourhood has to fit in one task.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.skew import HotKeys, hot_keys, lookup, salted_join
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import release, stage
 
 STEPS_PER_STAGE = 5
-MOVE_CHANCE = 0.75
+# The share of nodes that may move in a sweep, and in each retry after one that gained nothing.
+MOVE_CHANCES = (0.75, 0.4, 0.2)
+MIN_MODULARITY_GAIN = 1e-5
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -37,14 +41,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = both_ways(edges)
         hubs = hot_keys(links, "neighbour")
         merges.append(stage(_choose_leaders(links, hubs, step=len(merges)), "leaders"))
-        edges = stage(_contract(edges, merges[-1], hubs), "edges")
+        edges, uncontracted = stage(_contract(edges, merges[-1], hubs), "edges"), edges
+        release(uncontracted)
 
-    roots = merges.pop()
-    for earlier in reversed(merges):
+    roots = merges[-1]
+    for earlier in reversed(merges[:-1]):
         roots = lookup(earlier, roots.toDF("leader", "root"), "leader", "left").select(
             "node", F.coalesce("root", "leader").alias("leader")
         )
-    return _name_groups(stage(roots, "roots"), "leader", "component")
+    roots = stage(roots, "roots")
+    release(edges, *merges)
+    return _name_groups(roots, "leader", "component")
 
 
 def _choose_leaders(links: DataFrame, hubs: HotKeys, step: int) -> DataFrame:
@@ -94,39 +101,66 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     offer = [F.col("node").alias("neighbour"), (F.col("score") / F.col("strength")).alias("rate")]
     received = F.sum(F.col("rate") * F.col("weight"))
     measures = [*_degrees(), (received * damping + (1 - damping) * even_share).alias("score")]
+    superseded = []
     for step in range(iterations):
         if step and step % STEPS_PER_STAGE == 0:
             nodes = stage(nodes, "scores")
+            release(*superseded)
+            superseded = [nodes]
         nodes = salted_join(links, nodes.select(offer), hubs).groupBy("node").agg(*measures)
     return nodes.drop("strength")
 
 
-def communities(edges: DataFrame, sweeps: int = 6, seed: int = 0) -> DataFrame:
+def communities(
+    edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN, seed: int = 0
+) -> DataFrame:
     """Each ``node`` with its ``neighbours``, ``community`` (its lowest node) and that one's size.
 
     The local moves of the Louvain method (Blondel et al., 2008), for all nodes at once: in each
     sweep a node joins the neighbouring community that raises modularity most. So that two nodes
     don't swap places for ever, the first sweep only moves nodes towards stronger ones, and in
     later ones a repeatable random share of the nodes stays put.
+
+    Sweeps go on for as long as one raises modularity by more than ``min_gain``. One that does not
+    is discarded and retried with fewer movers, before the search ends. Weights are whole numbers.
     """
     links, hubs = _weighted_links(edges)
-    nodes = links.groupBy("node").agg(*_degrees()).withColumn("label", F.col("node"))
-    nodes = stage(nodes, "communities")
-    total_strength = nodes.agg(F.sum("strength")).first()[0] or 1
-
-    for sweep in range(sweeps):
+    alone = links.groupBy("node").agg(*_degrees()).withColumn("label", F.col("node"))
+    total_strength = links.agg(F.sum("weight")).first()[0] or 1
+
+    def weighed(nodes: DataFrame) -> tuple[DataFrame, float, int]:
+        rated = stage(_best_moves(nodes, links, hubs, total_strength), "communities")
+        by_chance = F.sum(F.col("strength").cast("decimal(19,0)") * F.col("volume"))
+        restless = F.count_if(F.col("best.label") != F.col("label"))
+        inside, by_chance, restless = rated.agg(F.sum("inside"), by_chance, restless).first()
+        gained = (inside or 0) * total_strength - int(by_chance or 0)
+        return rated, gained / total_strength**2, restless
+
+    (nodes, modularity, restless), retries = weighed(alone), 0
+    for sweep in count():
+        if not restless or retries == len(MOVE_CHANCES):
+            break
         if sweep == 0:
             moves = F.expr("(best.volume, node) > (strength, best.label)")
         else:
-            moves = Draws(seed, "communities", "node").chance(str(sweep), MOVE_CHANCE)
+            moves = Draws(seed, "communities", "node").chance(str(sweep), MOVE_CHANCES[retries])
         label = F.when(moves, F.col("best.label")).otherwise(F.col("label"))
-        moved = _best_moves(nodes, links, hubs, total_strength).withColumn("label", label)
-        nodes = stage(moved.drop("best"), "communities")
-    return _name_groups(nodes.drop("strength"), "label", "community")
+        moved, reached, left = weighed(nodes.withColumn("label", label).select(alone.columns))
+        if reached > modularity + min_gain:
+            release(nodes)
+            nodes, modularity, restless, retries = moved, reached, left, 0
+        else:
+            release(moved)
+            retries += 1
+    release(links)
+    return _name_groups(nodes.select("node", "neighbours", "label"), "label", "community")
 
 
 def _best_moves(nodes: DataFrame, links: DataFrame, hubs: HotKeys, total: float) -> DataFrame:
-    """``nodes`` with the ``best`` community for each, its own included."""
+    """``nodes`` with the ``best`` community for each, which on a tie is its own.
+
+    ``inside`` is the weight that ties a node to its own community, and ``volume`` that one's.
+    """
     volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
     homes = lookup(nodes, volumes, "label").selectExpr(
         "node AS neighbour", "label AS option", "volume"
@@ -139,10 +173,12 @@ def _best_moves(nodes: DataFrame, links: DataFrame, hubs: HotKeys, total: float)
     )
     # Joining is worth the weight that ties the node to a community, less what chance predicts.
     others = F.expr("volume - if(option = label, strength, 0)")
-    loss = others / total * F.col("strength") - F.col("weight")
-    best = F.min(F.struct(loss.alias("loss"), F.col("option").alias("label"), "volume"))
+    loss, elsewhere = others / total * F.col("strength") - F.col("weight"), F.expr("option != label")
+    best = F.min(F.struct(loss, elsewhere, F.col("option").alias("label"), "volume"))
+    own = {"inside": "weight", "volume": "volume"}
+    at_home = (F.max(F.when(~elsewhere, F.col(own[name]))).alias(name) for name in own)
     return (
         salted_join(options, nodes, hubs.under("node"))
         .groupBy(nodes.columns)
-        .agg(best.alias("best"))
+        .agg(best.alias("best"), *at_home)
     )

@@ -1,9 +1,10 @@
 """Exact counts of the items that occur together in baskets of any size.
 
-An ordinary basket is one short array, so its pairs are few. A large basket stays one row per
-item and is not expanded into its pairs. The prefix filter of set-similarity joins (Chaudhuri,
-Ganti and Kaushik, 2006) finds the pairs that can still reach the minimum count, and only those
-are looked up in it. Longer sets grow from frequent ones, level by level (Zaki, 2000).
+Items that are too rare to reach the minimum count go first. An ordinary basket is then one short
+array, so its pairs are few. A large basket stays one row per item and is not expanded into its
+pairs. The prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006) finds the pairs
+that can still reach the minimum count, and only those are looked up in it. Longer sets grow from
+frequent ones, level by level (Zaki, 2000).
 """
 
 from functools import cached_property, reduce
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import top_within
-from tallyhouse.operators.skew import lookup
-from tallyhouse.sources.scratch import stage
+from tallyhouse.operators.skew import hot_keys, lookup, salted_join, tiled_join
+from tallyhouse.sources.scratch import release, stage
 
 MAX_ARRAY_ITEMS = 200
 
@@ -29,9 +30,15 @@ class Baskets:
     ):
         self._rows = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
         self._max_array_items = max_array_items
+
+    @cached_property
+    def _large_sizes(self) -> DataFrame:
         sizes = self._rows.groupBy("basket").agg(F.count("*").alias("size"))
-        self._large_sizes = stage(sizes.where(F.col("size") > max_array_items), "large-baskets")
-        self._has_large = not self._large_sizes.isEmpty()
+        return stage(sizes.where(F.col("size") > self._max_array_items), "large-baskets")
+
+    @cached_property
+    def _has_large(self) -> bool:
+        return not self._large_sizes.isEmpty()
 
     @cached_property
     def _ordinary(self) -> DataFrame:
@@ -60,8 +67,43 @@ class Baskets:
 
     def pair_counts(self, min_baskets: int) -> DataFrame:
         """Each pair ``a`` < ``b`` in at least ``min_baskets``, with its number of ``baskets``."""
+        return self._without_rare_items(min_baskets)._count_pairs(min_baskets)
+
+    def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
+        """Each set of 2 to ``max_size`` sorted ``items`` in at least ``min_baskets`` baskets."""
+        if max_size < 2:
+            raise ValueError("max_size must be at least 2")
+        common = self._without_rare_items(min_baskets)
+        pairs = stage(common._count_pairs(min_baskets), "frequent-pairs")
+        levels = [pairs.select(F.array("a", "b").alias("items"), "baskets")]
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
+        occurrences = common._with_only(paired)._pair_occurrences(pairs)
+        superseded = []
+        for _ in range(3, max_size + 1):
+            occurrences = stage(occurrences, "occurrences")
+            grown = stage(_grow(occurrences, pairs), "grown-sets")
+            release(occurrences, *superseded)
+            superseded = [grown]
+            counts = grown.groupBy("stem", "tip").agg(F.count("*").alias("baskets"))
+            frequent = stage(counts.where(F.col("baskets") >= min_baskets), "frequent-sets")
+            items = F.sort_array(F.array_append("stem", F.col("tip.item")))
+            levels.append(frequent.select(items.alias("items"), "baskets"))
+            occurrences = lookup(grown, frequent, ["stem", "tip"], "left_semi")
+        release(*superseded)
+        return reduce(DataFrame.union, levels)
+
+    def _without_rare_items(self, min_baskets: int) -> "Baskets":
+        """An item with fewer rows than ``min_baskets`` is in no pair that has as many."""
         if min_baskets < 1:
             raise ValueError("min_baskets must be at least 1")
+        counts = self._rows.groupBy("item").count()
+        return self._with_only(counts.where(F.col("count") >= min_baskets).select("item"))
+
+    def _with_only(self, items: DataFrame) -> "Baskets":
+        kept = lookup(self._rows, stage(items, "items"), "item", "left_semi")
+        return Baskets(stage(kept, "basket-rows"), "basket", "item", self._max_array_items)
+
+    def _count_pairs(self, min_baskets: int) -> DataFrame:
         seen = _pairs_in(self._ordinary, "items").select("a", "b")
         if not self._has_large:
             return _tally(seen).where(F.col("baskets") >= min_baskets)
@@ -79,22 +121,6 @@ class Baskets:
             .where(F.col("baskets") >= min_baskets)
         )
 
-    def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
-        """Each set of 2 to ``max_size`` sorted ``items`` in at least ``min_baskets`` baskets."""
-        if max_size < 2:
-            raise ValueError("max_size must be at least 2")
-        pairs = stage(self.pair_counts(min_baskets), "frequent-pairs")
-        levels = [pairs.select(F.array("a", "b").alias("items"), "baskets")]
-        occurrences = self._pair_occurrences(pairs)
-        for _ in range(3, max_size + 1):
-            grown = stage(_grow(occurrences), "grown-sets")
-            counts = grown.groupBy("stem", "tip").agg(F.count("*").alias("baskets"))
-            frequent = stage(counts.where(F.col("baskets") >= min_baskets), "frequent-sets")
-            items = F.sort_array(F.array_append("stem", F.col("tip.item")))
-            levels.append(frequent.select(items.alias("items"), "baskets"))
-            occurrences = lookup(grown, frequent, ["stem", "tip"], "left_semi")
-        return reduce(DataFrame.union, levels)
-
     def _pairs_by_tile(self, members: DataFrame) -> DataFrame:
         """Pair up what the prefix filter left of large baskets, two short tiles at a time."""
         tiles = F.ceil(F.count("*") / self._max_array_items).alias("tiles")
@@ -132,16 +158,13 @@ class Baskets:
     def _pair_occurrences(self, pairs: DataFrame) -> DataFrame:
         """Each frequent pair in each of its baskets, as ``basket``, ``stem`` and ``tip``."""
         oriented = stage(_orient(pairs), "oriented-pairs")
-        found = lookup(_pairs_in(self._ordinary, "items"), oriented, ["a", "b"])
+        hot = hot_keys(pairs, "a", "b", rows_each="baskets")
+        found = salted_join(_pairs_in(self._ordinary, "items"), oriented, hot)
         found = found.select("basket", "root", "tip")
         if self._has_large:
-            tips = oriented.groupBy("root").agg(F.collect_list("tip").alias("tips"))
             roots = self._large.select("basket", F.col("item").alias("root"))
-            wanted = (
-                lookup(roots, tips, "root")
-                .select("basket", "root", F.explode("tips").alias("tip"))
-                .withColumn("item", F.col("tip.item"))
-            )
+            wanted = tiled_join(roots, oriented.select("root", "tip"), ["root"])
+            wanted = stage(wanted.withColumn("item", F.col("tip.item")), "wanted")
             present = lookup(wanted, self._large, ["basket", "item"], "left_semi")
             found = found.unionByName(present.drop("item"))
         return found.select("basket", F.array("root").alias("stem"), "tip")
@@ -175,9 +198,12 @@ def _orient(pairs: DataFrame) -> DataFrame:
     return ends.select("a", "b", root.alias("root"), F.greatest("rank_a", "rank_b").alias("tip"))
 
 
-def _grow(occurrences: DataFrame) -> DataFrame:
-    """Merge the sets of a basket that differ only in their tip into sets of one more item."""
-    tips = F.sort_array(F.collect_list("tip")).alias("tips")
-    merged = _pairs_in(occurrences.groupBy("basket", "stem").agg(tips), "tips")
-    stem = F.array_append("stem", F.col("a.item"))
-    return merged.select("basket", stem.alias("stem"), F.col("b").alias("tip"))
+def _grow(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Merge the sets of a basket that differ only in their tips, if those are a frequent pair."""
+    others = occurrences.withColumnRenamed("tip", "next")
+    ends = {"a": F.least("tip.item", "next.item"), "b": F.greatest("tip.item", "next.item")}
+    merged = tiled_join(occurrences, others, ["basket", "stem"]).where("tip < next")
+    hot = hot_keys(pairs, "a", "b", rows_each="baskets")
+    return salted_join(merged.withColumns(ends), pairs, hot, "left_semi").select(
+        "basket", F.array_append("stem", F.col("tip.item")).alias("stem"), F.col("next").alias("tip")
+    )

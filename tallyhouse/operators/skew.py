@@ -2,43 +2,60 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import stage
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-# A key is hot from one thousandth of the sample on, so there are at most this many.
-MAX_HOT_KEYS = 1000
+# A key is hot from one task's share of the sample on, and at the latest from this share.
+HOTTEST_SHARE = 0.001
 # Salts are hashed onto partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 16
 MAX_SALTS = 2**16
+TILE_ROWS = 1000
 
 _SALT = "_salt"
+_TILES = ("_left_tile", "_right_tile")
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``columns`` that need spreading, as hashes; true if there are any.
 
+    The ``mild`` ones among them have less than ``HOTTEST_SHARE`` of the rows and need few salts.
     They only steer where rows go. A key that is wrongly in or out changes no result.
     """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...] = ()
+    mild: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def under(self, *columns: str) -> "HotKeys":
         """The same values, in columns of other names."""
-        return HotKeys(columns, self.hashes)
+        return HotKeys(columns, self.hashes, self.mild)
 
     def match(self) -> Column:
         """Whether a row's key is hot."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return self._among(self.hashes)
+
+    def salts(self, partitions: int) -> Column:
+        """Over how many salts to spread a row's key."""
+        most = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
+        few = ceil(SALTS_PER_PARTITION * partitions * HOTTEST_SHARE)
+        return F.when(self._among(self.mild), few).when(self.match(), most).otherwise(1)
+
+    def _among(self, hashes: Sequence[int]) -> Column:
+        # As text, because ``isin`` would make a call to the JVM for each of thousands of values.
+        key, listed = ", ".join(f"`{name}`" for name in self.columns), ", ".join(map(str, hashes))
+        return F.expr(f"xxhash64({key}) IN ({listed})" if hashes else "false")
 
 
 def is_small(table: DataFrame) -> bool:
@@ -47,16 +64,24 @@ def is_small(table: DataFrame) -> bool:
     return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def hot_keys(table: DataFrame, *columns: str) -> HotKeys:
-    """Find the hot keys of a table, null included, from a sample of its key columns."""
+def hot_keys(table: DataFrame, *columns: str, rows_each: str | None = None) -> HotKeys:
+    """Find the hot keys of a table, null included, from a sample of its key columns.
+
+    Keys that were counted already come one per row instead, with that count in ``rows_each``.
+    There are no more hot keys than shuffle partitions, or than a thousand if that is more.
+    """
     if is_small(table):
         return HotKeys(columns)
-    sample = table.select(F.xxhash64(*columns).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("hash").count()
-    sampled = counts.agg(F.sum("count")).scalar()
-    threshold = F.greatest(sampled / MAX_HOT_KEYS, F.lit(MIN_SAMPLED_ROWS))
-    hot = counts.where(F.col("count") >= threshold)
-    return HotKeys(columns, tuple(sorted(row.hash for row in hot.collect())))
+    key = F.xxhash64(*columns).alias("hash")
+    if rows_each:
+        counts = table.select(key, (F.col(rows_each) * SAMPLE_FRACTION).alias("count"))
+    else:
+        counts = table.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy("hash").count()
+    shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
+    least_share = min(1 / shuffle_partitions(table.sparkSession), HOTTEST_SHARE)
+    is_hot = (F.col("share") >= least_share) & (F.col("count") >= MIN_SAMPLED_ROWS)
+    hot = dict(sorted(shares.where(is_hot).select("hash", "share").collect()))
+    return HotKeys(columns, tuple(hot), tuple(key for key in hot if hot[key] < HOTTEST_SHARE))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
@@ -72,12 +97,10 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inn
         return rows.join(table, keys, how)
     if rows.select(keys).dtypes != table.select(keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, to hash alike")
-    salts = min(SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SALTS)
-    is_hot = hot.match()
+    salts = hot.salts(shuffle_partitions(rows.sparkSession))
     others = [name for name in rows.columns if name not in keys]
-    scattered = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), F.lit(salts))
-    own_salt = F.when(is_hot, scattered).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         rows.withColumn(_SALT, own_salt)
         .join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how)
@@ -105,6 +128,36 @@ def lookup(
     return salted_join(rows, table, hot, how)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join in which a key may have many different rows on both sides.
+
+    Each side of a large key is hashed into tiles of about ``tile_rows``, and the pairs of tiles are
+    dealt over all tasks, so that none gets a whole key. Both sides are read more than once.
+    """
+    sides = dict(zip(_TILES, (left, right)))
+    first, second = (rows.select(*on, F.lit(name).alias("_side")) for name, rows in sides.items())
+    needed = (F.ceil(F.count_if(F.col("_side") == name) / tile_rows).alias(name) for name in sides)
+    counts = first.union(second).groupBy(*on).agg(*needed)
+    large = stage(counts.where(F.col(_TILES[0]) * F.col(_TILES[1]) > 1), "large-keys")
+    if large.isEmpty():
+        return left.join(right, list(on))
+
+    def tiled(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        return (
+            lookup(rows, large, on, "left")
+            .fillna(1, list(_TILES))
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # A fixed number of tasks, since Spark would size them by input rather than by output.
+            .repartition(shuffle_partitions(rows.sparkSession), *on, *_TILES)
+        )
+
+    return tiled(*_TILES).join(tiled(*reversed(_TILES)), [*on, *_TILES]).drop(*_TILES)
+
+
 def collapse_copies(table: DataFrame, *key: str) -> DataFrame:
     """One row per key, with its number of ``copies``; rows that share a key must be identical.
 

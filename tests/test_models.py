@@ -1,10 +1,13 @@
 """Models must not see past their cutoff. Their accuracy is checked with the other queries."""
 
+from datetime import date, timedelta
+
 import pytest
 
-from tallyhouse.models import queries
+from tallyhouse.models import buyers, queries
+from tallyhouse.sources.schemas import CUSTOMERS, FACT_ORDERS
 from tests import properties
-from tests.support import assert_rows_equal, data_dir, duck, rewrite_shop, rows_of
+from tests.support import assert_rows_equal, data_dir, duck, rewrite_shop, rows_of, write_shop
 
 MOVED_TO_OTHER_BUYERS = "if({later}, order_id % 50, customer_id) AS customer_id"
 MOVED_IN_TIME = "if({later}, order_date + 9, order_date) AS order_date"
@@ -51,3 +54,33 @@ def test_demand_forecast_beats_a_flat_mean_where_there_is_enough_demand(spark):
 def test_a_history_without_any_repeat_predicts_none(spark, pocket):
     chances = rows_of(queries.repeat_purchase_model(spark, pocket), "probability")
     assert chances == [(0.0,)] * 4
+
+
+def test_every_complete_period_gives_examples(table):
+    cutoff, first = date(2025, 1, 1), date(2025, 1, 1) - timedelta(125)
+    placed = [dict(customer_id=1, order_date=first + timedelta(day)) for day in (0, 6, 7, 126, 136)]
+    customers, orders = table(CUSTOMERS, [dict(customer_id=1)]), table(FACT_ORDERS, placed)
+    past, present = buyers.snapshots(customers, orders, cutoff, cutoff + timedelta(10))
+    assert [count for _, count in rows_of(past, "seen_on", "next_orders")] == [2] + [0] * 11
+    assert rows_of(present, "orders", "next_orders") == [(3, 1)]
+
+
+def test_a_product_passes_on_each_of_many_equal_partners(spark, tmp_path):
+    # Product 0 goes with each of 1 to 60. Products from 100 on are more popular, but sell alone.
+    baskets = [[0, partner] for partner in range(1, 61)] * 3 + [[n] for n in range(100, 200)] * 4
+    lines = [(order, product) for order, held in enumerate([[0], *baskets]) for product in held]
+    shop = write_shop(
+        tmp_path,
+        shop_customers=[dict(customer_id=0), dict(customer_id=1)],
+        shop_products=[dict(product_id=product) for product in range(200)],
+        shop_orders=[
+            dict(order_id=order, customer_id=min(order, 1), order_date="2025-01-01")
+            for order in range(len(baskets) + 1)
+        ],
+        shop_order_items=[
+            dict(order_item_id=number, order_id=order, product_id=product)
+            for number, (order, product) in enumerate(lines)
+        ],
+    )
+    offers = queries.product_recommendations(spark, shop, limit=60).where("customer_id = 0")
+    assert rows_of(offers, "product_id") == [(partner,) for partner in range(1, 61)]

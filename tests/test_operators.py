@@ -4,16 +4,17 @@ import random
 from collections import Counter
 from itertools import accumulate, combinations, groupby
 from statistics import median
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators import graphs, itemsets
+from tallyhouse.operators import graphs, itemsets, skew
 from tallyhouse.operators.ranking import Ranking, rank_within, ranked_median, top_within
 from tallyhouse.operators.sampling import Urn
 from tallyhouse.operators.sequences import count_out, with_previous
-from tallyhouse.operators.skew import hot_keys, lookup
+from tallyhouse.operators.skew import hot_keys, lookup, tiled_join
 from tests.properties import assert_even
 from tests.support import in_order, plan_of, rows_of
 
@@ -40,6 +41,21 @@ def test_hot_keys_include_null(shuffling):
     assert rows_of(hot.select("key").distinct()) == [(None,), (0,)]
 
 
+def test_more_partitions_make_smaller_keys_hot(shuffling):
+    rows = shuffling.range(5_000_000).selectExpr("id", "if(id % 10000 < 7, -1, id) AS key")
+    assert not hot_keys(rows, "key")
+    with mock.patch.object(skew, "shuffle_partitions", return_value=20_000):
+        hot = hot_keys(rows, "key")
+    assert rows_of(rows.where(hot.match()).select("key", hot.salts(20_000)).distinct()) == [(-1, 320)]
+
+
+def test_a_tiled_join_equals_a_plain_one_and_spreads_a_key_that_is_large_twice(shuffling):
+    left, right = lopsided(shuffling, 900), lopsided(shuffling, 600).toDF("other", "key")
+    tiled, plain = tiled_join(left, right, ["key"], tile_rows=20), left.join(right, "key")
+    assert rows_of(tiled) == rows_of(plain)
+    assert busiest_share(tiled) < 0.25 < busiest_share(plain)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join_and_spreads_hot_keys(shuffling, how):
     rows = lopsided(shuffling)
@@ -160,3 +176,19 @@ def test_communities_separate_loosely_joined_cliques(spark):
     assert rows_of(graphs.communities(graph), "node", "community", "size") == in_order(
         (node, clique[0], 6) for clique in cliques for node in clique
     )
+
+
+def test_communities_end_only_when_no_move_would_raise_modularity(spark):
+    rng = random.Random(5)
+    edges = {tuple(sorted(rng.sample(range(40), 2))): rng.randint(1, 9) for _ in range(90)}
+    total = 2 * sum(edges.values())
+
+    def modularity(home: dict) -> float:
+        volumes = Counter(home[end] for ends, weight in edges.items() for end in ends * weight)
+        inside = sum(2 * weight for (a, b), weight in edges.items() if home[a] == home[b])
+        return inside / total - sum((volume / total) ** 2 for volume in volumes.values())
+
+    graph = spark.createDataFrame([(*e, w) for e, w in edges.items()], "a long, b long, weight long")
+    found = dict(rows_of(graphs.communities(graph), "node", "community"))
+    moves = [{node: found[to]} for ends in edges for node, to in (ends, ends[::-1])]
+    assert max(modularity(found | move) for move in moves) <= modularity(found) + 1e-5
