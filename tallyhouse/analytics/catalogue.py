@@ -40,8 +40,12 @@ def category_rollup(products: DataFrame, items: DataFrame) -> DataFrame:
             level.alias("level"),
         )
     )
+    # Spark's rollup of no rows lacks even the overall row.
+    no_products = products.agg(F.count("*").alias("product_count")).where("product_count = 0")
+    overall = no_products.withColumn("level", F.lit(2))
+    complete = rolled.unionByName(overall, allowMissingColumns=True).fillna(0)
     margin = profit_margin("profit", "revenue").alias("profit_margin")
-    return rolled.select("level", *rolled.columns[:-1], margin)
+    return complete.select("level", *rolled.columns[:-1], margin)
 
 
 def abc_classes(products: DataFrame, items: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import amount, percent, ratio, total, total_amount
+from tallyhouse.functions.money import CENT, amount, percent, total, total_amount
 from tallyhouse.measures.orders import distinct_lines_with_orders
 from tallyhouse.measures.prices import daily_prices
 from tallyhouse.operators.daily import as_of_join
@@ -64,32 +64,44 @@ def mispriced_lines(items: DataFrame, orders: DataFrame, price_changes: DataFram
 def price_change_impact(
     items: DataFrame, orders: DataFrame, price_changes: DataFrame, days: int = IMPACT_DAYS
 ) -> DataFrame:
-    """Each change between two known prices, with the units sold in the ``days`` before and after.
+    """Each change from one known price to the next, with the units sold before and after it.
 
-    The day of the change counts as after. Other changes may fall within the same periods.
+    Either side spans ``days``, and the day of the change counts as after. ``days_before`` and
+    ``days_after`` tell how many of those lie within the order history; only equal numbers make the
+    units comparable. Other changes may fall within the same periods.
     """
     by_date = Window.partitionBy("product_id").orderBy(F.unix_date("order_date"))
     changes = (
         _entries(price_changes)
+        .where("price IS NOT NULL")
         .select(*_PRODUCT_DAY, F.lag("price").over(by_date).alias("old_price"), "price")
         .where("old_price != price")
     )
+    history = orders.agg(F.struct(F.min("order_date"), F.max("order_date"))).scalar()
+    earliest, latest = (F.datediff(history[end], "order_date") for end in ("col1", "col2"))
 
     def units(first: int, last: int) -> Column:
         return F.zeroifnull(F.sum("units").over(by_date.rangeBetween(first, last)))
 
+    def observed(first: int, last: int) -> Column:
+        overlap = F.least(latest, F.lit(last)) - F.greatest(earliest, F.lit(first)) + 1
+        return F.when(latest.isNotNull() & (overlap > 0), overlap).otherwise(0)
+
+    sides = {"before": (-days, -1), "after": (0, days - 1)}
     return (
         changes.unionByName(_daily_sales(items, orders).dropna(), allowMissingColumns=True)
+        .withColumns({f"units_{side}": units(*span) for side, span in sides.items()})
+        .where("price IS NOT NULL")
         .select(
             "product_id",
             F.col("order_date").alias("effective_date"),
             "old_price",
             F.col("price").alias("new_price"),
             percent(F.expr("price - old_price"), "old_price").alias("price_pct"),
-            units(-days, -1).alias("units_before"),
-            units(0, days - 1).alias("units_after"),
+            "units_before",
+            "units_after",
+            *(observed(*span).alias(f"days_{side}") for side, span in sides.items()),
         )
-        .where("new_price IS NOT NULL")
     )
 
 
@@ -99,8 +111,8 @@ def revenue_bridge(
     """Each category's change in revenue on the year before, as four effects that add up to it.
 
     A product that sold units in both years has a volume effect, its extra units at last year's
-    mean price, and a price effect for the rest. The change of any other product is the effect of
-    its being new, or of its being dropped.
+    mean price in whole cents, and a price effect for the rest. The change of any other product is
+    the effect of its being new, or of its being dropped.
     """
 
     def during(wanted: int, column: str) -> Column:
@@ -119,14 +131,15 @@ def revenue_bridge(
     )
     sold_before, sells_now = F.col("old_units") > 0, F.col("new_units") > 0
     change = F.expr("new_revenue - old_revenue")
-    volume = F.expr("new_units - old_units") * ratio("old_revenue", "old_units")
+    cents = "cast(new_units - old_units AS decimal(18)) * cast(old_revenue * 100 AS decimal(19))"
+    volume = amount(F.expr(f"{cents} div old_units") * CENT)
     return (
         per_product.join(products.select("product_id", "category").dropna(), "product_id")
         .groupBy("category")
         .agg(
             total_amount("old_revenue").alias("revenue_before"),
-            total(F.when(sold_before & sells_now, volume)).alias("volume_effect"),
-            total(F.when(sold_before & sells_now, change - volume)).alias("price_effect"),
+            total_amount(F.when(sold_before & sells_now, volume)).alias("volume_effect"),
+            total_amount(F.when(sold_before & sells_now, change - volume)).alias("price_effect"),
             total_amount(F.when(~sold_before & sells_now, change)).alias("new_products"),
             total_amount(F.when(~sells_now, change)).alias("dropped_products"),
             total_amount("new_revenue").alias("revenue"),

@@ -12,12 +12,12 @@ WITH earnings AS (
 rolled AS (
     SELECT (grouping(category) + grouping(sub_category))::INT AS level, category, sub_category,
            count(*) AS product_count, count(*) FILTER (lines = 0) AS unsold_products,
-           sum(revenue)::DECIMAL(18, 2) AS revenue, sum(units_sold)::BIGINT AS units_sold,
-           sum(profit)::DECIMAL(18, 2) AS profit
+           coalesce(sum(revenue), 0)::DECIMAL(18, 2) AS revenue,
+           coalesce(sum(units_sold), 0)::BIGINT AS units_sold,
+           coalesce(sum(profit), 0)::DECIMAL(18, 2) AS profit
     FROM shop_products
     JOIN earnings USING (product_id)
     GROUP BY ROLLUP (category, sub_category)
-    HAVING count(*) > 0
 )
 SELECT *,
        CASE WHEN revenue <> 0 THEN 100 * profit::DOUBLE / revenue

@@ -1,44 +1,49 @@
 """Orders that were entered twice under different ids."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.measures.orders import distinct_lines_by_order, distinct_orders
+from tallyhouse.measures.orders import distinct_lines, distinct_lines_by_order, distinct_orders
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import stage
 
-_SAME_SUBMISSION = ["customer_id", "order_date", "line_count", "basket_1", "basket_2"]
+_SAME_SUBMISSION = ["customer_id", "order_date", "line_count", "basket"]
 
 
 def double_submissions(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each order with the buyer, day and basket of an earlier one, and the first such order.
 
-    A basket is the multiset of its lines' products and quantities. It is compared by its size
-    and by two sums of independent 64-bit hashes, which add up in any order and across tasks, so
-    no basket is ever collected. Different baskets agree with a chance of about 2 ** -128.
+    A basket is the multiset of its lines' products and quantities. Candidates agree in its size
+    and in a sum of hashes, which adds up in any order and across tasks, so no basket is ever
+    collected. They are then confirmed against their lines; any that fail are compared anew.
     """
-    baskets = (
-        distinct_lines_by_order(items)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("line_count"), _basket_sum("basket_1"), _basket_sum("basket_2"))
-    )
+    line = F.struct("product_id", "quantity").alias("line")
+    fingerprint = F.sum(F.xxhash64(line).cast("decimal(28,0)")).alias("basket")
+    by_order = distinct_lines_by_order(items).groupBy("order_id")
+    baskets = by_order.agg(F.count("*").alias("line_count"), fingerprint)
     attributed = orders.select("order_id", "customer_id", "order_date").dropna()
-    submissions = stage(distinct_orders(attributed).join(baskets, "order_id"), "submissions")
+    suspects = _with_firsts(stage(distinct_orders(attributed).join(baskets, "order_id"), "orders"))
+    theirs = distinct_lines(lookup(items, suspects, "order_id", "left_semi"))
+    contents = stage(theirs.groupBy("order_id", line).count(), "suspect-lines")
+
+    confirmed = suspects.limit(0)
+    while not suspects.isEmpty():
+        claimed = lookup(contents, suspects.select("order_id", "original_order_id"), "order_id")
+        originals = contents.withColumnRenamed("order_id", "original_order_id")
+        differing = lookup(claimed, originals, originals.columns, "left_anti")
+        refuted = stage(differing.select("order_id").distinct(), "refuted")
+        confirmed = confirmed.unionByName(suspects.join(refuted, "order_id", "left_anti"))
+        suspects = _with_firsts(suspects.drop("original_order_id").join(refuted, "order_id"))
+    return confirmed.where("order_id > original_order_id").select(
+        "order_id", "original_order_id", "customer_id", "order_date", "line_count"
+    )
+
+
+def _with_firsts(submissions: DataFrame) -> DataFrame:
+    """The submissions that look like another, each with the first of its kind."""
     repeated = (
         submissions.groupBy(_SAME_SUBMISSION)
         .agg(F.min("order_id").alias("original_order_id"), F.count("*").alias("times"))
         .where("times > 1")
     )
-    return (
-        lookup(submissions, repeated, _SAME_SUBMISSION)
-        .where("order_id > original_order_id")
-        .select("order_id", "original_order_id", "customer_id", "order_date", "line_count")
-    )
-
-
-def _basket_sum(name: str) -> Column:
-    # A hash skips nulls, so the flags are what tells a missing product from a missing quantity.
-    line = F.xxhash64(
-        F.lit(name), F.isnull("product_id"), "product_id", F.isnull("quantity"), "quantity"
-    )
-    return F.sum(line.cast("decimal(28,0)")).alias(name)
+    return stage(lookup(submissions, repeated.drop("times"), _SAME_SUBMISSION), "suspects")

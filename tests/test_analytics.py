@@ -1,10 +1,19 @@
 """Boundary cases of the analyses, on rows small enough to work out by hand."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics import catalogue, discounts, fulfilment, pricing, revenue, sketches
+from tallyhouse.analytics import (
+    catalogue,
+    discounts,
+    fulfilment,
+    pricing,
+    queries,
+    revenue,
+    sketches,
+)
 from tallyhouse.quality.double_orders import double_submissions
 from tallyhouse.sources.schemas import (
     FACT_ORDERS,
@@ -15,7 +24,8 @@ from tallyhouse.sources.schemas import (
     PRODUCTS,
 )
 from tallyhouse.sources.shop import open_shop
-from tests.support import records, rows_of, write_shop
+from tests.shops import POCKET_AS_OF
+from tests.support import records, rewrite_shop, rows_of, write_shop
 
 LINES = "order_item_id order_id product_id quantity total_amount"
 
@@ -49,6 +59,45 @@ def test_a_cost_holds_from_its_own_day_and_a_null_one_is_not_skipped(table):
     assert rows_of(found) == [(1, 200_000, 1111, 3, 200_000 - 7727)]
 
 
+def test_a_price_change_spans_a_null_entry_and_counts_its_observed_days(table):
+    days = ["2025-01-01", "2025-01-10", "2025-01-11", "2025-02-20"]
+    orders = table(ORDERS, records("order_id order_date", *enumerate(days)))
+    items = table(ORDER_ITEMS, records(LINES, *((n, n, 1, 10**n, 0) for n in range(4))))
+    prices = [("2024-01-01", 10), ("2024-06-01", None), ("2025-01-11", 12), ("2025-03-01", 9)]
+    log = [(number, 1, *entry) for number, entry in enumerate(prices)]
+    changes = table(PRICE_CHANGES, records("change_id product_id effective_date price", *log))
+    assert rows_of(pricing.price_change_impact(items, orders, changes)) == [
+        (1, date(2025, 1, 11), 10, 12, 20.0, 11, 100, 10, 28),
+        (1, date(2025, 3, 1), 12, 9, -25.0, 1000, 0, 20, 0),
+    ]
+
+
+def test_a_line_is_mispriced_against_the_price_of_its_own_day(table):
+    days = ["2024-12-31", "2025-01-31", "2025-02-01"]
+    orders = table(ORDERS, records("order_id order_date", *enumerate(days)))
+    sold = [(n, n, 1, 3, 10) for n in range(3)]
+    items = table(ORDER_ITEMS, records("order_item_id order_id product_id quantity unit_price", *sold))
+    log = [(1, 1, "2025-01-01", 10), (2, 1, "2025-02-01", 8)]
+    changes = table(PRICE_CHANGES, records("change_id product_id effective_date price", *log))
+    found = pricing.mispriced_lines(items, orders, changes)
+    assert rows_of(found, "order_item_id", "list_price", "overcharge") == [(2, 8, 6)]
+
+
+def test_the_effects_of_a_revenue_bridge_add_up_to_the_cent(table):
+    orders = table(ORDERS, records("order_id order_date", (0, "2024-05-05"), (1, "2025-05-05")))
+    sold = [(0, 1, 3, 10), (1, 1, 4, 20), (0, 2, 1, 7), (1, 3, 1, 5)]
+    items = table(ORDER_ITEMS, records(LINES, *((n, *line) for n, line in enumerate(sold))))
+    products = table(PRODUCTS, [dict(product_id=n, category="Toys") for n in (1, 2, 3)])
+    assert rows_of(pricing.revenue_bridge(items, orders, products, 2025)) == [
+        ("Toys", 17, Decimal("3.33"), Decimal("6.67"), 5, -7, 25)
+    ]
+
+
+def test_an_empty_catalogue_still_has_its_overall_row(table):
+    rollup = catalogue.category_rollup(table(PRODUCTS, []), table(ORDER_ITEMS, []))
+    assert rows_of(rollup) == [(2, None, None, 0, 0, 0, 0, 0, 0.0)]
+
+
 def test_baskets_match_as_multisets_and_nulls_keep_their_place(table):
     baskets = {
         1: [(7, 1), (7, 1), (8, 2)],
@@ -58,12 +107,13 @@ def test_baskets_match_as_multisets_and_nulls_keep_their_place(table):
         5: [(None, 3)],
         6: [(3, None)],
         7: [(None, 3)],
+        8: [(3, None)],
     }
     lines = [(order, *line, None) for order, basket in baskets.items() for line in basket]
     items = table(ORDER_ITEMS, records(LINES, *((n, *line) for n, line in enumerate(lines))))
     placed = [dict(order_id=order, customer_id=1, order_date="2025-01-01") for order in baskets]
     doubles = double_submissions(table(ORDERS, placed), items)
-    assert rows_of(doubles, "order_id", "original_order_id") == [(2, 1), (7, 5)]
+    assert rows_of(doubles, "order_id", "original_order_id") == [(2, 1), (7, 5), (8, 6)]
 
 
 def test_no_line_is_fitted_without_spread(table):
@@ -110,3 +160,22 @@ def test_heavy_products_stand_out_among_more_products_than_counters(spark):
 def test_no_product_is_heavy_if_no_line_has_one(spark, tmp_path):
     shop = write_shop(tmp_path, shop_order_items=[dict(order_item_id=1, order_id=1)])
     assert sketches.heavy_products(open_shop(spark, shop).items).collect() == []
+
+
+def test_four_buyers_fall_into_four_deciles_by_spend(spark, pocket):
+    deciles = rows_of(queries.customer_spend_deciles(spark, pocket))
+    assert [row[:3] for row in deciles] == [(1, 1, 294), (4, 1, 45), (7, 1, 0), (10, 1, 0)]
+    assert [row[-1] for row in deciles] == [29400 / 339, 100, 100, 100]
+
+
+def test_linked_accounts_are_scored_as_one_buyer(spark, pocket, tmp_path):
+    email = "if(customer_id IN (2, 4), 'made-up@shop.test', NULL) AS email"
+    accounts = f"SELECT * REPLACE ({email}) FROM shop_customers"
+    shop = rewrite_shop(pocket, tmp_path, shop_customers=accounts)
+    assert rows_of(queries.buyer_rfm_scores(spark, shop, POCKET_AS_OF).drop("rfm_segment")) == [
+        (1, 1, 1, 2, 294, 434),
+        (2, 2, 1, 2, 45, 443),
+        (3, 1, 16, 1, 0, 321),
+        (5, 1, 999, 0, 0, 211),
+        (6, 1, 999, 0, 0, 112),
+    ]
