@@ -1,72 +1,83 @@
-"""Counting the tokens of a unigram vocabulary without producing them.
+"""Counting the tokens of a SentencePiece vocabulary without producing them.
 
 An Aho-Corasick automaton lists every piece that ends at each character. Viterbi's recursion keeps,
-per character, only the best score and the number of pieces behind it: no lattice, no back
-pointers, no token lists. The tie rules are those of the unigram encoders of SentencePiece and of
-the ``tokenizers`` library:
+per character, only the best score and the number of pieces behind it: no back pointers and no token
+lists. The tie rules are those of the unigram encoders of SentencePiece and of ``tokenizers``:
 
 - Candidates are tried from the earliest start, and only a strictly better score replaces one.
 - A character without a piece of its own scores ten less than the worst piece and is tried last.
 - It then counts as its UTF-8 bytes or, without byte fallback, as one token per unbroken run.
+- Scores add up in double precision, as in ``tokenizers``.
 
-Scores add up in double precision, as in ``tokenizers``. Special tokens in a text are plain text.
-Counting needs no shuffle. Null and empty texts have 0 tokens, and every row is counted on its own.
+The encoder of a BPE model does not take the best-scoring path, but the only one whose neighbouring
+pieces its merges would all leave as they are. A second recursion over the same matches counts that
+path, so the count is exact for either kind of model.
+
+Special tokens in a text are plain text. Counting needs no shuffle. Null and empty texts have 0
+tokens, and every row is counted on its own.
 """
 
 import heapq
 import math
 import re
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
+from itertools import pairwise
 from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
-import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
 _WORDS = re.compile(f"{WORD_MARK}*[^{WORD_MARK}]+|{WORD_MARK}+")
 _REMEMBERED_WORDS = 600_000
+_REMEMBERED_PAIRS = 2**17
 _REMEMBERED_LENGTH = 48
+# A word's two counts are digits to this base, so that one sum adds up both.
+_BASE = 2**32
 
 
 class PieceCounter(dict):
     """Counts the pieces of normalised texts, and remembers the counts of recent words."""
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool):
+    def __init__(self, scores: Mapping[str, float], byte_fallback: bool, merges: bool = False):
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
+        self._scores = scores
         self._alphabet = {piece for piece in scores if len(piece) == 1}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
+        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._survive_merges) if merges else None
         # If no piece reaches into the next word, every path passes through the word boundaries.
         self._by_word = WORD_MARK in scores and all(map(_WORDS.fullmatch, scores))
 
-    def count(self, text: str) -> int:
-        return sum(map(self.__getitem__, _WORDS.findall(text) if self._by_word else [text]))
+    def count(self, text: str) -> tuple[int, int]:
+        """The tokens that the model's own encoder makes, and those on the best-scoring path."""
+        words = _WORDS.findall(text) if self._by_word else [text]
+        return divmod(sum(map(self.__getitem__, words)), _BASE)
 
     def __missing__(self, word: str) -> int:
-        count = self._viterbi(word)
+        best = self._best_path(word)
+        counts = (self._merged_path(word) if self._stay_apart else best) * _BASE + best
         if len(word) <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED_WORDS:
                 self.clear()
-            self[word] = count
-        return count
+            self[word] = counts
+        return counts
 
-    def _viterbi(self, word: str) -> int:
-        matches = self._automaton.iter(word)
-        if not self._alphabet.issuperset(word):
-            matches = heapq.merge(matches, self._unknowns(word), key=itemgetter(0))
+    def _best_path(self, word: str) -> int:
         # Both lists are indexed by a path's last character; index -1 is the empty path.
         best = [-math.inf] * len(word) + [0.0]
         counts = [0] * len(best)
         last_unknown = None
-        for last, (length, score, tokens) in matches:
+        for last, (length, score, tokens) in self._matches(word):
             score += best[last - length]
             if score > best[last]:
                 if tokens is None:
@@ -75,35 +86,77 @@ class PieceCounter(dict):
                 counts[last] = counts[last - length] + tokens
         return counts[len(word) - 1]
 
-    def _unknowns(self, word: str) -> Iterator[tuple]:
+    def _merged_path(self, word: str) -> int:
+        final = [""] * (len(word) + 1)
+        counts = [0] * len(final)
+        last_unknown = None
+        for last, (length, _, tokens) in self._matches(word):
+            if final[last]:
+                continue
+            piece = word[last + 1 - length : last + 1]
+            if self._stay_apart(final[last - length], piece):
+                if tokens is None:
+                    tokens, last_unknown = last_unknown != last - 1, last
+                final[last] = piece
+                counts[last] = counts[last - length] + tokens
+        return counts[len(word) - 1]
+
+    def _survive_merges(self, left: str, right: str) -> bool:
+        """Whether merging their characters, best score first and then leftmost, gives these two."""
+        symbols = list(left + right)
+        while possible := [
+            (-self._scores[a + b], place)
+            for place, (a, b) in enumerate(pairwise(symbols))
+            if a + b in self._scores
+        ]:
+            _, place = min(possible)
+            symbols[place] += symbols.pop(place + 1)
+        return symbols == ([left, right] if left else [right])
+
+    def _matches(self, word: str) -> Iterator[tuple[int, tuple]]:
+        """Each match's last place with its length, score and tokens; by place, longest first."""
+        if self._alphabet.issuperset(word):
+            return self._automaton.iter(word)
+        return heapq.merge(self._automaton.iter(word), self._unknowns(word), key=itemgetter(0))
+
+    def _unknowns(self, word: str) -> Iterator[tuple[int, tuple]]:
         for place, character in enumerate(word):
             if character not in self._alphabet:
                 tokens = len(character.encode()) if self._byte_fallback else None
                 yield place, (1, self._unknown_score, tokens)
 
 
-def token_count(text: Column, model: bytes) -> Column:
-    """The number of tokens in ``text``, by the normaliser, pieces and scores of a model file.
+def counter_for(model: SentencePieceProcessor) -> PieceCounter:
+    """A counter with the ordinary pieces of a unigram or BPE model."""
+    ids = range(len(model))
+    special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
+    ordinary = [i for i in ids if not any(test(i) for test in special)]
+    scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
+    return PieceCounter(scores, any(map(model.is_byte, ids)), merges=not _is_unigram(model))
+
 
-    A model of another type, such as BPE, is read as a unigram vocabulary too. Its own encoder
-    splits by other rules, so for such a model the count is a close estimate of that encoder's.
+def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
+    """``docs`` with two counts under a model file, which replace any columns of their names.
+
+    ``n_tokens`` is what the model's encoder gives. ``n_unigram_tokens`` is the length of the
+    best-scoring path through its vocabulary, which for a unigram model is the same.
     """
 
-    @F.arrow_udf("long")
+    @F.arrow_udf("array<long>")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = range(len(pieces))
-        special = (pieces.is_unknown, pieces.is_control, pieces.is_unused, pieces.is_byte)
-        ordinary = [i for i in ids if not any(test(i) for test in special)]
-        scores = {pieces.id_to_piece(i): pieces.get_score(i) for i in ordinary}
-        counter = PieceCounter(scores, byte_fallback=any(map(pieces.is_byte, ids)))
+        pieces = SentencePieceProcessor(model_proto=model)
+        counter = counter_for(pieces)
         for texts in batches:
             counts = [counter.count(pieces.normalize(value.as_py() or "")) for value in texts]
-            yield pa.array(counts, pa.int64())
+            yield pa.array(counts, pa.list_(pa.int64()))
 
-    return count(F.make_valid_utf8(text))
+    both = count(F.make_valid_utf8("text"))
+    return docs.withColumns({"n_tokens": both[0], "n_unigram_tokens": both[1]})
 
 
-def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
-    """``docs`` with ``n_tokens``, which replaces any column of that name."""
-    return docs.withColumn("n_tokens", token_count(F.col("text"), model))
+def _is_unigram(model: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's kind, but only unigram models rank their segmentations."""
+    try:
+        return bool(model.nbest_encode("a", nbest_size=1))
+    except RuntimeError:
+        return False
