@@ -1,6 +1,8 @@
 """Small corpora. Every text here is made up for the tests."""
 
 import random
+from collections.abc import Sequence
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -41,11 +43,22 @@ def edited(text: str, edits: int, seed: int) -> str:
     return " ".join(parts)
 
 
+def _table(rows) -> pa.Table:
+    rows = rows.items() if isinstance(rows, dict) else rows
+    return pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)
+
+
 def documents(spark: SparkSession, rows) -> DataFrame:
     """From a dict of texts by id, or from rows of the leading columns of ``DOCUMENTS``."""
-    rows = rows.items() if isinstance(rows, dict) else rows
-    named = [dict(zip(DOCUMENTS.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, DOCUMENTS)).coalesce(3)
+    return spark.createDataFrame(_table(rows)).coalesce(3)
+
+
+def write_corpus(folder: Path, rows, items: Sequence[str] = ()) -> str:
+    """Store such rows as ``documents``, and some texts as ``benchmark``."""
+    pq.write_table(_table(rows), folder / "documents.parquet")
+    benchmark = _table(enumerate(items)).select([0, 1]).rename_columns(["item_id", "text"])
+    pq.write_table(benchmark, folder / "benchmark.parquet")
+    return str(folder)
 
 
 def stored_texts(scale: str, table: str = "documents") -> dict:
