@@ -1,7 +1,8 @@
 """Telling which hashed keys occur more than once in a whole corpus.
 
 Most of a corpus repeats nothing, and this is the cheap pass that shows it. A text has hundreds of
-keys, so they cross the shuffle as packed arrays, about five bytes each, instead of as rows.
+keys, so they cross the shuffle as packed arrays instead of as rows. With very many buckets those
+arrays would be tiny, so the keys then go to groups of buckets first and are packed again there.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -16,14 +17,16 @@ from tallyhouse.llm.arrays import run_heads, scramble, stand_alone, text_chunks
 from tallyhouse.session import shuffle_partitions
 
 Entries = dict[str, np.ndarray]
+Layout = Mapping[str, type]
 
 KEYS_PER_BUCKET = 2**20
+MAX_FAN_OUT = 4096
 
 
 def screen(
     texts: DataFrame,
     extract: Callable[[np.ndarray, list[bytes]], Entries],
-    details: Mapping[str, type],
+    details: Layout,
     summarise: Callable[[Entries], Entries],
     schema: str,
     expected_keys: int,
@@ -34,25 +37,32 @@ def screen(
     ``details``. ``summarise`` gets the entries of one bucket, with 32 bits of their keys, and
     returns columns of ``schema``. A recurring key is always marked, a unique one very rarely.
     """
-    buckets = max(-(-expected_keys // KEYS_PER_BUCKET), shuffle_partitions(texts.sparkSession))
+    tasks = shuffle_partitions(texts.sparkSession)
+    buckets, group_size = max(-(-expected_keys // KEYS_PER_BUCKET), tasks), 1
+    while group_size * MAX_FAN_OUT < buckets:
+        group_size *= MAX_FAN_OUT
     layout = {"key": np.uint32, "recurs": np.bool_, "doc_id": np.int64, **details}
-    packed = ", ".join(["bucket int", *(f"`{name}` binary" for name in layout)])
+    addressed = {**layout, "bucket": np.uint32} if group_size > 1 else layout
+    packed = ", ".join(["`group` int", *(f"`{name}` binary" for name in addressed)])
+
+    def scatter(batches: Iterator[pa.RecordBatch], group_size: int) -> Iterator[pa.RecordBatch]:
+        for ids, chunk in text_chunks(batches):
+            yield _pack(_with_buckets(extract(ids, chunk), buckets), addressed, group_size)
+
+    def regroup(batches: Iterator[pa.RecordBatch], group_size: int) -> Iterator[pa.RecordBatch]:
+        return (_pack(_unpack(batch, addressed), addressed, group_size) for batch in batches)
 
     def gather(rows: pa.Table) -> pa.Table:
-        entries = {
-            name: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
-            for name, kind in layout.items()
-        }
+        entries = _unpack(rows, layout)
         recurs, _ = _repeats(entries["key"])
         return pa.table(summarise({**entries, "recurs": entries["recurs"] | recurs}))
 
-    return (
-        texts.select("doc_id", F.col("text").cast("binary"))
-        .mapInArrow(partial(_scatter, extract=extract, layout=layout, buckets=buckets), packed)
-        .repartitionById(shuffle_partitions(texts.sparkSession), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(gather, schema)
-    )
+    rows = texts.select("doc_id", F.col("text").cast("binary"))
+    rows = rows.mapInArrow(partial(scatter, group_size=group_size), packed)
+    while group_size := group_size // MAX_FAN_OUT:
+        by_group = rows.hint("rebalance", "group").sortWithinPartitions("group")
+        rows = by_group.mapInArrow(partial(regroup, group_size=group_size), packed)
+    return rows.repartitionById(tasks, "group").groupBy("group").applyInArrow(gather, schema)
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,24 +74,27 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return recurs, chosen
 
 
-def _scatter(
-    batches: Iterator[pa.RecordBatch], extract: Callable, layout: Mapping[str, type], buckets: int
-) -> Iterator[pa.RecordBatch]:
-    for ids, texts in text_chunks(batches):
-        entries = extract(ids, texts)
-        entries["recurs"], chosen = _repeats(entries["key"])
-        # One entry per chunk meets the rest of its key. The others are known to recur and go
-        # wherever their document hashes, so that a frequent key overloads no bucket.
-        address = np.where(chosen, entries["key"], scramble(entries["doc_id"].view(np.uint64)))
-        bucket = ((address >> 32) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        firsts = np.flatnonzero(run_heads(bucket[order]))
-        bounds = np.append(firsts, len(order))
-        columns = {n: _pack(entries[n][order].astype(kind), bounds) for n, kind in layout.items()}
-        yield pa.record_batch({"bucket": bucket[order[firsts]].astype(np.int32), **columns})
-
-
-def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    offsets = (bounds * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+def _with_buckets(entries: Entries, buckets: int) -> Entries:
+    recurs, chosen = _repeats(entries["key"])
+    # One entry per chunk meets the rest of its key. The others are known to recur and go
+    # wherever their document hashes, so that a frequent key overloads no bucket.
+    address = np.where(chosen, entries["key"], scramble(entries["doc_id"].view(np.uint64)))
+    return {**entries, "recurs": recurs, "bucket": (address >> 32) % buckets}
+
+
+def _pack(entries: Entries, layout: Layout, group_size: int) -> pa.RecordBatch:
+    """One row for each ``group`` of buckets, with the bytes of its part of every array."""
+    group = entries["bucket"] // group_size
+    order = np.argsort(group.astype(np.min_scalar_type(group.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(run_heads(group[order]))
+    columns = {"group": group[order[firsts]].astype(np.int32)}
+    for name, kind in layout.items():
+        values = entries[name][order].astype(kind)
+        offsets = (np.append(firsts, len(order)) * values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+    return pa.record_batch(columns)
+
+
+def _unpack(rows: pa.Table | pa.RecordBatch, layout: Layout) -> Entries:
+    return {n: np.frombuffer(b"".join(rows[n].to_pylist()), kind) for n, kind in layout.items()}

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, recurrence
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.run_index import RunIndex
 from tests.llm.support import by_id, documents, edited, prose, stored_texts
@@ -81,6 +81,13 @@ def test_removal_equals_brute_force(shuffling, window, shard_bytes):
     assert by_id(result, "n_bytes", "spans", "kept") == brute_force(texts, window)
 
 
+def test_keys_that_take_several_shuffles_to_their_bucket_still_meet(spark, monkeypatch):
+    monkeypatch.setattr(recurrence, "KEYS_PER_BUCKET", 200)
+    monkeypatch.setattr(recurrence, "MAX_FAN_OUT", 3)
+    result = remove_repeats(documents(spark, varied_texts()))
+    assert by_id(result, "n_bytes", "spans", "kept") == brute_force(varied_texts())
+
+
 def test_the_query_equals_brute_force(spark):
     expected = {
         doc_id: (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
