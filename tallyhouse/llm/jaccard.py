@@ -29,7 +29,7 @@ from tallyhouse.llm.corpus import one_per_id, restrict, staged, texts_of, with_o
 from tallyhouse.llm.prefixes import signatures
 from tallyhouse.llm.recurrence import Entries, screen
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, tiled_join
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -41,7 +41,7 @@ CROWDED_BLOCKS = 8
 _TOKENS_PER_SLOT = 512
 _MATRIX_COLUMNS = 8192
 _BYTES_PER_WORD = 5
-_BLOCK_FIELDS = ("doc_id", "size", "tokens")
+_BLOCK_FIELDS = ("doc_id", "size", "tokens", "copies")
 
 
 class JaccardJoin:
@@ -86,13 +86,16 @@ class JaccardJoin:
         return self._verify(_shared_tiles(postings, postings), blocks, _all_links, schema)
 
     def link_counts(self) -> DataFrame:
-        """Each ``doc_id`` with ``n_links``: how many other documents it links with, copies too."""
+        """Each ``doc_id`` with ``n_links``: how many other documents it links with, copies too.
+
+        Links are counted inside their tiles and never listed.
+        """
         members = staged(self.members(), "members")
-        copies = members.groupBy("original").agg(F.count("*").alias("n"))
-        ends = F.inline(F.expr("array(struct(a, b), struct(b AS a, a AS b))"))
-        partners = staged(self.pairs().select(ends).toDF("text", "original"), "links")
-        others = lookup(partners, copies, "original").selectExpr("text AS original", "n")
-        own = copies.withColumn("n", F.col("n") - 1)
+        copies = members.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("copies"))
+        blocks, postings = self._index(self._sets.join(copies, "doc_id"))
+        tiles = _shared_tiles(postings, postings)
+        others = self._verify(tiles, blocks, _degrees, "original long, n long")
+        own = copies.selectExpr("doc_id", "copies - 1")
         counts = others.union(own).groupBy("original").agg(F.sum("n").alias("n_links"))
         return lookup(members, counts, "original").select("doc_id", "n_links")
 
@@ -107,7 +110,7 @@ class JaccardJoin:
         crowded = staged(spread.where(F.col("n") > CROWDED_BLOCKS).drop("n"), "crowded")
         calm = lookup(postings, crowded, "signature", "left_anti")
         stars = lookup(postings, crowded, "signature").select(F.col("block").alias("a"), "b")
-        tiles = _shared_tiles(calm, calm).union(stars).union(stars.select("a", "a"))
+        tiles = _shared_tiles(calm, calm, DataFrame.join).union(stars).union(stars.select("a", "a"))
         groups = connected_components(self._verify(tiles, blocks, _spanning_links, "a long, b long"))
         if not crowded.isEmpty():
             in_crowds = restrict(blocks, F.col("block"), stars.select("a").distinct())
@@ -188,7 +191,7 @@ class JaccardJoin:
             settled.alias("settled"),
             F.coalesce(settled, "family").alias("kin"),
             slots.alias("slots"),
-            F.struct("doc_id", "size", "family", "tokens", "frequencies").alias("set"),
+            F.struct("*").alias("set"),
         )
         needed = F.ceil(F.sum("slots") / self._block_documents).alias("blocks")
         share = F.pmod(F.xxhash64("set.doc_id"), F.col("blocks"))
@@ -205,7 +208,8 @@ class JaccardJoin:
     def _verify(self, tiles: DataFrame, blocks: DataFrame, report: Callable, schema: str) -> DataFrame:
         """What ``report`` makes of the links within each tile of blocks ``a`` and ``b``."""
         loaded = tiles = staged(tiles.distinct(), "tiles")
-        content = F.struct(*[F.col("sets")[name].alias(name) for name in _BLOCK_FIELDS])
+        present = blocks.schema["sets"].dataType.elementType.names
+        content = F.struct(*[F.col("sets")[n].alias(n) for n in _BLOCK_FIELDS if n in present])
         for side in ("a", "b"):
             by_side = blocks.select(F.col("block").alias(side), content.alias(f"block_{side}"))
             loaded = lookup(loaded, by_side, side, keys_from=tiles)
@@ -219,11 +223,14 @@ def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return without(docs, JaccardJoin(docs, threshold).components().where("doc_id != component_id"))
 
 
-def _shared_tiles(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """Blocks ``a`` <= ``b`` in which two documents share a signature, unless both are settled."""
+def _shared_tiles(probes: DataFrame, postings: DataFrame, join: Callable = tiled_join) -> DataFrame:
+    """Blocks ``a`` <= ``b`` in which two documents share a signature, unless both are settled.
+
+    A crowded signature is spread over tasks; where there is none, a plain ``join`` will do.
+    """
     others = postings.selectExpr("signature", "block AS other", "settled AS other_settled")
     return (
-        probes.join(others, "signature")
+        join(probes, others, ["signature"])
         .where("(block != other OR holders > 1) AND (settled = other_settled) IS NOT TRUE")
         .select(F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
     )
@@ -279,12 +286,14 @@ class _Block(NamedTuple):
     sizes: np.ndarray
     tokens: np.ndarray
     rows: np.ndarray
+    copies: np.ndarray | None
 
 
 def _read_block(block: pa.StructScalar) -> _Block:
-    ids, sizes, sets = (block[name].values for name in _BLOCK_FIELDS)
+    ids, sizes, sets = (block[name].values for name in ("doc_id", "size", "tokens"))
     rows = np.arange(len(ids)).repeat(np.diff(sets.offsets.to_numpy()))
-    return _Block(ids.to_numpy(), sizes.to_numpy(), sets.flatten().to_numpy(), rows)
+    copies = block["copies"].values.to_numpy() if "copies" in block else None
+    return _Block(ids.to_numpy(), sizes.to_numpy(), sets.flatten().to_numpy(), rows, copies)
 
 
 def _intersections(left: _Block, right: _Block) -> np.ndarray:
@@ -309,7 +318,7 @@ def _verify_tiles(
         shared = _intersections(left, right)
         union = left.sizes[:, None] + right.sizes - shared
         linked = shared * threshold.denominator >= union * threshold.numerator
-        return report(left.ids, right.ids, linked, shared / union)
+        return report(left, right, linked, shared / union)
 
     for batch in batches:
         sides = [map(_read_block, batch[name]) for name in ("block_a", "block_b")]
@@ -317,23 +326,34 @@ def _verify_tiles(
         yield pa.record_batch({name: np.concatenate([f[name] for f in found]) for name in found[0]})
 
 
-def _all_links(left: np.ndarray, right: np.ndarray, linked: np.ndarray, similarity) -> Entries:
-    same_block = left[0] == right[0]
-    rows, columns = np.nonzero(np.triu(linked, 1) if same_block else linked)
-    a, b = np.sort([left[rows], right[columns]], axis=0)
+def _each_once(left: _Block, right: _Block, linked: np.ndarray) -> np.ndarray:
+    """A block that meets itself has every link twice, and each set with itself."""
+    return np.triu(linked, 1) if left.ids[0] == right.ids[0] else linked
+
+
+def _all_links(left: _Block, right: _Block, linked: np.ndarray, similarity: np.ndarray) -> Entries:
+    rows, columns = np.nonzero(_each_once(left, right, linked))
+    a, b = np.sort([left.ids[rows], right.ids[columns]], axis=0)
     return {"a": a, "b": b, "similarity": similarity[rows, columns]}
 
 
-def _spanning_links(left: np.ndarray, right: np.ndarray, linked: np.ndarray, _) -> Entries:
+def _degrees(left: _Block, right: _Block, linked: np.ndarray, _) -> Entries:
+    """Each set with the number of documents that it links with in this tile."""
+    once = _each_once(left, right, linked)
+    counts = np.append(once @ right.copies, left.copies @ once)
+    return {"original": np.append(left.ids, right.ids), "n": counts}
+
+
+def _spanning_links(left: _Block, right: _Block, linked: np.ndarray, _) -> Entries:
     """Each document with the least id that it reaches within the tile."""
     nobody = np.iinfo(np.int64).max
-    left_least, right_least = left, right
+    left_least, right_least = left.ids, right.ids
     while True:
         right_least = np.minimum(right_least, np.where(linked.T, left_least, nobody).min(axis=1))
         lowered = np.minimum(left_least, np.where(linked, right_least, nobody).min(axis=1))
         if np.array_equal(lowered, left_least):
             break
         left_least = lowered
-    edges = np.unique([np.append(left_least, right_least), np.append(left, right)], axis=1)
+    edges = np.unique([np.append(left_least, right_least), np.append(left.ids, right.ids)], axis=1)
     a, b = edges[:, edges[0] != edges[1]]
     return {"a": a, "b": b}
