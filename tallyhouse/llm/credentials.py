@@ -75,24 +75,28 @@ def find_secrets(
     A finding has ``start``, ``end``, ``kind``, ``role``, ``strong``, and ``linked``: whether a
     complementary part lies within ``max_gap`` characters in its scope.
     """
-    texts = texts_of(docs)
-    parts = staged(_parts(texts, rules), "credential-parts")
+    scanned = staged(texts_of(docs).select("doc_id", _scan(rules).alias("matches")), "matches")
+    parts = staged(_parts(scanned, rules), "credential-parts")
     reported = _link(parts, max_gap).where("strong OR linked")
     finding = F.struct("start", "rule", "end", "kind", "role", "strong", "linked")
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda f: f.dropFields("rule"))
     found = reported.groupBy("doc_id").agg(in_order.alias("findings"))
-    everyone = texts.select("doc_id").join(found, "doc_id", "left")
+    everyone = scanned.select("doc_id").join(found, "doc_id", "left")
     return everyone.withColumn("findings", F.coalesce("findings", F.array()))
 
 
-def _parts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The confirmed matches of all rules, each with its offsets and the number of its scope."""
+def _scan(rules: Sequence[Rule]) -> Column:
+    """The matches of all rules in ``text``, and the breaks between its scopes."""
     # Nothing is reported without a strong part or a secret, which one search rules out.
     telling = dict.fromkeys(rule.pattern for rule in rules if rule.strong or rule.role == SECRET)
-    suspects = texts.where(F.col("text").rlike("|".join(f"(?:{pattern})" for pattern in telling)))
+    is_suspect = F.col("text").rlike("|".join(f"(?:{pattern})" for pattern in telling))
     matches = [_matches(rule, number) for number, rule in enumerate((*rules, _SCOPE_BREAK))]
-    found = suspects.select("doc_id", F.inline(F.concat(*matches))).repartition("doc_id")
+    return F.when(is_suspect, F.concat(*matches))
 
+
+def _parts(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The confirmed matches, each with its offsets and the number of its scope."""
+    found = scanned.select("doc_id", F.inline("matches")).repartition("doc_id")
     of_rule = Window.partitionBy("doc_id", "rule").orderBy("index")
     is_break = F.col("rule") == len(rules)
     described = {
