@@ -69,6 +69,12 @@ class DigestIndex:
     def add(self, digests: DataFrame) -> None:
         self.unseen(digests).write.insertInto(self._name)
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy with one sorted file per bucket, where every delivery so far has added one."""
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        copy.add(self.entries().withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
     def resolve(self, digests: DataFrame) -> DataFrame:
         """For documents that were added: ``keep_id``, ``group_size``, ``kept`` and ``digest``.
 

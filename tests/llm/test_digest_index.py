@@ -30,7 +30,10 @@ def test_a_reopened_index_knows_earlier_deliveries_and_only_grows(spark, tmp_pat
     second = {1: "two", 2: "three", 3: "three"}
     assert deliver(second) == deliver(second) == {2}
     assert first_files < set(tmp_path.glob("digests/part-*"))
-    assert DigestIndex(spark, str(tmp_path), buckets=99).entries().count() == 3
+    reopened = DigestIndex(spark, str(tmp_path), buckets=99)
+    merged = reopened.compacted(str(tmp_path / "compacted"), buckets=1).entries()
+    assert reopened.buckets == 4 and len(merged.inputFiles()) == 1
+    assert merged.collect() == sorted(reopened.entries().collect()) and merged.count() == 3
 
 
 def test_a_delivery_is_merged_against_the_index_without_shuffling_that(spark):
