@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import decontamination, digest_index, jaccard, language, mixing
 from tallyhouse.llm.corpus import read_table, staged
+from tallyhouse.sources.scratch import release
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +51,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, superseded = read_table(spark, sf_dir, "documents"), []
     for name, apply in STAGES:
         docs = staged(apply(spark, docs, sf_dir), name)
+        release(*superseded)
+        superseded = [docs]
     return docs
