@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, by token-combination prefixes.
 
 1. Identical texts are represented by their first document.
-2. Shingles that no other text has come first in every prefix. A text whose prefix holds nothing
-   else can have no partner, which one count over all shingles shows for most of a corpus.
+2. In the order of their hashes, two similar sets share many tokens within extended prefixes. A
+   text with too few there that any other has can have no partner, which settles most of a corpus.
 3. The shingles of the other texts are sorted by frequency, and alike texts are packed into blocks
    of bounded size.
 4. The signatures of ``prefixes`` index the blocks. Two blocks that share one form a tile, and a
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import gram_hashes, run_heads, text_chunks
 from tallyhouse.llm.corpus import one_per_id, restrict, staged, texts_of, with_originals, without
-from tallyhouse.llm.prefixes import signatures
+from tallyhouse.llm.prefixes import screening_prefix, signatures
 from tallyhouse.llm.recurrence import Entries, screen
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.skew import lookup, tiled_join
@@ -140,17 +140,16 @@ class JaccardJoin:
         is_copy = F.col("doc_id") != F.col("original")
         total = self._members.where(~is_copy).agg(F.sum("n_bytes")).first()[0] or 0
         copies = self._members.where(is_copy).select("doc_id")
-        private = screen(
+        sightings = screen(
             restrict(texts, F.col("doc_id"), copies, "left_anti"),
-            partial(_shingle_entries, words=words),
+            partial(_prefix_entries, words=words, threshold=self._threshold),
             {"size": np.int32},
-            _private_counts,
-            "doc_id long, size long, private long",
-            total // _BYTES_PER_WORD,
+            partial(_surpluses, threshold=self._threshold),
+            "doc_id long, size long, surplus long",
+            screening_prefix(total // _BYTES_PER_WORD, self._threshold)[0],
         )
-        counts = private.groupBy("doc_id", "size").agg(F.sum("private").alias("private"))
-        hopeless = counts.where(~self._is_enough(F.col("size") - F.col("private")))
-        return staged(hopeless.drop("private"), "loners")
+        sums = sightings.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("size", "surplus")))
+        return staged(sums.where("surplus < 0").drop("surplus"), "loners")
 
     def _is_enough(self, shared: Column) -> Column:
         top, bottom = self._threshold.as_integer_ratio()
@@ -242,17 +241,22 @@ def _shingles(text: bytes, length: int) -> np.ndarray:
     return hashes[run_heads(hashes)]
 
 
-def _shingle_entries(ids: np.ndarray, texts: list[bytes], words: int) -> Entries:
+def _prefix_entries(ids: np.ndarray, texts: list[bytes], words: int, threshold: Fraction) -> Entries:
+    """The tokens in each set's screening prefix, of which the first carries the set's size."""
     sets = [_shingles(text, words) for text in texts]
-    sizes = np.array([len(tokens) for tokens in sets], np.int32)
-    return {"key": np.concatenate(sets), "doc_id": ids.repeat(sizes), "size": sizes.repeat(sizes)}
-
-
-def _private_counts(entries: Entries) -> Entries:
-    ids, sizes = (entries[name][~entries["recurs"]] for name in ("doc_id", "size"))
-    firsts = np.flatnonzero(run_heads(ids))
-    private = np.diff(firsts, append=len(ids))
-    return {"doc_id": ids[firsts], "size": sizes[firsts].astype(np.int64), "private": private}
+    sizes = np.array([len(tokens) for tokens in sets])
+    lengths, _ = screening_prefix(sizes, threshold)
+    keys = np.concatenate([tokens[:length] for tokens, length in zip(sets, lengths)])
+    owners = ids.repeat(lengths)
+    return {"key": keys, "doc_id": owners, "size": sizes.repeat(lengths) * run_heads(owners)}
+
+
+def _surpluses(entries: Entries, threshold: Fraction) -> Entries:
+    """Rows that add up to a set's recurring tokens, less the number that it needs for a link."""
+    telling = entries["recurs"] | (entries["size"] > 0)
+    ids, sizes, recurs = (entries[name][telling].astype(int) for name in ("doc_id", "size", "recurs"))
+    _, needed = screening_prefix(sizes, threshold)
+    return {"doc_id": ids, "size": sizes, "surplus": recurs - needed}
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:

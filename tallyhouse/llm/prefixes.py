@@ -8,6 +8,7 @@ combinations of two or three, and the prefix is extended to make up for it.
 
 from fractions import Fraction
 from math import ceil
+from typing import TypeVar
 
 import numpy as np
 
@@ -16,6 +17,22 @@ from tallyhouse.llm.arrays import extend_hashes, ranges
 # Tokens of up to this many sets are indexed singly, then in pairs; all others in triples.
 CLASS_LIMITS = (8, 256)
 
+Sizes = TypeVar("Sizes", int, np.ndarray)
+
+
+def screening_prefix(size: Sizes, threshold: Fraction) -> tuple[Sizes, Sizes]:
+    """The length of an extended prefix, and how much of it is in that of any similar set.
+
+    The k first shared tokens lie within the k first after those that a set may lack. Here k is a
+    quarter of a set's least overlap, and a partner's is at least that of the smallest possible one.
+    """
+
+    def share(count: Sizes, part: Fraction) -> Sizes:
+        return -(-count * part.numerator // part.denominator)
+
+    overlap = share(size, threshold)
+    return size - overlap + share(size, threshold / 4), share(overlap, threshold / 4)
+
 
 def signatures(
     tokens: np.ndarray, frequencies: np.ndarray, size: int, threshold: Fraction

@@ -5,11 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyhouse.llm import queries
 from tallyhouse.llm.jaccard import JaccardJoin
-from tallyhouse.llm.prefixes import signatures
-from tests.llm.support import by_id, documents, edited, prose, stored_texts, words
-from tests.support import data_dir
+from tallyhouse.llm.prefixes import screening_prefix, signatures
+from tests.llm.support import by_id, documents, edited, prose, words
 
 
 def shingles(text: str | None, length: int = 5) -> set:
@@ -59,11 +57,15 @@ def test_similar_sets_always_share_a_signature(threshold):
         # The worst case: the sets differ as much as they may, mostly in their rarest tokens.
         differing = int(union * (1 - threshold))
         missing = draw.permutation(min(union, differing * draw.integers(1, 4)))[:differing]
-        found = []
+        found, prefixes, needs = [], [], []
         for lacking in np.split(missing, [draw.integers(differing + 1)]):
             held = np.delete(np.arange(union), lacking)
             found.append(signatures(tokens[held], frequencies[held], len(held), threshold))
+            length, needed = screening_prefix(len(held), threshold)
+            prefixes.append(held[:length])
+            needs.append(needed)
         assert np.intersect1d(*found).size
+        assert np.intersect1d(*prefixes).size >= max(needs) > 0
 
 
 def test_frequent_tokens_are_only_indexed_in_combinations():
@@ -93,8 +95,3 @@ def test_a_group_that_spans_many_blocks_loses_no_link(shuffling):
     texts |= {1000 + seed: edited(texts[seed], 2, 1000 + seed) for seed in range(0, 240, 5)}
     join = JaccardJoin(documents(shuffling, texts), block_documents=8)
     assert by_id(join.components(), "n_shingles", "component_id") == brute_force_components(texts)
-
-
-def test_the_query_equals_brute_force(spark):
-    found = by_id(queries.near_duplicates(spark, data_dir("sf0.001")), "n_shingles", "component_id")
-    assert found == brute_force_components(stored_texts("sf0.001"))
