@@ -1,6 +1,7 @@
 """A whole synthetic shop, stored and backed up."""
 
 import logging
+from collections import ChainMap
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -12,7 +13,7 @@ from tallyhouse.defaults import SEED
 from tallyhouse.functions.money import total
 from tallyhouse.plans.audit import row_counts
 from tallyhouse.session import together
-from tallyhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tallyhouse.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RAW_TABLES
 from tallyhouse.sources.stores import Store
 from tallyhouse.synthetic.tables import (
     generate_customers,
@@ -50,29 +51,30 @@ def generate_dataset(
 ) -> dict[str, DataFrame]:
     """Replace the four raw tables, parents first, and return them as stored."""
     spark, as_of = destination.spark, as_of or date.today()
-    parents = destination.publish_all(
-        {
-            CUSTOMERS: generate_customers(spark, sizes.customers, seed, as_of),
-            PRODUCTS: generate_products(spark, sizes.products, seed, as_of),
-        }
-    )
-    orders = generate_orders(parents[CUSTOMERS], sizes.orders, seed, as_of)
-    parents[ORDERS] = destination.publish(ORDERS, orders)
+    if backup is not None:
+        backup.require_apart_from(destination)
 
-    def back_up(tables: dict[str, DataFrame]) -> None:
+    def backed_up(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         if backup is not None:
-            backup.require_apart_from(destination)
             backup.publish_all(tables)
-
-    def add_lines() -> DataFrame:
-        items = generate_order_items(parents[ORDERS], parents[PRODUCTS], seed)
-        stored = destination.publish(ORDER_ITEMS, items)
-        back_up({ORDER_ITEMS: stored})
-        return stored
-
-    lines, _ = together(spark, add_lines, lambda: back_up(parents))
-    tables = {**parents, ORDER_ITEMS: lines}
-    log.info("rows generated: %s", dict(row_counts(tables).collect()))
+        return tables
+
+    def customers_and_orders() -> dict[str, DataFrame]:
+        invented = generate_customers(spark, sizes.customers, seed, as_of)
+        customers = destination.publish(CUSTOMERS, invented)
+        orders = destination.publish(ORDERS, generate_orders(customers, sizes.orders, seed, as_of))
+        return backed_up({CUSTOMERS: customers, ORDERS: orders})
+
+    def products_and_lines() -> dict[str, DataFrame]:
+        invented = generate_products(spark, sizes.products, seed, as_of)
+        products = destination.publish(PRODUCTS, invented)
+        lines = destination.publish(ORDER_ITEMS, generate_order_items(sizes.orders, products, seed))
+        return backed_up({PRODUCTS: products, ORDER_ITEMS: lines})
+
+    made = ChainMap(*together(spark, customers_and_orders, products_and_lines))
+    tables = {name: made[name] for name in RAW_TABLES}
+    if log.isEnabledFor(logging.INFO):
+        log.info("rows generated: %s", dict(row_counts(tables).collect()))
     return tables
 
 

@@ -1,11 +1,13 @@
 """The four raw tables. Every value is drawn from the seed and the row's id, on the executors."""
 
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
+from tallyhouse.functions.literals import array_of
 from tallyhouse.functions.money import CENT, line_total
 from tallyhouse.labels import CATEGORIES, PAYMENT_METHODS, STATUSES, SUB_CATEGORIES, TIERS
 from tallyhouse.measures.orders import MAX_DISCOUNT, with_delivery_dates
@@ -99,13 +101,19 @@ def generate_orders(customers: DataFrame, count: int, seed: int, as_of: date) ->
     return with_delivery_dates(orders).to(SCHEMAS[ORDERS])
 
 
-def generate_order_items(orders: DataFrame, products: DataFrame, seed: int) -> DataFrame:
-    """Lines for each order, of different priced products; ids run from 1 by order, without gaps."""
+def generate_order_items(orders: DataFrame | int, products: DataFrame, seed: int) -> DataFrame:
+    """Lines for each order, of different priced products; ids run from 1 by order, without gaps.
+
+    For generated orders their number will do, which spares sorting their ids.
+    """
     per_order, per_line = Draws(seed, "baskets", "order_id"), Draws(seed, "lines", "order_item_id")
     shelf = Urn(products.selectExpr("product_id", "price AS unit_price").dropna(), "product_id")
     size = F.least(per_order.integer("lines", *LINES_RANGE), F.lit(shelf.size))
-    sized = orders.select("order_id").distinct().withColumn("lines", size)
-    baskets = Ranking(sized, "order_id", weight="lines").with_running_total("last_line_id")
+    if isinstance(orders, int):
+        baskets = _numbered_in_blocks(products.sparkSession, orders, size)
+    else:
+        sized = orders.select("order_id").distinct().withColumn("lines", size)
+        baskets = Ranking(sized, "order_id", weight="lines").with_running_total("last_line_id")
     terms = {
         "quantity": per_line.integer("quantity", *QUANTITY_RANGE).cast("int"),
         "discount_percent": per_line.uniform("discount", 0, float(MAX_DISCOUNT)).cast(FRACTION),
@@ -124,5 +132,22 @@ def _ids(spark: SparkSession, name: str, first: int, count: int) -> DataFrame:
     return spark.range(first, first + count, numPartitions=tasks).toDF(name)
 
 
+def _numbered_in_blocks(spark: SparkSession, count: int, size: Column) -> DataFrame:
+    """The generated order ids with their ``lines`` and ``last_line_id``; each task makes a block."""
+    width = min(count // spark.sparkContext.defaultParallelism + 1, ROWS_PER_TASK)
+    blocks, first = count // width + 1, F.col("block") * width + FIRST_ORDER_ID
+    sized = (
+        spark.range(blocks, numPartitions=blocks)
+        .toDF("block")
+        .withColumn("order_id", F.explode(F.sequence(first, first + width - 1)))
+        .where(F.col("order_id") < FIRST_ORDER_ID + count)
+        .withColumn("lines", size)
+    )
+    totals = (lines for _, lines in sorted(sized.groupBy("block").sum("lines").collect()))
+    before = F.get(array_of(accumulate(totals, initial=0), "bigint"), F.col("block").cast("int"))
+    so_far = F.sum("lines").over(Window.partitionBy("block").orderBy("order_id"))
+    return sized.withColumn("last_line_id", before + so_far)
+
+
 def _years_before(day: date, years: int) -> Column:
     return F.add_months(F.lit(day), -12 * years)

@@ -36,6 +36,14 @@ def test_orders_get_no_more_lines_than_there_are_priced_products(spark, table, p
     assert set(counts) == sizes and sum(counts) == items.count()
 
 
+@pytest.mark.parametrize("count", [0, 1, 203])
+def test_the_number_of_generated_orders_gives_the_same_lines_as_their_ids(spark, count):
+    products = tables.generate_products(spark, 20, 1, LEAP_DAY)
+    ids = spark.range(tables.FIRST_ORDER_ID, tables.FIRST_ORDER_ID + count).toDF("order_id")
+    by_number, by_ids = (tables.generate_order_items(given, products, 1) for given in (count, ids))
+    assert rows_of(by_number) == rows_of(by_ids)
+
+
 def test_orders_need_a_customer(table):
     with pytest.raises(ValueError, match="at least one customer"):
         tables.generate_orders(table(schemas.CUSTOMERS, []), 5, 1, LEAP_DAY)
