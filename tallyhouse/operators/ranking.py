@@ -6,6 +6,7 @@ ranges before it. Range limits come from a sample, so the sorted table is staged
 numbering must see the same ranges.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -71,6 +72,37 @@ class Ranking:
         return by_range.withColumns(added).drop(_RANGE, _INDEX)
 
 
+class Histogram:
+    """Finds the rows at a few positions of an order by counting, where a sort would place all.
+
+    The order is by ``value``, which has few distinct values and no nulls, and then by the unique
+    whole number ``key``. ``size`` is the number of rows.
+    """
+
+    def __init__(self, table: DataFrame, value: str, key: str):
+        self._rows = table.select(F.col(value).alias("value"), F.col(key).alias("key"))
+        self._cells = self._count(self._rows, F.lit(None))
+        self.size = sum(count for *_, count in self._cells)
+
+    def at(self, position: int) -> tuple:
+        """The value and key at a position from 1. Each pass settles 16 more bits of the key."""
+        cells = self._cells
+        while True:
+            ends = list(accumulate(count for *_, count in cells))
+            index = bisect_left(ends, position)
+            value, low, high, count = cells[index]
+            if position == ends[index]:
+                return value, high
+            position -= ends[index] - count
+            inside = self._rows.where((F.col("value") == value) & F.col("key").between(low, high))
+            cells = self._count(inside, F.shiftright("key", max((high - low).bit_length() - 16, 0)))
+
+    @staticmethod
+    def _count(rows: DataFrame, part: Column) -> list[tuple]:
+        cells = rows.groupBy("value", part.alias("part"))
+        return sorted(cells.agg(F.min("key"), F.max("key"), F.count("*")).drop("part").collect())
+
+
 def rank_within(
     table: DataFrame, group: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

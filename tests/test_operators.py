@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
 from tallyhouse.operators import graphs, itemsets, skew
-from tallyhouse.operators.ranking import Ranking, rank_within, ranked_median, top_within
+from tallyhouse.operators.ranking import Histogram, Ranking, rank_within, ranked_median, top_within
 from tallyhouse.operators.sampling import Urn
 from tallyhouse.operators.sequences import count_out, with_previous
 from tallyhouse.operators.skew import hot_keys, lookup, tiled_join
@@ -89,6 +89,14 @@ def test_ranking_numbers_heavy_ties_across_ranges(shuffling):
     assert busiest_share(found) < 0.25
 
 
+def test_a_histogram_finds_any_position_among_ties_and_scattered_keys(spark):
+    keys = [-(2**63), *range(-5, 40), 2**20, 2**40, 2**40 + 1, 2**63 - 1]
+    rows = sorted((key % 7 // 5, key) for key in keys)
+    histogram = Histogram(spark.createDataFrame(rows, "days int, id long").coalesce(1), "days", "id")
+    for position in (1, 2, 17, histogram.size):
+        assert histogram.at(position) == rows[position - 1]
+
+
 def test_rank_within_and_its_median(shuffling):
     rng = random.Random(1)
     rows = [(rng.choice(["big"] * 9 + ["b", "c", None]), rng.randrange(50), n) for n in range(2001)]
