@@ -15,13 +15,22 @@ from pyspark.sql import DataFrame
 from tallyhouse.defaults import SEED
 from tallyhouse.plans import raw, report, warehouse
 from tallyhouse.plans.audit import row_counts
+from tallyhouse.plans.erasure import Erasure
 from tallyhouse.plans.incremental import CustomerTotals
 from tallyhouse.plans.nightly import NightlyRefresh
+from tallyhouse.quality import cleaning
 from tallyhouse.registry import named_queries
 from tallyhouse.reports.filters import OrderFilter
 from tallyhouse.session import start_session
 from tallyhouse.sources.database import JdbcStore
-from tallyhouse.sources.schemas import ORDER_ITEMS, ORDER_UPDATES, ORDERS, PRODUCTS
+from tallyhouse.sources.schemas import (
+    CUSTOMERS,
+    DIM_CUSTOMERS,
+    ORDER_ITEMS,
+    ORDER_UPDATES,
+    ORDERS,
+    PRODUCTS,
+)
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.stores import CsvStore, ParquetStore, Store
 from tallyhouse.streaming import alerts, changes, facts, ingest, totals
@@ -75,6 +84,25 @@ def _backup(args: Arguments) -> DataFrame:
     return raw.back_up(_store(args, "raw"), CsvStore(start_session(), args.folder))
 
 
+def _clean(args: Arguments) -> DataFrame:
+    """copy the raw tables without repeated rows and label variants"""
+    written = cleaning.clean_raw_tables(_store(args, "raw"), _store(args, "cleaned"))
+    return written[cleaning.CORRECTIONS].groupBy("table_name", "column_name").count()
+
+
+def _erase(args: Arguments) -> DataFrame:
+    """erase the personal details of some accounts"""
+    store = _store(args, "raw")
+    holdings = {
+        store: [CUSTOMERS, ORDERS, *[ORDER_UPDATES] * args.feed],
+        _store(args, "warehouse"): [DIM_CUSTOMERS],
+        **{CsvStore(store.spark, folder): [CUSTOMERS, ORDERS] for folder in args.backup},
+    }
+    erasure = Erasure(store.spark.read.parquet(args.accounts), holdings)
+    erasure.apply()
+    return erasure.audit(store).groupBy("table_name", "erased").sum("copies", "details_left")
+
+
 def _build(args: Arguments) -> DataFrame:
     """rebuild the warehouse from the raw tables"""
     built = warehouse.build_warehouse(_store(args, "raw"), _store(args, "warehouse"), args.as_of)
@@ -185,6 +213,11 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--backup", help="folder for CSV backups")
     add(_load, ["delivery", "raw"])
     add(_backup, ["raw"]).add_argument("folder")
+    add(_clean, ["raw", "cleaned"])
+    erase = add(_erase, ["raw", "warehouse"])
+    erase.add_argument("accounts", help="Parquet table with the customer_id of each account")
+    erase.add_argument("--backup", nargs="*", default=[], help="folders with CSV backups")
+    erase.add_argument("--no-feed", dest="feed", action="store_false", help="there is no order feed")
     add(_build, ["raw", "warehouse"], [dated])
     add(_report, ["warehouse", "report"], [filtered])
     export = add(_export, ["warehouse"], [dated, filtered])

@@ -19,8 +19,10 @@ def test_from_generated_shop_to_report_and_export(spark, tmp_path):
         main([word.replace("~", str(tmp_path)) for word in command.split()] + list(more))
 
     run("generate ~/made --customers 40 --products 20 --orders 100 --backup ~/backup")
-    run("load csv:~/backup ~/raw")
+    run("load csv:~/backup ~/loaded")
+    run("clean ~/loaded ~/raw")
     run("build ~/raw ~/warehouse")
+    run("erase ~/raw ~/warehouse ~/made/shop_customers.parquet --no-feed --backup ~/backup")
     run("report ~/warehouse csv:~/report --status Completed Shipped --output ~/kpis")
     run("export ~/warehouse ~/export --status Completed Shipped --as-of 2025-03-04 --single-file")
     run("sql ~/warehouse --output ~/spent", "SELECT sum(total_spent) AS spent FROM dim_customers")
@@ -33,6 +35,7 @@ def test_from_generated_shop_to_report_and_export(spark, tmp_path):
     assert 0 < kpis.total_orders == len(export.read_text().splitlines()) - 1 < 100
     assert spent.spent == revenue.line_revenue == revenue.fact_revenue == revenue.product_revenue
     assert len(list((tmp_path / "report").iterdir())) == 9
+    assert not any("@" in file.read_text() for file in (tmp_path / "backup").rglob("part-*"))
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)
