@@ -1,8 +1,8 @@
 """Joins and de-duplication that stay balanced when one key holds much of a table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tallyhouse.sources.scratch import stage
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 # A key is hot from one task's share of the sample on, and at the latest from this share.
-HOTTEST_SHARE = 0.001
+HOT_SHARE = 0.001
 # Salts are hashed onto partitions, so it takes several for each to load them evenly.
 SALTS_PER_PARTITION = 16
 MAX_SALTS = 2**16
@@ -25,32 +25,36 @@ _TILES = ("_left_tile", "_right_tile")
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``columns`` that need spreading, as hashes; true if there are any.
+    """The values of ``columns`` that need spreading, as hashes with their shares of the rows.
 
-    The ``mild`` ones among them have less than ``HOTTEST_SHARE`` of the rows and need few salts.
     They only steer where rows go. A key that is wrongly in or out changes no result.
     """
 
     columns: tuple[str, ...]
     hashes: tuple[int, ...] = ()
-    mild: tuple[int, ...] = ()
+    shares: tuple[float, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def under(self, *columns: str) -> "HotKeys":
         """The same values, in columns of other names."""
-        return HotKeys(columns, self.hashes, self.mild)
+        return HotKeys(columns, self.hashes, self.shares)
 
     def match(self) -> Column:
         """Whether a row's key is hot."""
         return self._among(self.hashes)
 
     def salts(self, partitions: int) -> Column:
-        """Over how many salts to spread a row's key."""
-        most = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
-        few = ceil(SALTS_PER_PARTITION * partitions * HOTTEST_SHARE)
-        return F.when(self._among(self.mild), few).when(self.match(), most).otherwise(1)
+        """Over how many salts to spread a row's key: by its share, as a power of two."""
+        tiers = defaultdict(list)
+        for key, share in zip(self.hashes, self.shares):
+            wanted = int(share * partitions * SALTS_PER_PARTITION)
+            tiers[min(2 ** wanted.bit_length(), MAX_SALTS)].append(key)
+        salts = F.when(~self.match(), 1)
+        for count, keys in tiers.items():
+            salts = salts.when(self._among(keys), count)
+        return salts
 
     def _among(self, hashes: Sequence[int]) -> Column:
         # As text, because ``isin`` would make a call to the JVM for each of thousands of values.
@@ -78,10 +82,10 @@ def hot_keys(table: DataFrame, *columns: str, rows_each: str | None = None) -> H
     else:
         counts = table.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy("hash").count()
     shares = counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
-    least_share = min(1 / shuffle_partitions(table.sparkSession), HOTTEST_SHARE)
+    least_share = min(1 / shuffle_partitions(table.sparkSession), HOT_SHARE)
     is_hot = (F.col("share") >= least_share) & (F.col("count") >= MIN_SAMPLED_ROWS)
     hot = dict(sorted(shares.where(is_hot).select("hash", "share").collect()))
-    return HotKeys(columns, tuple(hot), tuple(key for key in hot if hot[key] < HOTTEST_SHARE))
+    return HotKeys(columns, tuple(hot), tuple(hot.values()))
 
 
 def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:

@@ -46,7 +46,8 @@ def test_more_partitions_make_smaller_keys_hot(shuffling):
     assert not hot_keys(rows, "key")
     with mock.patch.object(skew, "shuffle_partitions", return_value=20_000):
         hot = hot_keys(rows, "key")
-    assert rows_of(rows.where(hot.match()).select("key", hot.salts(20_000)).distinct()) == [(-1, 320)]
+    ((key, salts),) = rows_of(rows.where(hot.match()).select("key", hot.salts(20_000)).distinct())
+    assert key == -1 and 128 <= salts <= 512
 
 
 def test_a_tiled_join_equals_a_plain_one_and_spreads_a_key_that_is_large_twice(shuffling):
