@@ -4,8 +4,12 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
+# Columns of equal length, by name.
+Entries = dict[str, np.ndarray]
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -53,16 +57,16 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list]]:
-    """The ``doc_id`` and ``text`` values of batches, a few megabytes of whole texts at a time."""
-    ids, texts, size = [], [], 0
+def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of batches, a few megabytes of ``text`` at a time, however they were batched."""
+    held, size = [], 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids.append(doc_id)
-            texts.append(text.as_py())
-            size += len(texts[-1]) + 64
+        start = 0
+        for end, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), 1):
+            size += length + 64
             if size >= CHUNK_BYTES:
-                yield np.array(ids, np.int64), texts
-                ids, texts, size = [], [], 0
-    if ids:
-        yield np.array(ids, np.int64), texts
+                yield pa.Table.from_batches([*held, batch[start:end]])
+                held, size, start = [], 0, end
+        held.append(batch[start:])
+    if size:
+        yield pa.Table.from_batches(held)

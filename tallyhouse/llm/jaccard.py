@@ -17,17 +17,17 @@ rows.
 from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import gram_hashes, run_heads, text_chunks
+from tallyhouse.llm.arrays import Entries, gram_hashes, run_heads, text_chunks
 from tallyhouse.llm.corpus import one_per_id, restrict, staged, texts_of, with_originals, without
 from tallyhouse.llm.prefixes import screening_prefix, signatures
-from tallyhouse.llm.recurrence import Entries, screen
+from tallyhouse.llm.recurrence import screen
+from tallyhouse.llm.tiles import DEGREES, LINKS, SPANNING_LINKS, verify
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.skew import lookup, tiled_join
 
@@ -39,9 +39,7 @@ CROWDED_BLOCKS = 8
 
 # Documents count as at least this many tokens, which bounds a block's rows and its bytes alike.
 _TOKENS_PER_SLOT = 512
-_MATRIX_COLUMNS = 8192
 _BYTES_PER_WORD = 5
-_BLOCK_FIELDS = ("doc_id", "size", "tokens", "copies")
 
 
 class JaccardJoin:
@@ -58,14 +56,13 @@ class JaccardJoin:
             raise ValueError("the threshold must be in (0, 1], and a shingle needs a word")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._block_documents = block_documents
-        texts = texts_of(docs)
+        texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
         self._members = with_originals(texts)
         loners = self._loners(texts, shingle_words)
         originals = self._members.where("doc_id = original").select("doc_id")
         candidates = restrict(texts, F.col("doc_id"), originals.join(loners, "doc_id", "left_anti"))
-        sets = candidates.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-            partial(_shingle_rows, words=shingle_words), "doc_id long, size long, tokens array<long>"
-        )
+        shingle = partial(_shingle_rows, words=shingle_words)
+        sets = candidates.mapInArrow(shingle, "doc_id long, size long, tokens array<long>")
         sets = staged(sets, "shingles")
         self._sizes = loners.union(sets.select("doc_id", "size"))
         self._sets = staged(self._rarest_first(sets), "ordered-shingles")
@@ -82,8 +79,7 @@ class JaccardJoin:
         A group of m near copies has up to m * (m - 1) / 2 of them; ``components`` avoids that.
         """
         blocks, postings = self._index(self._sets)
-        schema = "a long, b long, similarity double"
-        return self._verify(_shared_tiles(postings, postings), blocks, _all_links, schema)
+        return verify(_shared_tiles(postings, postings), blocks, self._threshold, LINKS)
 
     def link_counts(self) -> DataFrame:
         """Each ``doc_id`` with ``n_links``: how many other documents it links with, copies too.
@@ -93,8 +89,7 @@ class JaccardJoin:
         members = staged(self.members(), "members")
         copies = members.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("copies"))
         blocks, postings = self._index(self._sets.join(copies, "doc_id"))
-        tiles = _shared_tiles(postings, postings)
-        others = self._verify(tiles, blocks, _degrees, "original long, n long")
+        others = verify(_shared_tiles(postings, postings), blocks, self._threshold, DEGREES)
         own = copies.selectExpr("doc_id", "copies - 1")
         counts = others.union(own).groupBy("original").agg(F.sum("n").alias("n_links"))
         return lookup(members, counts, "original").select("doc_id", "n_links")
@@ -111,7 +106,7 @@ class JaccardJoin:
         calm = lookup(postings, crowded, "signature", "left_anti")
         stars = lookup(postings, crowded, "signature").select(F.col("block").alias("a"), "b")
         tiles = _shared_tiles(calm, calm, DataFrame.join).union(stars).union(stars.select("a", "a"))
-        groups = connected_components(self._verify(tiles, blocks, _spanning_links, "a long, b long"))
+        groups = connected_components(verify(tiles, blocks, self._threshold, SPANNING_LINKS))
         if not crowded.isEmpty():
             in_crowds = restrict(blocks, F.col("block"), stars.select("a").distinct())
             groups = self._close(groups, in_crowds.select(F.inline("sets")), crowded)
@@ -131,8 +126,7 @@ class JaccardJoin:
         largest = F.max_by("settled", F.struct("count", "settled")).alias("settled")
         dominant = counts.groupBy("signature").agg(largest)
         outsiders = lookup(postings, dominant, ["signature", "settled"], "left_anti")
-        tiles = _shared_tiles(outsiders, postings)
-        links = self._verify(tiles, blocks, _spanning_links, "a long, b long")
+        links = verify(_shared_tiles(outsiders, postings), blocks, self._threshold, SPANNING_LINKS)
         return connected_components(links.union(groups.select("node", "component")))
 
     def _loners(self, texts: DataFrame, words: int) -> DataFrame:
@@ -204,17 +198,6 @@ class JaccardJoin:
         )
         return blocks, staged(postings, "postings")
 
-    def _verify(self, tiles: DataFrame, blocks: DataFrame, report: Callable, schema: str) -> DataFrame:
-        """What ``report`` makes of the links within each tile of blocks ``a`` and ``b``."""
-        loaded = tiles = staged(tiles.distinct(), "tiles")
-        present = blocks.schema["sets"].dataType.elementType.names
-        content = F.struct(*[F.col("sets")[n].alias(n) for n in _BLOCK_FIELDS if n in present])
-        for side in ("a", "b"):
-            by_side = blocks.select(F.col("block").alias(side), content.alias(f"block_{side}"))
-            loaded = lookup(loaded, by_side, side, keys_from=tiles)
-        verify = partial(_verify_tiles, threshold=self._threshold, report=report)
-        return loaded.select("block_a", "block_b").mapInArrow(verify, schema)
-
 
 def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with only the first document of each group of linked ones."""
@@ -241,13 +224,13 @@ def _shingles(text: bytes, length: int) -> np.ndarray:
     return hashes[run_heads(hashes)]
 
 
-def _prefix_entries(ids: np.ndarray, texts: list[bytes], words: int, threshold: Fraction) -> Entries:
+def _prefix_entries(rows: pa.Table, words: int, threshold: Fraction) -> Entries:
     """The tokens in each set's screening prefix, of which the first carries the set's size."""
-    sets = [_shingles(text, words) for text in texts]
+    sets = [_shingles(text.as_py(), words) for text in rows["text"]]
     sizes = np.array([len(tokens) for tokens in sets])
     lengths, _ = screening_prefix(sizes, threshold)
     keys = np.concatenate([tokens[:length] for tokens, length in zip(sets, lengths)])
-    owners = ids.repeat(lengths)
+    owners = rows["doc_id"].to_numpy().repeat(lengths)
     return {"key": keys, "doc_id": owners, "size": sizes.repeat(lengths) * run_heads(owners)}
 
 
@@ -260,9 +243,10 @@ def _surpluses(entries: Entries, threshold: Fraction) -> Entries:
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for ids, texts in text_chunks(batches):
-        sets = [_shingles(text, words).view(np.int64) for text in texts]
-        yield pa.record_batch({"doc_id": ids, "size": [len(s) for s in sets], "tokens": sets})
+    for rows in text_chunks(batches):
+        sets = [_shingles(text.as_py(), words).view(np.int64) for text in rows["text"]]
+        sizes = [len(tokens) for tokens in sets]
+        yield pa.record_batch({"doc_id": rows["doc_id"].to_numpy(), "size": sizes, "tokens": sets})
 
 
 def _block_signatures(
@@ -281,83 +265,3 @@ def _block_signatures(
         owner = np.arange(len(found)).repeat([len(distinct) for distinct, _ in found])
         labels = {name: batch[name].take(owner) for name in ("block", "settled")}
         yield pa.record_batch({"signature": hashes.view(np.int64), **labels, "holders": holders})
-
-
-class _Block(NamedTuple):
-    """The ``tokens`` of a block's sets, end to end, and for each token the row of its set."""
-
-    ids: np.ndarray
-    sizes: np.ndarray
-    tokens: np.ndarray
-    rows: np.ndarray
-    copies: np.ndarray | None
-
-
-def _read_block(block: pa.StructScalar) -> _Block:
-    ids, sizes, sets = (block[name].values for name in ("doc_id", "size", "tokens"))
-    rows = np.arange(len(ids)).repeat(np.diff(sets.offsets.to_numpy()))
-    copies = block["copies"].values.to_numpy() if "copies" in block else None
-    return _Block(ids.to_numpy(), sizes.to_numpy(), sets.flatten().to_numpy(), rows, copies)
-
-
-def _intersections(left: _Block, right: _Block) -> np.ndarray:
-    """How many tokens each set of ``left`` shares with each set of ``right``."""
-    known, columns = np.unique(np.concatenate([left.tokens, right.tokens]), return_inverse=True)
-    sides = list(zip((left, right), np.split(columns, [len(left.tokens)])))
-    shared = np.zeros((len(left.ids), len(right.ids)), np.int64)
-    for low in range(0, len(known), _MATRIX_COLUMNS):
-        width = min(_MATRIX_COLUMNS, len(known) - low)
-        matrices = [np.zeros((len(block.ids), width), np.float32) for block, _ in sides]
-        for matrix, (block, places) in zip(matrices, sides):
-            inside = (places >= low) & (places < low + width)
-            matrix[block.rows[inside], places[inside] - low] = 1
-        shared += (matrices[0] @ matrices[1].T).astype(np.int64)
-    return shared
-
-
-def _verify_tiles(
-    batches: Iterator[pa.RecordBatch], threshold: Fraction, report: Callable
-) -> Iterator[pa.RecordBatch]:
-    def links(left: _Block, right: _Block) -> Entries:
-        shared = _intersections(left, right)
-        union = left.sizes[:, None] + right.sizes - shared
-        linked = shared * threshold.denominator >= union * threshold.numerator
-        return report(left, right, linked, shared / union)
-
-    for batch in batches:
-        sides = [map(_read_block, batch[name]) for name in ("block_a", "block_b")]
-        found = list(map(links, *sides))
-        yield pa.record_batch({name: np.concatenate([f[name] for f in found]) for name in found[0]})
-
-
-def _each_once(left: _Block, right: _Block, linked: np.ndarray) -> np.ndarray:
-    """A block that meets itself has every link twice, and each set with itself."""
-    return np.triu(linked, 1) if left.ids[0] == right.ids[0] else linked
-
-
-def _all_links(left: _Block, right: _Block, linked: np.ndarray, similarity: np.ndarray) -> Entries:
-    rows, columns = np.nonzero(_each_once(left, right, linked))
-    a, b = np.sort([left.ids[rows], right.ids[columns]], axis=0)
-    return {"a": a, "b": b, "similarity": similarity[rows, columns]}
-
-
-def _degrees(left: _Block, right: _Block, linked: np.ndarray, _) -> Entries:
-    """Each set with the number of documents that it links with in this tile."""
-    once = _each_once(left, right, linked)
-    counts = np.append(once @ right.copies, left.copies @ once)
-    return {"original": np.append(left.ids, right.ids), "n": counts}
-
-
-def _spanning_links(left: _Block, right: _Block, linked: np.ndarray, _) -> Entries:
-    """Each document with the least id that it reaches within the tile."""
-    nobody = np.iinfo(np.int64).max
-    left_least, right_least = left.ids, right.ids
-    while True:
-        right_least = np.minimum(right_least, np.where(linked.T, left_least, nobody).min(axis=1))
-        lowered = np.minimum(left_least, np.where(linked, right_least, nobody).min(axis=1))
-        if np.array_equal(lowered, left_least):
-            break
-        left_least = lowered
-    edges = np.unique([np.append(left_least, right_least), np.append(left.ids, right.ids)], axis=1)
-    a, b = edges[:, edges[0] != edges[1]]
-    return {"a": a, "b": b}

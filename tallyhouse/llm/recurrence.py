@@ -11,21 +11,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import run_heads, scramble, stand_alone, text_chunks
+from tallyhouse.llm.arrays import Entries, run_heads, scramble, stand_alone, text_chunks
 from tallyhouse.session import shuffle_partitions
 
-Entries = dict[str, np.ndarray]
 Layout = Mapping[str, type]
 
 KEYS_PER_BUCKET = 2**20
 MAX_FAN_OUT = 4096
 
+_STRETCH = 4096
+
 
 def screen(
     texts: DataFrame,
-    extract: Callable[[np.ndarray, list[bytes]], Entries],
+    extract: Callable[[pa.Table], Entries],
     details: Layout,
     summarise: Callable[[Entries], Entries],
     schema: str,
@@ -33,8 +33,8 @@ def screen(
 ) -> DataFrame:
     """Extract entries from all texts, mark those whose key ``recurs``, and summarise them.
 
-    ``extract`` turns ids and texts into arrays: a 64-bit ``key``, its ``doc_id`` and the
-    ``details``. ``summarise`` gets the entries of one bucket, with 32 bits of their keys, and
+    ``extract`` turns rows with a binary ``text`` into arrays: a 64-bit ``key``, its ``doc_id`` and
+    the ``details``. ``summarise`` gets the entries of one bucket, with 32 bits of their keys, and
     returns columns of ``schema``. A recurring key is always marked, a unique one very rarely.
     """
     tasks = shuffle_partitions(texts.sparkSession)
@@ -46,8 +46,8 @@ def screen(
     packed = ", ".join(["`group` int", *(f"`{name}` binary" for name in addressed)])
 
     def scatter(batches: Iterator[pa.RecordBatch], group_size: int) -> Iterator[pa.RecordBatch]:
-        for ids, chunk in text_chunks(batches):
-            yield _pack(_with_buckets(extract(ids, chunk), buckets), addressed, group_size)
+        for chunk in text_chunks(batches):
+            yield _pack(_with_buckets(extract(chunk), buckets), addressed, group_size)
 
     def regroup(batches: Iterator[pa.RecordBatch], group_size: int) -> Iterator[pa.RecordBatch]:
         return (_pack(_unpack(batch, addressed), addressed, group_size) for batch in batches)
@@ -57,7 +57,8 @@ def screen(
         recurs, _ = _repeats(entries["key"])
         return pa.table(summarise({**entries, "recurs": entries["recurs"] | recurs}))
 
-    rows = texts.select("doc_id", F.col("text").cast("binary"))
+    # An entry's bucket depends on its chunk, so a task that runs again must form the same ones.
+    rows = texts.sortWithinPartitions(texts.drop("text").columns)
     rows = rows.mapInArrow(partial(scatter, group_size=group_size), packed)
     while group_size := group_size // MAX_FAN_OUT:
         by_group = rows.hint("rebalance", "group").sortWithinPartitions("group")
@@ -66,19 +67,23 @@ def screen(
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key occurs more than once, and one chosen occurrence of every key."""
+    """Whether each key occurs more than once, and whether this is its first occurrence."""
     order = np.argsort(keys)
     heads = run_heads(keys[order])
-    recurs, chosen = np.empty_like(heads), np.empty_like(heads)
-    recurs[order], chosen[order] = ~stand_alone(heads), heads
-    return recurs, chosen
+    tied = ~stand_alone(heads)
+    recurs = np.zeros_like(heads)
+    recurs[order[tied]] = True
+    is_first = ~recurs
+    is_first[np.minimum.reduceat(order[tied], np.flatnonzero(heads[tied]))] = True
+    return recurs, is_first
 
 
 def _with_buckets(entries: Entries, buckets: int) -> Entries:
-    recurs, chosen = _repeats(entries["key"])
-    # One entry per chunk meets the rest of its key. The others are known to recur and go
-    # wherever their document hashes, so that a frequent key overloads no bucket.
-    address = np.where(chosen, entries["key"], scramble(entries["doc_id"].view(np.uint64)))
+    recurs, is_first = _repeats(entries["key"])
+    # One entry per chunk meets the rest of its key. The others are known to recur and are dealt
+    # by stretches of their document, so that a frequent key overloads no bucket.
+    stretch = entries["doc_id"] ^ (np.arange(len(recurs)) // _STRETCH << 40)
+    address = np.where(is_first, entries["key"], scramble(stretch.view(np.uint64)))
     return {**entries, "recurs": recurs, "bucket": (address >> 32) % buckets}
 
 

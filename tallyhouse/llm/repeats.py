@@ -14,7 +14,7 @@ quadratic. So shards are made by content, such that equal windows always meet in
    matches, and so tell which windows are first occurrences. All other windows of step 2 go.
 
 An anchor with too many different pieces for one shard has them cut into single windows, which are
-spread by their own hash. See ``corpus`` for odd rows.
+spread by their own hash. Long texts are worked on in segments. See ``corpus`` for odd rows.
 """
 
 from functools import partial
@@ -24,14 +24,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import GOLDEN, extend_hashes, ranges, run_heads, scramble
+from tallyhouse.llm.arrays import GOLDEN, Entries, extend_hashes, ranges, run_heads, scramble
 from tallyhouse.llm.corpus import restrict, staged, texts_of, with_originals
-from tallyhouse.llm.recurrence import Entries, screen
+from tallyhouse.llm.recurrence import screen
 from tallyhouse.llm.run_index import RunIndex
 from tallyhouse.session import shuffle_partitions
 
 WINDOW_BYTES = 100
 SHARD_BYTES = 2**20
+SEGMENT_BYTES = 2**16
 
 # Anchors are chosen this many windows at a time, so that a rank and an offset fit 16 bits each.
 _SLICE = 2**15
@@ -50,7 +51,7 @@ def find_repeats(
     total = members.where(~is_copy).agg(F.sum("n_bytes")).first()[0] or 0
 
     suspects = screen(
-        originals,
+        _segments(originals, window),
         partial(_anchor_entries, window=window),
         {"start": np.int32, "count": np.uint16},
         _recurring,
@@ -58,11 +59,13 @@ def find_repeats(
         expected_keys=2 * total // (window - _anchor_bytes(window) + 2),
     )
     listed = F.collect_list(F.struct("start", "count", "anchor")).alias("pieces")
-    suspects = staged(suspects.groupBy("doc_id").agg(listed), "suspects")
-    content = F.substring("text", F.col("start") + 1, F.col("count") + window - 1)
+    within = F.col("start") % SEGMENT_BYTES
+    by_segment = suspects.groupBy("doc_id", (F.col("start") - within).alias("offset"))
+    suspects = staged(by_segment.agg(listed), "suspects")
+    content = F.substring("text", within + 1, F.col("count") + window - 1)
     pieces = (
-        texts.withColumn("text", F.col("text").cast("binary"))
-        .join(suspects, "doc_id")
+        _segments(texts, window)
+        .join(suspects, ["doc_id", "offset"])
         .select("doc_id", "text", F.inline("pieces"))
         .withColumn("bytes", content)
     )
@@ -79,17 +82,36 @@ def remove_repeats(
     """Every ``doc_id`` with ``n_bytes``, the removed ``spans``, and the bytes that are ``kept``."""
     found = staged(find_repeats(docs, window, shard_bytes), "repeats")
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-    size = F.octet_length("text")
-    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", size)
-    parts = F.zip_with(starts, ends, lambda a, b: F.substring("text", a + 1, b - a).cast("string"))
-    kept = F.array_join(parts, "").cast("binary")
+    affected = F.when(F.isnotnull("spans"), F.col("text"))
+    return texts.join(found, "doc_id", "left").select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce(F.arrow_udf(_cut, "binary")(affected, "spans"), "text").alias("kept"),
+    )
+
+
+def _segments(texts: DataFrame, window: int) -> DataFrame:
+    """The bytes of texts by ``offset``, overlapping so that each window is whole in just one."""
+    last = F.greatest(F.octet_length("text") - window, F.lit(0))
+    segment = F.substring("text", F.col("offset") + 1, SEGMENT_BYTES + window - 1)
     return (
-        texts.join(found, "doc_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
-        .select("doc_id", size.cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+        texts.withColumn("text", F.col("text").cast("binary"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), last, F.lit(SEGMENT_BYTES))))
+        .withColumn("text", segment)
     )
 
 
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def rest(text: bytes | None, cuts: pa.ListScalar) -> bytes | None:
+        if text is None:
+            return None
+        starts, ends = (column.to_pylist() for column in cuts.values.flatten())
+        return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, None]))
+
+    return pa.array([rest(text.as_py(), cuts) for text, cuts in zip(texts, spans)], pa.binary())
+
+
 def _earliest(pieces: DataFrame) -> DataFrame:
     """Each different piece at its first place. Copies are merged before the shuffle."""
     first = F.min(F.struct("doc_id", "start", "count")).alias("first")
@@ -154,8 +176,10 @@ def _anchor_bytes(window: int) -> int:
     return 8 * max(window // 24, 1)
 
 
-def _anchor_entries(ids: np.ndarray, texts: list[bytes], window: int) -> Entries:
-    """The pieces of texts: the hash of each one's anchor, its first window and their number."""
+def _anchor_entries(segments: pa.Table, window: int) -> Entries:
+    """The pieces of segments: the hash of each one's anchor, its first window and their number."""
+    ids, offsets = (segments[name].to_numpy() for name in ("doc_id", "offset"))
+    texts = segments["text"].to_pylist()
     data = b"".join([*texts, bytes(window)])
     words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     firsts, anchors = _minimizers(words, len(data) - window + 1, window - _anchor_bytes(window) + 1)
@@ -168,7 +192,8 @@ def _anchor_entries(ids: np.ndarray, texts: list[bytes], window: int) -> Entries
     key = words[anchors]
     for offset in range(8, _anchor_bytes(window), 8):
         key = extend_hashes(key, words[anchors + offset])
-    return {"key": scramble(key), "doc_id": ids[owner], "start": start - bounds[owner], "count": count}
+    start += offsets[owner] - bounds[owner]
+    return {"key": scramble(key), "doc_id": ids[owner], "start": start, "count": count}
 
 
 def _minimizers(words: np.ndarray, windows: int, choices: int) -> tuple[np.ndarray, np.ndarray]:

@@ -34,7 +34,7 @@ def varied_texts() -> dict:
     passage, line, draw = prose(80, 1), prose(11, 2), random.Random(0)
     texts = [None, "", "short", "short", "q" * 99, "q" * 100, "q" * 101, "ab" * 20_000, "é漢" * 90]
     texts += [passage, passage, passage[:100], passage[7:106], passage[3:104], passage * 3]
-    texts += [prose(9000, 3), edited(prose(9000, 3), 300, 1)]
+    texts += [prose(20_000, 3), edited(prose(20_000, 3), 600, 1), "=" * 70_000]
     # These two would complete the passage if a window could cross from one into the next.
     texts += [prose(30, 4) + passage[200:260], passage[260:320] + prose(30, 5)]
     texts += [f"{prose(4, seed % 40)} {line} {prose(20, seed % 70)}" for seed in range(120)]
