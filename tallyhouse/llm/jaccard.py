@@ -10,7 +10,7 @@
 
 So a large group of near copies costs a few tiles per block, not a row per pair. Words are split at
 ASCII white space with A to Z lowered. A text of fewer words than a shingle is one shingle, and one
-without words links with nothing. Shingles are compared as 64-bit hashes. See ``corpus`` for odd
+without words links with nothing. Shingles are compared as hashes of 57 bits or more. See ``corpus`` for odd
 rows.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Entries, gram_hashes, run_heads, text_chunks
 from tallyhouse.llm.corpus import one_per_id, restrict, staged, texts_of, with_originals, without
-from tallyhouse.llm.prefixes import screening_prefix, signatures
+from tallyhouse.llm.prefixes import level, ranked, screening_prefix, signatures
 from tallyhouse.llm.recurrence import screen
 from tallyhouse.llm.tiles import DEGREES, LINKS, SPANNING_LINKS, verify
 from tallyhouse.operators.graphs import connected_components
@@ -145,32 +145,23 @@ class JaccardJoin:
         sums = sightings.groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("size", "surplus")))
         return staged(sums.where("surplus < 0").drop("surplus"), "loners")
 
-    def _is_enough(self, shared: Column) -> Column:
-        top, bottom = self._threshold.as_integer_ratio()
-        return shared.cast("long") * bottom >= F.col("size") * top
-
     def _rarest_first(self, sets: DataFrame) -> DataFrame:
-        """The sets' shared ``tokens`` and their ``frequencies`` in the global order.
+        """The sets that share enough ``tokens``, with just those, ranked and in the global order.
 
         ``family`` is a min-hash of a set's typical tokens. It only decides who shares a block.
         """
         tokens = sets.select("doc_id", "size", F.explode("tokens").alias("token"))
-        shared = tokens.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
-        ordered = F.sort_array(F.collect_list(F.struct("frequency", "token"))).alias("entries")
-        usual = F.get("entries", F.size("entries") / 2).frequency
-        typical = F.filter("entries", lambda entry: entry.frequency.between(usual / 2, usual * 2))
+        counts = tokens.groupBy("token").count().where("count > 1")
+        shared = counts.select("token", ranked(F.col("token"), F.col("count")).alias("ranked"))
+        usual = level(F.get("tokens", F.size("tokens") / 2))
+        typical = F.filter("tokens", lambda token: F.abs(level(token) - usual) <= 1)
+        top, bottom = self._threshold.as_integer_ratio()
         return (
             lookup(tokens, shared, "token")
             .groupBy("doc_id", "size")
-            .agg(ordered)
-            .where(self._is_enough(F.size("entries")))
-            .select(
-                "doc_id",
-                "size",
-                F.array_min(typical.token).alias("family"),
-                F.col("entries.token").alias("tokens"),
-                F.col("entries.frequency").alias("frequencies"),
-            )
+            .agg(F.sort_array(F.collect_list("ranked")).alias("tokens"))
+            .where(F.size("tokens").cast("long") * bottom >= F.col("size") * top)
+            .withColumn("family", F.array_min(F.transform(typical, lambda token: F.xxhash64(token))))
         )
 
     def _index(self, sets: DataFrame, settled: Column | None = None) -> tuple[DataFrame, DataFrame]:
@@ -253,8 +244,8 @@ def _block_signatures(
     batches: Iterator[pa.RecordBatch], threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
     def of_set(row: pa.StructScalar) -> np.ndarray:
-        tokens, frequencies = (row[name].values.to_numpy() for name in ("tokens", "frequencies"))
-        return signatures(tokens.view(np.uint64), frequencies, row["size"].as_py(), threshold)
+        tokens = row["tokens"].values.to_numpy().view(np.uint64)
+        return signatures(tokens, row["size"].as_py(), threshold)
 
     for batch in batches:
         found = [

@@ -11,15 +11,28 @@ from math import ceil
 from typing import TypeVar
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import extend_hashes, ranges
 
-# Tokens of up to this many sets are indexed singly, then in pairs; all others in triples.
-CLASS_LIMITS = (8, 256)
+# Tokens of up to 2**3 sets are indexed singly, those of up to 2**8 in pairs, the rest in triples.
+CLASS_LEVELS = (3, 8)
+HASH_BITS = 57
 
 Sizes = TypeVar("Sizes", int, np.ndarray)
 
 
+def ranked(token: Column, frequency: Column) -> Column:
+    """A token's hash led by its level, log2 of its frequency, so that rarer tokens sort first."""
+    leading = F.shiftleft(F.ceil(F.log2(frequency)), HASH_BITS)
+    return leading + F.shiftrightunsigned(token, 64 - HASH_BITS)
+
+
+def level(ranked_token: Column) -> Column:
+    return F.shiftright(ranked_token, HASH_BITS)
+
+
 def screening_prefix(size: Sizes, threshold: Fraction) -> tuple[Sizes, Sizes]:
     """The length of an extended prefix, and how much of it is in that of any similar set.
 
@@ -34,20 +47,18 @@ def screening_prefix(size: Sizes, threshold: Fraction) -> tuple[Sizes, Sizes]:
     return size - overlap + share(size, threshold / 4), share(overlap, threshold / 4)
 
 
-def signatures(
-    tokens: np.ndarray, frequencies: np.ndarray, size: int, threshold: Fraction
-) -> np.ndarray:
+def signatures(tokens: np.ndarray, size: int, threshold: Fraction) -> np.ndarray:
     """Hashes of which any two sets with a Jaccard similarity of ``threshold`` share at least one.
 
-    ``tokens`` are those of the set's ``size`` that other sets have too, sorted by frequency and
-    value. Combinations are formed within hashed cells of a class, and the number of cells follows
-    the size of the smaller set, which keeps the number of signatures linear in it.
+    ``tokens`` are those of the set's ``size`` that other sets have too, ``ranked`` and sorted.
+    Combinations are formed within hashed cells of a class, and the number of cells follows the
+    size of the smaller set, which keeps the number of signatures linear in it.
     """
     overlap = ceil(size * threshold)
     to_cover = len(tokens) - overlap + 1
     if to_cover <= 0:
         return tokens[:0]
-    arity = np.searchsorted(CLASS_LIMITS, frequencies) + 1
+    arity = np.searchsorted(CLASS_LEVELS, tokens >> HASH_BITS) + 1
     scales = range(_scale(overlap, threshold), _scale(size, threshold) + 1)
     found = [
         _combinations(tokens, arity, 2 ** (scale - 1), to_cover) if scale else tokens[:to_cover]
@@ -77,7 +88,7 @@ def _combinations(tokens: np.ndarray, arity: np.ndarray, cells: int, to_cover: i
     tokens, arity, cell = tokens[prefix], arity[prefix], cell[prefix]
     cell_end = np.searchsorted(cell, cell, side="right")
     last, hashes, found = np.arange(len(prefix)), tokens, []
-    for combined in range(1, len(CLASS_LIMITS) + 2):
+    for combined in range(1, len(CLASS_LEVELS) + 2):
         complete = arity[last] == combined
         found.append(hashes[complete])
         partners = np.where(complete, 0, cell_end[last] - last - 1)

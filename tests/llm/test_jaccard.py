@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.jaccard import JaccardJoin
-from tallyhouse.llm.prefixes import screening_prefix, signatures
+from tallyhouse.llm.prefixes import HASH_BITS, screening_prefix, signatures
 from tests.llm.support import by_id, documents, edited, prose, words
 
 
@@ -47,20 +47,24 @@ def varied_texts() -> dict:
     return {3 * number - 20: text for number, text in enumerate(texts)}
 
 
+def ranked_tokens(draw: np.random.Generator, levels: np.ndarray) -> np.ndarray:
+    hashes = draw.integers(0, 2**HASH_BITS, len(levels))
+    return np.sort(levels << HASH_BITS | hashes).astype(np.uint64)
+
+
 @pytest.mark.parametrize("threshold", ["4/5", "1/2", "9/10", "1"])
 def test_similar_sets_always_share_a_signature(threshold):
     threshold, draw = Fraction(threshold), np.random.default_rng(0)
     for _ in range(1500):
         union = int(draw.choice([1, 3, 5, 10, 21, 40, 100, 330]) + draw.integers(5))
-        tokens = draw.integers(0, 2**63, union).astype(np.uint64)
-        frequencies = np.sort(draw.choice([2, 100, 9999], union, p=draw.dirichlet([0.3] * 3)))
+        tokens = ranked_tokens(draw, draw.choice([1, 7, 13], union, p=draw.dirichlet([0.3] * 3)))
         # The worst case: the sets differ as much as they may, mostly in their rarest tokens.
         differing = int(union * (1 - threshold))
         missing = draw.permutation(min(union, differing * draw.integers(1, 4)))[:differing]
         found, prefixes, needs = [], [], []
         for lacking in np.split(missing, [draw.integers(differing + 1)]):
             held = np.delete(np.arange(union), lacking)
-            found.append(signatures(tokens[held], frequencies[held], len(held), threshold))
+            found.append(signatures(tokens[held], len(held), threshold))
             length, needed = screening_prefix(len(held), threshold)
             prefixes.append(held[:length])
             needs.append(needed)
@@ -69,10 +73,10 @@ def test_similar_sets_always_share_a_signature(threshold):
 
 
 def test_frequent_tokens_are_only_indexed_in_combinations():
-    tokens = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
-    rare, frequent = (signatures(tokens, np.full(5000, n), 5000, Fraction(4, 5)) for n in (2, 999))
-    assert set(rare) == set(tokens[:1001])
-    assert not set(frequent) & set(tokens) and len(frequent) < 3 * len(tokens)
+    rare, frequent = (ranked_tokens(np.random.default_rng(1), np.full(5000, n)) for n in (1, 10))
+    singles, combined = (signatures(tokens, 5000, Fraction(4, 5)) for tokens in (rare, frequent))
+    assert set(singles) == set(rare[:1001])
+    assert not set(combined) & set(frequent) and len(combined) < 3 * 5000
 
 
 @pytest.mark.parametrize("percent", [80, 50])
