@@ -217,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     erase = add(_erase, ["raw", "warehouse"])
     erase.add_argument("accounts", help="Parquet table with the customer_id of each account")
     erase.add_argument("--backup", nargs="*", default=[], help="folders with CSV backups")
-    erase.add_argument("--no-feed", dest="feed", action="store_false", help="there is no order feed")
+    erase.add_argument("--no-feed", dest="feed", action="store_false", help="no order_updates")
     add(_build, ["raw", "warehouse"], [dated])
     add(_report, ["warehouse", "report"], [filtered])
     export = add(_export, ["warehouse"], [dated, filtered])

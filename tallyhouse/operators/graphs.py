@@ -173,7 +173,8 @@ def _best_moves(nodes: DataFrame, links: DataFrame, hubs: HotKeys, total: float)
     )
     # Joining is worth the weight that ties the node to a community, less what chance predicts.
     others = F.expr("volume - if(option = label, strength, 0)")
-    loss, elsewhere = others / total * F.col("strength") - F.col("weight"), F.expr("option != label")
+    loss = others / total * F.col("strength") - F.col("weight")
+    elsewhere = F.col("option") != F.col("label")
     best = F.min(F.struct(loss, elsewhere, F.col("option").alias("label"), "volume"))
     own = {"inside": "weight", "volume": "volume"}
     at_home = (F.max(F.when(~elsewhere, F.col(own[name]))).alias(name) for name in own)

@@ -2,9 +2,9 @@
 
 Items that are too rare to reach the minimum count go first. An ordinary basket is then one short
 array, so its pairs are few. A large basket stays one row per item and is not expanded into its
-pairs. The prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006) finds the pairs
-that can still reach the minimum count, and only those are looked up in it. Longer sets grow from
-frequent ones, level by level (Zaki, 2000).
+pairs. The prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006) finds the
+pairs that can still reach the minimum count, and only those are looked up in it. Longer sets grow
+from frequent ones, level by level (Zaki, 2000).
 """
 
 from functools import cached_property, reduce
@@ -204,6 +204,6 @@ def _grow(occurrences: DataFrame, pairs: DataFrame) -> DataFrame:
     ends = {"a": F.least("tip.item", "next.item"), "b": F.greatest("tip.item", "next.item")}
     merged = tiled_join(occurrences, others, ["basket", "stem"]).where("tip < next")
     hot = hot_keys(pairs, "a", "b", rows_each="baskets")
-    return salted_join(merged.withColumns(ends), pairs, hot, "left_semi").select(
-        "basket", F.array_append("stem", F.col("tip.item")).alias("stem"), F.col("next").alias("tip")
-    )
+    promising = salted_join(merged.withColumns(ends), pairs, hot, "left_semi")
+    stem = F.array_append("stem", F.col("tip.item"))
+    return promising.select("basket", stem.alias("stem"), F.col("next").alias("tip"))

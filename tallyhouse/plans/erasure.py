@@ -49,7 +49,7 @@ class Erasure:
                 store.forget_earlier(name)
 
     def audit(self, store: Store) -> DataFrame:
-        """For each stored id: its ``copies``, whether it is ``erased``, and its ``details_left``."""
+        """Per stored id: its ``copies``, whether it is ``erased``, and its ``details_left``."""
 
         def by_id(name: str, table: DataFrame) -> DataFrame:
             details = sum(F.isnotnull(column).cast("int") for column in PERSONAL[name][1])

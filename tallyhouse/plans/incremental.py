@@ -6,7 +6,7 @@ reads the ranges that it touches, and never the extract again.
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -111,7 +111,7 @@ class CustomerTotals:
         self.table.replace(_metrics(customers, self.days.read()), step)
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply a delivery: take each changed order from its former buyer and give it to the new."""
+        """Apply a delivery: each changed order leaves its former buyer and joins the new one."""
         step = begin_step(self.facts.table, self.days, self.table)
         with briefly_staged(self.facts.changes(updates), "changed-orders") as changes:
             self.facts.table.upsert(changes, step)
@@ -189,7 +189,7 @@ def _by_day(facts: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _day_sums() -> list:
+def _day_sums() -> list[Column]:
     return [total("orders").alias("orders"), total_amount("spent").alias("spent")]
 
 

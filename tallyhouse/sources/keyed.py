@@ -43,7 +43,7 @@ class KeyedTable:
     An upsert writes only the changed rows, as a new layer of their ranges, and a range is folded
     into one layer after ``compact_every`` changes. A write counts once its marker exists, so
     readers never see half of one. One writer at a time. A key that does not start with a whole
-    number has a single range.
+    number has a single range, and a table without a key can only be replaced.
 
     A writer removes what it wrote itself once that has been out of use for ``KEEP_VERSIONS``
     writes. ``superseded`` lists what earlier writers left behind.
@@ -62,11 +62,11 @@ class KeyedTable:
         self.schema = schema.toNullable()
         self.key = list(key)
         self.compact_every = compact_every
-        self._is_ranged = schema[self.key[0]].dataType == LONG
+        self._is_ranged = bool(key) and schema[key[0]].dataType == LONG
         self._last_used: dict[str, int] = {}
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows, which later writes don't change; or just the ranges ``near`` some ids."""
+        """A snapshot of all rows, or of just the ranges that the ids in ``near`` fall into."""
         snapshot, _ = self._snapshots()
         numbers = list(snapshot.ranges)
         if near is not None and len(numbers) > 1:

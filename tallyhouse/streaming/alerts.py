@@ -14,6 +14,8 @@ from tallyhouse.streaming.runner import Job
 STALLED_HOURS = 48
 ALERT_SCHEMA = schema_of(order_id=LONG, processing_since=MOMENT, resolved_at=MOMENT)
 
+_DEADLINES = schema_of(deadline=LONG, order_id=LONG)
+
 
 def keep_stalled_orders(
     updates: DataFrame, home: str, interval: str | None = None, hours: float = STALLED_HOURS
@@ -29,7 +31,7 @@ def keep_stalled_orders(
     in_processing = ~F.col("is_deleted") & (F.col("status") == PROCESSING)
     changes = updates.select("order_id", *VERSION, in_processing.alias("in_processing"))
     history = job.table("status_changes", changes.schema, "order_id", "update_id")
-    deadlines = job.table("deadlines", schema_of(deadline=LONG, order_id=LONG))
+    deadlines = job.table("deadlines", _DEADLINES, *_DEADLINES.names)
     clock = job.table("clock", schema_of(changed_at=MOMENT))
     alerts = job.table("stalled_orders", ALERT_SCHEMA, "order_id")
 

@@ -47,8 +47,8 @@ class Job:
         self._tables: list[KeyedTable] = []
 
     def table(self, name: str, schema: StructType, *key: str) -> KeyedTable:
-        """Open or create a table of this job. Without a ``key``, all its columns are the key."""
-        table = KeyedTable(self._spark, f"{self._home}/{name}", schema, key or schema.names)
+        """Open or create a table of this job."""
+        table = KeyedTable(self._spark, f"{self._home}/{name}", schema, key)
         self._tables.append(table)
         return table
 
@@ -66,7 +66,7 @@ class Job:
         A batch merges its own copies before the shuffle, however many there are, and is then held
         against the stored identities in its ranges of ids. Rows with a null in theirs always pass.
         """
-        seen = self.table("seen", stream.select(*identity).schema)
+        seen = self.table("seen", stream.select(*identity).schema, *identity)
 
         def first_sightings(batch: DataFrame, batch_id: int) -> None:
             unseen = batch.distinct().join(seen.read(near=batch), list(identity), "left_anti")

@@ -90,7 +90,8 @@ def keep_customer_metrics(
         added, sums = customer_metrics(priced(batch)), _sums("total_orders", "total_spent")
         metrics.upsert(metrics.combined_with(added, *sums, *dates), batch_id)
 
-    job.run_without_copies(orders.select("order_id", "customer_id", "order_date"), ["order_id"], add)
+    narrow = orders.select("order_id", "customer_id", "order_date")
+    job.run_without_copies(narrow, ["order_id"], add)
     return metrics.read()
 
 
@@ -102,8 +103,8 @@ def keep_kpis(
     Distinct counts don't add up, so the buyers so far are stored, and a batch counts its new ones.
     """
     job = Job(orders.sparkSession, home, interval)
-    buyers = job.table("buyers", schema_of(customer_id=LONG))
-    running = job.table("running_kpis", KPI_SCHEMA, "total_revenue")
+    buyers = job.table("buyers", schema_of(customer_id=LONG), "customer_id")
+    running = job.table("running_kpis", KPI_SCHEMA)
     priced = _pricing(items)
 
     def figures(parts: DataFrame) -> DataFrame:

@@ -133,7 +133,7 @@ def _ids(spark: SparkSession, name: str, first: int, count: int) -> DataFrame:
 
 
 def _numbered_in_blocks(spark: SparkSession, count: int, size: Column) -> DataFrame:
-    """The generated order ids with their ``lines`` and ``last_line_id``; each task makes a block."""
+    """The generated order ids with their ``lines`` and ``last_line_id``, a block per task."""
     width = min(count // spark.sparkContext.defaultParallelism + 1, ROWS_PER_TASK)
     blocks, first = count // width + 1, F.col("block") * width + FIRST_ORDER_ID
     sized = (

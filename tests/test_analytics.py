@@ -75,8 +75,8 @@ def test_a_price_change_spans_a_null_entry_and_counts_its_observed_days(table):
 def test_a_line_is_mispriced_against_the_price_of_its_own_day(table):
     days = ["2024-12-31", "2025-01-31", "2025-02-01"]
     orders = table(ORDERS, records("order_id order_date", *enumerate(days)))
-    sold = [(n, n, 1, 3, 10) for n in range(3)]
-    items = table(ORDER_ITEMS, records("order_item_id order_id product_id quantity unit_price", *sold))
+    sold = [(n, n, 1, 3, 30, 10) for n in range(3)]
+    items = table(ORDER_ITEMS, records(f"{LINES} unit_price", *sold))
     log = [(1, 1, "2025-01-01", 10), (2, 1, "2025-02-01", 8)]
     changes = table(PRICE_CHANGES, records("change_id product_id effective_date price", *log))
     found = pricing.mispriced_lines(items, orders, changes)

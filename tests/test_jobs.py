@@ -55,7 +55,9 @@ def test_a_faulty_delivery_replaces_no_raw_table(spark, pocket, tmp_path):
     assert store.read(schemas.CUSTOMERS).count() == 6
 
 
-@pytest.mark.parametrize("kind, job", [(ParquetStore, raw.load_raw_tables), (CsvStore, raw.back_up)])
+@pytest.mark.parametrize(
+    "kind, job", [(ParquetStore, raw.load_raw_tables), (CsvStore, raw.back_up)]
+)
 def test_a_load_or_backup_that_fails_halfway_keeps_all_tables(spark, pocket, tmp_path, kind, job):
     store = kind(spark, tmp_path / "stored")
     job(ParquetStore(spark, pocket), store)
@@ -63,7 +65,7 @@ def test_a_load_or_backup_that_fails_halfway_keeps_all_tables(spark, pocket, tmp
         pocket,
         tmp_path / "faulty",
         shop_customers="FROM shop_customers LIMIT 1",
-        shop_order_items="SELECT * REPLACE (quantity + 9000000000 AS quantity) FROM shop_order_items",
+        shop_order_items="SELECT * REPLACE (9000000000 AS quantity) FROM shop_order_items",
     )
     with pytest.raises(Exception, match="quantity is int and can't hold"):
         job(ParquetStore(spark, faulty), store)
@@ -182,16 +184,13 @@ def test_late_lines_count_once_across_a_failure_and_a_replay(spark, pocket, tmp_
 
 def test_no_file_holds_an_erased_detail(spark, tmp_path):
     # The names and addresses are made up for this test.
-    moved = (1, "2026-01-01", "2026-01-01", False, 11, 1, "Erased Way")
     source = write_shop(
         tmp_path / "source",
-        shop_customers=records("customer_id city is_active", (1, "Erased", False), (2, "Kept", None)),
+        shop_customers=records("customer_id city is_active", (1, "Erased", False), (2, "", None)),
         shop_orders=records(
             "order_id customer_id shipping_address", (11, 2, "Erased Road"), (12, 2, "Kept Road")
         ),
-        order_updates=records(
-            "update_id changed_at received_at is_deleted order_id customer_id shipping_address", moved
-        ),
+        order_updates=[dict(update_id=1, order_id=11, customer_id=1, shipping_address="Erased")],
     )
     erase_customer_data(spark, source, tmp_path / "stored")
     contents = [

@@ -93,7 +93,7 @@ def test_ranking_numbers_heavy_ties_across_ranges(shuffling):
 def test_a_histogram_finds_any_position_among_ties_and_scattered_keys(spark):
     keys = [-(2**63), *range(-5, 40), 2**20, 2**40, 2**40 + 1, 2**63 - 1]
     rows = sorted((key % 7 // 5, key) for key in keys)
-    histogram = Histogram(spark.createDataFrame(rows, "days int, id long").coalesce(1), "days", "id")
+    histogram = Histogram(spark.createDataFrame(rows, "day int, id long").coalesce(1), "day", "id")
     for position in (1, 2, 17, histogram.size):
         assert histogram.at(position) == rows[position - 1]
 
@@ -197,7 +197,7 @@ def test_communities_end_only_when_no_move_would_raise_modularity(spark):
         inside = sum(2 * weight for (a, b), weight in edges.items() if home[a] == home[b])
         return inside / total - sum((volume / total) ** 2 for volume in volumes.values())
 
-    graph = spark.createDataFrame([(*e, w) for e, w in edges.items()], "a long, b long, weight long")
+    graph = spark.createDataFrame([(*e, w) for e, w in edges.items()], ["a", "b", "weight"])
     found = dict(rows_of(graphs.communities(graph), "node", "community"))
     moves = [{node: found[to]} for ends in edges for node, to in (ends, ends[::-1])]
     assert max(modularity(found | move) for move in moves) <= modularity(found) + 1e-5

@@ -60,7 +60,7 @@ def test_a_failed_write_replaces_none_of_its_tables(spark, store):
 
 
 @pytest.mark.parametrize("renames, survivor", [(1, "old"), (2, "new")])
-def test_a_writer_that_dies_amid_the_switch_leaves_a_whole_table(spark, tmp_path, renames, survivor):
+def test_an_interrupted_switch_leaves_a_whole_table(spark, tmp_path, renames, survivor):
     store, move = ParquetStore(spark, tmp_path), Folder.move
     store.write("pairs", pairs(spark, (1, "old")))
     allowed = iter(range(renames))

@@ -7,7 +7,12 @@ import pytest
 from tallyhouse.measures import queries as measures
 from tallyhouse.plans.queries import PLAIN_NAMES
 from tallyhouse.plans.raw import load_raw_tables
-from tallyhouse.plans.report import deliver_dashboard, export_orders, sales_report, write_sales_report
+from tallyhouse.plans.report import (
+    deliver_dashboard,
+    export_orders,
+    sales_report,
+    write_sales_report,
+)
 from tallyhouse.plans.warehouse import build_warehouse, run_sql
 from tallyhouse.registry import named_queries, plain_sql
 from tallyhouse.reports import panels
