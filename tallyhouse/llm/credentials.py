@@ -38,15 +38,17 @@ class Rule:
 _VALUE = "[A-Za-z0-9+/_.=-]"
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_IS = f"(?i:password|passwd|secret|token|api_?key){_IS}"
+_ASSIGNMENT = f"{_SECRET_IS}{_VALUE}+"
 _BASE64 = "[A-Za-z0-9+/]"
+_PORT = "(?::[0-9]+)?"
 
 STRONG_RULES = (
-    Rule("assign", SECRET, f"{_SECRET_IS}{_VALUE}+", True, f"^{_SECRET_IS}{_VALUE}{{12}}"),
+    Rule("assign", SECRET, _ASSIGNMENT, True, f"^{_SECRET_IS}{_VALUE}{{12}}"),
     Rule("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", True),
     Rule("hex", SECRET, "[0-9a-f]{16,}", True),
 )
 WEAK_RULES = (
-    Rule("short_secret", SECRET, f"{_SECRET_IS}{_VALUE}+", False, f"^{_SECRET_IS}{_VALUE}{{4,11}}$"),
+    Rule("short_secret", SECRET, _ASSIGNMENT, confirm=f"^{_SECRET_IS}{_VALUE}{{4,11}}$"),
     Rule(
         "bare_key",
         SECRET,
@@ -59,7 +61,7 @@ WEAK_RULES = (
         f"(?i:user(?:_?name)?|login|(?:client|account|key)_?id){_IS}[A-Za-z0-9_.@-]{{3,}}",
     ),
     Rule("url", ENDPOINT, r"""\b[A-Za-z][A-Za-z0-9+]{1,15}://[^\s"'<>]*[^\s"'<>.,;)]"""),
-    Rule("host", ENDPOINT, f"(?i:host(?:name)?|server){_IS}[A-Za-z0-9.-]{{3,}}+(?!://)(?::[0-9]+)?"),
+    Rule("host", ENDPOINT, f"(?i:host(?:name)?|server){_IS}[A-Za-z0-9.-]{{3,}}+(?!://){_PORT}"),
     Rule("address", ENDPOINT, r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?::[0-9]+)?(?!\.?[0-9])"),
 )
 RULES = (*STRONG_RULES, *WEAK_RULES)
@@ -98,6 +100,7 @@ def _parts(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The confirmed matches, each with its offsets and the number of its scope."""
     found = scanned.select("doc_id", F.inline("matches")).repartition("doc_id")
     of_rule = Window.partitionBy("doc_id", "rule").orderBy("index")
+    in_text = Window.partitionBy("doc_id").orderBy("start")
     is_break = F.col("rule") == len(rules)
     described = {
         name: F.get(F.lit([getattr(rule, name) for rule in rules]), "rule")
@@ -106,7 +109,7 @@ def _parts(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return (
         found.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(of_rule))
         .withColumn("start", F.col("end") - F.col("length"))
-        .withColumn("scope", F.count_if(is_break).over(Window.partitionBy("doc_id").orderBy("start")))
+        .withColumn("scope", F.count_if(is_break).over(in_text))
         .where(F.col("confirmed") & ~is_break)
         .select("doc_id", "scope", "rule", "start", "end")
         .withColumns(described)

@@ -60,7 +60,7 @@ def hash_replicas(
 
 
 def suspect_extents(trees: DataFrame, replicas: Sequence[str]) -> DataFrame:
-    """The leaves that are damaged or not the same in all ``replicas``, found from the roots down."""
+    """The leaves that are damaged or differ between ``replicas``, found from the roots down."""
     trees = trees.where(F.col("replica").isin(*replicas))
     sound = (F.count("*") == len(replicas)) & F.bool_and("intact")
     agreed = sound & (F.min("digest") == F.max("digest"))

@@ -10,7 +10,7 @@
 
 So a large group of near copies costs a few tiles per block, not a row per pair. Words are split at
 ASCII white space with A to Z lowered. A text of fewer words than a shingle is one shingle, and one
-without words links with nothing. Shingles are compared as hashes of 57 bits or more. See ``corpus`` for odd
+without words links with nothing. Shingles are compared as 57-bit hashes. See ``corpus`` for odd
 rows.
 """
 
@@ -87,7 +87,7 @@ class JaccardJoin:
         Links are counted inside their tiles and never listed.
         """
         members = staged(self.members(), "members")
-        copies = members.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("copies"))
+        copies = members.groupBy("original").count().toDF("doc_id", "copies")
         blocks, postings = self._index(self._sets.join(copies, "doc_id"))
         others = verify(_shared_tiles(postings, postings), blocks, self._threshold, DEGREES)
         own = copies.selectExpr("doc_id", "copies - 1")
@@ -101,7 +101,8 @@ class JaccardJoin:
         most of a large group, and tiles within one component are then not needed.
         """
         blocks, postings = self._index(self._sets)
-        spread = postings.groupBy("signature").agg(F.count("*").alias("n"), F.min("block").alias("b"))
+        first_block = F.min("block").alias("b")
+        spread = postings.groupBy("signature").agg(F.count("*").alias("n"), first_block)
         crowded = staged(spread.where(F.col("n") > CROWDED_BLOCKS).drop("n"), "crowded")
         calm = lookup(postings, crowded, "signature", "left_anti")
         stars = lookup(postings, crowded, "signature").select(F.col("block").alias("a"), "b")
@@ -228,9 +229,9 @@ def _prefix_entries(rows: pa.Table, words: int, threshold: Fraction) -> Entries:
 def _surpluses(entries: Entries, threshold: Fraction) -> Entries:
     """Rows that add up to a set's recurring tokens, less the number that it needs for a link."""
     telling = entries["recurs"] | (entries["size"] > 0)
-    ids, sizes, recurs = (entries[name][telling].astype(int) for name in ("doc_id", "size", "recurs"))
+    ids, sizes = entries["doc_id"][telling], entries["size"][telling].astype(np.int64)
     _, needed = screening_prefix(sizes, threshold)
-    return {"doc_id": ids, "size": sizes, "surplus": recurs - needed}
+    return {"doc_id": ids, "size": sizes, "surplus": entries["recurs"][telling] - needed}
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:

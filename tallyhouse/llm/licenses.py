@@ -47,7 +47,7 @@ class Template(NamedTuple):
 
 
 class Alignment(NamedTuple):
-    """Words ``start`` to ``end`` of a text hold ``matched`` template words, ``required`` of them."""
+    """Words ``start`` to ``end`` hold ``matched`` template words, ``required`` of them."""
 
     score: int
     required: int
@@ -127,7 +127,8 @@ class LicenseIndex:
         if not found:
             return []
         in_word = np.frombuffer(folded, np.uint8) != ord(" ")
-        starts, ends = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2).T
+        edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
         taken, matches = np.zeros(len(words), bool), []
         for _, negated, first, after, license in sorted(found):
             if not taken[first:after].any():

@@ -76,7 +76,7 @@ def _scale(size: int, threshold: Fraction) -> int:
 
 
 def _combinations(tokens: np.ndarray, arity: np.ndarray, cells: int, to_cover: int) -> np.ndarray:
-    """The combinations in the shortest prefix that takes ``to_cover`` deletions to break them all."""
+    """The combinations in the shortest prefix that needs ``to_cover`` deletions to lose all."""
     cell = arity * cells + (tokens % cells).astype(np.int64)
     by_cell = np.argsort(cell, kind="stable")
     earlier = np.empty_like(cell)

@@ -38,7 +38,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Each document's number of tokens; by default under a model in the folder ``TOKENIZER_DIR``."""
+    """Each document's number of tokens; by default under a model in ``TOKENIZER_DIR``."""
     model = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes()
     counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), model)
     return counted.select("doc_id", "source", "n_tokens", "n_unigram_tokens")
@@ -78,7 +78,9 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
+def exact_duplicates(
+    spark: SparkSession, data_dir: str, index_path: str | None = None
+) -> DataFrame:
     """Each document with the first of those that have its text, from an index of digests.
 
     The corpus enters the index as two deliveries in the order of its ids, so the newer half is

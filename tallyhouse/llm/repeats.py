@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import GOLDEN, Entries, extend_hashes, ranges, run_heads, scramble
-from tallyhouse.llm.corpus import restrict, staged, texts_of, with_originals
+from tallyhouse.llm.corpus import restrict, staged, texts_of, with_originals, without
 from tallyhouse.llm.recurrence import screen
 from tallyhouse.llm.run_index import RunIndex
 from tallyhouse.session import shuffle_partitions
@@ -36,18 +36,19 @@ SEGMENT_BYTES = 2**16
 
 # Anchors are chosen this many windows at a time, so that a rank and an offset fit 16 bits each.
 _SLICE = 2**15
+_WINDOW_RANGES = "doc_id long, start int, count int"
 
 
 def find_repeats(
     docs: DataFrame, window: int = WINDOW_BYTES, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """Each ``doc_id`` that repeats something, with the maximal byte ``spans`` (start, end) to cut."""
+    """Each ``doc_id`` that repeats something, with the maximal ``spans`` of bytes to cut."""
     if not 8 <= window <= _SLICE:
         raise ValueError(f"a window must have 8 to {_SLICE} bytes")
     texts = texts_of(docs)
     members = with_originals(texts).where(F.col("n_bytes") >= window)
     is_copy = F.col("doc_id") != F.col("original")
-    originals = restrict(texts, F.col("doc_id"), members.where(is_copy).select("doc_id"), "left_anti")
+    originals = without(texts, members.where(is_copy))
     total = members.where(~is_copy).agg(F.sum("n_bytes")).first()[0] or 0
 
     suspects = screen(
@@ -55,7 +56,7 @@ def find_repeats(
         partial(_anchor_entries, window=window),
         {"start": np.int32, "count": np.uint16},
         _recurring,
-        "doc_id long, start int, count int, anchor long",
+        f"{_WINDOW_RANGES}, anchor long",
         expected_keys=2 * total // (window - _anchor_bytes(window) + 2),
     )
     listed = F.collect_list(F.struct("start", "count", "anchor")).alias("pieces")
@@ -148,7 +149,7 @@ def _first_occurrences(pieces: DataFrame, window: int, shard_bytes: int) -> Data
         indexed.withColumn("shard", F.pmod(anchor, F.lit(shards)).cast("int"))
         .repartitionById(tasks, "shard")
         .groupBy("shard")
-        .applyInArrow(lambda shard: _first_windows(shard, window), "doc_id long, start int, count int")
+        .applyInArrow(lambda shard: _first_windows(shard, window), _WINDOW_RANGES)
     )
     return _counted(firsts, -1).union(_counted(in_crowds, -1)).union(_counted(doubtful, 1))
 

@@ -155,7 +155,7 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:
-    """The library does not tell a model's kind, but only unigram models rank their segmentations."""
+    """A model does not tell its kind, but only unigram ones can rank their segmentations."""
     try:
         return bool(model.nbest_encode("a", nbest_size=1))
     except RuntimeError:

@@ -125,9 +125,10 @@ def encode_record(page_id: int | None, url: bytes | None, html: bytes | None, da
     block = html or b""
     address = quote(url or b"about:blank", safe="%/:=&?~#+!$,;'@()*[]")
     digest = hashlib.sha256(block).hexdigest()
+    record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{address} {page_id} {digest}")
     fields = {
         "WARC-Type": "resource",
-        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{address} {page_id} {digest}').urn}>",
+        "WARC-Record-ID": f"<{record_id.urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": address,
         "WARC-Block-Digest": f"sha256:{digest}",

@@ -40,9 +40,11 @@ def test_pages_survive_a_round_trip_through_several_files(spark, tmp_path):
     written = warc.write_archive(pages(spark, PAGES + ODD_PAGES), folder, NOON, 2**17)
     records = warc.read_archive(spark, folder).collect()
     assert written.count() > 3 and all(record.intact for record in records)
-    assert sorted(r.block.decode() for r in records) == sorted(p[2] or "" for p in PAGES + ODD_PAGES)
+    stored = sorted(record.block.decode() for record in records)
+    assert stored == sorted(html or "" for *_, html in PAGES + ODD_PAGES)
     first = gzip.decompress(min(Path(folder).glob("*.gz")).read_bytes())
-    assert first.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n") and b"2026-01-01T12:00:00Z" in first
+    assert first.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n")
+    assert b"WARC-Date: 2026-01-01T12:00:00Z" in first
     with pytest.raises(FileExistsError):
         warc.write_archive(pages(spark, PAGES), folder, NOON)
 

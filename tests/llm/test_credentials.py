@@ -31,7 +31,8 @@ def brute_force(text: str | None) -> tuple:
 
 
 def test_strong_findings_equal_brute_force(spark, tmp_path):
-    parts = ["Token", "api_key", "=", ": ", '"', " ", "🛒é", "\n\n", "AKIA", KEY_ID, "0123abcd", "zz"]
+    parts = ["Token", "api_key", "=", ": ", '"', " ", "🛒é", "\n\n", "zz"]
+    parts += ["AKIA", KEY_ID, "0123abcd"]
     draw = random.Random(0)
     texts = [None, "", f"{prose(30_000, 1)} {KEY_ID} " * 3, *stored_texts("sf0.01").values()]
     texts += ["".join(draw.choices(parts, k=60)) for _ in range(400)]
@@ -70,7 +71,7 @@ def test_links_among_many_parts_equal_brute_force(spark):
     expected = [
         (start, end)
         for start, end, part, scope in placed
-        if any(p != part and s == scope and a - 25 <= end and start <= b + 25 for a, b, p, s in placed)
+        if any(max(a - end, start - b) <= 25 for a, b, p, s in placed if p != part and s == scope)
     ]
     (findings,) = by_id(find_secrets(documents(spark, {1: text}), max_gap=25), "findings").values()
     assert [(finding.start, finding.end) for finding in findings] == expected

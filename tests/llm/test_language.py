@@ -33,8 +33,9 @@ def test_held_out_documents_and_pages_are_identified(spark):
     right = by_id(found.where("accepted"), "language").items() & by_id(held_out, "lang").items()
     assert len(right) >= 0.98 * held_out.count()
 
-    found = language.identify_languages(language.page_evidence(pages), fitted).join(pages, "page_id")
-    in_address = [(re.search(r"\w/(\w\w)/", row.url)[1], row.language) for row in found.collect()]
+    found = language.identify_languages(language.page_evidence(pages), fitted)
+    rows = found.join(pages, "page_id").collect()
+    in_address = [(re.search(r"\w/(\w\w)/", row.url)[1], row.language) for row in rows]
     assert np.mean([expected == got for expected, got in in_address]) >= 0.97
 
 
@@ -55,7 +56,8 @@ def test_markup_suffix_and_host_decide_what_the_text_leaves_open(spark, model):
 
 def test_a_language_that_every_template_declares_is_no_evidence(spark, model):
     background = [(prose(30, n, lang), "en", None) for n, lang in enumerate(LANGUAGES * 300)]
-    declaring, silent, *_ = verdicts(spark, model, [(SHARED, "en", ""), (SHARED, "", ""), *background])
+    cases = [(SHARED, "en", ""), (SHARED, "", "")]
+    declaring, silent, *_ = verdicts(spark, model, cases + background)
     assert abs(declaring.confidence - silent.confidence) < 0.02 and not declaring.accepted
 
 
@@ -67,7 +69,8 @@ def test_texts_in_no_known_language_go(spark, model):
 def test_evidence_is_read_from_markup_and_address(spark):
     html = """<HTML xml:lang='DE-at'><script>a = "</p>"</script><!-- x --><p>Hallo&amp;</p>"""
     rows = [(1, " HTTP://me@WWW.Shop.AT.:80/x.fr", html), (2, None, None), (3, "junk", "<nav>open")]
-    found = language.page_evidence(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = language.page_evidence(pages)
     assert [(text and text.strip(), *rest) for _, text, *rest in rows_of(found)] == [
         ("Hallo", "de", "www.shop.at"),
         (None, None, None),

@@ -30,7 +30,8 @@ def test_every_template_is_found_where_it_stands_and_not_as_a_relative(name, wor
 
 
 def test_an_edited_text_is_found_with_its_coverage():
-    words = max((text for name, text in WORDINGS if name == "MIT"), key=len).replace("/", " ").split()
+    full_text = max((text for name, text in WORDINGS if name == "MIT"), key=len)
+    words = full_text.replace("/", " ").split()
     changed = [*words[:10], "inserted", "words", *words[10:30], "other", *words[35:]]
     ((*_, name, coverage),) = INDEX.scan(" ".join(changed))
     assert (name, coverage) == ("MIT", (len(words) - 5) / len(words))

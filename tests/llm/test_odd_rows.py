@@ -64,7 +64,7 @@ def results(request, spark, tmp_path_factory):
 
     def apply(operator, is_empty: bool):
         own = session(spark, {})
-        docs = read_table(own, folder, "documents").where(F.lit(not is_empty) | (F.col("doc_id") < 0))
+        docs = read_table(own, folder, "documents").where("doc_id < 0" if is_empty else "true")
         clashing = docs.select("*", *(F.lit("mine").alias(name) for name in CLASHING))
         return operator(own, clashing, folder).collect()
 
