@@ -24,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import document_id, document_text, one_per_id, restrict, staged, without
-from tallyhouse.operators.ranking import top_within
+from tallyhouse.llm.corpus import document_id, document_text, one_per_id, staged, without
 from tallyhouse.operators.skew import lookup
 
 UNDETERMINED = "und"
@@ -87,20 +86,19 @@ class TextModel:
 
 
 def fit_text_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> TextModel:
-    """Learn from at most ``per_language`` documents of each ``lang``, drawn by a hash of their ids.
+    """Learn from the documents of each ``lang``, or from about ``per_language`` if it has more.
 
-    Rows without a label are left out. Without any, the model knows no language but ``und``.
+    They are drawn by a hash of their ids. Rows without a label are left out; without any, the model
+    knows no language but ``und``.
     """
-    rows = one_per_id(labelled.select("doc_id", "text", "lang")).where("lang IS NOT NULL")
-    ids = rows.select(document_id().alias("doc_id"), "lang")
-    drawn = top_within(ids, ["lang"], [F.xxhash64("doc_id"), "doc_id"], per_language)
-    drawn = staged(drawn, "language-sample")
-    labels = drawn.select("lang").distinct().take(MAX_LANGUAGES + 1)
-    if len(labels) > MAX_LANGUAGES:
+    rows = labelled.where("lang IS NOT NULL")
+    sizes = dict(rows.groupBy("lang").count().take(MAX_LANGUAGES + 1)) or {UNDETERMINED: 1}
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    languages = tuple(sorted(row.lang for row in labels)) or (UNDETERMINED,)
+    languages = tuple(sorted(sizes))
 
-    sample = restrict(rows, document_id(), drawn.select("doc_id"))
+    size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
+    sample = rows.where(F.pmod(F.xxhash64(document_id()), size) < per_language)
     found = (
         sample.select("lang", F.make_valid_utf8(document_text()).alias("text"))
         .mapInArrow(partial(_count_trigrams, languages=languages), "cell long, n long")
