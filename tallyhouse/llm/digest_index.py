@@ -61,7 +61,8 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that a delivery would add."""
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+        # Staged, or Spark would move the anti-join below the grouping and shuffle every copy.
+        firsts = staged(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")), "firsts")
         # Dealt like the index, so that each task merges one bucket and appends one file to it.
         by_bucket = firsts.repartition(self.buckets, "digest")
         return by_bucket.join(self.entries().hint("merge"), "digest", "left_anti")
