@@ -97,8 +97,8 @@ def fit_text_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     languages = tuple(sorted(sizes))
 
-    size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64(document_id()), size) < per_language)
+    size_of = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))
+    sample = rows.where(F.pmod(F.xxhash64(document_id()), size_of[F.col("lang")]) < per_language)
     found = (
         sample.select("lang", F.make_valid_utf8(document_text()).alias("text"))
         .mapInArrow(partial(_count_trigrams, languages=languages), "cell long, n long")
@@ -159,11 +159,12 @@ def identify_languages(
     by_claim = groups.groupBy("declared").agg(votes.alias("declared_votes"))
     rows = lookup(rows, by_claim, "declared", keys_from=scored)
 
-    prior = _suffix_prior(model.languages, (declaring + silent + 1) / (declaring + silent + 1).sum())
+    corpus = declaring + silent + 1
+    prior = _suffix_prior(model.languages, corpus / corpus.sum())
     for level in ("suffix", "domain", "host"):
         counts = F.zip_with(_others(level), prior, lambda n, above: n + PRIOR_STRENGTH * above)
         rows, prior = _normalised(rows, "prior", counts), F.col("prior")
-    evidence = F.zip_with("likelihoods", _claim_likelihoods(model.languages, declaring), _product)
+    evidence = F.zip_with("vote", _claim_likelihoods(model.languages, declaring), _product)
     rows = _normalised(rows, "posterior", F.zip_with(prior, evidence, _product))
 
     def best(scores: str) -> Column:
@@ -176,7 +177,7 @@ def identify_languages(
         F.col("row")
         .withField("language", best("posterior"))
         .withField("confidence", confidence)
-        .withField("text_language", best("likelihoods"))
+        .withField("text_language", best("vote"))
         .withField("accepted", F.col("known") & (confidence >= min_confidence))
     )
     return rows.select(verdict.alias("row")).select("row.*")
@@ -191,7 +192,7 @@ def drop_unidentified(
 
 
 def _score(records: DataFrame, model: TextModel, min_familiarity: float) -> DataFrame:
-    """Each record's groups, its text ``likelihoods``, and those as a ``vote`` if it is ``known``."""
+    """Each record's groups and ``vote``: its text's relative likelihoods, if it is ``known``."""
     size = len(model.languages)
 
     @F.arrow_udf("array<double>")
@@ -199,23 +200,21 @@ def _score(records: DataFrame, model: TextModel, min_familiarity: float) -> Data
         return pa.array([model.score(text.as_py()) for text in texts], pa.list_(pa.float64()))
 
     host = F.coalesce("host", F.lit(""))
-    passed_on = F.struct("*").withField("language", F.lit("")).dropFields("text", "declared", "host")
+    passed_on = F.struct("*").withField("language", F.lit(""))
     scored = records.select(
-        passed_on.alias("row"),
+        passed_on.dropFields("text", "declared", "host").alias("row"),
         F.coalesce("declared", F.lit("")).alias("declared"),
         host.alias("host"),
         F.substring_index(host, ".", -2).alias("domain"),
         F.regexp_extract(host, r"\.([^.]+)$", 1).alias("suffix"),
         score(F.make_valid_utf8(document_text())).alias("scores"),
-    ).withColumns(
-        {
-            "likelihoods": F.transform(F.slice("scores", 1, size), lambda value: F.exp(value)),
-            "known": (F.col("scores")[size] >= min_familiarity) & (F.col("scores")[size] > 0),
-        }
     )
-    voted = _normalised(scored.drop("scores"), "vote", F.col("likelihoods"))
-    abstention = F.lit([0.0] * size)
-    return voted.withColumn("vote", F.when(F.col("known"), F.col("vote")).otherwise(abstention))
+    likelihoods = F.transform(F.slice("scores", 1, size), lambda value: F.exp(value))
+    familiarity = F.col("scores")[size]
+    known = (familiarity >= min_familiarity) & (familiarity > 0)
+    vote = F.when(known, F.col("vote")).otherwise(F.lit([0.0] * size))
+    voted = _normalised(scored, "vote", likelihoods)
+    return voted.withColumns({"known": known, "vote": vote}).drop("scores")
 
 
 def _product(a: Column, b: Column) -> Column:
