@@ -186,7 +186,12 @@ def identify_languages(
 def drop_unidentified(
     docs: DataFrame, model: TextModel, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """``docs`` without the documents that are not confidently in one of the model's languages."""
+    """``docs`` without the documents that are not confidently in one of the model's languages.
+
+    A model that had no labels to learn from has no grounds to reject any.
+    """
+    if model.languages == (UNDETERMINED,):
+        return docs
     verdicts = identify_languages(document_evidence(docs), model, min_confidence)
     return without(docs, verdicts.where("NOT accepted"))
 

@@ -66,6 +66,13 @@ def test_texts_in_no_known_language_go(spark, model):
     assert set(by_id(language.drop_unidentified(documents(spark, texts), model))) == {1, 5}
 
 
+def test_without_any_label_nothing_is_identified_and_nothing_goes(spark):
+    docs = documents(spark, {1: prose(9, 1), 2: None})
+    untrained = language.fit_text_model(docs)
+    (verdict,) = verdicts(spark, untrained, [(prose(9, 1), "en", "shop.uk")])
+    assert verdict.language == "und" and language.drop_unidentified(docs, untrained).count() == 2
+
+
 def test_evidence_is_read_from_markup_and_address(spark):
     html = """<HTML xml:lang='DE-at'><script>a = "</p>"</script><!-- x --><p>Hallo&amp;</p>"""
     rows = [(1, " HTTP://me@WWW.Shop.AT.:80/x.fr", html), (2, None, None), (3, "junk", "<nav>open")]
