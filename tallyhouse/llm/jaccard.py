@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, by token-combination prefixes.
 
 1. Identical texts are represented by their first document.
-2. In the order of their hashes, two similar sets share many tokens within extended prefixes. A
-   text with too few there that any other has can have no partner, which settles most of a corpus.
+2. Two similar sets share many tokens within extended prefixes, even in the order of their hashes.
+   A text of whose prefix too little recurs anywhere has no partner, which settles most of a corpus.
 3. The shingles of the other texts are sorted by frequency, and alike texts are packed into blocks
    of bounded size.
 4. The signatures of ``prefixes`` index the blocks. Two blocks that share one form a tile, and a
@@ -134,9 +134,8 @@ class JaccardJoin:
         """The originals, with their ``size``, that share too few shingles with all others."""
         is_copy = F.col("doc_id") != F.col("original")
         total = self._members.where(~is_copy).agg(F.sum("n_bytes")).first()[0] or 0
-        copies = self._members.where(is_copy).select("doc_id")
         sightings = screen(
-            restrict(texts, F.col("doc_id"), copies, "left_anti"),
+            without(texts, self._members.where(is_copy)),
             partial(_prefix_entries, words=words, threshold=self._threshold),
             {"size": np.int32},
             partial(_surpluses, threshold=self._threshold),
@@ -156,13 +155,14 @@ class JaccardJoin:
         shared = counts.select("token", ranked(F.col("token"), F.col("count")).alias("ranked"))
         usual = level(F.get("tokens", F.size("tokens") / 2))
         typical = F.filter("tokens", lambda token: F.abs(level(token) - usual) <= 1)
+        family = F.array_min(F.transform(typical, lambda token: F.xxhash64(token)))
         top, bottom = self._threshold.as_integer_ratio()
         return (
             lookup(tokens, shared, "token")
             .groupBy("doc_id", "size")
             .agg(F.sort_array(F.collect_list("ranked")).alias("tokens"))
             .where(F.size("tokens").cast("long") * bottom >= F.col("size") * top)
-            .withColumn("family", F.array_min(F.transform(typical, lambda token: F.xxhash64(token))))
+            .withColumn("family", family)
         )
 
     def _index(self, sets: DataFrame, settled: Column | None = None) -> tuple[DataFrame, DataFrame]:
