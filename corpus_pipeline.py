@@ -15,7 +15,7 @@ from tallyhouse.sources.scratch import release
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in none of the languages that ``lang`` labels, or have no letters.
 
-    A document's own label may be null. If no document has one, no language is known and all go.
+    A document's own label may be null. If no document has one, nothing can be told and all stay.
     """
     return language.drop_unidentified(docs, language.fit_text_model(docs))
 
