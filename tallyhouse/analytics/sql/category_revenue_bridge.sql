@@ -11,7 +11,7 @@ yearly AS (
            coalesce(sum(quantity) FILTER (year(order_date) = 2025), 0) AS u1,
            coalesce(sum(total_amount) FILTER (year(order_date) = 2024), 0) AS r0,
            coalesce(sum(total_amount) FILTER (year(order_date) = 2025), 0) AS r1,
-           (u1 - u0) * (100 * r0)::HUGEINT // u0 * 0.01 AS volume
+           (u1 - u0) * (100 * r0)::HUGEINT // nullif(u0, 0) * 0.01 AS volume
     FROM single_lines
     JOIN single_orders USING (order_id)
     JOIN shop_products USING (product_id)
