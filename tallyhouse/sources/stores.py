@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.session import together
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.schemas import FACT_TABLES, SCHEMAS, conform
+from tallyhouse.sources.schemas import FACT_TABLES, RAW_TABLES, SCHEMAS, conform
 from tallyhouse.sources.scratch import scratch_path
 
 MONTH = "order_month"
@@ -82,8 +82,8 @@ class Store(ABC):
 
     def require_apart_from(self, source: "Store") -> None:
         """Refuse to replace a job's source by its own output."""
-        alike = type(self) is type(source) and self.names == source.names
-        if alike and self.location() == source.location():
+        overlaps = any(self.stored_name(name) == source.stored_name(name) for name in RAW_TABLES)
+        if overlaps and type(self) is type(source) and self.location() == source.location():
             raise ValueError("the destination must not be the source")
 
     def _read_back(self, name: str, schema: StructType) -> DataFrame:
