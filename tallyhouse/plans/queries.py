@@ -252,23 +252,11 @@ def merge_late_order_lines(
     late = lines.where("is_late")
     totals = incremental.SalesTotals(spark, output_folder(spark, destination))
     totals.start(shop.orders, shop.products, lines.where("NOT is_late"))
-    first = warehouse.totals_by_id(totals.read())
-    before = stage(first.selectExpr("table_name", "id", "amount_sum AS amount_before"), "before")
+    first = {name: stage(table, "first-published") for name, table in totals.read().items()}
     for delivery in incremental.deliveries_by_arrival(late, deliveries):
         totals.merge(delivery)
-
-    tables = totals.read()
-    after = {}
-    for name, table in tables.items():
-        key, (amount, count) = table.columns[0], warehouse.CONTROL_TOTALS[name]
-        after[name] = table.join(late.groupBy(key).count(), key, "left").select(
-            F.col(key).alias("id"),
-            F.zeroifnull("count").alias("late_lines"),
-            F.col(amount).alias("amount_sum"),
-            F.col(count).alias("count_sum"),
-            (F.col("profit") if "profit" in table.columns else F.lit(None)).alias("profit"),
-        )
-    return before.join(audit.by_table(after), ["table_name", "id"])
+    now = totals.read()
+    return audit.by_table({name: _revision(name, first[name], now[name], late) for name in now})
 
 
 def erase_customer_data(
@@ -308,3 +296,20 @@ def sample_customer_subset(
     store = output_store(spark, destination)
     tables = subset.write_subset(open_shop(spark, data_dir), store, one_in, seed)
     return subset.rows_per_customer(tables)
+
+
+def _revision(name: str, first: DataFrame, now: DataFrame, late: DataFrame) -> DataFrame:
+    """Each id of a published table with its first amount, its late lines and its totals now."""
+    key, (amount, count) = now.columns[0], warehouse.CONTROL_TOTALS[name]
+    return (
+        now.join(first.select(key, F.col(amount).alias("amount_before")), key)
+        .join(late.groupBy(key).count(), key, "left")
+        .select(
+            F.col(key).alias("id"),
+            "amount_before",
+            F.zeroifnull("count").alias("late_lines"),
+            F.col(amount).alias("amount_sum"),
+            F.col(count).alias("count_sum"),
+            "profit" if "profit" in now.columns else F.lit(None).alias("profit"),
+        )
+    )
