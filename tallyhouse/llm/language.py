@@ -227,9 +227,11 @@ def _product(a: Column, b: Column) -> Column:
 
 
 def _normalised(rows: DataFrame, name: str, weights: Column) -> DataFrame:
+    """Add ``name``: the weights as shares of their sum, or nulls if all are 0."""
     total = F.aggregate(name, F.lit(0.0), lambda so_far, weight: so_far + weight)
     summed = rows.withColumn(name, weights).withColumn("total", total)
-    return summed.withColumn(name, F.transform(name, lambda w: w / F.col("total"))).drop("total")
+    shares = F.transform(name, lambda weight: F.try_divide(weight, "total"))
+    return summed.withColumn(name, shares).drop("total")
 
 
 def _others(group: str | Column) -> Column:
