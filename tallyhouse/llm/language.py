@@ -180,7 +180,8 @@ def identify_languages(
         .withField("text_language", best("vote"))
         .withField("accepted", F.col("known") & (confidence >= min_confidence))
     )
-    return rows.select(verdict.alias("row")).select("row.*")
+    # Staged, because a filter on the verdict would repeat each level's formula within the next.
+    return staged(rows.select(verdict.alias("row")), "languages").select("row.*")
 
 
 def drop_unidentified(
