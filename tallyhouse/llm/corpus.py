@@ -22,7 +22,11 @@ BLANK = r"\x20\x09-\x0D"
 # Whole numbers only, which makes about 50 MB as a hash table.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # A batch of texts is held several times outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def staged(table: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared folder, and give up the shuffle files that led to it."""
-    with configured(table.sparkSession, _DROP_SHUFFLE_FILES):
+    with configured(table.sparkSession, _STAGE_SETTINGS):
         return stage(table, label)
 
 
