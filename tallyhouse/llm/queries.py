@@ -41,7 +41,7 @@ def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None =
     """Each document's number of tokens; by default under a model in ``TOKENIZER_DIR``."""
     model = Path(model_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_bytes()
     counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), model)
-    return counted.select("doc_id", "source", "n_tokens", "n_unigram_tokens")
+    return counted.select("doc_id", "source", "n_tokens", "n_encoder_tokens")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

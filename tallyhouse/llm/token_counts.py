@@ -9,23 +9,24 @@ lists. The tie rules are those of the unigram encoders of SentencePiece and of `
 - It then counts as its UTF-8 bytes or, without byte fallback, as one token per unbroken run.
 - Scores add up in double precision, as in ``tokenizers``.
 
-The encoder of a BPE model does not take the best-scoring path, but the only one whose neighbouring
-pieces its merges would all leave as they are. A second recursion over the same matches counts that
-path, so the count is exact for either kind of model.
+For a unigram model that is its encoder's count. The encoder of a BPE model merges greedily instead
+of taking the best path, so for such a model each distinct word is also put to the encoder itself.
 
 Special tokens in a text are plain text. Counting needs no shuffle. Null and empty texts have 0
 tokens, and every row is counted on its own.
 """
 
 import heapq
+import itertools
 import math
 import re
-from collections.abc import Iterator, Mapping
-from functools import lru_cache
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from operator import itemgetter
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,42 +36,42 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_PENALTY = 10.0
 
 _WORDS = re.compile(f"{WORD_MARK}*[^{WORD_MARK}]+|{WORD_MARK}+")
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_PAIRS = 2**17
-_REMEMBERED_LENGTH = 48
-# A word's two counts are digits to this base, so that one sum adds up both.
-_BASE = 2**32
+_LOT = 256
+# Appended to a model file, this turns off its normaliser's adding and removing of blanks.
+_KEEP_BLANKS = bytes.fromhex("1a 04 18 00 20 00")
 
 
-class PieceCounter(dict):
-    """Counts the pieces of normalised texts, and remembers the counts of recent words."""
+class PieceCounter:
+    """Counts the pieces of normalised texts, working out each distinct word of a batch once."""
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool, merges: bool = False):
+    def __init__(
+        self,
+        scores: Mapping[str, float],
+        byte_fallback: bool,
+        encode: Callable[[list[str]], list[list[int]]] | None = None,
+    ):
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
-        self._scores = scores
         self._alphabet = {piece for piece in scores if len(piece) == 1}
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
-        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._survive_merges) if merges else None
+        self._encode = encode
         # If no piece reaches into the next word, every path passes through the word boundaries.
         self._by_word = WORD_MARK in scores and all(map(_WORDS.fullmatch, scores))
 
-    def count(self, text: str) -> tuple[int, int]:
-        """The tokens that the model's own encoder makes, and those on the best-scoring path."""
-        words = _WORDS.findall(text) if self._by_word else [text]
-        return divmod(sum(map(self.__getitem__, words)), _BASE)
-
-    def __missing__(self, word: str) -> int:
-        best = self._best_path(word)
-        counts = (self._merged_path(word) if self._stay_apart else best) * _BASE + best
-        if len(word) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = counts
-        return counts
+    def count(self, texts: Iterable[str]) -> list[list[int]]:
+        """Each text's tokens on the best-scoring path, and those that ``encode`` makes if given."""
+        numbers = defaultdict(itertools.count().__next__)
+        split = _WORDS.findall if self._by_word else lambda text: [text]
+        numbered = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in texts]
+        words = list(numbers)
+        best = encoded = np.fromiter(map(self._best_path, words), np.int32)
+        if self._encode:
+            lots = (self._encode(words[i : i + _LOT]) for i in range(0, len(words), _LOT))
+            encoded = np.fromiter(map(len, itertools.chain.from_iterable(lots)), np.int32)
+        return [[int(best[own].sum()), int(encoded[own].sum())] for own in numbered]
 
     def _best_path(self, word: str) -> int:
         # Both lists are indexed by a path's last character; index -1 is the empty path.
@@ -86,33 +87,6 @@ class PieceCounter(dict):
                 counts[last] = counts[last - length] + tokens
         return counts[len(word) - 1]
 
-    def _merged_path(self, word: str) -> int:
-        final = [""] * (len(word) + 1)
-        counts = [0] * len(final)
-        last_unknown = None
-        for last, (length, _, tokens) in self._matches(word):
-            if final[last]:
-                continue
-            piece = word[last + 1 - length : last + 1]
-            if self._stay_apart(final[last - length], piece):
-                if tokens is None:
-                    tokens, last_unknown = last_unknown != last - 1, last
-                final[last] = piece
-                counts[last] = counts[last - length] + tokens
-        return counts[len(word) - 1]
-
-    def _survive_merges(self, left: str, right: str) -> bool:
-        """Whether merging their characters, best score first and then leftmost, gives these two."""
-        symbols = list(left + right)
-        while possible := [
-            (-self._scores[a + b], place)
-            for place, (a, b) in enumerate(pairwise(symbols))
-            if a + b in self._scores
-        ]:
-            _, place = min(possible)
-            symbols[place] += symbols.pop(place + 1)
-        return symbols == ([left, right] if left else [right])
-
     def _matches(self, word: str) -> Iterator[tuple[int, tuple]]:
         """Each match's last place with its length, score and tokens; by place, longest first."""
         if self._alphabet.issuperset(word):
@@ -132,14 +106,18 @@ def counter_for(model: SentencePieceProcessor) -> PieceCounter:
     special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
     ordinary = [i for i in ids if not any(test(i) for test in special)]
     scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
-    return PieceCounter(scores, any(map(model.is_byte, ids)), merges=not _is_unigram(model))
+    byte_fallback = any(map(model.is_byte, ids))
+    if _is_unigram(model):
+        return PieceCounter(scores, byte_fallback)
+    verbatim = SentencePieceProcessor(model_proto=model.serialized_model_proto() + _KEEP_BLANKS)
+    return PieceCounter(scores, byte_fallback, partial(verbatim.encode, num_threads=1))
 
 
 def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     """``docs`` with two counts under a model file, which replace any columns of their names.
 
-    ``n_tokens`` is what the model's encoder gives. ``n_unigram_tokens`` is the length of the
-    best-scoring path through its vocabulary, which for a unigram model is the same.
+    ``n_tokens`` is the length of the best-scoring path through the model's vocabulary.
+    ``n_encoder_tokens`` is what its own encoder gives, which for a unigram model is the same.
     """
 
     @F.arrow_udf("array<long>")
@@ -147,11 +125,11 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
         pieces = SentencePieceProcessor(model_proto=model)
         counter = counter_for(pieces)
         for texts in batches:
-            counts = [counter.count(pieces.normalize(value.as_py() or "")) for value in texts]
+            counts = counter.count(pieces.normalize(value.as_py() or "") for value in texts)
             yield pa.array(counts, pa.list_(pa.int64()))
 
     both = count(F.make_valid_utf8("text"))
-    return docs.withColumns({"n_tokens": both[0], "n_unigram_tokens": both[1]})
+    return docs.withColumns({"n_tokens": both[0], "n_encoder_tokens": both[1]})
 
 
 def _is_unigram(model: SentencePieceProcessor) -> bool:

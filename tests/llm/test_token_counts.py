@@ -45,7 +45,7 @@ def expected_counts(model: bytes, texts: dict) -> dict:
     vocabulary = [(own.id_to_piece(i), own.get_score(i)) for i in range(len(own))]
     unigram = Unigram(vocabulary, own.unk_id(), byte_fallback=True)
     return {
-        doc_id: (len(own.encode(text or "")), len(unigram.tokenize(own.normalize(text or ""))))
+        doc_id: (len(unigram.tokenize(own.normalize(text or ""))), len(own.encode(text or "")))
         for doc_id, text in texts.items()
     }
 
@@ -55,9 +55,8 @@ def expected_counts(model: bytes, texts: dict) -> dict:
 @settings(deadline=None, database=None, max_examples=300)
 def test_ties_and_unknown_characters_count_as_in_the_encoder(kind, scores, byte_fallback, texts):
     encoder = model_of(scores, kind, byte_fallback)
-    counter = counter_for(encoder)
-    for text in texts:
-        own, best = counter.count(encoder.normalize(text))
+    counts = counter_for(encoder).count(map(encoder.normalize, texts))
+    for text, (best, own) in zip(texts, counts, strict=True):
         assert own == len(encoder.encode(text))
         assert kind == "bpe" or best == own
 
@@ -66,10 +65,10 @@ def test_awkward_texts_count_as_in_both_encoders(spark, model):
     texts = [None, "", " ", "   two  blanks\n\n\ttab", "🛒 ゾル Ёж \0", "x" * 20_000, prose(9000, 1)]
     texts = dict(enumerate(texts))
     counted = count_tokens(documents(spark, texts), model)
-    assert by_id(counted, "n_tokens", "n_unigram_tokens") == expected_counts(model, texts)
+    assert by_id(counted, "n_tokens", "n_encoder_tokens") == expected_counts(model, texts)
 
 
 def test_the_query_equals_both_encoders(spark, model):
     counted = queries.document_tokens(spark, data_dir("sf0.01"))
     expected = expected_counts(model, stored_texts("sf0.01"))
-    assert by_id(counted, "n_tokens", "n_unigram_tokens") == expected
+    assert by_id(counted, "n_tokens", "n_encoder_tokens") == expected
