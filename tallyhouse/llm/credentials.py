@@ -138,7 +138,8 @@ def _link(parts: DataFrame, max_gap: int) -> DataFrame:
     """Add ``linked`` by an interval join of the parts with the reach of complementary ones.
 
     The join is on bins as wide as a reach. Matches of one rule don't overlap, so a bin holds a
-    bounded number of parts however many a document has.
+    bounded number of parts however many a document has. Nothing is broadcast, because parts
+    compress so well that Spark takes them for far smaller than they are.
     """
 
     def bins(start: Column, end: Column) -> Column:
@@ -157,9 +158,9 @@ def _link(parts: DataFrame, max_gap: int) -> DataFrame:
     part = ["doc_id", "rule", "start"]
     linked = (
         parts.select(*part, "end", side, bins(F.col("start"), F.col("end")))
-        .join(reaches, ["side", "bin"])
+        .join(reaches.hint("merge"), ["side", "bin"])
         .where((F.col("start") <= F.col("high")) & (F.col("end") >= F.col("low")))
         .select(*part, F.lit(True).alias("linked"))
         .distinct()
     )
-    return parts.join(linked, part, "left").fillna({"linked": False})
+    return parts.join(linked.hint("merge"), part, "left").fillna({"linked": False})
