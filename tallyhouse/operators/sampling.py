@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
 from tallyhouse.operators.ranking import Ranking
+from tallyhouse.operators.skew import is_small
 
 _SLOT = "_slot"
 
@@ -48,6 +49,11 @@ class Urn:
         if not self._gapless:
             ranking = Ranking(self._table, self._key)
             slots = ranking.select("*", (ranking.position - 1).alias(_SLOT))
-            return rows.join(slots, _SLOT).drop(_SLOT)
+            return _join(rows, slots, _SLOT).drop(_SLOT)
         keyed = rows.withColumn(self._key, F.col(_SLOT) + self._first).drop(_SLOT)
-        return keyed if self._table.columns == [self._key] else keyed.join(self._table, self._key)
+        return keyed if self._table.columns == [self._key] else _join(keyed, self._table, self._key)
+
+
+def _join(draws: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """A join that never broadcasts ``draws``, whose size estimate ignores any explode behind it."""
+    return draws.join(table.hint("broadcast" if is_small(table) else "merge"), on)

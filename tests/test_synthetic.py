@@ -7,7 +7,7 @@ from tallyhouse.sources.shop import open_shop
 from tallyhouse.sources.stores import CsvStore, ParquetStore
 from tallyhouse.synthetic import tables
 from tallyhouse.synthetic.dataset import Sizes, generate_dataset, integrity_summary
-from tests.support import records, rows_of
+from tests.support import plan_of, records, rows_of, session
 
 LEAP_DAY = date(2024, 2, 29)
 
@@ -44,6 +44,14 @@ def test_the_number_of_generated_orders_gives_the_same_lines_as_their_ids(spark,
     assert rows_of(by_number) == rows_of(by_ids)
 
 
+@pytest.mark.parametrize("threshold, join", [("10m", "BuildRight"), ("4k", "SortMergeJoin")])
+def test_generated_lines_are_never_broadcast(spark, threshold, join):
+    own = session(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold})
+    products = tables.generate_products(own, 2000, 1, LEAP_DAY)
+    plan = plan_of(tables.generate_order_items(100_000, products, 1))
+    assert join in plan and "BuildLeft" not in plan
+
+
 def test_orders_need_a_customer(table):
     with pytest.raises(ValueError, match="at least one customer"):
         tables.generate_orders(table(schemas.CUSTOMERS, []), 5, 1, LEAP_DAY)
