@@ -3,21 +3,26 @@
 A product's score for a buyer is its share of all purchases, plus the pull of the buyer's own
 products towards it. Every product has a score, and the best are found exactly: one without any
 pull can only be among them if it is among the most popular that the buyer doesn't own.
+
+A best seller has both many owners and many partners, so the two are not paired in full. As in the
+threshold algorithm (Fagin, Lotem and Naor, 2003), partners are read from the strongest down, and
+a buyer is done once those that are left could no longer change their best products.
 """
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import ratio
 from tallyhouse.measures.orders import distinct_orders
 from tallyhouse.operators.graphs import both_ways
 from tallyhouse.operators.itemsets import Baskets
-from tallyhouse.operators.ranking import Ranking, top_within
+from tallyhouse.operators.ranking import Ranking, rank_within, top_within
 from tallyhouse.operators.sequences import count_out
-from tallyhouse.operators.skew import lookup, tiled_join
-from tallyhouse.sources.scratch import stage
+from tallyhouse.operators.skew import is_small, lookup, tiled_join
+from tallyhouse.sources.scratch import release, stage
 
 MIN_SUPPORT = 3
 MIN_LIFT = 2
@@ -26,6 +31,15 @@ TASTE_WEIGHT = 0.6
 PRIOR_PURCHASES = 2
 # Pulls are whole parts of this, so that they add up to the same score in any order.
 _WHOLE_PULL = 10**9
+# More than rounding can move a score. Bounds are widened by it.
+_ROUNDING = 1e-12
+
+# Lists of products travel in pages. A buyer reads one of each, and several times as many in each
+# further pass. No result depends on these numbers.
+PAGE_ROWS = 16
+PAGE_GROWTH = 8
+OFFERS_PER_TASK = 1_000_000
+OFFERS_PER_SLICE = 50_000
 
 
 def recommend(
@@ -50,24 +64,30 @@ def recommend(
     buyers = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
 
     associations = _associations(baskets, charts, min_support, min_lift)
-    owners = lookup(owned.toDF("customer_id", "node"), buyers, "customer_id")
-    pulled = tiled_join(stage(owners, "owners"), associations, ["node"])
-    offers = (
-        pulled.drop("node")
-        .unionByName(_popular(buyers, charts, limit), allowMissingColumns=True)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-    )
-    taste = F.zeroifnull(ratio(F.sum("pull") / _WHOLE_PULL, F.max("owns") + PRIOR_PURCHASES))
-    scored = (
-        offers.groupBy("customer_id", "product_id")
-        .agg(
-            (F.max("popularity") + taste * TASTE_WEIGHT).alias("score"),
-            F.count("is_owned").alias("times_owned"),
-        )
-        .where("times_owned = 0")
-    )
-    best = top_within(scored, ["customer_id"], [F.desc("score"), "product_id"], limit)
-    return best.select("customer_id", "position", "product_id", "score")
+    owners = stage(lookup(owned.toDF("customer_id", "node"), buyers, "customer_id"), "owners")
+    partner_pages = _in_pages(associations, "node")
+    chart_pages = _in_pages(charts.withColumn("pull", F.lit(0).cast("long")))
+    release(purchases, owned)
+    cores = owners.sparkSession.sparkContext.defaultParallelism
+    tasks = max(owners.count() * PAGE_ROWS // OFFERS_PER_TASK, cores)
+
+    settled, pages = [], 1
+    while not settled or not owners.isEmpty():
+        depth = pages * PAGE_ROWS
+        read = partner_pages.where(F.col("page") <= pages)
+        unread = stage(associations.where(F.col("place") > depth), "unread-partners")
+        strongest = unread.where(F.col("place") == depth + 1).select("node", "pull")
+        unfinished = stage(lookup(owners, strongest, "node").drop("owns"), "unfinished-lists")
+        offers = _offers(owners, read, chart_pages, limit + depth)
+        shortlist = _shortlist(_add_up(offers, depth, tasks), unfinished, limit, limit + depth)
+        best = stage(_rescore(shortlist, unfinished, unread, limit, tasks), "best-offers")
+        settled.append(best.where("is_sure"))
+        unsure = stage(best.where("NOT is_sure AND position = 1").select("customer_id"), "unsure")
+        remaining = stage(lookup(owners, unsure, "customer_id", "left_semi"), "owners")
+        release(unread, unfinished, shortlist, unsure, owners)
+        owners, pages = remaining, pages * PAGE_GROWTH
+    release(owners, associations, partner_pages, chart_pages)
+    return reduce(DataFrame.union, settled).select("customer_id", "position", "product_id", "score")
 
 
 def _purchases(
@@ -92,7 +112,10 @@ def _charts(baskets: Baskets) -> DataFrame:
 def _associations(
     baskets: Baskets, charts: DataFrame, min_support: int, min_lift: float
 ) -> DataFrame:
-    """Each product, as ``node``, with each partner and its ``pull``: its share of the company."""
+    """Each product, as ``node``, with each partner and its ``pull``: its share of the company.
+
+    ``place`` numbers the partners of a product from the strongest down.
+    """
     links = stage(both_ways(baskets.pair_counts(min_support)), "links")
     totals = links.groupBy("node").agg(F.sum("baskets").alias("all_baskets"))
     rated = lookup(
@@ -105,11 +128,114 @@ def _associations(
     real = rated.where(share > F.col("popularity") * min_lift)
     pull = F.round(share * _WHOLE_PULL).cast("long").alias("pull")
     partner = F.col("neighbour").alias("product_id")
-    return stage(real.select("node", partner, "popularity", pull), "associations")
+    partners = stage(real.select("node", partner, "popularity", pull), "partners")
+    ranked = rank_within(partners, ["node"], [F.desc("pull"), "product_id"])
+    placed = ranked.select(*partners.columns, F.col("position").alias("place"))
+    release(links, partners)
+    return stage(placed, "associations")
+
+
+def _in_pages(listed: DataFrame, *owner: str) -> DataFrame:
+    """Products by their ``place``, as an array of ``offers`` for each ``page`` from 1."""
+    page = F.ceil(F.col("place") / PAGE_ROWS).alias("page")
+    offers = F.collect_list(F.struct("product_id", "pull", "popularity")).alias("offers")
+    return stage(listed.groupBy(*owner, page).agg(offers), "pages")
+
+
+def _offers(
+    owners: DataFrame, partner_pages: DataFrame, chart_pages: DataFrame, wanted: int
+) -> DataFrame:
+    """Each buyer's pages of ``offers``. A product that they own is an offer without popularity."""
+    buyers = owners.select("customer_id", "owns").distinct()
+    own = F.expr("array(struct(node AS product_id, 0L AS pull, double(NULL) AS popularity))")
+    sources = (
+        tiled_join(owners, partner_pages, ["node"]),
+        _popular(buyers, chart_pages, wanted),
+        owners.withColumn("offers", own),
+    )
+    return reduce(DataFrame.union, (rows.select(*buyers.columns, "offers") for rows in sources))
+
+
+def _popular(buyers: DataFrame, chart_pages: DataFrame, wanted: int) -> DataFrame:
+    """For each buyer, enough of the top of the charts to hold ``wanted`` that they don't own."""
+    depths = buyers.withColumn("pages", F.ceil((F.col("owns") + wanted) / PAGE_ROWS))
+    # The size estimate of counted-out rows is too low, so they must not be the broadcast side.
+    method = "broadcast" if is_small(chart_pages) else "shuffle_hash"
+    return lookup(count_out(depths, "pages", "page"), chart_pages.hint(method), "page")
+
+
+def _add_up(offers: DataFrame, depth: int, tasks: int) -> DataFrame:
+    """Each buyer's summed ``pull`` towards each offered product that they don't own.
+
+    Pages are unpacked after the shuffle. Only those of a buyer with very many are unpacked before
+    it, and dealt over several tasks in slices of products.
+    """
+    slices = F.ceil(F.col("owns") * depth / OFFERS_PER_SLICE)
+    singly = F.transform("offers", lambda offer: F.array(offer))
+    parcels = F.when(slices > 1, singly).otherwise(F.array("offers"))
+    return (
+        offers.withColumn("offers", F.explode(parcels))
+        .withColumn("slice", F.pmod(F.xxhash64(F.col("offers")[0]["product_id"]), slices))
+        .repartition(tasks, "customer_id", "slice")
+        .select("customer_id", "slice", "owns", F.inline("offers"))
+        .groupBy("customer_id", "slice", "owns", "product_id")
+        .agg(
+            F.sum("pull").alias("pull"),
+            F.max("popularity").alias("popularity"),
+            F.bool_or(F.isnull("popularity")).alias("is_owned"),
+        )
+        .where("NOT is_owned")
+        .drop("slice", "is_owned")
+    )
+
+
+def _taste(pull: str) -> Column:
+    return ratio(F.col(pull) / _WHOLE_PULL, F.col("owns") + PRIOR_PURCHASES) * TASTE_WEIGHT
+
+
+def _per_buyer(aggregate: Column) -> Column:
+    return aggregate.over(Window.partitionBy("customer_id"))
+
+
+def _best(pulled: DataFrame, count: int) -> DataFrame:
+    scored = pulled.withColumn("score", F.col("popularity") + _taste("pull"))
+    return top_within(scored, ["customer_id"], [F.desc("score"), "product_id"], count)
 
 
-def _popular(buyers: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
-    """For each buyer, enough of the top of the charts to hold ``limit`` that they don't own."""
-    depths = buyers.select("customer_id", (F.col("owns") + limit).alias("depth"))
-    places = count_out(depths, "depth", "place")
-    return lookup(places, charts, "place").select("customer_id", "product_id", "popularity")
+def _shortlist(pulled: DataFrame, unfinished: DataFrame, limit: int, length: int) -> DataFrame:
+    """Of each buyer's ``length`` best products so far, those that can end among the first ones.
+
+    No product beyond those can score more than the ``ceiling``, which is null if there is no such
+    product or if nothing is unread. ``unfinished`` has the strongest unread pull of each list.
+    """
+    doubts = unfinished.groupBy("customer_id").agg(F.sum("pull").alias("unread_pull"))
+    doubt = _taste("unread_pull") + _ROUNDING
+
+    def score_at(position: int) -> Column:
+        return _per_buyer(F.max(F.when(F.col("position") == position, F.col("score"))))
+
+    contenders = (
+        _best(pulled, length)
+        .join(doubts, "customer_id", "left")
+        .withColumns({"bar": score_at(limit), "ceiling": score_at(length) + doubt})
+        .where((F.col("position") <= limit) | (F.col("score") + doubt >= F.col("bar")))
+    )
+    return stage(contenders.select(*pulled.columns, "ceiling"), "shortlist")
+
+
+def _rescore(
+    shortlist: DataFrame, unfinished: DataFrame, unread: DataFrame, limit: int, tasks: int
+) -> DataFrame:
+    """The best of the shortlist by their whole scores; ``is_sure`` if no other can beat them."""
+    pair = ["customer_id", "product_id"]
+    asked = tiled_join(shortlist.select(pair), unfinished.drop("pull"), ["customer_id"])
+    found = lookup(asked, unread.select("node", "product_id", "pull"), ["node", "product_id"])
+    pull = F.sum("pull").alias("pull")
+    pulled = (
+        shortlist.unionByName(found.groupBy(pair).agg(pull), allowMissingColumns=True)
+        .repartition(tasks, "customer_id")
+        .groupBy(pair)
+        .agg(pull, *(F.max(name).alias(name) for name in ("owns", "popularity", "ceiling")))
+    )
+    is_sure = F.isnull("ceiling") | (_per_buyer(F.min("score")) > F.col("ceiling"))
+    return _best(pulled, limit).select(*pair, "position", "score", is_sure.alias("is_sure"))

@@ -1,10 +1,12 @@
 """Models must not see past their cutoff. Their accuracy is checked with the other queries."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
 
-from tallyhouse.models import buyers, queries
+from tallyhouse.models import buyers, queries, recommendations
+from tallyhouse.operators.skew import tiled_join
 from tallyhouse.sources.schemas import CUSTOMERS, FACT_ORDERS
 from tests import properties
 from tests.support import assert_rows_equal, data_dir, duck, rewrite_shop, rows_of, write_shop
@@ -84,3 +86,50 @@ def test_a_product_passes_on_each_of_many_equal_partners(spark, tmp_path):
     )
     offers = queries.product_recommendations(spark, shop, limit=60).where("customer_id = 0")
     assert rows_of(offers, "product_id") == [(partner,) for partner in range(1, 61)]
+
+
+def shop_of_baskets(folder, baskets: list[tuple[int, list[int]]]) -> str:
+    """A shop with one order for each pair of a buyer and their products."""
+    lines = [(order, product) for order, (_, held) in enumerate(baskets) for product in held]
+    return write_shop(
+        folder,
+        shop_customers=[dict(customer_id=buyer) for buyer in {buyer for buyer, _ in baskets}],
+        shop_products=[dict(product_id=product) for product in {product for _, product in lines}],
+        shop_orders=[
+            dict(order_id=order, customer_id=buyer, order_date="2025-01-01")
+            for order, (buyer, _) in enumerate(baskets)
+        ],
+        shop_order_items=[
+            dict(order_item_id=number, order_id=order, product_id=product)
+            for number, (order, product) in enumerate(lines)
+        ],
+    )
+
+
+def test_owners_of_a_best_seller_are_not_paired_with_all_its_partners(spark, tmp_path, monkeypatch):
+    # Each of 400 buyers takes product 0 with a product of their own, the first twelve more often.
+    baskets = [(n, [0, n]) for n in range(1, 401) for _ in range(20 if n <= 12 else 3)]
+    paired = []
+
+    def counting(*args):
+        joined = tiled_join(*args)
+        rows = joined.selectExpr("explode(offers)") if "offers" in joined.columns else joined
+        paired.append(rows.count())
+        return joined
+
+    monkeypatch.setattr(recommendations, "tiled_join", counting)
+    best = queries.product_recommendations(spark, shop_of_baskets(tmp_path, baskets), min_lift=1)
+    assert rows_of(best.where("customer_id = 400"), "product_id") == [(n,) for n in range(1, 11)]
+    assert sum(paired) < 400 * 400 / 10
+
+
+def test_recommendations_do_not_depend_on_the_length_of_a_page(spark, tmp_path, monkeypatch):
+    rng = random.Random(2)
+    baskets = [(rng.randrange(250), rng.sample(range(40), rng.randint(1, 4))) for _ in range(400)]
+    shop, found = shop_of_baskets(tmp_path, baskets), []
+    for page_rows, slice_rows in ((40, 10**6), (1, 4)):
+        monkeypatch.setattr(recommendations, "PAGE_ROWS", page_rows)
+        monkeypatch.setattr(recommendations, "OFFERS_PER_SLICE", slice_rows)
+        best = queries.product_recommendations(spark, shop, limit=3, min_support=2, min_lift=1)
+        found.append(rows_of(best))
+    assert found[0] and found[0] == found[1]
