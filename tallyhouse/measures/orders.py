@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import amount, line_total, total, total_amount
 from tallyhouse.functions.text import one_line, stored_phone
 from tallyhouse.labels import COMPLETED
-from tallyhouse.operators.skew import HotKeys, collapse_copies, hot_keys, lookup, salted_join
+from tallyhouse.operators.skew import (
+    HotKeys,
+    collapse_copies,
+    deal,
+    hot_keys,
+    lookup,
+    salted_join,
+    task_count,
+)
 
 STANDARD_DELIVERY_DAYS = 5
 # The deepest regular discount. Like ``discount_percent`` itself, it is a fraction.
@@ -70,15 +78,23 @@ def distinct_lines_by_order(items: DataFrame, hot_orders: HotKeys | None = None)
 
     Copies of a line share its order, so one shuffle by order serves both steps. That would
     overload a task if an order were hot; only then do the lines take a shuffle of their own.
+    A task keeps all its lines in memory, so the number of tasks grows with ``items``.
     """
     hot_orders = hot_keys(items, "order_id") if hot_orders is None else hot_orders
-    spread = items if hot_orders else items.repartition("order_id")
+    spread = items if hot_orders else deal(items, task_count(items), "order_id")
     return collapse_copies(spread, "order_item_id", "order_id")
 
 
+def distinct_orders_beside(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order once, in the task to which ``distinct_lines_by_order`` gives its lines."""
+    once, tasks = distinct_orders(orders), task_count(items)
+    return deal(once, tasks, "order_id") if tasks else once
+
+
 def distinct_orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each order once, with the totals of its distinct lines."""
-    return with_totals(distinct_orders(orders), distinct_lines_by_order(items), unique=True)
+    once = distinct_orders_beside(orders, items)
+    return with_totals(once, distinct_lines_by_order(items), unique=True)
 
 
 def distinct_lines_with_orders(
@@ -87,7 +103,9 @@ def distinct_lines_with_orders(
     """Each line once, with its ``copies`` and the columns of its order."""
     hot_orders = hot_keys(items, "order_id")
     lines = distinct_lines_by_order(items, hot_orders)
-    return salted_join(lines, distinct_orders(orders), hot_orders, how)
+    if hot_orders:
+        return salted_join(lines, distinct_orders(orders), hot_orders, how, task_count(items))
+    return lines.join(distinct_orders_beside(orders, items), "order_id", how)
 
 
 def sold_lines(
@@ -95,7 +113,7 @@ def sold_lines(
 ) -> DataFrame:
     """Each line once, with the columns of its order and of its product."""
     lines = distinct_lines_with_orders(items, orders, how)
-    return lookup(lines, products, "product_id", how, keys_from=items)
+    return lookup(lines, products, "product_id", how, keys_from=items, tasks=task_count(items))
 
 
 def price_lines(items: DataFrame, products: DataFrame) -> DataFrame:

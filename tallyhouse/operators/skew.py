@@ -18,6 +18,12 @@ HOT_SHARE = 0.001
 SALTS_PER_PARTITION = 16
 MAX_SALTS = 2**16
 TILE_ROWS = 1000
+# The setting for how many stored bytes one task works on. In a hash table or a sort, the rows of
+# a compressed file take more than ten times as much, and a task often holds several of those.
+TASK_BYTES = "spark.tallyhouse.taskBytes"
+DEFAULT_TASK_BYTES = 4 * 2**20
+# Only a session with more shuffle partitions than this gets more tasks.
+MAX_TASKS = 10_000
 
 _SALT = "_salt"
 _TILES = ("_left_tile", "_right_tile")
@@ -68,6 +74,30 @@ def is_small(table: DataFrame) -> bool:
     return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def task_count(table: DataFrame) -> int | None:
+    """How many tasks give each a fixed share of the largest source that ``table`` is read from.
+
+    It is None, which leaves the number to Spark, if a task per core is enough or no size is known.
+    """
+    spark, sources = table.sparkSession, table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [sources.apply(at).stats().sizeInBytes() for at in range(sources.size())]
+    unknown = spark._jconf.defaultSizeInBytes()
+    largest = max((size for size in sizes if size < unknown), default=0)
+    wanted = largest // int(spark.conf.get(TASK_BYTES, str(DEFAULT_TASK_BYTES))) + 1
+    if wanted <= spark.sparkContext.defaultParallelism:
+        return None
+    return min(wanted, max(MAX_TASKS, shuffle_partitions(spark)))
+
+
+def deal(table: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Shuffle a table by a ``key`` without hot values, over the ``tasks`` from ``task_count``.
+
+    Spark merges partitions by their compressed size, however much the next steps keep in memory.
+    It leaves a given number of them alone.
+    """
+    return table.repartition(tasks, *key) if tasks else table.repartition(*key)
+
+
 def hot_keys(table: DataFrame, *columns: str, rows_each: str | None = None) -> HotKeys:
     """Find the hot keys of a table, null included, from a sample of its key columns.
 
@@ -88,28 +118,29 @@ def hot_keys(table: DataFrame, *columns: str, rows_each: str | None = None) -> H
     return HotKeys(columns, tuple(hot), tuple(hot.values()))
 
 
-def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that is unique on ``hot.columns``, spreading the hot keys.
 
     A hot row gets one of many salts, and the few matching rows of ``table`` get all of them. The
     salt is hashed from the row's first other column, usually its id, and from its partition, which
     separates identical rows. Unlike a random salt, it is the same when a lost task runs again.
-    ``how`` is inner or any left join.
+    ``how`` is inner or any left join. With ``tasks``, the join is dealt over at least that many.
     """
     keys = list(hot.columns)
     if not hot:
-        return rows.join(table, keys, how)
+        return (deal(rows, tasks, *keys) if tasks else rows).join(table, keys, how)
     if rows.select(keys).dtypes != table.select(keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, to hash alike")
     salts = hot.salts(shuffle_partitions(rows.sparkSession))
     others = [name for name in rows.columns if name not in keys]
     own_salt = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), salts)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    return (
-        rows.withColumn(_SALT, own_salt)
-        .join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    salted = rows.withColumn(_SALT, own_salt)
+    if tasks:
+        salted = deal(salted, tasks, *keys, _SALT)
+    return salted.join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup(
@@ -118,18 +149,19 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with one row per key, at any size of either.
 
     A table within the broadcast limit is left for Spark to broadcast. Beyond it, both sides are
-    shuffled with the hot keys salted. Where ``rows`` is costly to compute, ``keys_from`` names
-    a cheaper table with the same spread of keys to sample instead.
+    shuffled with the hot keys salted, over ``tasks`` if given. Where ``rows`` is costly to compute,
+    ``keys_from`` names a cheaper table with the same spread of keys to sample instead.
     """
     keys = (on,) if isinstance(on, str) else tuple(on)
     if is_small(table):
         return rows.join(table, list(keys), how)
     hot = hot_keys(rows if keys_from is None else keys_from, *keys)
-    return salted_join(rows, table, hot, how)
+    return salted_join(rows, table, hot, how, tasks)
 
 
 def tiled_join(
