@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
-from tallyhouse.operators.skew import HotKeys, hot_keys, lookup, salted_join
-from tallyhouse.sources.scratch import release, stage
+from tallyhouse.operators.skew import HotKeys, deal, hot_keys, lookup, salted_join, task_count
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import briefly_staged, release, stage
 
 STEPS_PER_STAGE = 5
 # The share of nodes that may move in a sweep, and in each retry after one that gained nothing.
 MOVE_CHANCES = (0.75, 0.4, 0.2)
 MIN_MODULARITY_GAIN = 1e-5
+# Ties are added up anew once this share of the links leads to nodes that have moved since.
+# No result depends on it.
+RECOUNT_SHARE = 0.05
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -123,20 +127,42 @@ def communities(
 
     Sweeps go on for as long as one raises modularity by more than ``min_gain``. One that does not
     is discarded and retried with fewer movers, before the search ends. Weights are whole numbers.
+
+    The weights that tie nodes to communities are stored. A sweep in which few nodes move corrects
+    them by the edges of those nodes alone, instead of shuffling all edges again.
     """
     links, hubs = _weighted_links(edges)
-    alone = links.groupBy("node").agg(*_degrees()).withColumn("label", F.col("node"))
-    total_strength = links.agg(F.sum("weight")).first()[0] or 1
-
-    def weighed(nodes: DataFrame) -> tuple[DataFrame, float, int]:
-        rated = stage(_best_moves(nodes, links, hubs, total_strength), "communities")
+    # ``counted`` is the label that a node had when the ties were added up.
+    labels = dict.fromkeys(("label", "counted"), F.col("node"))
+    alone = stage(links.groupBy("node").agg(*_degrees()).withColumns(labels), "nodes")
+    link_count, total_strength = links.agg(F.count("*"), F.sum("weight")).first()
+    total_strength = total_strength or 1
+    first_ties = links.selectExpr("node", "neighbour AS option", "weight")
+
+    def weighed(nodes: DataFrame, ties: DataFrame) -> tuple[DataFrame, DataFrame, float, int]:
+        strayed = nodes.where("label != counted")
+        outdated = strayed.agg(F.sum("neighbours")).first()[0] or 0
+        if outdated > link_count * RECOUNT_SHARE:
+            ties, outdated = stage(_count_ties(links, nodes, hubs), "ties"), 0
+            nodes = nodes.withColumn("counted", F.col("label"))
+        if outdated:
+            with briefly_staged(strayed, "movers") as movers:
+                corrected = ties.unionByName(_tie_changes(links, movers, hubs))
+                rated = _best_moves(nodes, corrected, hubs, total_strength)
+        else:
+            rated = _best_moves(nodes, ties, hubs, total_strength)
         by_chance = F.sum(F.col("strength").cast("decimal(19,0)") * F.col("volume"))
         restless = F.count_if(F.col("best.label") != F.col("label"))
         inside, by_chance, restless = rated.agg(F.sum("inside"), by_chance, restless).first()
         gained = (inside or 0) * total_strength - int(by_chance or 0)
-        return rated, gained / total_strength**2, restless
+        return rated, ties, gained / total_strength**2, restless
 
-    (nodes, modularity, restless), retries = weighed(alone), 0
+    def discard(nodes: DataFrame, ties: DataFrame, kept_ties: DataFrame | None) -> None:
+        release(nodes)
+        if ties is not kept_ties and ties is not first_ties:
+            release(ties)
+
+    (nodes, ties, modularity, restless), retries = weighed(alone, first_ties), 0
     for sweep in count():
         if not restless or retries == len(MOVE_CHANCES):
             break
@@ -145,41 +171,64 @@ def communities(
         else:
             moves = Draws(seed, "communities", "node").chance(str(sweep), MOVE_CHANCES[retries])
         label = F.when(moves, F.col("best.label")).otherwise(F.col("label"))
-        moved, reached, left = weighed(nodes.withColumn("label", label).select(alone.columns))
+        proposed = nodes.withColumn("label", label).select(alone.columns)
+        moved, retied, reached, left = weighed(proposed, ties)
         if reached > modularity + min_gain:
-            release(nodes)
-            nodes, modularity, restless, retries = moved, reached, left, 0
+            discard(nodes, ties, retied)
+            nodes, ties, modularity, restless, retries = moved, retied, reached, left, 0
         else:
-            release(moved)
+            discard(moved, retied, ties)
             retries += 1
+    discard(alone, ties, None)
     release(links)
     return _name_groups(nodes.select("node", "neighbours", "label"), "label", "community")
 
 
-def _best_moves(nodes: DataFrame, links: DataFrame, hubs: HotKeys, total: float) -> DataFrame:
-    """``nodes`` with the ``best`` community for each, which on a tie is its own.
+def _count_ties(links: DataFrame, nodes: DataFrame, hubs: HotKeys) -> DataFrame:
+    """The ``weight`` that ties each ``node`` to each ``option``, a community of its neighbours."""
+    homes = nodes.selectExpr("node AS neighbour", "label AS option")
+    tied = salted_join(links, homes, hubs)
+    return tied.groupBy("node", "option").agg(F.sum("weight").alias("weight"))
 
-    ``inside`` is the weight that ties a node to its own community, and ``volume`` that one's.
-    """
-    volumes = nodes.groupBy("label").agg(F.sum("strength").alias("volume"))
-    homes = lookup(nodes, volumes, "label").selectExpr(
-        "node AS neighbour", "label AS option", "volume"
-    )
-    stay = nodes.selectExpr("node", "node AS neighbour", "0 AS weight")
-    options = (
-        salted_join(links.unionByName(stay), homes, hubs)
-        .groupBy("node", "option", "volume")
+
+def _tie_changes(links: DataFrame, movers: DataFrame, hubs: HotKeys) -> DataFrame:
+    """What to add to the ties now that ``movers`` have gone from ``counted`` to ``label``."""
+    moves = movers.selectExpr("node AS neighbour", "label", "counted")
+    return (
+        salted_join(links, moves, hubs)
+        .selectExpr("node", "stack(2, label, weight, counted, -weight) AS (option, weight)")
+        .groupBy("node", "option")
         .agg(F.sum("weight").alias("weight"))
     )
+
+
+def _best_moves(nodes: DataFrame, ties: DataFrame, hubs: HotKeys, total: float) -> DataFrame:
+    """``nodes``, staged, with the ``best`` community for each, which among equals is its own.
+
+    ``inside`` is the weight that ties a node to its own community, and ``volume`` that one's.
+    """
+    volumes = nodes.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("volume"))
+    stay = nodes.selectExpr("node", "label AS option", "0 AS weight")
+    # A hub's ties are salted by option, so one shuffle both adds them up and finds their node.
+    salts = hubs.under("node").salts(shuffle_partitions(nodes.sparkSession))
+    salted_nodes = nodes.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # Joining is worth the weight that ties the node to a community, less what chance predicts.
     others = F.expr("volume - if(option = label, strength, 0)")
-    loss = others / total * F.col("strength") - F.col("weight")
+    loss = (others / total * F.col("strength") - F.col("weight")).alias("loss")
     elsewhere = F.col("option") != F.col("label")
     best = F.min(F.struct(loss, elsewhere, F.col("option").alias("label"), "volume"))
     own = {"inside": "weight", "volume": "volume"}
     at_home = (F.max(F.when(~elsewhere, F.col(own[name]))).alias(name) for name in own)
-    return (
-        salted_join(options, nodes, hubs.under("node"))
-        .groupBy(nodes.columns)
-        .agg(best.alias("best"), *at_home)
-    )
+    with briefly_staged(volumes, "volumes") as sized:
+        options = lookup(ties.unionByName(stay), sized, "option")
+        salted = options.withColumn("salt", F.pmod(F.hash("option"), salts))
+        rated = (
+            deal(salted, task_count(ties), "node", "salt")
+            .groupBy("node", "salt", "option", "volume")
+            .agg(F.sum("weight").alias("weight"))
+            .join(salted_nodes.hint("shuffle_hash"), ["node", "salt"])
+            .where((F.col("weight") != 0) | ~elsewhere)
+            .groupBy(nodes.columns)
+            .agg(best.dropFields("loss").alias("best"), *at_home)
+        )
+        return stage(rated, "communities")

@@ -201,3 +201,16 @@ def test_communities_end_only_when_no_move_would_raise_modularity(spark):
     found = dict(rows_of(graphs.communities(graph), "node", "community"))
     moves = [{node: found[to]} for ends in edges for node, to in (ends, ends[::-1])]
     assert max(modularity(found | move) for move in moves) <= modularity(found) + 1e-5
+
+
+def test_correcting_ties_for_movers_gives_the_same_communities_as_recounting(spark, monkeypatch):
+    rng = random.Random(3)
+    edges = {tuple(sorted(rng.sample(range(16), 2))): rng.randint(1, 9) for _ in range(30)}
+    graph = spark.createDataFrame([(*e, w) for e, w in edges.items()], ["a", "b", "weight"])
+    found = []
+    for share, recounts in ((0, True), (1, False)):
+        monkeypatch.setattr(graphs, "RECOUNT_SHARE", share)
+        with mock.patch.object(graphs, "_count_ties", wraps=graphs._count_ties) as full_pass:
+            found.append(rows_of(graphs.communities(graph)))
+        assert full_pass.called == recounts
+    assert found[0] == found[1]
