@@ -7,7 +7,7 @@ from tallyhouse.functions.money import CENT, amount, percent, total, total_amoun
 from tallyhouse.measures.orders import distinct_lines_with_orders
 from tallyhouse.measures.prices import daily_prices
 from tallyhouse.operators.daily import as_of_join
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import deal, lookup, task_count
 from tallyhouse.sources.scratch import stage
 
 IMPACT_DAYS = 28
@@ -88,8 +88,9 @@ def price_change_impact(
         return F.when(latest.isNotNull() & (overlap > 0), overlap).otherwise(0)
 
     sides = {"before": (-days, -1), "after": (0, days - 1)}
+    timeline = changes.unionByName(_daily_sales(items, orders).dropna(), allowMissingColumns=True)
     return (
-        changes.unionByName(_daily_sales(items, orders).dropna(), allowMissingColumns=True)
+        deal(timeline, task_count(timeline), "product_id")
         .withColumns({f"units_{side}": units(*span) for side, span in sides.items()})
         .where("price IS NOT NULL")
         .select(

@@ -14,6 +14,7 @@ from tests.support import AS_IF_HUGE, assert_rows_equal, plan_of, rows_of, sessi
 # The keys by which each query must shuffle over a number of tasks that follows its input.
 SIZED_SHUFFLES = {
     "supplier_scorecard": "order_id product_id",
+    "price_change_impact": "order_id product_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
