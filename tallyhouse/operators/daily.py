@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.literals import array_of
+from tallyhouse.operators.skew import deal, task_count
 from tallyhouse.sources.scratch import stage
 
 
@@ -44,8 +45,9 @@ def as_of_join(days: DataFrame, entries: DataFrame, key: str, day: str) -> DataF
         .orderBy(F.asc_nulls_first(day), F.isnull("_entry"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    both = days.unionByName(entries.select(key, day, entry), allowMissingColumns=True)
     return (
-        days.unionByName(entries.select(key, day, entry), allowMissingColumns=True)
+        deal(both, task_count(both), key)
         .withColumn("_latest", F.last("_entry", ignorenulls=True).over(timeline))
         .where("_entry IS NULL")
         .select(*days.columns, "_latest.*")

@@ -15,6 +15,7 @@ from tests.support import AS_IF_HUGE, assert_rows_equal, plan_of, rows_of, sessi
 SIZED_SHUFFLES = {
     "supplier_scorecard": "order_id product_id",
     "price_change_impact": "order_id product_id",
+    "profit_at_historic_cost": "order_id product_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
