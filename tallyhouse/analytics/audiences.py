@@ -14,7 +14,7 @@ from tallyhouse.measures.customers import customer_metrics, recency, with_metric
 from tallyhouse.measures.orders import distinct_lines_with_orders, distinct_orders, sold_lines
 from tallyhouse.measures.segments import segment_of
 from tallyhouse.operators.ranking import Ranking, rank_within, ranked_median
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, task_count
 from tallyhouse.sources.scratch import stage
 
 WINBACK_MIN_ORDERS = 2
@@ -158,8 +158,9 @@ def winback_audience(
 
     lines = distinct_lines_with_orders(items, lookup(orders, audience, "customer_id", "left_semi"))
     standing = F.when(F.isnotnull("category"), F.struct(-F.col("spent"), "category"))
+    tasks = task_count(items)
     spend = (
-        lookup(lines, _categories(products), "product_id", "left", keys_from=items)
+        lookup(lines, _categories(products), "product_id", "left", keys_from=items, tasks=tasks)
         .groupBy("customer_id", "category")
         .agg(total_amount("total_amount").alias("spent"))
         .groupBy("customer_id")

@@ -16,6 +16,7 @@ SIZED_SHUFFLES = {
     "supplier_scorecard": "order_id product_id",
     "price_change_impact": "order_id product_id",
     "profit_at_historic_cost": "order_id product_id",
+    "winback_audience": "order_id product_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
