@@ -17,6 +17,7 @@ SIZED_SHUFFLES = {
     "price_change_impact": "order_id product_id",
     "profit_at_historic_cost": "order_id product_id",
     "winback_audience": "order_id product_id",
+    "top_products_per_category": "order_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
