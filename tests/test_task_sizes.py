@@ -18,6 +18,7 @@ SIZED_SHUFFLES = {
     "profit_at_historic_cost": "order_id product_id",
     "winback_audience": "order_id product_id",
     "top_products_per_category": "order_id",
+    "build_fact_order_lines": "order_id product_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
