@@ -19,6 +19,7 @@ SIZED_SHUFFLES = {
     "winback_audience": "order_id product_id",
     "top_products_per_category": "order_id",
     "build_fact_order_lines": "order_id product_id",
+    "segment_category_mix": "order_id product_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
