@@ -20,6 +20,7 @@ SIZED_SHUFFLES = {
     "top_products_per_category": "order_id",
     "build_fact_order_lines": "order_id product_id",
     "segment_category_mix": "order_id product_id",
+    "category_revenue_bridge": "order_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
