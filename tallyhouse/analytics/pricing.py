@@ -55,7 +55,7 @@ def mispriced_lines(items: DataFrame, orders: DataFrame, price_changes: DataFram
     listed = as_of_join(lines.select(_PRODUCT_DAY).distinct(), prices, *_PRODUCT_DAY)
     overcharge = amount(F.expr("quantity * (unit_price - list_price)"))
     return (
-        lookup(lines, listed, _PRODUCT_DAY)
+        lookup(lines, listed, _PRODUCT_DAY, tasks=task_count(lines))
         .where("unit_price != list_price")
         .select(*lines.columns, "list_price", overcharge.alias("overcharge"))
     )

@@ -21,6 +21,7 @@ SIZED_SHUFFLES = {
     "build_fact_order_lines": "order_id product_id",
     "segment_category_mix": "order_id product_id",
     "category_revenue_bridge": "order_id",
+    "mispriced_order_lines": "order_id product_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
