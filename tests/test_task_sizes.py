@@ -22,6 +22,7 @@ SIZED_SHUFFLES = {
     "segment_category_mix": "order_id product_id",
     "category_revenue_bridge": "order_id",
     "mispriced_order_lines": "order_id product_id",
+    "cohort_retention": "order_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
