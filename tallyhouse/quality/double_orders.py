@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.measures.orders import distinct_lines, distinct_lines_by_order, distinct_orders
-from tallyhouse.operators.skew import lookup
+from tallyhouse.measures.orders import (
+    distinct_lines,
+    distinct_lines_by_order,
+    distinct_orders_beside,
+)
+from tallyhouse.operators.skew import lookup, task_count
 from tallyhouse.sources.scratch import stage
 
 _SAME_SUBMISSION = ["customer_id", "order_date", "line_count", "basket"]
@@ -22,9 +26,10 @@ def double_submissions(orders: DataFrame, items: DataFrame) -> DataFrame:
     by_order = distinct_lines_by_order(items).groupBy("order_id")
     baskets = by_order.agg(F.count("*").alias("line_count"), fingerprint)
     attributed = orders.select("order_id", "customer_id", "order_date").dropna()
-    suspects = _with_firsts(stage(distinct_orders(attributed).join(baskets, "order_id"), "orders"))
-    theirs = distinct_lines(lookup(items, suspects, "order_id", "left_semi"))
-    contents = stage(theirs.groupBy("order_id", line).count(), "suspect-lines")
+    submissions = distinct_orders_beside(attributed, items).join(baskets, "order_id")
+    suspects = _with_firsts(stage(submissions, "orders"))
+    theirs = lookup(items, suspects, "order_id", "left_semi", tasks=task_count(items))
+    contents = stage(distinct_lines(theirs).groupBy("order_id", line).count(), "suspect-lines")
 
     confirmed = suspects.limit(0)
     while not suspects.isEmpty():
