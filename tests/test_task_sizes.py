@@ -24,6 +24,7 @@ SIZED_SHUFFLES = {
     "mispriced_order_lines": "order_id product_id",
     "cohort_retention": "order_id",
     "double_submitted_orders": "order_id",
+    "customer_clusters": "order_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
