@@ -25,6 +25,7 @@ SIZED_SHUFFLES = {
     "cohort_retention": "order_id",
     "double_submitted_orders": "order_id",
     "customer_clusters": "order_id",
+    "category_demand_forecast": "order_id product_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
