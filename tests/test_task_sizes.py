@@ -26,6 +26,7 @@ SIZED_SHUFFLES = {
     "double_submitted_orders": "order_id",
     "customer_clusters": "order_id",
     "category_demand_forecast": "order_id product_id",
+    "stock_cover": "order_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
