@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import ratio, total, total_amount
 from tallyhouse.measures.orders import distinct_orders, distinct_orders_with_totals
 from tallyhouse.models.regression import fit
+from tallyhouse.operators.skew import deal, task_count
 from tallyhouse.sources.scratch import stage
 
 # A buyer's mean order value is drawn towards everyone's by this many average orders.
@@ -64,11 +65,13 @@ def snapshots(
     def aged(column: str, least: int, most: int) -> Column:
         return F.when(age.between(least, most), F.col(column))
 
-    seen = (
+    days = (
         orders.where(F.col("order_date") <= end)
         .groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("n"), F.sum("total_amount").alias("amount"))
-        .repartition("customer_id")
+    )
+    seen = (
+        deal(days, task_count(orders), "customer_id")
         .withColumn("back", F.explode(F.sequence(F.lit(0), periods_back)))
         .withColumn("seen_on", F.date_sub(F.lit(cutoff), F.col("back") * period))
         .groupBy("customer_id", "seen_on")

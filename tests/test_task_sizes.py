@@ -27,6 +27,7 @@ SIZED_SHUFFLES = {
     "customer_clusters": "order_id",
     "category_demand_forecast": "order_id product_id",
     "stock_cover": "order_id",
+    "customer_spend_forecast": "order_id customer_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
