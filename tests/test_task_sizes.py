@@ -28,6 +28,7 @@ SIZED_SHUFFLES = {
     "category_demand_forecast": "order_id product_id",
     "stock_cover": "order_id",
     "customer_spend_forecast": "order_id customer_id",
+    "new_vs_returning_revenue": "order_id",
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
