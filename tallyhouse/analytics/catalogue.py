@@ -19,6 +19,7 @@ from tallyhouse.labels import REFUNDED
 from tallyhouse.measures.orders import distinct_lines_with_orders, sold_lines
 from tallyhouse.measures.products import product_sales, with_profit
 from tallyhouse.operators.ranking import Ranking, top_within
+from tallyhouse.operators.skew import fold_groups, hot_keys, task_count
 
 # The cumulative percent of revenue at which classes A and B end.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -72,12 +73,15 @@ def monthly_best_sellers(
     items: DataFrame, orders: DataFrame, products: DataFrame, limit: int
 ) -> DataFrame:
     """The ``limit`` products with the most revenue in each category and month."""
-    monthly = (
-        distinct_lines_with_orders(items, orders.where("order_date IS NOT NULL"))
-        .groupBy(month_of("order_date").alias("order_month"), "product_id")
-        .agg(total_amount("total_amount").alias("revenue"), total("quantity").alias("units_sold"))
-        .join(products.select("product_id", "category").dropna(), "product_id")
+    lines = distinct_lines_with_orders(items, orders.where("order_date IS NOT NULL")).select(
+        "product_id",
+        month_of("order_date").alias("order_month"),
+        F.col("total_amount").alias("revenue"),
+        F.col("quantity").alias("units_sold"),
     )
+    sums, hot = {"revenue": total_amount, "units_sold": total}, hot_keys(items, "product_id")
+    sales = fold_groups(lines, ["product_id", "order_month"], sums, task_count(items), hot)
+    monthly = sales.join(products.select("product_id", "category").dropna(), "product_id")
     shelf = ["order_month", "category"]
     best = top_within(monthly, shelf, [F.desc("revenue"), "product_id"], limit)
     return best.select(*shelf, "position", "product_id", "revenue", "units_sold")

@@ -1,7 +1,7 @@
 """Joins and de-duplication that stay balanced when one key holds much of a table."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -201,3 +201,28 @@ def collapse_copies(table: DataFrame, *key: str) -> DataFrame:
     """
     others = [F.first(name).alias(name) for name in table.columns if name not in key]
     return table.groupBy(*key).agg(*others, F.count("*").alias("copies"))
+
+
+def fold_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    folds: Mapping[str, Callable[[str], Column]],
+    tasks: int | None,
+    *hot: HotKeys,
+) -> DataFrame:
+    """One row per value of ``keys``, for groups so many that they need ``tasks`` to hold them.
+
+    ``folds`` gives each other column an aggregate that can merge its own results, such as a sum or
+    a minimum: rows that match any of ``hot`` are first folded in parts. The groups are dealt by the
+    first key, so a join or a window on that key needs no further shuffle.
+    """
+    folded = [fold(name).alias(name) for name, fold in folds.items()]
+    if tasks and any(hot):
+        rows = _deal_in_parts(rows, tasks, keys[0], hot).groupBy(*keys, _SALT).agg(*folded)
+    return (deal(rows, tasks, keys[0]) if tasks else rows).groupBy(*keys).agg(*folded)
+
+
+def _deal_in_parts(rows: DataFrame, tasks: int, key: str, hot: Sequence[HotKeys]) -> DataFrame:
+    """Deal rows by ``key``, keeping apart the hot ones of different partitions by a salt."""
+    salt = F.coalesce(*(F.when(keys.match(), F.spark_partition_id()) for keys in hot))
+    return deal(rows.withColumn(_SALT, salt), tasks, key, _SALT)

@@ -50,6 +50,16 @@ def test_more_partitions_make_smaller_keys_hot(shuffling):
     assert key == -1 and 128 <= salts <= 512
 
 
+def test_folded_groups_equal_plain_ones_and_no_task_gets_a_hot_key_whole(shuffling):
+    rows = lopsided(shuffling).selectExpr("key", "id % 2 AS kind", "id AS low", "id AS added")
+    with mock.patch.object(skew, "deal", wraps=skew.deal) as deal:
+        folds, hot = {"low": F.min, "added": F.sum}, hot_keys(rows, "key")
+        folded = skew.fold_groups(rows, ["key", "kind"], folds, 20, hot)
+    assert rows_of(folded) == rows_of(rows.groupBy("key", "kind").agg(F.min("low"), F.sum("added")))
+    assert folded.rdd.getNumPartitions() == 20
+    assert max(busiest_share(skew.deal(*call.args)) for call in deal.call_args_list) < 0.2
+
+
 def test_a_tiled_join_equals_a_plain_one_and_spreads_a_key_that_is_large_twice(shuffling):
     left, right = lopsided(shuffling, 900), lopsided(shuffling, 600).toDF("other", "key")
     tiled, plain = tiled_join(left, right, ["key"], tile_rows=20), left.join(right, "key")

@@ -7,9 +7,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators.skew import TASK_BYTES, task_count
-from tallyhouse.registry import named_queries
-from tallyhouse.sources.schemas import ORDER_ITEMS
-from tests.support import AS_IF_HUGE, assert_rows_equal, plan_of, rows_of, session
+from tallyhouse.registry import named_queries, plain_sql
+from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.schemas import ORDER_ITEMS, ORDERS
+from tests.support import (
+    AS_IF_HUGE,
+    assert_matches_sql,
+    assert_rows_equal,
+    plan_of,
+    rows_of,
+    session,
+)
 
 # The keys by which each query must shuffle over a number of tasks that follows its input.
 SIZED_SHUFFLES = {
@@ -32,6 +40,14 @@ SIZED_SHUFFLES = {
 }
 FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM")
 
+# The keys by which no shuffle of a query may be left at the session's number of partitions.
+# The pocket shop has no hot keys, and the awkward one has them in every table.
+GROWING_KEYS = [
+    ("top_products_per_category", "pocket", "product_id"),
+    ("top_products_per_category", "awkward", "product_id"),
+]
+SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
+
 
 def test_the_number_of_tasks_follows_the_largest_source_of_known_size(spark):
     own, cores = session(spark, {TASK_BYTES: "8000"}), spark.sparkContext.defaultParallelism
@@ -58,3 +74,27 @@ def test_many_lines_get_many_tasks_and_give_the_same_rows(spark, pocket, monkeyp
     sized = {key for key, tasks in shuffles if int(tasks) > cores}
     assert sized >= set(SIZED_SHUFFLES[name].split())
     assert_rows_equal(rows_of(result), expected)
+
+
+@pytest.mark.parametrize("name, shop, key", GROWING_KEYS)
+def test_every_shuffle_by_a_growing_key_gets_many_tasks(
+    request, spark, monkeypatch, name, shop, key
+):
+    query, folder = named_queries()[name], request.getfixturevalue(shop)
+    usual = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    sizes = (Path(folder, f"{table}.parquet").stat().st_size for table in (ORDER_ITEMS, ORDERS))
+    own = session(spark, {**AS_IF_HUGE, TASK_BYTES: str(min(sizes) // (usual + 2))})
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    result = query(own, folder)
+    shuffles = SHUFFLE.findall("\n".join([*plans, plan_of(result)]))
+    assert min(int(tasks) for keys, tasks in shuffles if f"{key}#" in keys) > usual
+    if sql := plain_sql(query):
+        assert_matches_sql(result, sql, folder)
+    else:
+        assert_rows_equal(rows_of(result), rows_of(query(spark, folder)))
