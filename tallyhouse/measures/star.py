@@ -13,7 +13,7 @@ from tallyhouse.measures.customers import with_lifetime
 from tallyhouse.measures.orders import sold_lines
 from tallyhouse.measures.products import with_profit
 from tallyhouse.measures.segments import with_segments
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, task_count
 from tallyhouse.sources.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_ORDERS, SCHEMAS
 
 
@@ -41,9 +41,9 @@ def fact_order_lines(
     """Each distinct line with what it can be filtered by. Here, what is unknown stays null."""
     # Tiers join the orders rather than the lines, which spares the largest table a shuffle.
     tiers = customers.select("customer_id", "customer_segment")
-    orders = lookup(orders, tiers, "customer_id", "left")
+    tiered = lookup(orders, tiers, "customer_id", "left", tasks=task_count(orders))
     costs = products.select("product_id", "category", "cost")
-    return sold_lines(items, orders, costs, "left").select(
+    return sold_lines(items, tiered, costs, "left").select(
         "order_item_id",
         "order_id",
         "product_id",

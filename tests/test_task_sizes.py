@@ -45,6 +45,8 @@ FIXED_SHUFFLE = re.compile(r"hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY
 GROWING_KEYS = [
     ("top_products_per_category", "pocket", "product_id"),
     ("top_products_per_category", "awkward", "product_id"),
+    ("build_fact_order_lines", "pocket", "customer_id"),
+    ("build_fact_order_lines", "awkward", "customer_id"),
 ]
 SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
 
