@@ -14,7 +14,7 @@ from tallyhouse.measures.customers import customer_metrics, recency, with_metric
 from tallyhouse.measures.orders import distinct_lines_with_orders, distinct_orders, sold_lines
 from tallyhouse.measures.segments import segment_of
 from tallyhouse.operators.ranking import Ranking, rank_within, ranked_median
-from tallyhouse.operators.skew import lookup, task_count
+from tallyhouse.operators.skew import fold_groups, hot_keys, lookup, task_count
 from tallyhouse.sources.scratch import stage
 
 WINBACK_MIN_ORDERS = 2
@@ -75,10 +75,15 @@ def category_mix(
     segments: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Buyers, revenue and share of the segment's revenue, per RFM segment and category."""
-    spend = (
-        sold_lines(items, orders, _categories(products))
-        .groupBy("customer_id", "category")
-        .agg(F.sum("total_amount").alias("spent"))
+    lines = sold_lines(items, orders, _categories(products))
+    spend = fold_groups(
+        lines.withColumnRenamed("total_amount", "spent"),
+        ["customer_id", "category"],
+        {"spent": total_amount},
+        task_count(items),
+        # A customer has many lines through many orders, or through one that is very large.
+        hot_keys(orders, "customer_id"),
+        hot_keys(items, "order_id"),
     )
     segment_revenue = F.sum("revenue").over(Window.partitionBy("rfm_segment"))
     return (

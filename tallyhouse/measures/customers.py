@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_since
 from tallyhouse.functions.money import total_amount
+from tallyhouse.operators.skew import fold_groups, hot_keys, task_count
 from tallyhouse.sources.schemas import AMOUNT, DATE, LONG, schema_of
 
 METRICS_SCHEMA = schema_of(
@@ -56,6 +57,8 @@ def with_lifetime(
 
 def with_recency(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
     """Every customer with ``days_since_last_order`` alone, which needs no order lines."""
-    latest = orders.groupBy("customer_id").agg(F.max("order_date").alias("last_order"))
+    dates = orders.select("customer_id", F.col("order_date").alias("last_order"))
+    hot = hot_keys(dates, "customer_id")
+    latest = fold_groups(dates, ["customer_id"], {"last_order": F.max}, task_count(orders), hot)
     joined = customers.join(latest, "customer_id", "left")
     return joined.withColumn("days_since_last_order", recency("last_order", as_of))

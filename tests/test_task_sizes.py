@@ -47,6 +47,8 @@ GROWING_KEYS = [
     ("top_products_per_category", "awkward", "product_id"),
     ("build_fact_order_lines", "pocket", "customer_id"),
     ("build_fact_order_lines", "awkward", "customer_id"),
+    ("segment_category_mix", "pocket", "customer_id"),
+    ("segment_category_mix", "awkward", "customer_id"),
 ]
 SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
 
