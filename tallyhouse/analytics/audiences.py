@@ -161,7 +161,8 @@ def winback_audience(
     reachable = customers.where("is_active AND contains(email, '@')").select("customer_id", "email")
     audience = stage(reachable.join(lapsed, "customer_id"), "audience")
 
-    lines = distinct_lines_with_orders(items, lookup(orders, audience, "customer_id", "left_semi"))
+    theirs = lookup(orders, audience, "customer_id", "left_semi")
+    lines = distinct_lines_with_orders(items, theirs, keys_from=orders)
     standing = F.when(F.isnotnull("category"), F.struct(-F.col("spent"), "category"))
     tasks = task_count(items)
     spend = (

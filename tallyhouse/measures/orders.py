@@ -17,6 +17,7 @@ from tallyhouse.operators.skew import (
     HotKeys,
     collapse_copies,
     deal,
+    deal_distinct,
     hot_keys,
     lookup,
     salted_join,
@@ -63,9 +64,18 @@ def lines_near(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.where(F.col("order_id").between(first, last))
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Each order once. Filter first: a filter on other columns can't move below this step."""
-    return orders.dropDuplicates(["order_id"])
+def distinct_orders(
+    orders: DataFrame, tasks: int | None = None, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Each order once. Filter first: a filter on other columns can't move below this step.
+
+    With ``tasks`` the orders are dealt over that many first, so that none holds a whole file's.
+    Where ``orders`` is costly to compute, ``keys_from`` names the table that its rows come from.
+    """
+    if not tasks:
+        return orders.dropDuplicates(["order_id"])
+    repeated = hot_keys(orders if keys_from is None else keys_from, "order_id")
+    return deal_distinct(orders, tasks, repeated)
 
 
 def distinct_lines(items: DataFrame) -> DataFrame:
@@ -85,10 +95,11 @@ def distinct_lines_by_order(items: DataFrame, hot_orders: HotKeys | None = None)
     return collapse_copies(spread, "order_item_id", "order_id")
 
 
-def distinct_orders_beside(orders: DataFrame, items: DataFrame) -> DataFrame:
+def distinct_orders_beside(
+    orders: DataFrame, items: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Each order once, in the task to which ``distinct_lines_by_order`` gives its lines."""
-    once, tasks = distinct_orders(orders), task_count(items)
-    return deal(once, tasks, "order_id") if tasks else once
+    return distinct_orders(orders, task_count(items), keys_from)
 
 
 def distinct_orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -98,21 +109,28 @@ def distinct_orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFram
 
 
 def distinct_lines_with_orders(
-    items: DataFrame, orders: DataFrame, how: str = "inner"
+    items: DataFrame, orders: DataFrame, how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Each line once, with its ``copies`` and the columns of its order."""
+    """Each line once, with its ``copies`` and the columns of its order.
+
+    ``keys_from`` is as in ``distinct_orders``.
+    """
     hot_orders = hot_keys(items, "order_id")
     lines = distinct_lines_by_order(items, hot_orders)
     if hot_orders:
         return salted_join(lines, distinct_orders(orders), hot_orders, how, task_count(items))
-    return lines.join(distinct_orders_beside(orders, items), "order_id", how)
+    return lines.join(distinct_orders_beside(orders, items, keys_from), "order_id", how)
 
 
 def sold_lines(
-    items: DataFrame, orders: DataFrame, products: DataFrame, how: str = "inner"
+    items: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Each line once, with the columns of its order and of its product."""
-    lines = distinct_lines_with_orders(items, orders, how)
+    lines = distinct_lines_with_orders(items, orders, how, keys_from)
     return lookup(lines, products, "product_id", how, keys_from=items, tasks=task_count(items))
 
 

@@ -43,7 +43,7 @@ def fact_order_lines(
     tiers = customers.select("customer_id", "customer_segment")
     tiered = lookup(orders, tiers, "customer_id", "left", tasks=task_count(orders))
     costs = products.select("product_id", "category", "cost")
-    return sold_lines(items, tiered, costs, "left").select(
+    return sold_lines(items, tiered, costs, "left", keys_from=orders).select(
         "order_item_id",
         "order_id",
         "product_id",

@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.session import shuffle_partitions
@@ -203,6 +203,22 @@ def collapse_copies(table: DataFrame, *key: str) -> DataFrame:
     return table.groupBy(*key).agg(*others, F.count("*").alias("copies"))
 
 
+def deal_distinct(table: DataFrame, tasks: int, hot: HotKeys) -> DataFrame:
+    """Deal one row per value of ``hot``'s column over ``tasks``; rows that share it must be copies.
+
+    Copies are found by sorting each task's rows, which a join on the same key would do anyway.
+    """
+    (key,) = hot.columns
+
+    def firsts(rows: DataFrame, *group: str) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*group).orderBy(key))
+        return rows.withColumn("_copy", number).where("_copy = 1").drop("_copy", _SALT)
+
+    if hot:
+        table = firsts(_deal_in_parts(table, tasks, key, [hot]), key, _SALT)
+    return firsts(deal(table, tasks, key), key)
+
+
 def fold_groups(
     rows: DataFrame,
     keys: Sequence[str],

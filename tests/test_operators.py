@@ -60,6 +60,15 @@ def test_folded_groups_equal_plain_ones_and_no_task_gets_a_hot_key_whole(shuffli
     assert max(busiest_share(skew.deal(*call.args)) for call in deal.call_args_list) < 0.2
 
 
+def test_distinct_rows_are_dealt_without_one_task_getting_all_copies(shuffling):
+    rows = lopsided(shuffling).selectExpr("key", "string(key) AS text")
+    with mock.patch.object(skew, "deal", wraps=skew.deal) as deal:
+        once = skew.deal_distinct(rows, 20, hot_keys(rows, "key"))
+    assert rows_of(once) == rows_of(rows.distinct())
+    assert once.rdd.getNumPartitions() == 20
+    assert max(busiest_share(skew.deal(*call.args)) for call in deal.call_args_list) < 0.2
+
+
 def test_a_tiled_join_equals_a_plain_one_and_spreads_a_key_that_is_large_twice(shuffling):
     left, right = lopsided(shuffling, 900), lopsided(shuffling, 600).toDF("other", "key")
     tiled, plain = tiled_join(left, right, ["key"], tile_rows=20), left.join(right, "key")

@@ -49,6 +49,7 @@ GROWING_KEYS = [
     ("build_fact_order_lines", "awkward", "customer_id"),
     ("segment_category_mix", "pocket", "customer_id"),
     ("segment_category_mix", "awkward", "customer_id"),
+    ("category_revenue_bridge", "pocket", "order_id"),
 ]
 SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
 
