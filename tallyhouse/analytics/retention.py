@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import days_since, month_of
 from tallyhouse.functions.money import percent, ratio, total, total_amount
 from tallyhouse.measures.orders import distinct_orders_with_totals
 from tallyhouse.operators.daily import carry_forward, days_spanned
+from tallyhouse.operators.skew import fold_groups, hot_keys, task_count
 from tallyhouse.sources.scratch import stage
 
 
@@ -122,13 +123,15 @@ def _purchase_days(orders: DataFrame) -> DataFrame:
 
 def _customer_months(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders and revenue per customer and month, and the amount of the month's first order."""
-    opening = F.min(F.struct("order_date", "order_id", "total_amount"))["total_amount"]
-    return (
-        distinct_orders_with_totals(orders.where("order_date IS NOT NULL"), items)
-        .groupBy("customer_id", month_of("order_date").alias("order_month"))
-        .agg(
-            F.count("*").alias("order_count"),
-            total_amount("total_amount").alias("revenue"),
-            opening.alias("opening_amount"),
-        )
+    dated = orders.where("order_date IS NOT NULL")
+    purchases = distinct_orders_with_totals(dated, items).select(
+        "customer_id",
+        month_of("order_date").alias("order_month"),
+        F.lit(1).alias("order_count"),
+        F.col("total_amount").alias("revenue"),
+        F.struct("order_date", "order_id", "total_amount").alias("opening"),
     )
+    folds = {"order_count": total, "revenue": total_amount, "opening": F.min}
+    hot = hot_keys(dated, "customer_id")
+    months = fold_groups(purchases, ["customer_id", "order_month"], folds, task_count(items), hot)
+    return months.withColumn("opening_amount", F.col("opening.total_amount")).drop("opening")

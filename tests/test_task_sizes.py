@@ -50,6 +50,8 @@ GROWING_KEYS = [
     ("segment_category_mix", "pocket", "customer_id"),
     ("segment_category_mix", "awkward", "customer_id"),
     ("category_revenue_bridge", "pocket", "order_id"),
+    ("cohort_retention", "pocket", "customer_id"),
+    ("cohort_retention", "awkward", "customer_id"),
 ]
 SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
 
