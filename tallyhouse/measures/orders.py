@@ -18,6 +18,7 @@ from tallyhouse.operators.skew import (
     collapse_copies,
     deal,
     deal_distinct,
+    fold_groups,
     hot_keys,
     lookup,
     salted_join,
@@ -91,8 +92,12 @@ def distinct_lines_by_order(items: DataFrame, hot_orders: HotKeys | None = None)
     A task keeps all its lines in memory, so the number of tasks grows with ``items``.
     """
     hot_orders = hot_keys(items, "order_id") if hot_orders is None else hot_orders
-    spread = items if hot_orders else deal(items, task_count(items), "order_id")
-    return collapse_copies(spread, "order_item_id", "order_id")
+    key, tasks = ["order_item_id", "order_id"], task_count(items)
+    if hot_orders and tasks:
+        folds = {name: F.first for name in items.columns if name not in key} | {"copies": total}
+        repeated = hot_keys(items, "order_item_id")
+        return fold_groups(items.withColumn("copies", F.lit(1)), key, folds, tasks, repeated)
+    return collapse_copies(items if hot_orders else deal(items, tasks, "order_id"), *key)
 
 
 def distinct_orders_beside(

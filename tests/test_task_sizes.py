@@ -52,6 +52,8 @@ GROWING_KEYS = [
     ("category_revenue_bridge", "pocket", "order_id"),
     ("cohort_retention", "pocket", "customer_id"),
     ("cohort_retention", "awkward", "customer_id"),
+    ("customer_clusters", "pocket", "order_id"),
+    ("customer_clusters", "awkward", "order_item_id"),
 ]
 SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
 
