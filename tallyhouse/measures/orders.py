@@ -122,9 +122,10 @@ def distinct_lines_with_orders(
     """
     hot_orders = hot_keys(items, "order_id")
     lines = distinct_lines_by_order(items, hot_orders)
+    once = distinct_orders_beside(orders, items, keys_from)
     if hot_orders:
-        return salted_join(lines, distinct_orders(orders), hot_orders, how, task_count(items))
-    return lines.join(distinct_orders_beside(orders, items, keys_from), "order_id", how)
+        return salted_join(lines, once, hot_orders, how, task_count(items))
+    return lines.join(once, "order_id", how)
 
 
 def sold_lines(

@@ -54,6 +54,8 @@ GROWING_KEYS = [
     ("cohort_retention", "awkward", "customer_id"),
     ("customer_clusters", "pocket", "order_id"),
     ("customer_clusters", "awkward", "order_item_id"),
+    ("category_demand_forecast", "pocket", "order_id"),
+    ("category_demand_forecast", "awkward", "order_id"),
 ]
 SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
 
