@@ -56,6 +56,8 @@ GROWING_KEYS = [
     ("customer_clusters", "awkward", "order_item_id"),
     ("category_demand_forecast", "pocket", "order_id"),
     ("category_demand_forecast", "awkward", "order_id"),
+    ("stock_cover", "pocket", "order_id"),
+    ("stock_cover", "awkward", "order_id"),
 ]
 SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
 
