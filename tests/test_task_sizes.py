@@ -58,6 +58,8 @@ GROWING_KEYS = [
     ("category_demand_forecast", "awkward", "order_id"),
     ("stock_cover", "pocket", "order_id"),
     ("stock_cover", "awkward", "order_id"),
+    ("new_vs_returning_revenue", "pocket", "order_id"),
+    ("new_vs_returning_revenue", "awkward", "customer_id"),
 ]
 SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
 
