@@ -29,31 +29,38 @@ STANDARD_DELIVERY_DAYS = 5
 # The deepest regular discount. Like ``discount_percent`` itself, it is a fraction.
 MAX_DISCOUNT = Decimal("0.30")
 
+_NO_ORDERS = HotKeys(("order_id",))
 
-def order_totals(items: DataFrame) -> DataFrame:
+
+def order_totals(items: DataFrame, large: HotKeys = _NO_ORDERS) -> DataFrame:
     """Amount, units and number of lines with a product, for each order that has lines.
 
     The amount is the one charged. A line's discount is stored rounded, so it can't be recomputed.
+    If ``large`` names orders with very many lines, those are first summed in parts, and the number
+    of tasks grows with ``items``.
     """
-    return items.groupBy("order_id").agg(
-        total_amount("total_amount").alias("total_amount"),
-        total("quantity").alias("quantity"),
-        F.count("product_id").alias("item_count"),
-    )
+    lines = items.withColumn("item_count", F.isnotnull("product_id").cast("long"))
+    folds = {"total_amount": total_amount, "quantity": total, "item_count": total}
+    return fold_groups(lines, ["order_id"], folds, task_count(items) if large else None, large)
 
 
-def enrich(orders: DataFrame, items: DataFrame, unique: bool = False) -> DataFrame:
+def enrich(
+    orders: DataFrame, items: DataFrame, unique: bool = False, large: HotKeys = _NO_ORDERS
+) -> DataFrame:
     """Every order row with its ``order_totals``, which are null for an order without lines.
 
     ``unique`` promises that no order is repeated, which saves the search for hot ones.
     """
-    hot_orders = HotKeys(("order_id",)) if unique else hot_keys(orders, "order_id")
-    return salted_join(orders, order_totals(items), hot_orders, "left")
+    hot_orders = _NO_ORDERS if unique else hot_keys(orders, "order_id")
+    return salted_join(orders, order_totals(items, large), hot_orders, "left")
 
 
-def with_totals(orders: DataFrame, items: DataFrame, unique: bool = False) -> DataFrame:
+def with_totals(
+    orders: DataFrame, items: DataFrame, unique: bool = False, large: HotKeys = _NO_ORDERS
+) -> DataFrame:
     """``enrich``, with totals of 0 for an order without lines."""
-    return enrich(orders, items, unique).fillna(0, ["total_amount", "quantity", "item_count"])
+    enriched = enrich(orders, items, unique, large)
+    return enriched.fillna(0, ["total_amount", "quantity", "item_count"])
 
 
 def lines_near(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -109,8 +116,8 @@ def distinct_orders_beside(
 
 def distinct_orders_with_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each order once, with the totals of its distinct lines."""
-    once = distinct_orders_beside(orders, items)
-    return with_totals(once, distinct_lines_by_order(items), unique=True)
+    once, large = distinct_orders_beside(orders, items), hot_keys(items, "order_id")
+    return with_totals(once, distinct_lines_by_order(items, large), unique=True, large=large)
 
 
 def distinct_lines_with_orders(

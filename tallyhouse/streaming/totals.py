@@ -12,6 +12,7 @@ from tallyhouse.functions.money import ratio, total, total_amount
 from tallyhouse.measures.customers import METRICS_SCHEMA, customer_metrics
 from tallyhouse.measures.orders import distinct_lines_by_order, distinct_orders, order_totals
 from tallyhouse.measures.products import catalogue_profit, product_sales
+from tallyhouse.operators.skew import hot_keys
 from tallyhouse.reports.panels import kpis
 from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.schemas import AMOUNT, DATE, DOUBLE, LONG, schema_of
@@ -140,6 +141,7 @@ def _fixed_side(table: DataFrame) -> KeyedTable:
 
 def _pricing(items: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that gives each of some distinct orders the amount of its distinct lines."""
-    totals = order_totals(distinct_lines_by_order(items))
+    large = hot_keys(items, "order_id")
+    totals = order_totals(distinct_lines_by_order(items, large), large)
     amounts = _fixed_side(totals.select("order_id", "total_amount"))
     return lambda orders: orders.join(amounts.read(near=orders), "order_id", "left")

@@ -60,6 +60,7 @@ GROWING_KEYS = [
     ("stock_cover", "awkward", "order_id"),
     ("new_vs_returning_revenue", "pocket", "order_id"),
     ("new_vs_returning_revenue", "awkward", "customer_id"),
+    ("new_vs_returning_revenue", "awkward", "order_id"),
 ]
 SHUFFLE = re.compile(r"Exchange hashpartitioning\((.*), (\d+)\), [A-Z]")
 
