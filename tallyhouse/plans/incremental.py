@@ -60,8 +60,9 @@ class OrderFacts:
         """Take in more of an extract: orders, known or not, and lines not yet counted."""
         header = F.max(F.struct(*VERSION, "is_deleted", *_HEADER)).alias("header")
         sums = [total(name).alias(name) for name in _TOTALS]
-        combined = self.table.combined_with(_extracted(orders, items), header, *sums)
-        self.table.upsert(combined.select("*", "header.*"), step)
+        with briefly_staged(_extracted(orders, items), "added-facts") as added:
+            combined = self.table.combined_with(added, header, *sums, unique=True)
+            self.table.upsert(combined.select("*", "header.*"), step, keys_from=added)
 
     def merge(self, updates: DataFrame) -> None:
         """Apply a delivery of the feed. Only the orders that it changes are written."""

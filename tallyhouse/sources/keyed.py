@@ -45,6 +45,12 @@ class KeyedTable:
     readers never see half of one. One writer at a time. A key that does not start with a whole
     number has a single range, and a table without a key can only be replaced.
 
+    ``insert_only`` promises that no upsert deletes a row or brings a key that is stored already.
+    The layers are then read as they are, without a search for each key's newest row.
+
+    The first write fits the ranges to its ids, in a pass of its own. Where its rows are costly to
+    compute, ``keys_from`` names a cheaper table with a like spread of ids. That changes no result.
+
     A writer removes what it wrote itself once that has been out of use for ``KEEP_VERSIONS``
     writes. ``superseded`` lists what earlier writers left behind.
     """
@@ -56,12 +62,14 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         compact_every: int = 16,
+        insert_only: bool = False,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema.toNullable()
         self.key = list(key)
         self.compact_every = compact_every
+        self.insert_only = insert_only
         self._is_ranged = bool(key) and schema[key[0]].dataType == LONG
         self._last_used: dict[str, int] = {}
 
@@ -78,10 +86,14 @@ class KeyedTable:
         nothing = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(0).select(nothing).limit(0)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that agree with one of ``rows`` in the key columns that those have."""
+    def matching(self, rows: DataFrame, unique: bool = False) -> DataFrame:
+        """The stored rows that agree with one of ``rows`` in the key columns that those have.
+
+        ``unique`` promises that ``rows`` repeats no key, which saves merging the copies.
+        """
         shared = [name for name in self.key if name in rows.columns]
-        return self.read(rows).join(rows.select(shared).distinct(), shared, "left_semi")
+        keys = rows.select(shared)
+        return self.read(rows).join(keys if unique else keys.distinct(), shared, "left_semi")
 
     def between(self, low: int, high: int) -> DataFrame:
         """The stored rows whose first key column lies from ``low`` to ``high``."""
@@ -90,10 +102,16 @@ class KeyedTable:
         rows = self._overlay(snapshot.ranges, (n % MAX_RANGES for n in spanned[:MAX_RANGES]))
         return rows.where(F.col(self.key[0]).between(low, high))
 
-    def combined_with(self, additions: DataFrame, *aggregates: Column) -> DataFrame:
-        """For each key in ``additions``, the aggregates over those rows and the stored one."""
-        both = additions.unionByName(self.matching(additions), allowMissingColumns=True)
-        return both.groupBy(self.key).agg(*aggregates)
+    def combined_with(
+        self, additions: DataFrame, *aggregates: Column, unique: bool = False
+    ) -> DataFrame:
+        """For each key in ``additions``, the aggregates over those rows and the stored one.
+
+        ``additions`` is read up to three times. ``unique`` promises that it repeats no key, so
+        that there is nothing to aggregate before the shuffle.
+        """
+        both = additions.unionByName(self.matching(additions, unique), allowMissingColumns=True)
+        return (both.repartition(*self.key) if unique else both).groupBy(self.key).agg(*aggregates)
 
     def next_version(self) -> int:
         return self._snapshots()[0].version + 1
@@ -102,20 +120,26 @@ class KeyedTable:
         """Whether this version, or a later one, has been written."""
         return version < self.next_version()
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, version: int | None = None, keys_from: DataFrame | None = None
+    ) -> None:
         """Make ``rows`` the whole table."""
         current, _ = self._snapshots()
         emptied = _Snapshot(self._following(current, version))
-        self._commit(self._with_layer(emptied, rows, F.lit(False)), current)
+        self._commit(self._with_layer(emptied, rows, F.lit(False), keys_from), current)
 
     def upsert(
-        self, rows: DataFrame, version: int | None = None, delete_when: Column | None = None
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        delete_when: Column | None = None,
+        keys_from: DataFrame | None = None,
     ) -> None:
         """Insert, replace or, where ``delete_when`` holds, delete rows; one per key."""
         current, _ = self._snapshots()
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         changed = current._replace(version=self._following(current, version))
-        changed = self._with_layer(changed, rows, deleted)
+        changed = self._with_layer(changed, rows, deleted, keys_from)
         short = {n: ls for n, ls in changed.ranges.items() if len(ls) <= self.compact_every}
         if long := changed.ranges.keys() - short.keys():
             folded = self._overlay(changed.ranges, long)
@@ -146,6 +170,8 @@ class KeyedTable:
             paths = [f"{self.folder.path}/{layer}" for layer in layers]
             return self.spark.read.schema(stored).parquet(*paths)
 
+        if self.insert_only:
+            return load([layer for layers in chosen for layer in layers]).select(self.schema.names)
         rows = load([layers[0] for layers in chosen])
         if later := [layer for layers in chosen for layer in layers[1:]]:
             changes = load(later)
@@ -154,8 +180,14 @@ class KeyedTable:
             rows = rows.join(changes.select(self.key), self.key, "left_anti").unionByName(newest)
         return rows.where("NOT _deleted").select(self.schema.names)
 
-    def _with_layer(self, snapshot: _Snapshot, rows: DataFrame, deleted: Column) -> _Snapshot:
-        width = snapshot.width or self._fitting_width(rows)
+    def _with_layer(
+        self,
+        snapshot: _Snapshot,
+        rows: DataFrame,
+        deleted: Column,
+        keys_from: DataFrame | None = None,
+    ) -> _Snapshot:
+        width = snapshot.width or self._fitting_width(keys_from) or self._fitting_width(rows)
         layer = rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
             F.lit(snapshot.version).cast(LONG).alias("_version"),
@@ -172,9 +204,9 @@ class KeyedTable:
                 self._last_used[f"{name}/{part}"] = snapshot.version
         return _Snapshot(snapshot.version, width, ranges)
 
-    def _fitting_width(self, rows: DataFrame) -> int:
+    def _fitting_width(self, rows: DataFrame | None) -> int:
         """The ids per range, from how densely those of the first rows lie; 0 while unknown."""
-        if not self._is_ranged:
+        if rows is None or not self._is_ranged:
             return 0
         count, ends = rows.agg(F.count("*"), F.percentile_approx(self.key[0], [0.1, 0.9])).first()
         if not count:

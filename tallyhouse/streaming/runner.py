@@ -46,9 +46,12 @@ class Job:
         self._interval = interval
         self._tables: list[KeyedTable] = []
 
-    def table(self, name: str, schema: StructType, *key: str) -> KeyedTable:
+    def table(
+        self, name: str, schema: StructType, *key: str, insert_only: bool = False
+    ) -> KeyedTable:
         """Open or create a table of this job."""
-        table = KeyedTable(self._spark, f"{self._home}/{name}", schema, key)
+        path = f"{self._home}/{name}"
+        table = KeyedTable(self._spark, path, schema, key, insert_only=insert_only)
         self._tables.append(table)
         return table
 
@@ -66,13 +69,15 @@ class Job:
         A batch merges its own copies before the shuffle, however many there are, and is then held
         against the stored identities in its ranges of ids. Rows with a null in theirs always pass.
         """
-        seen = self.table("seen", stream.select(*identity).schema, *identity)
+        seen = self.table("seen", stream.select(*identity).schema, *identity, insert_only=True)
+        # Unlike ``dropna``, this condition reaches the scan.
+        is_identified = " AND ".join(f"`{name}` IS NOT NULL" for name in identity)
 
         def first_sightings(batch: DataFrame, batch_id: int) -> None:
             unseen = batch.distinct().join(seen.read(near=batch), list(identity), "left_anti")
             with briefly_staged(unseen, "new-rows") as new_rows:
                 sink(new_rows, batch_id)
-                seen.upsert(new_rows.dropna(subset=identity), batch_id)
+                seen.upsert(new_rows.where(is_identified), batch_id)
 
         self.run(stream, first_sightings)
 

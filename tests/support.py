@@ -4,7 +4,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +14,8 @@ from urllib.parse import urlparse
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.sources import schemas
@@ -80,6 +81,36 @@ def opened_rows() -> Iterator[dict[Path, int]]:
         yield found
 
 
+class Scans(list[str]):
+    """The paths that scans read, with one entry for each scan."""
+
+    def of(self, part_of_path: str) -> int:
+        return sum(part_of_path in paths for paths in self)
+
+
+@contextmanager
+def planned_scans() -> Iterator[Scans]:
+    """Collects the file scans in the plans of all that is written or collected within a block."""
+    found = Scans()
+
+    def noting(action):
+        def noted(subject, *args, **options):
+            table = subject._df if isinstance(subject, DataFrameWriter) else subject
+            leaves = table._jdf.queryExecution().sparkPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+                    found.append(leaf.relation().location().rootPaths().mkString(" "))
+            return action(subject, *args, **options)
+
+        return noted
+
+    actions = (DataFrameWriter, "parquet"), (DataFrameWriter, "csv"), (ClassicDataFrame, "collect")
+    with ExitStack() as patches:
+        for owner, name in actions:
+            patches.enter_context(mock.patch.object(owner, name, noting(getattr(owner, name))))
+        yield found
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows under a declared schema. Absent columns are null; dates and money may be text."""
     schema = to_arrow_schema(schemas.SCHEMAS[name])

@@ -181,6 +181,23 @@ def test_keyed_table_reads_and_compacts_range_by_range(ranged, tmp_path):
     assert rows_of(keyed.between(-1, 0)) == [(-1, "newest"), (0, "old")]
 
 
+def test_an_insert_only_table_is_read_without_a_shuffle(shuffling, tmp_path):
+    keyed = KeyedTable(shuffling, tmp_path, PAIRS, ["id"], compact_every=2, insert_only=True)
+    for key in range(4):
+        keyed.upsert(pairs(shuffling, (key, "a")))
+    assert "Exchange" not in plan_of(keyed.read())
+    assert rows_of(keyed.read()) == [(key, "a") for key in range(4)]
+    keyed.undo(3)
+    assert rows_of(keyed.read()) == [(key, "a") for key in range(3)]
+
+
+def test_ranges_are_fitted_to_the_rows_if_their_stand_in_is_empty(ranged, tmp_path):
+    keyed = KeyedTable(ranged, tmp_path, PAIRS, ["id"])
+    keyed.replace(pairs(ranged, *((key, "old") for key in range(300))), keys_from=keyed.empty())
+    keyed.upsert(pairs(ranged, (250, "new")))
+    assert rows_of(keyed.between(250, 251)) == [(250, "new"), (251, "old")]
+
+
 def test_a_writer_removes_its_own_old_versions_and_lists_those_of_others(ranged, tmp_path):
     ranged.conf.set(KEEP_VERSIONS, 1)
     KeyedTable(ranged, tmp_path, PAIRS, ["id"]).replace(pairs(ranged, (1, "first")))

@@ -17,7 +17,7 @@ from tallyhouse.sources.shop import open_shop
 from tallyhouse.sources.stores import ParquetStore
 from tallyhouse.streaming import alerts, changes, facts, ingest, queries, runner, totals
 from tallyhouse.streaming.inbox import read_inbox
-from tests.support import arrow_table, opened_rows, records, rows_of, session
+from tests.support import arrow_table, opened_rows, planned_scans, records, rows_of, session
 
 COLUMNS = {
     ORDERS: "order_id customer_id order_date status",
@@ -73,6 +73,37 @@ def test_lines_count_before_and_after_their_order_and_across_a_failure(spark, tm
     assert run() == [(10, 0, 7, 1), (11, 3, 8, 1)]
 
 
+def test_a_batch_is_summed_once_and_meets_the_earlier_ids_in_one_scan(ranged, tmp_path):
+    orders, items = Inbox(ranged, tmp_path, ORDERS), Inbox(ranged, tmp_path, ORDER_ITEMS)
+    for number in range(3):
+        orders.deliver((number, 3, "2025-01-01", "Shipped"))
+        items.deliver(*((3 * order + number, order, 7, 5) for order in range(150)))
+        with planned_scans() as scans:
+            stored = facts.keep_fact_orders(orders.stream, items.stream, tmp_path)
+        # One scan each for orders, lines and the ids to remember; the first batch also fits ranges.
+        assert scans.of("/new-rows-") == (3 if number else 4)
+        assert scans.of("/seen/") == min(number, 1)
+    assert rows_of(stored, "order_id", "total_amount") == [(0, 15), (1, 15), (2, 15)]
+
+
+def test_facts_take_null_ids_clashing_lines_and_empty_batches(spark, tmp_path):
+    orders, items = Inbox(spark, tmp_path, ORDERS), Inbox(spark, tmp_path, ORDER_ITEMS)
+
+    def run():
+        stored = facts.keep_fact_orders(orders.stream, items.stream, tmp_path)
+        return rows_of(stored, "order_id", "status", "total_amount", "item_count")
+
+    items.deliver()
+    assert run() == []
+    orders.deliver((10, 3, None, None), (10, 3, None, None), (None, 4, None, ""))
+    items.deliver((1, 10, 7, 5), (1, 10, 7, 6), (2, None, 7, 1), (3, 10, None, None))
+    assert run() == [(None, "", 1, 1), (10, None, 11, 2)]
+    items.deliver((1, 10, 7, 9), (4, 10, 7, 1), (4, 10, 7, 2))
+    run()
+    items.deliver((4, 10, 7, 9))
+    assert run() == [(None, "", 1, 1), (10, None, 14, 4)]
+
+
 def test_ingest_lands_each_order_once_across_a_failure(spark, tmp_path):
     orders = Inbox(spark, tmp_path, ORDERS)
     whole, partial = (1, 5, "2025-01-01", "Shipped"), (2, None, "2025-01-01", "Shipped")
