merge_late_order_lines: stop going over all lines again

Symptom: merge_late_order_lines read 73.3 million rows to publish 3.5 million lines, of which 0.16 million were late.
Evidence: The event log shows 12 scans of all lines, 7 of them only to find the late ones. The first facts and the distinct line ids were each computed a second time to size their id ranges, and later layers of those ids were read twice.
Fix: Stage the late lines once, size the ranges from the plain id columns, and read the counted ids as an insert-only table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 953 -> 802 s, shuffle 5.60 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 3.96 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4268 -> 3192 s, shuffle 39.41 -> 32.67 GB, spill 4.69 -> 3.78 GB, read 37.41 -> 24.24 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 1745 -> 906 MB; with hot keys, at 1 GB of input CPU 967 -> 946 s, shuffle 6.62 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 4.66 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -54,7 +54,7 @@ class OrderFacts:
 
     def start(self, orders: DataFrame, items: DataFrame, step: int | None = None) -> None:
         """Publish one fact per order of an extract, which is older than any change."""
-        self.table.replace(_extracted(orders, items), step)
+        self.table.replace(_extracted(orders, items), step, keys_from=orders)
 
     def add(self, orders: DataFrame, items: DataFrame, step: int | None = None) -> None:
         """Take in more of an extract: orders, known or not, and lines not yet counted."""
@@ -138,14 +138,16 @@ class SalesTotals:
         dimension, line_ids = SCHEMAS[DIM_PRODUCTS], schema_of(order_item_id=LONG)
         self.facts = OrderFacts(spark, f"{home}/{FACT_ORDERS}")
         self.products = KeyedTable(spark, f"{home}/{DIM_PRODUCTS}", dimension, ["product_id"])
-        self.counted = KeyedTable(spark, f"{home}/counted_lines", line_ids, line_ids.names)
+        self.counted = KeyedTable(
+            spark, f"{home}/counted_lines", line_ids, line_ids.names, insert_only=True
+        )
 
     def start(self, orders: DataFrame, products: DataFrame, items: DataFrame) -> None:
         """Publish both tables from the lines that have arrived so far."""
         step = begin_step(self.facts.table, self.products, self.counted)
         self.facts.start(orders, items, step)
         self.products.replace(with_profit(products, items), step)
-        self.counted.replace(items.select("order_item_id").distinct(), step)
+        self.counted.replace(items.select("order_item_id").distinct(), step, keys_from=items)
 
     def merge(self, items: DataFrame) -> None:
         """Add a delivery of lines to the orders and the products that they name."""

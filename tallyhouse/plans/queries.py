@@ -249,7 +249,7 @@ def merge_late_order_lines(
     """Publish orders and products without their late lines, merge those in, and show the change."""
     shop = open_shop(spark, data_dir)
     lines = stage(arrivals.with_lateness(shop), "timed-lines")
-    late = lines.where("is_late")
+    late = stage(lines.where("is_late"), "late-lines")
     totals = incremental.SalesTotals(spark, output_folder(spark, destination))
     totals.start(shop.orders, shop.products, lines.where("NOT is_late"))
     first = {name: stage(table, "first-published") for name, table in totals.read().items()}

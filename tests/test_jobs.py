@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 from tallyhouse.measures import star
 from tallyhouse.measures.orders import with_totals
 from tallyhouse.plans import incremental, nightly, raw, subset
-from tallyhouse.plans.queries import erase_customer_data
+from tallyhouse.plans.queries import erase_customer_data, merge_late_order_lines
 from tallyhouse.quality import archive, cleaning, lines
 from tallyhouse.sources import schemas
 from tallyhouse.sources.shop import open_shop
 from tallyhouse.sources.stores import CsvStore, ParquetStore
 from tallyhouse.synthetic.queries import generate_dataset
 from tests.shops import CSV_RECORDS, POCKET_AS_OF, pocket_shop
-from tests.support import data_dir, opened_rows, records, rewrite_shop, rows_of, write_shop
+from tests.support import (
+    data_dir,
+    opened_rows,
+    planned_scans,
+    records,
+    rewrite_shop,
+    rows_of,
+    write_shop,
+)
 
 UPDATE_COLUMNS = "update_id changed_at is_deleted order_id customer_id order_date status"
 
@@ -182,6 +190,45 @@ def test_late_lines_count_once_across_a_failure_and_a_replay(spark, pocket, tmp_
     assert list(map(rows_of, totals.read().values())) == list(map(rows_of, rebuilt))
 
 
+@pytest.fixture
+def late_shop(tmp_path):
+    """Two deliveries of late lines, with copies, nulls, and ids that lead nowhere."""
+    return write_shop(
+        tmp_path / "source",
+        shop_orders=records("order_id", (10,), (10,), (11,), (12,)),
+        shop_products=records("product_id cost", (7, 1), (8, None)),
+        shop_order_items=records(
+            "order_item_id order_id product_id quantity total_amount",
+            *[(1, 10, 7, 1, 5), (2, 10, 7, 2, 3)] * 2,
+            (3, 11, None, None, None),
+            (4, 99, 8, 1, 4),
+            (None, 10, 7, 1, 1),
+        ),
+        order_arrivals=records("order_id received_at", (10, "2025-01-01"), (11, None)),
+        line_arrivals=records(
+            "order_item_id received_at", (2, "2025-01-02"), (3, "2025-01-08"), (4, "2025-01-09")
+        ),
+    )
+
+
+def test_late_lines_may_be_repeated_incomplete_or_without_an_order(shuffling, late_shop):
+    assert rows_of(merge_late_order_lines(shuffling, late_shop)) == [
+        (schemas.DIM_PRODUCTS, 7, 11, 2, 17, 7, 10),
+        (schemas.DIM_PRODUCTS, 8, 0, 1, 4, 1, 0),
+        (schemas.FACT_ORDERS, 10, 11, 2, 17, 5, None),
+        (schemas.FACT_ORDERS, 11, 0, 1, 0, 0, None),
+        (schemas.FACT_ORDERS, 12, 0, 0, 0, 0, None),
+    ]
+
+
+def test_no_delivery_of_late_lines_scans_all_lines(shuffling, late_shop):
+    with planned_scans() as scans:
+        merge_late_order_lines(shuffling, late_shop).collect()
+    # One scan each for late lines, orders and products, and two to store the counted ids.
+    assert scans.of("/timed-lines-") == 5
+    assert scans.of("/counted_lines/") == 2
+
+
 def test_no_file_holds_an_erased_detail(spark, tmp_path):
     # The names and addresses are made up for this test.
     source = write_shop(
