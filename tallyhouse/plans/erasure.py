@@ -32,12 +32,14 @@ class Erasure:
         self._holdings = holdings
         accounts = stage(accounts.select(F.col("customer_id").cast("long")).distinct(), "accounts")
         placed = [
-            lookup(table, accounts, "customer_id", "left_semi").select("order_id")
+            table.select("customer_id", "order_id")
             for store, names in holdings.items()
             for table in store.read_all(names).values()
             if "order_id" in table.columns
         ]
-        orders = reduce(DataFrame.union, placed, accounts.limit(0).toDF("order_id")).distinct()
+        nothing = accounts.limit(0).withColumn("order_id", F.lit(None).cast("long"))
+        buyers = reduce(DataFrame.union, placed, nothing)
+        orders = lookup(buyers, accounts, "customer_id", "left_semi").select("order_id").distinct()
         self._named = {"customer_id": accounts, "order_id": stage(orders, "affected-orders")}
 
     def apply(self) -> None:
@@ -69,7 +71,9 @@ class Erasure:
     def _marked(self, name: str, table: DataFrame) -> DataFrame:
         key, _ = PERSONAL[name]
         named = self._named[key].withColumn("erased", F.lit(True))
-        return lookup(table, named, key, "left").fillna({"erased": False})
+        # An account has one row in its tables, so those need no search for hot keys.
+        keys_from = table.limit(0) if key == "customer_id" else table
+        return lookup(table, named, key, "left", keys_from).fillna({"erased": False})
 
     def _blanked(self, name: str, table: DataFrame) -> DataFrame:
         kept = {column: F.when(~F.col("erased"), F.col(column)) for column in PERSONAL[name][1]}

@@ -118,7 +118,8 @@ class FolderStore(Store):
         return f"{self.folder}/{outgoing if interrupted else current}"
 
     def forget_earlier(self, name: str) -> None:
-        self._prepare(name, self.read(name))
+        """Empty the spare. It is always written anew before it takes the table's place."""
+        self._prepare(name, self._read_back(name, SCHEMAS[name]).limit(0))
 
     def _prepare(self, name: str, table: DataFrame) -> None:
         _, spare, outgoing = self._entries(name)

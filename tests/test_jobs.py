@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.measures import star
 from tallyhouse.measures.orders import with_totals
 from tallyhouse.plans import incremental, nightly, raw, subset
+from tallyhouse.plans.erasure import Erasure
 from tallyhouse.plans.queries import erase_customer_data, merge_late_order_lines
 from tallyhouse.quality import archive, cleaning, lines
 from tallyhouse.sources import schemas
@@ -248,6 +249,54 @@ def test_no_file_holds_an_erased_detail(spark, tmp_path):
     assert not any("Erased" in text for text in contents)
 
 
+@pytest.mark.parametrize("kind", [ParquetStore, CsvStore])
+def test_an_erasure_rewrites_each_table_once_and_leaves_no_copy(shuffling, pocket, tmp_path, kind):
+    store, names = kind(shuffling, tmp_path), [schemas.CUSTOMERS, schemas.ORDERS]
+    store.publish_all(ParquetStore(shuffling, pocket).read_all(names))
+    erasure = Erasure(shuffling.range(1, 3).toDF("customer_id"), {store: names})
+    with planned_scans() as scans:
+        erasure.apply()
+    # Orders may be repeated, so their ids are also searched for hot ones.
+    assert [scans.of(name) for name in names] == [1, 2]
+    reader = shuffling.read.format(kind.EXTENSION).option("header", True)
+    assert all(reader.load(f"{store.path(name)}.spare").isEmpty() for name in names)
+
+
+def test_an_erasure_keeps_odd_rows_and_can_be_repeated(shuffling, tmp_path):
+    # The cities and addresses are made up for this test.
+    source = write_shop(
+        tmp_path / "source",
+        shop_customers=records("customer_id city", (1, "A"), (1, "B"), (2, ""), (None, "C")),
+        shop_orders=records(
+            "order_id customer_id shipping_address",
+            *[(11, 2, "D Road")] * 2,
+            (12, None, ""),
+            (13, 1, None),
+            (None, 1, "E Road"),
+        ),
+        order_updates=records("update_id order_id customer_id", (1, 11, 1), (2, 12, None)),
+    )
+    store = ParquetStore(shuffling, tmp_path / "stored")
+    names = [schemas.CUSTOMERS, schemas.ORDERS, schemas.ORDER_UPDATES]
+    store.publish_all(ParquetStore(shuffling, source).read_all(names))
+    accounts = shuffling.sql("VALUES (1), (1), (NULL), (99)").toDF("customer_id")
+    Erasure(accounts, {store: [schemas.CUSTOMERS]}).apply()
+    erasure = Erasure(accounts, {store: names})
+    for _ in range(2):
+        erasure.apply()
+        assert rows_of(erasure.audit(store)) == [
+            (schemas.ORDER_UPDATES, 1, 1, True, 0),
+            (schemas.ORDER_UPDATES, 2, 1, False, 0),
+            (schemas.CUSTOMERS, None, 1, False, 1),
+            (schemas.CUSTOMERS, 1, 2, True, 0),
+            (schemas.CUSTOMERS, 2, 1, False, 1),
+            (schemas.ORDERS, None, 1, False, 1),
+            (schemas.ORDERS, 11, 2, True, 0),
+            (schemas.ORDERS, 12, 1, False, 1),
+            (schemas.ORDERS, 13, 1, True, 0),
+        ]
+
+
 def test_cleaning_changes_only_what_it_logs_and_nothing_a_second_time(spark, awkward, tmp_path):
     source, once = ParquetStore(spark, awkward), ParquetStore(spark, tmp_path / "once")
     log = cleaning.clean_raw_tables(source, once)[cleaning.CORRECTIONS].where("column_name != '*'")
